@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import any_of, known, row_count, sum_where
 from tillhouse.functions.money import option_amount
 from tillhouse.functions.text import csv_field_count, csv_fields, normalise_header
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, matching, union_all
 from tillhouse.operators.silver import ITEM_PARSERS, OPTION_PARSERS
 from tillhouse.schemas import LINE_KEY
 from tillhouse.sources.landing import FILE_KEY, ITEMS, LOYALTY_HEADERS, OPTIONS, REQUIRED_COLUMNS

@@ -11,6 +11,9 @@ from tillhouse import schemas
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import Table
 
+# The two silver and two gold tables, in build order.
+CORE_TABLES = ("silver_order_items", "silver_order_item_options", "fct_order", "fct_customer_day")
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -59,10 +62,5 @@ class Lakehouse:
 
     @property
     def core_tables(self) -> dict[str, Table]:
-        """The two silver and two gold tables by their catalog names, in build order."""
-        return {
-            "silver_order_items": self.silver_order_items,
-            "silver_order_item_options": self.silver_order_item_options,
-            "fct_order": self.fct_order,
-            "fct_customer_day": self.fct_customer_day,
-        }
+        """The silver and gold tables by their catalog names."""
+        return {name: getattr(self, name) for name in CORE_TABLES}

@@ -54,3 +54,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a shared Parquet folder that lasts for the block.
+
+    They are read back through ``spark``, whose planner then knows their true size.
+    """
+    folder = shared_folder(spark).new_child("staged")
+    try:
+        rows.write.parquet(folder.path, mode="append")
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

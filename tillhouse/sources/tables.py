@@ -10,11 +10,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import Key, not_matching, union_all
+from tillhouse.operators.joins import Key, not_matching
 from tillhouse.schemas import FLAG, TEXT, conform, require_columns, schema_of
 from tillhouse.session import settings
 from tillhouse.sources.folders import Folder
@@ -47,12 +47,15 @@ class Table:
     def _partition_path(self, partition: Partition) -> str:
         return (self._folder / f"{self.partition_by}={partition or NULL_PARTITION}").path
 
-    def partitions(self) -> set[Partition]:
-        """The stored partitions, from one folder listing."""
+    def _partitions_named(self, folder_names: Iterable[str]) -> set[Partition]:
         prefix = f"{self.partition_by}="
-        values = [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
+        values = [name.removeprefix(prefix) for name in folder_names if name.startswith(prefix)]
         return {None if value == NULL_PARTITION else value for value in values}
 
+    def partitions(self) -> set[Partition]:
+        """The stored partitions, from one folder listing."""
+        return self._partitions_named(self._folder.names())
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` fall."""
         values = rows.select(self.partition_by).distinct()
@@ -139,33 +142,36 @@ class Table:
                 stage.mark(PUBLISHED)
 
     def _stage(self, stage: Folder, rows: DataFrame, replaced: set[Partition]) -> None:
-        """Store ``rows`` along with one ``_replaced`` row for each partition that they replace."""
-        names = small_frame(
-            self.spark,
-            [(True, partition) for partition in replaced],
-            schema_of(_replaced=FLAG, _partition=TEXT),
+        """Store ``rows`` along with one placeholder row for each partition that they replace."""
+        names = small_frame(self.spark, [[name] for name in replaced], schema_of(name=TEXT))
+        placeholders = conform(names.coalesce(1).toDF(self.partition_by), self.schema)
+        staged = rows.withColumn("_placeholder", F.lit(False)).union(
+            placeholders.withColumn("_placeholder", F.lit(True))
         )
-        staged = union_all([rows.withColumn("_replaced", F.lit(False)), names.coalesce(1)])
         staged.write.parquet((stage / "rows").path)
         stage.mark(READY)
 
     def _publish(self, stage: Folder) -> None:
-        schema = schema_of(self.schema, _replaced=FLAG, _partition=TEXT)
+        schema = schema_of(self.schema, _placeholder=FLAG)
         staged = self.spark.read.schema(schema).parquet((stage / "rows").path)
-        replaced = {row[0] for row in staged.where("_replaced").select("_partition").collect()}
-        self._replace(staged.where("NOT _replaced"), replaced)
+        name = F.col(self.partition_by).cast("string")
+        unfilled = staged.groupBy(self.partition_by).agg(F.bool_and("_placeholder").alias("_empty"))
+        self._write(staged.where("NOT _placeholder"), "overwrite")
+        self._empty(row[0] for row in unfilled.where("_empty").select(name).collect())
 
     def _replace(self, rows: DataFrame, also_clear: set[Partition]) -> None:
-        stale = also_clear and also_clear & self.partitions()
-        if not stale:
-            self._write(rows, "overwrite")
-            return
-        seen = Observation()
-        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(""))
-        self._write(rows.observe(seen, F.collect_set(name).alias("names")), "overwrite")
-        nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-        for partition in stale - {name or None for name in seen.get.get("names", ())}:
-            nothing.write.mode("overwrite").parquet(self._partition_path(partition))
+        old_files = set(self.read(also_clear).inputFiles()) if also_clear else set()
+        self._write(rows, "overwrite")
+        if old_files:
+            # Every write names its files anew, so an old file marks a partition that got no rows.
+            kept = old_files.intersection(self.read(also_clear).inputFiles())
+            self._empty(self._partitions_named(file.split("/")[-2] for file in kept))
+
+    def _empty(self, partitions: Iterable[Partition]) -> None:
+        """Overwrite each partition with a file of no rows, which a dynamic overwrite can't do."""
+        for partition in partitions:
+            nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
+            nothing.write.parquet(self._partition_path(partition), mode="overwrite")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.columns, self.schema.names, f"The input of {self.path}")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import Key
 from tillhouse.session import settings
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Table
 
 # State lives on disk rather than in the heap, and each batch uploads only its changes. Sessions are
@@ -55,8 +55,9 @@ class StreamRun:
         """Call ``handle`` with each batch, computed once. It must tolerate a replayed batch."""
 
         def on_batch(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
-                handle(batch)
+            # A stream's own session turns adaptive execution off, so the batch moves to ours.
+            with staged(rows.sparkSession, batch) as stored:
+                handle(stored)
 
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
 
