@@ -34,8 +34,11 @@ ODD_TIMES = [
     "2026-02-11T09:00:00Z",
 ]
 PRICES = ["4.50", "4.50", "4.75", "9.99", "0.10", "0.20", "0", "1.005", " 3.3 ", "+.5", "1.25E+01"]
-ODD_NUMBERS = [None, "", " ", "n/a", "$4.99", "4,99", "NaN", "Infinity", "1e999", "1d", "0x10", "\t1"]
+BLANKS = [None, "", " "]
+ODD_NUMBERS = [*BLANKS, "n/a", "$4.99", "4,99", "NaN", "Infinity", "1e999", "1d", "0x10", "\t1"]
 QUANTITIES = ["1", "1", "1", "2", "3", "-1", "0", "2.5", "-0.5", " 1", "1e1", "40012345678905"]
+CORRECTIONS = [{}, {"item_price": "7"}, {"creation_time_utc": "2026-02-14"}]
+HOLIDAYS = ['Day, "the" \\ first', " Fair\nDay "]
 FLAGS = ["TRUE", "FALSE", "FALSE", " y ", "No", "0", "t", "maybe", "", None]
 ITEMS = ["Fries", " fries ", "SHAKE", "Café", "Café", "柚子 Tea", "Wrap", "Soup", "", " ", None]
 
@@ -76,7 +79,9 @@ def _deliveries(random: Random, orders: int, days: int) -> tuple[list[dict], lis
                 **key,
                 "restaurant_id": _sometimes(random, 0.03, "r3", restaurant),
                 "user_id": customer,
-                "creation_time_utc": _sometimes(random, 0.1, random.choice(ODD_TIMES), f"{day}{clock}"),
+                "creation_time_utc": _sometimes(
+                    random, 0.1, random.choice(ODD_TIMES), f"{day}{clock}"
+                ),
                 "item_price": number(PRICES),
                 "item_quantity": number(QUANTITIES),
                 "is_loyalty": _sometimes(random, 0.1, random.choice(FLAGS), flag),
@@ -88,8 +93,8 @@ def _deliveries(random: Random, orders: int, days: int) -> tuple[list[dict], lis
             }
             lines.append(line)
             if random.random() < 0.25:
-                change = random.choice([{}, {"item_price": "7"}, {"creation_time_utc": "2026-02-14"}])
-                again = random.choice([line["ingest_dt"], FIRST_DELIVERY + timedelta(days=days + 30)])
+                change = random.choice(CORRECTIONS)
+                again = random.choice([line["ingest_dt"], FIRST_DELIVERY + timedelta(days + 30)])
                 lines.append({**line, **change, "ingest_dt": again})
             for _ in range(random.choice([0, 1, 1, 3])):
                 stray = random.choice([{"order_id": "unknown"}, {"lineitem_id": "unknown"}])
@@ -110,6 +115,7 @@ def _deliveries(random: Random, orders: int, days: int) -> tuple[list[dict], lis
 def _history(random: Random) -> list[dict]:
     rows = []
     for customer in range(90):
+        account = f"c{customer}" if customer else ""
         day = HISTORY_START + timedelta(days=random.randrange(0, HISTORY_DAYS, 5))
         for _ in range(random.choice([1, 2, 8, 25])):
             gross = random.choice([10.0, 10.0, 8.0, 5.0, 0.1, 0.2, -0.3, -10.0, 0.0, 1.005, 999.99])
@@ -118,7 +124,7 @@ def _history(random: Random) -> list[dict]:
             clock = time(random.choice([0, 12, 23]), tzinfo=UTC)
             row = {
                 "order_id": _sometimes(random, 0.1, f"o{random.randrange(60)}", f"h{len(rows)}"),
-                "customer_id": _sometimes(random, 0.25, "shared", f"c{customer}" if customer else ""),
+                "customer_id": _sometimes(random, 0.25, "shared", account),
                 "restaurant_id": f"r{customer % 3 * 4 + random.randrange(3)}",
                 "order_ts": datetime.combine(day, clock),
                 "order_date": day,
@@ -161,7 +167,8 @@ def _csv_lines(random: Random) -> list[dict]:
                 names = [name.strip().lower().replace(" ", "_") for name in header]
                 texts = [",".join(map(field, header))]
                 for row in rows[number :: len(files)]:
-                    values = {**row, "is_loyalty_member": random.choice(FLAGS), "a,_note": '6", hot'}
+                    flag = random.choice(FLAGS)
+                    values = {**row, "is_loyalty_member": flag, "a,_note": '6", hot'}
                     fields = [field(values[name]) for name in names]
                     ragged = random.choice([fields[:-2], [*fields, "surplus"], []])
                     texts.append(",".join(_sometimes(random, 0.15, ragged, fields)))
@@ -192,7 +199,7 @@ def _calendar(random: Random) -> list[dict]:
             "day_of_week": f"{day:%A}",
             "is_weekend": str(day.weekday() >= 5),
             "is_holiday": str(holiday).upper(),
-            "holiday_name": random.choice(['Day, "the" \\ first', " Fair\nDay "]) if holiday else None,
+            "holiday_name": random.choice(HOLIDAYS) if holiday else None,
         }
         fault = {random.choice(list(row)[1:]): random.choice(["", "1.0", "yes", "monday", "7"])}
         rows.append({**row, **_sometimes(random, 0.2, fault, {})})

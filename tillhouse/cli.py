@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.jobs import daily_load, late_data, quality, refresh, snapshots
+from tillhouse.jobs import daily_load, late_data, nightly, quality, refresh, snapshots
 from tillhouse.plans import inputs, registry
-from tillhouse.quality import profiles, rules
+from tillhouse.quality import profiles, rules, suites
 from tillhouse.schemas import MissingColumnsError
 from tillhouse.session import build_session
 from tillhouse.sources.lakehouse import CORE_TABLES, Lakehouse
@@ -32,7 +33,17 @@ def _house(args: Arguments) -> Lakehouse:
 
 
 def _raw_tables(args: Arguments) -> tuple[DataFrame, DataFrame]:
-    return inputs.raw_tables(_spark(), args.data)
+    if args.data:
+        return inputs.raw_tables(_spark(), args.data)
+    house = _house(args)
+    return house.raw_order_items.read(), house.raw_order_item_options.read()
+
+
+def _hand_over(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
 
 
 def _list(_args: Arguments) -> None:
@@ -43,11 +54,17 @@ def _list(_args: Arguments) -> None:
 
 def _run(args: Arguments) -> None:
     """Run a plan over a folder of source tables, and show or store its result."""
-    result = registry.all_plans()[args.plan](_spark(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    _hand_over(registry.all_plans()[args.plan](_spark(), args.data), args)
+
+
+def _view(args: Arguments) -> None:
+    """Show or store a dashboard view over the gold tables."""
+    _hand_over(refresh.publish_views(_house(args), [args.view])[args.view], args)
+
+
+def _nightly(args: Arguments) -> None:
+    """Take new CSV deliveries into the raw tables, the order facts and the snapshots."""
+    nightly.run_nightly(_house(args), args.through)
 
 
 def _load_day(args: Arguments) -> None:
@@ -110,45 +127,60 @@ def _validate(args: Arguments) -> None:
     rules.enforce(profiles.validate_against_profile(rows, profile))
 
 
+def _check(args: Arguments) -> None:
+    """Run JSON rule suites against a table, and fail if a rule does or can't be run."""
+    listed = suites.read_suite_files(_spark(), args.suites, args.table)
+    if not listed or not all(suite.expectations for suite in listed):
+        raise rules.DataQualityError(f"A suite in {args.suites} is empty or unreadable")
+    layers = {args.table: _house(args).core_tables[args.table].read()}
+    results = suites.run_suites(_spark(), listed, layers)
+    rules.enforce(results.withColumn("passed", F.col("status") == "passed"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description="A restaurant order lakehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    folders = {"base": "the lakehouse's base folder", "data": "the folder of source tables"}
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    def command(name: str, action: Callable[[Arguments], None], *needs: str):
-        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    base, raw, table, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    base.add_argument("--base", required=True, help="the lakehouse's base folder")
+    raw.add_argument("--data", help="a folder of source tables to read in place of the raw tables")
+    table.add_argument("table", choices=CORE_TABLES)
+    output.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    output.add_argument("--show", type=int, default=20, help="rows to print without --output")
+
+    def command(name: str, action: Callable[[Arguments], None], *shared: argparse.ArgumentParser):
+        summary = action.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
         subparser.set_defaults(action=action)
-        for folder in needs:
-            subparser.add_argument(f"--{folder}", required=True, help=folders[folder])
         return subparser
 
     command("list", _list)
-
-    run = command("run", _run, "data")
+    run = command("run", _run, output)
     run.add_argument("plan", choices=registry.all_plans(), metavar="PLAN")
-    run.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    run.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+    run.add_argument("--data", required=True, help="the folder of source tables")
+    command("view", _view, base, output).add_argument("view", choices=refresh.VIEWS)
 
-    load_day = command("load-day", _load_day, "base")
+    command("nightly", _nightly, base).add_argument("--through", default=date.max, **day)
+    load_day = command("load-day", _load_day, base)
     load_day.add_argument("day", **day)
     load_day.add_argument("--strict", action="store_true", help="accept exact headers only")
+    command("catch-up", _catch_up, base, raw).add_argument("--max-days", type=int)
+    command("recompute", _recompute, base, raw).add_argument("days", nargs="+", **day)
+    command("refresh", _refresh, base, raw)
 
-    command("catch-up", _catch_up, "base", "data").add_argument("--max-days", type=int)
-    command("recompute", _recompute, "base", "data").add_argument("days", nargs="+", **day)
-    command("refresh", _refresh, "base", "data")
-    command("snapshot", _snapshot, "base").add_argument("--dates", nargs="+", **day)
-
-    backfill = command("backfill", _backfill, "base")
+    command("snapshot", _snapshot, base).add_argument("--dates", nargs="+", **day)
+    backfill = command("backfill", _backfill, base)
     backfill.add_argument("--first", **day)
     backfill.add_argument("--last", **day)
-
-    command("advance", _advance, "base").add_argument(
+    command("advance", _advance, base).add_argument(
         "--carry-forward", action="store_true", help="read only 90 days of older facts"
     )
-    command("register", _register, "base").add_argument("database")
-    for name, action in (("profile", _profile), ("validate", _validate)):
-        command(name, action, "base").add_argument("table", choices=CORE_TABLES)
+
+    command("register", _register, base).add_argument("database")
+    command("profile", _profile, base, table)
+    command("validate", _validate, base, table)
+    command("check", _check, base, table).add_argument("suites", help="a JSON file or a folder")
     return parser
 
 

@@ -71,7 +71,8 @@ def _daily_facts(items: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def _replace_with_last(table: Table, daily: DataFrame) -> None:
-    table.replace_partitions(last_delivery_per_date(daily).withColumnRenamed("ingest_dt", "loaded_from"))
+    survivors = last_delivery_per_date(daily)
+    table.replace_partitions(survivors.withColumnRenamed("ingest_dt", "loaded_from"))
 
 
 def apply_daily_loads(table: Table, items: DataFrame, options: DataFrame) -> None:

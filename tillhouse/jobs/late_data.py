@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, known
-from tillhouse.functions.dates import month_of, utc_date
+from tillhouse.functions.dates import date_literal, month_of, utc_date
 from tillhouse.functions.parsing import parse_timestamp
 from tillhouse.marts.sales import location_monthly_sales
 from tillhouse.operators.facts import ORDER_GRAIN, order_facts
 from tillhouse.operators.joins import lookup, matching, not_matching
 from tillhouse.operators.silver import current_items, current_options, type_items
-from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LINE_KEY, LONG, SILVER_ITEMS, TEXT, schema_of
+from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LINE_KEY, LONG, TEXT, schema_of
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import Partition, Table
 
-CURRENT_ITEMS = schema_of(SILVER_ITEMS, ingest_dt=DATE)
 MERGED_FACTS = schema_of(FCT_ORDER, merge_action=TEXT)
 MONTHLY_SALES = schema_of(
     restaurant_id=TEXT, month=DATE, revenue_net=DOUBLE, orders=LONG, aov=DOUBLE
@@ -32,7 +31,7 @@ def current_order_facts(items: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def merge_items(table: Table, delivery: DataFrame) -> None:
-    """Merge whole ingest days of raw lines into a table of :data:`CURRENT_ITEMS`.
+    """Merge whole ingest days of raw lines into the table of current lines.
 
     Days may come in any order or grouping, or twice: a line only ever yields to a later delivery.
     """
@@ -61,21 +60,28 @@ def recompute_days(
 
     The orders that those days touch are rebuilt from all their deliveries. Only the dates on which
     such an order lies, or once lay, are rewritten, and a date that loses all its rows is emptied.
+    The history is searched by its keys alone; whole rows are read just for the days that matter.
     """
-    is_new = F.col("ingest_dt").isin(*new_days)
-    new_items, new_options = items.where(is_new), options.where(is_new)
-    orders = new_items.select("order_id").union(new_options.select("order_id"))
-    orders = materialise(orders.where(known("order_id")).distinct())
-    # Lines without an order id are summed per date, so their dates are rebuilt as a whole.
+    # Lines without an order id are summed per date, so all those of a date stand for one order.
     anonymous = F.col("order_id").isNull()
+    order = ["order_id", "anonymous_on"]
     order_date = utc_date(parse_timestamp("creation_time_utc"))
-    lines = materialise(
-        matching(items.where(~anonymous), orders, ["order_id"]).union(
-            matching(items.where(anonymous), new_items.where(anonymous), [order_date])
-        )
+    items = items.withColumn("anonymous_on", F.when(anonymous, order_date))
+    options = options.where(~anonymous).withColumn("anonymous_on", date_literal(None))
+
+    arrivals = items.select(*order, "ingest_dt").union(options.select(*order, "ingest_dt"))
+    arrived_now = arrivals.where(F.col("ingest_dt").isin(*new_days))
+    touched = materialise(arrived_now.select(*order).distinct())
+    their_days = matching(arrivals, touched, order).select("ingest_dt").distinct()
+    on_their_days = F.col("ingest_dt").isin([row.ingest_dt for row in their_days.collect()])
+
+    lines = materialise(matching(items.where(on_their_days), touched, order))
+    options = matching(options.where(on_their_days), touched, order)
+    table.upsert(
+        materialise(current_order_facts(lines, options)),
+        on=["order_id", F.when(anonymous, F.col("dt"))],
+        also_in=table.partitions_of(type_items(lines)),
     )
-    facts = materialise(current_order_facts(lines, matching(options, orders, ["order_id"])))
-    table.upsert(facts, ["order_id", F.when(anonymous, F.struct("dt"))], table.partitions_of(type_items(lines)))
 
 
 def upsert_orders(target: Table, source: DataFrame, quarantine: Table) -> None:

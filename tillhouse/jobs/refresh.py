@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,20 @@ from tillhouse.quality import rules
 from tillhouse.sources import catalog
 from tillhouse.sources.lakehouse import Lakehouse
 
+# The dashboard views: those over the customer snapshots and the facts, and those over the facts.
+SNAPSHOT_VIEWS = {
+    "customer_segmentation": segments.customer_segmentation,
+    "churn_indicators": churn.churn_indicators,
+}
+FACT_VIEWS = {
+    "sales_trends_monthly": sales.sales_trends_monthly,
+    "loyalty_impact": loyalty.loyalty_impact,
+    "location_performance": locations.location_performance,
+    "discount_effectiveness": sales.discount_effectiveness,
+    "location_retention": locations.location_retention,
+}
+VIEWS = (*SNAPSHOT_VIEWS, *FACT_VIEWS)
+
 
 def build_silver(house: Lakehouse, items: DataFrame, options: DataFrame) -> None:
     """Rebuild both silver tables from all raw rows."""
@@ -28,7 +42,7 @@ def build_silver(house: Lakehouse, items: DataFrame, options: DataFrame) -> None
 
 
 def build_gold(house: Lakehouse) -> None:
-    """Rebuild the order facts from the silver tables, and from them the snapshots the views need."""
+    """Rebuild the order facts from the silver tables, then the snapshots that the views need."""
     lines, options = house.silver_order_items.read(), house.silver_order_item_options.read()
     house.fct_order.overwrite(order_facts(lines, options))
     facts = house.fct_order.read()
@@ -52,19 +66,14 @@ def check_tables(house: Lakehouse) -> None:
     rules.enforce(rules.evaluate_outcomes(house.fct_order.read(), checks))
 
 
-def publish_views(house: Lakehouse) -> dict[str, DataFrame]:
-    """Create or replace the seven dashboard views over the gold tables, and return them by name."""
+def publish_views(house: Lakehouse, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
+    """Create or replace the dashboard views over the gold tables, and return them by name."""
     facts, days = house.fct_order.read(), house.fct_customer_day.read()
-    views = {
-        "customer_segmentation": segments.customer_segmentation(days, facts),
-        "churn_indicators": churn.churn_indicators(days, facts),
-        "sales_trends_monthly": sales.sales_trends_monthly(facts),
-        "loyalty_impact": loyalty.loyalty_impact(facts),
-        "location_performance": locations.location_performance(facts),
-        "discount_effectiveness": sales.discount_effectiveness(facts),
-        "location_retention": locations.location_retention(facts),
-    }
-    return {name: catalog.publish_view(rows, name) for name, rows in views.items()}
+
+    def view(name: str) -> DataFrame:
+        return FACT_VIEWS[name](facts) if name in FACT_VIEWS else SNAPSHOT_VIEWS[name](days, facts)
+
+    return {name: catalog.publish_view(view(name), name) for name in names}
 
 
 def control_totals(objects: Mapping[str, DataFrame]) -> DataFrame:

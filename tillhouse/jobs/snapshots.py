@@ -52,8 +52,9 @@ def advance_snapshots(table: Table, facts: DataFrame, *, carry_forward: bool = F
     _, latest = snapshots.order_date_range(facts)
     if latest is None:
         return []
-    stored = {date.fromisoformat(name) for name in table.partitions() if name}
-    missing = [day for day in days_between(min(stored, default=latest), latest) if day not in stored]
+    # A partition that was emptied still has its folder, so it is rows that count.
+    stored = {date.fromisoformat(name) for name in table.partitions_of(table.read()) if name}
+    missing = sorted(set(days_between(min(stored, default=latest), latest)) - stored)
     if not missing:
         return []
     history = snapshots.activity(facts)

@@ -80,12 +80,14 @@ def revenue_concentration(facts: DataFrame) -> DataFrame:
         return floor_div(top_percent * size, 100)
 
     spanned = F.sequence(ceil_div((before + 1) * 100, size), ceil_div(last * 100, size))
+    overlap = F.least(last, end_of(percent)) - F.greatest(before, end_of(percent - 1))
+    # These two windows see at most 100 rows.
     running = F.sum("revenue_net").over(Window.orderBy("top_percent"))
     overall = F.sum("revenue_net").over(Window.partitionBy())
     return (
         value_runs(counts, "descending")
         .withColumn("top_percent", F.explode(spanned))
-        .withColumn("share", F.least(last, end_of(percent)) - F.greatest(before, end_of(percent - 1)))
+        .withColumn("share", overlap)
         .where("share > 0")
         .groupBy(percent.cast("int").alias("top_percent"))
         .agg(

@@ -25,7 +25,7 @@ def _report_day(snapshots: DataFrame, as_of: date | None) -> Column:
 def with_earlier(
     snapshots: DataFrame, name: str, as_of: date | None = None, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The snapshot of ``as_of``, by default the latest, with one column's older value as ``earlier``.
+    """The snapshot of ``as_of``, by default the latest, with a column's old value as ``earlier``.
 
     Both dates reach the scan as partition filters, so a stored table is read for two days only.
     """

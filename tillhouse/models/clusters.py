@@ -46,6 +46,11 @@ def cluster_customers(measures: DataFrame, clusters: int = 6, seed: int = 1) ->
         row_count().alias("customers"),
     )
     model = KMeans(
-        k=clusters, weightCol="customers", predictionCol="cluster_id", maxIter=60, tol=5e-3, seed=seed
+        k=clusters,
+        weightCol="customers",
+        predictionCol="cluster_id",
+        maxIter=60,
+        tol=5e-3,
+        seed=seed,
     ).fit(materialise(cells))
     return model.transform(points.withColumn("features", feature_vector(scaled))).drop("features")

@@ -20,7 +20,9 @@ HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 28
 
 
-def _day_factors(days: DataFrame, calendar: DataFrame, cutoff: date | None, horizon: int) -> DataFrame:
+def _day_factors(
+    days: DataFrame, calendar: DataFrame, cutoff: date | None, horizon: int
+) -> DataFrame:
     """The expected revenue of each date through the horizon, relative to the weeks around it.
 
     Weekday and holiday effects are pooled over the chain, so a new restaurant has them from its
@@ -66,14 +68,12 @@ def forecast_sales(
     factors = F.broadcast(materialise(_day_factors(days, calendar, cutoff, horizon)))
     age = F.datediff(last, "sales_date")
     weight = F.pow(0.5, age / HALF_LIFE_DAYS)
+    level = ratio(F.sum(weight * F.col("revenue_net")), F.sum(weight * F.col("factor")))
     last_week = (F.sum(F.when(age == 6 - day, F.col("revenue_net"))) for day in range(7))
     return (
         days.join(factors, "sales_date")
         .groupBy("restaurant_id")
-        .agg(
-            ratio(F.sum(weight * F.col("revenue_net")), F.sum(weight * F.col("factor"))).alias("level"),
-            F.array(*last_week).alias("last_week"),
-        )
+        .agg(level.alias("level"), F.array(*last_week).alias("last_week"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("sales_date", F.date_add(last, F.col("ahead")))
         .join(factors, "sales_date")

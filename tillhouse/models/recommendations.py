@@ -86,7 +86,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def fit_tastes(
     baskets: DataFrame, popularity: np.ndarray, count: int = 12, passes: int = 8, seed: int = 1
 ) -> Tastes:
-    """Fit ``count`` tastes to customers' ``slots`` and ``weights``, starting near ``popularity``."""
+    """Fit ``count`` tastes to ``slots`` and ``weights``, starting near overall ``popularity``."""
 
     def normalised(values: np.ndarray) -> np.ndarray:
         return values / values.sum(axis=-1, keepdims=True)
@@ -94,8 +94,9 @@ def fit_tastes(
     prior = PRIOR_WEIGHT * normalised(popularity)
     variation = np.random.default_rng(seed).gamma(4.0, size=(count, len(popularity)))
     tastes = Tastes(np.full(count, 1 / count), normalised(prior * variation))
+    purchases = baskets.select("slots", "weights")
     for _ in range(passes):
-        cells = baskets.select("slots", "weights").mapInArrow(tastes.evidence, "cell long, weight double")
+        cells = purchases.mapInArrow(tastes.evidence, "cell long, weight double")
         summed = cells.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
         sums = summed.sort_by("cell").column("weight").to_numpy().reshape(count, -1)
         tastes = Tastes(normalised(sums[:, -1] + 1), normalised(sums[:, :-1] + prior))
@@ -116,8 +117,8 @@ def recommend_items(
         .groupBy("customer_id", "item")
         .agg(row_count().alias("lines"))
     )
-    buyers = materialise(tried.groupBy("item").agg(row_count().alias("buyers"), F.lit(0).alias("menu")))
-    ranked = with_rank(buyers, ["menu"], [-F.col("buyers"), "item"], "place")
+    buyers = tried.groupBy("item").agg(row_count().alias("buyers"), F.lit(0).alias("menu"))
+    ranked = with_rank(materialise(buyers), ["menu"], [-F.col("buyers"), "item"], "place")
     menu = materialise(ranked.select("item", "buyers", (F.col("place") - 1).alias("slot")))
     popular = menu.where(F.col("slot") < modelled).select("slot", "buyers").collect()
     if not popular:
@@ -161,11 +162,12 @@ def _from_rare_items(
     """The remaining places of customers who have tried almost every modelled item."""
     # However many rare items someone has tried, enough untried ones lie among that many more slots.
     last_slot = F.least(modelled + F.col("rare_items") + size, F.lit(menu_size)).cast("int")
+    candidates = F.sequence(F.lit(modelled), last_slot)
     by_popularity = Window.partitionBy("customer_id").orderBy("slot")
     return (
         baskets.withColumn("filled", modelled - F.size("slots"))
         .where(F.col("filled") < size)
-        .select("customer_id", "filled", F.explode(F.sequence(F.lit(modelled), last_slot)).alias("slot"))
+        .select("customer_id", "filled", F.explode(candidates).alias("slot"))
         .join(tried, ["customer_id", "slot"], "left_anti")
         .withColumn("place", F.row_number().over(by_popularity))
         .where(F.col("place") <= size)
@@ -175,7 +177,7 @@ def _from_rare_items(
 
 
 def backtest_recommendations(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Recommendations as of ``days`` before the latest delivery, and which were ``ordered_later``."""
+    """Recommendations made ``days`` before the last delivery, and which were ``ordered_later``."""
     cutoff = holdout.cutoff_before(lines, "ingest_dt", days)
     later = (
         _purchases(lines)

@@ -1,9 +1,9 @@
 """How much extra net revenue a discount would cause for each customer.
 
 A visit is a customer's day with orders. Its outcome is their net revenue on that day and the days
-after, so the discount's own cost is included. Discounts weren't given at random, so both the outcome
-and the chance of a discount are first predicted from the customer's earlier history, and the effect
-is fitted to what those predictions leave unexplained: the R-learner of Nie and Wager (2021).
+after, so the discount's own cost is included. Discounts weren't given at random, so the outcome and
+the chance of a discount are first predicted from the customer's earlier history, and the effect is
+fitted to what those predictions leave unexplained: the R-learner of Nie and Wager (2021).
 
 This is causal only as far as that history explains who got a discount. Confirm it with a trial
 before committing a budget.
@@ -77,7 +77,8 @@ def _fit_effect(training: DataFrame) -> Column:
     weight = 1 / F.pow(1 + F.abs("recent_revenue") / 100, 2)
     controls = holdout.feature_vector([F.col(name) for name in CONTROLS])
     with cached(training.withColumns({"features": controls, "weight": weight})) as rows:
-        chance = LogisticRegression(labelCol="discounted", weightCol="weight", regParam=1e-4).fit(rows)
+        classifier = LogisticRegression(labelCol="discounted", weightCol="weight", regParam=1e-4)
+        chance = classifier.fit(rows)
         regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
         usual = regression.copy().setLabelCol("outcome").fit(rows)
         surprise = F.col("discounted") - vector_to_array("probability")[1]

@@ -17,7 +17,7 @@ HORIZON_DAYS = 90
 
 
 def _features() -> list[Column]:
-    """All are amounts of money, so that the model scales from a one-time guest to a shared account."""
+    """All are amounts of money, so the model scales from a one-time guest to a shared account."""
     observed_days = F.col("age_days") - F.col("idle_days") + 30
     daily_spend = F.col("revenue") / observed_days
     missed_orders = F.col("idle_days") * F.col("orders") / observed_days

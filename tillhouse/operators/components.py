@@ -37,8 +37,8 @@ def _is_stars(edges: DataFrame) -> bool:
     return (
         _both_ways(edges)
         .groupBy("node")
-        .agg(row_count().alias("degree"), F.bool_or(F.col("neighbour") < F.col("node")).alias("leaf"))
-        .where("leaf AND degree > 1")
+        .agg(row_count().alias("degree"), F.min("neighbour").alias("smallest"))
+        .where("smallest < node AND degree > 1")
         .isEmpty()
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_count
 from tillhouse.functions.dates import date_literal
-from tillhouse.jobs import daily_load, late_data, refresh
+from tillhouse.jobs import daily_load, late_data, nightly, refresh
 from tillhouse.jobs.snapshots import build_snapshots
 from tillhouse.marts.sales import location_monthly_sales
 from tillhouse.operators import facts
@@ -46,7 +46,7 @@ def silver_order_item_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current lines from the earlier days, then merge the latest delivery."""
-    table = Lakehouse.scratch(spark).table("silver/current_order_items", late_data.CURRENT_ITEMS)
+    table = Lakehouse.scratch(spark).current_order_items
     items = datasets.order_items(spark, data_dir)
     is_latest = F.col("ingest_dt") >= date_literal(_latest_ingest_day(items))
     late_data.merge_items(table, items.where(~is_latest))
@@ -73,20 +73,36 @@ def fct_order_line_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(table, rows)
 
 
-def _load_archived_days(spark: SparkSession, data_dir: str, *, strict: bool) -> DataFrame:
+def _house_with_landed_files(spark: SparkSession, data_dir: str) -> Lakehouse:
     house = Lakehouse.scratch(spark)
     landing.restore_files(datasets.bronze_csv_lines(spark, data_dir), house.bronze)
-    return daily_load.load_landed_days(spark, house.base, strict=strict)
+    return house
 
 
 def fct_order_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files and load them day by day, tolerating header spellings."""
-    return _load_archived_days(spark, data_dir, strict=False)
+    house = _house_with_landed_files(spark, data_dir)
+    return daily_load.load_landed_days(spark, house.base)
 
 
 def fct_order_daily_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files and load them day by day, accepting exact headers only."""
-    return _load_archived_days(spark, data_dir, strict=True)
+    house = _house_with_landed_files(spark, data_dir)
+    return daily_load.load_landed_days(spark, house.base, strict=True)
+
+
+def raw_items_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archived CSV deliveries in the raw tables, and return the stored lines."""
+    house = _house_with_landed_files(spark, data_dir)
+    nightly.ingest_days(house, landing.landed_days(spark, house.bronze))
+    return house.raw_order_items.read()
+
+
+def fct_order_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the archived CSV deliveries through the nightly run, and return the order facts."""
+    house = _house_with_landed_files(spark, data_dir)
+    nightly.run_nightly(house)
+    return house.fct_order.read()
 
 
 def fct_order_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,13 @@ def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_identity_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facts whose net revenue adds up, and list those held back."""
-    held = jobs.publish_sound_facts(Lakehouse.scratch(spark), datasets.order_history(spark, data_dir))
-    return facts.net_differences(held)
+    history = datasets.order_history(spark, data_dir)
+    return facts.net_differences(jobs.publish_sound_facts(Lakehouse.scratch(spark), history))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the delivered amounts with the net revenue of the facts, step by step."""
+    return facts.revenue_bridge(inputs.lines(spark, data_dir), inputs.options(spark, data_dir))
 
 
 def fact_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,14 +30,14 @@ from tillhouse.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, snapshots, sales, locations, customers, menu, quality, streams, estimates, models)
+_TOPICS = (loads, snapshots, sales, locations, customers, menu, quality, streams, estimates, models)
 
 
 def all_plans() -> dict[str, Plan]:
     """Every public function of the plan modules, by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in _TOPICS
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -57,7 +57,7 @@ def has_sql(name: str) -> bool:
 
 
 def plan_sql(name: str) -> str:
-    """The plan's SQL as one statement, with the files that it names after ``-- uses:`` put first."""
+    """The plan's SQL as one statement, led by the files that it names after ``-- uses:``."""
     uses: dict[str, list[str]] = {}
     waiting = [name]
     while waiting:

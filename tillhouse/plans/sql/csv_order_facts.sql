@@ -1,21 +1,6 @@
 -- The order facts of each accepted CSV day, once with strict headers and once with tolerant ones.
--- uses: csv_records
-WITH files AS (
-    SELECT dataset, ingest_dt, file_name, exact, if(exact, given, names) AS header,
-           list_filter(header, lambda n: len(list_filter(header, lambda o: o = n)) = 1) AS present,
-           list_has_all(present, required) AND (exact OR len(present) = len(header)) AS usable
-    FROM csv_headers, unnest([true, false]) AS policy(exact)),
-accepted AS (
-    SELECT exact, ingest_dt FROM files WHERE dataset = 'order_items'
-    GROUP BY ALL HAVING bool_and(usable)),
-records AS (
-    SELECT exact, dataset, ingest_dt, present,
-           map(present, list_transform(present, lambda n: nullif(fields[list_position(header, n)], '')))
-               AS field
-    FROM csv_records JOIN files USING (dataset, ingest_dt, file_name)
-    SEMI JOIN accepted USING (exact, ingest_dt)
-    WHERE usable OR exact),
-raw AS (
+-- uses: csv_named_fields
+WITH raw AS (
     SELECT exact, dataset, ingest_dt, field['order_id'] AS order_id,
            field['restaurant_id'] AS restaurant_id, field['user_id'] AS customer_id,
            field['creation_time_utc'] AS creation_time_utc,
@@ -23,7 +8,7 @@ raw AS (
            field[if(dataset = 'order_items', 'item_quantity', 'option_quantity')] AS quantity_text,
            field[if(exact OR 'is_loyalty_member' IN present, 'is_loyalty_member', 'is_loyalty')]
                AS is_loyalty
-    FROM records),
+    FROM csv_named_fields),
 typed AS (
 SELECT *,
        CASE WHEN regexp_full_match(

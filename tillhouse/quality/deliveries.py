@@ -1,4 +1,4 @@
-"""Audits of what the tills deliver: headers, unreadable values, late, repeated and orphaned rows."""
+"""Audits of the tills' deliveries: headers, unreadable values, late, repeated and orphaned rows."""
 
 from __future__ import annotations
 

@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import known, ratio, row_count
-from tillhouse.functions.money import as_doubles, money, to_cents, total
-from tillhouse.operators.joins import matching
+from tillhouse.functions.money import (
+    as_doubles,
+    line_amount,
+    money,
+    option_amount,
+    to_cents,
+    total,
+    total_or_zero,
+)
+from tillhouse.operators.facts import ORDER_GRAIN
+from tillhouse.operators.joins import matching, union_all
 from tillhouse.operators.series import fill_gaps
 from tillhouse.quality.profiles import REVENUE_COLUMNS
 from tillhouse.quality.rules import expected_net
@@ -64,3 +73,48 @@ def thin_partitions(facts: DataFrame, days: int = 7, one_in: int = 4) -> DataFra
         .select("dt", rows, (F.col("earlier") / days).alias("usual_rows"), finding.alias("finding"))
         .where(known("finding"))
     )
+
+
+def revenue_bridge(lines: DataFrame, options: DataFrame) -> DataFrame:
+    """The steps from the typed lines and options to the net revenue of the facts built from them.
+
+    Facts don't simply add up to their inputs. Options of unknown orders are dropped, an order split
+    over several rows carries its options on each, and a row without any readable price has no net
+    revenue at all. The last step is the sum of the others.
+    """
+    per_row = lines.groupBy(*ORDER_GRAIN).agg(F.sum(line_amount()).alias("gross"))
+    # Rows without an order id take no options, not even those without one.
+    takes_options = known("order_id") & F.col("is_fact")
+    orders = (
+        union_all(
+            [
+                per_row.select("order_id", "gross", F.lit(True).alias("is_fact")),
+                options.select("order_id", option_amount().alias("extras")),
+            ]
+        )
+        .groupBy("order_id")
+        .agg(
+            total_or_zero("gross").alias("gross"),
+            total_or_zero("extras").alias("extras"),
+            F.count_if(takes_options).alias("rows"),
+            F.count_if(takes_options & known("gross")).alias("priced_rows"),
+        )
+    )
+    gross, extras, rows, priced_rows = map(F.col, ("gross", "extras", "rows", "priced_rows"))
+    amounts = {
+        "line_revenue": gross,
+        "options_delivered": extras,
+        "options_without_order": F.when(rows == 0, -extras),
+        "options_repeated_on_split_orders": F.when(rows > 1, extras * (rows - 1)),
+        "options_on_unpriced_rows": extras * (priced_rows - rows),
+        "fact_revenue": gross + extras * priced_rows,
+    }
+    steps = (
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(step).alias("step"),
+            total_or_zero(amount).cast("double").alias("amount"),
+        )
+        for number, (step, amount) in enumerate(amounts.items(), start=1)
+    )
+    return orders.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))

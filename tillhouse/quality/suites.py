@@ -135,6 +135,12 @@ def load_suites(table: DataFrame) -> list[Suite]:
     return [Suite(*row) for row in table.select("suite_name", "layer", "suite_json").collect()]
 
 
+def read_suite_files(spark: SparkSession, path: str, layer: str) -> list[Suite]:
+    """The suites in a JSON file or a folder of them, each named after its file."""
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
+    return [Suite(name.removesuffix(".json"), layer, text) for name, text in files.collect()]
+
+
 def run_suites(
     spark: SparkSession, suites: Iterable[Suite], layers: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -17,7 +17,7 @@ CORE_TABLES = ("silver_order_items", "silver_order_item_options", "fct_order", "
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """A base folder with ``bronze/``, ``silver/``, ``gold/`` and ``quarantine/`` inside."""
+    """A base folder with the layers ``bronze/``, ``raw/``, ``silver/`` and ``gold/`` inside."""
 
     spark: SparkSession
     base: str
@@ -40,6 +40,21 @@ class Lakehouse:
         """The landing zone of the CSV deliveries."""
         return self.path("bronze")
 
+    @property
+    def raw_order_items(self) -> Table:
+        """Every delivered order line, still text, by its ingest day."""
+        return self.table("raw/order_items", schemas.RAW_ITEMS, "ingest_dt")
+
+    @property
+    def raw_order_item_options(self) -> Table:
+        """Every delivered option, still text, by its ingest day."""
+        return self.table("raw/order_item_options", schemas.RAW_OPTIONS, "ingest_dt")
+
+    @property
+    def current_order_items(self) -> Table:
+        """Typed order lines that no later delivery has replaced."""
+        return self.table("silver/current_order_items", schemas.CURRENT_ITEMS)
+
     @property
     def silver_order_items(self) -> Table:
         """Typed order lines."""

@@ -66,7 +66,8 @@ class _Layout:
         return {name: at for at, name in enumerate(self.names) if name not in self.repeated}
 
     def faults(self, *, strict: bool) -> list[str]:
-        missing = sorted(set(REQUIRED_COLUMNS[self.dataset]) - set(self.positions))
+        present = self.positions if strict else self.names
+        missing = sorted(set(REQUIRED_COLUMNS[self.dataset]) - set(present))
         found = {"missing columns": missing, "repeated columns": [] if strict else self.repeated}
         return [f"{fault} {', '.join(names)}" for fault, names in found.items() if names]
 
@@ -108,7 +109,7 @@ def _layouts(spark: SparkSession, bronze: str, day: date, *, strict: bool) -> li
     openings = [
         _reader(spark)
         .text(folder.path)
-        .where(F.col("_metadata.file_block_start") == 0)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
         .select(
             F.lit(dataset).alias("dataset"),
             F.col("_metadata.file_path").alias("file"),

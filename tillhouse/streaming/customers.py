@@ -81,7 +81,7 @@ def lapse_alerts_table(house: Lakehouse) -> Table:
 
 
 def close_day(spark: SparkSession, inbox: str, day: date) -> None:
-    """Announce in an inbox of :data:`CLOSED_DAYS` that all orders through ``day`` have been sent."""
+    """Announce in an inbox of :data:`CLOSED_DAYS` that all orders through ``day`` were sent."""
     small_frame(spark, [(day,)], CLOSED_DAYS).write.parquet(inbox, mode="append")
 
 

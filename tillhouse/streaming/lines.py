@@ -77,7 +77,7 @@ def delivery_monitor_table(house: Lakehouse) -> Table:
 
 
 def monitor_deliveries(raw: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Count, per delivery day and channel, the lines that are keyless, undated, unpriced or late."""
+    """Count the keyless, undated, unpriced and late lines per delivery day and channel."""
     counters = (
         type_items(raw)
         .groupBy("ingest_dt", "app_name")

@@ -25,6 +25,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_inbox(
@@ -44,10 +45,14 @@ class StreamRun:
 
     With ``every`` (such as ``"1 minute"``) the stream keeps running. Without, it works off what has
     arrived and stops. Starting it again with the same ``checkpoint`` resumes it.
+
+    The number of ``state_partitions`` is fixed by the first start. It defaults to the session's
+    shuffle partitions where those are set, and else to the number of cores.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "update"
@@ -75,5 +80,11 @@ class StreamRun:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with settings(rows.sparkSession, STATE_SETTINGS):
+        spark = rows.sparkSession
+        partitions = (
+            self.state_partitions
+            or spark.conf.get(SHUFFLE_PARTITIONS, None)
+            or spark.sparkContext.defaultParallelism
+        )
+        with settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(partitions)}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
