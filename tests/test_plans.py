@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.background import running
 from tests.compare import assert_same, run_sql
 from tillhouse.plans import registry
 
@@ -17,18 +18,34 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The results that the selected tests need, by plan and kind of tables."""
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    calls = {
+        (case["name"], tables): (PLANS[case["name"]], folders[tables])
+        for case in cases
+        for tables in ([case["tables"]] if "tables" in case else ["awkward", "empty"])
+    }
+    with running(spark, calls) as futures:
+        yield lambda name, tables: futures[name, tables].result()
+
+
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_plan_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    expected = run_sql(registry.plan_sql(name), data_dir)
+def test_plan_matches_its_sql(results, folders, tables, name):
+    expected = run_sql(registry.plan_sql(name), folders[tables])
     assert tables == "empty" or expected.num_rows > 0
-    assert_same(PLANS[name](spark, data_dir), expected, ordered=name in ORDERED)
+    assert_same(results(name, tables), expected, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_plan_without_sql_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    result, nothing = PLANS[name](spark, awkward_dir), PLANS[name](spark, empty_dir)
-    assert result.collect()
-    assert nothing.collect() == []
-    assert result.dtypes == nothing.dtypes
+def test_plan_without_sql_copes_with_awkward_and_empty_tables(results, name):
+    result, nothing = results(name, "awkward"), results(name, "empty")
+    assert result.num_rows > 0
+    assert_same(nothing, result.slice(0, 0))

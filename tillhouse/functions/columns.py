@@ -15,6 +15,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(*names: str) -> str:
+    """The names as one dotted SQL identifier, whatever characters they hold."""
+    return ".".join("`{}`".format(name.replace("`", "``")) for name in names)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``, as a balanced tree so that long lists stay shallow."""
     terms = list(conditions)
@@ -31,7 +36,7 @@ def known(*values: ColumnOrName) -> Column:
 
 def row_count() -> Column:
     """Aggregate: the number of rows."""
-    return F.count(F.lit(1))
+    return F.expr("count(*)")
 
 
 def zero_if_null(value: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of, ratio, row_count, zero_if_null
+from tillhouse.functions.columns import any_of, quoted, ratio, row_count, zero_if_null
 from tillhouse.functions.money import money
 
 NET_TOLERANCE = 0.005
@@ -40,7 +40,7 @@ class Rule:
 
 
 def _field(name: str) -> Column:
-    return F.col("`{}`".format(name.replace("`", "``")))
+    return F.col(quoted(name))
 
 
 def _none_where(check_name: str, column_name: str, violation: Column) -> Rule:

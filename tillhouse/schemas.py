@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.functions.columns import quoted
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -158,11 +159,9 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
     present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in schema
-        )
-    )
+
+    def typed(field: T.StructField) -> str:
+        source = quoted(field.name) if field.name in present else "NULL"
+        return f"CAST({source} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+    return rows.selectExpr(*map(typed, schema))

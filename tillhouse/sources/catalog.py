@@ -6,19 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.columns import quoted
 from tillhouse.session import settings
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table
 
 
-def qualified(*names: str) -> str:
-    """The names as one quoted SQL identifier."""
-    return ".".join("`{}`".format(name.replace("`", "``")) for name in names)
-
-
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION :location"
+    statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location"
     spark.sql(statement, args={"location": location})
 
 
@@ -26,8 +22,8 @@ def declare_table(table: Table, database: str, name: str) -> None:
     """Declare the folder as an external table unless the name is taken. No data is touched."""
     Folder(table.spark, table.path).create()
     table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({table.schema.toDDL()}) "
-        f"USING parquet PARTITIONED BY ({qualified(table.partition_by)}) LOCATION :location",
+        f"CREATE TABLE IF NOT EXISTS {quoted(database, name)} ({table.schema.toDDL()}) "
+        f"USING parquet PARTITIONED BY ({quoted(table.partition_by)}) LOCATION :location",
         args={"location": table.path},
     )
 
@@ -35,7 +31,7 @@ def declare_table(table: Table, database: str, name: str) -> None:
 def discover_partitions(spark: SparkSession, database: str, name: str) -> None:
     """Add the partition folders that the catalog doesn't know yet, without listing their files."""
     with settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
-        spark.catalog.recoverPartitions(qualified(database, name))
+        spark.catalog.recoverPartitions(quoted(database, name))
 
 
 def register_tables(tables: Mapping[str, Table], database: str) -> None:

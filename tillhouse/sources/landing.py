@@ -84,7 +84,7 @@ class _Layout:
             _reader(self.folder.spark)
             .csv(self.folder.path, by_position, header=True, mode="PERMISSIVE")
             .where(F.col("_metadata.file_path").isin(self.files))
-            .select(*(F.col(f"_c{at}").alias(name) for name, at in sources.items()))
+            .selectExpr(*(f"_c{at} AS {name}" for name, at in sources.items()))
         )
 
 

@@ -124,7 +124,8 @@ def match_discounts(
         .withWatermark("delivered", delay)
         .alias("discount")
     )
-    reach = F.expr(f"INTERVAL {24 * within_days} HOURS")
+    # Intervals are added in the session's zone; half a day more absorbs its clock changes.
+    reach = F.expr(f"INTERVAL {24 * within_days + 12} HOURS")
     delivered = F.col("discount.delivered")
     condition = [
         *(F.col(f"line.{name}") == F.col(f"discount.{name}") for name in (*LINE_KEY, "lane")),
