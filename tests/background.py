@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.registry import Plan
@@ -22,8 +21,6 @@ def running(spark: SparkSession, calls: Mapping[object, tuple[Plan, str]]) -> It
         spark._jvm.SparkSession.setActiveSession(session._jsparkSession)
         return plan(session, data_dir).toArrow()
 
-    # Streams set this up on first use, which isn't safe from several threads at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(max_workers=6)
     try:
         yield {key: pool.submit(run, *call) for key, call in calls.items()}

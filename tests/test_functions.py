@@ -3,6 +3,7 @@
 import csv
 import math
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 import pytest
@@ -66,7 +67,9 @@ def test_text_is_read_by_its_format_and_anything_else_is_null(spark, parse, ansi
 def test_minus_zero_is_never_produced(spark):
     zeros = apply(spark, parsing.parse_price, ["-0.00"])
     zeros += apply(spark, lambda value: ratio(F.lit(0), value), [-5.0], DOUBLE)
-    assert [math.copysign(1, zero) for zero in zeros] == [1, 1]
+    for function in (money.money, money.total, money.to_cents):
+        zeros += apply(spark, function, [-1e-9], DOUBLE)
+    assert [math.copysign(1, zero) for zero in zeros] == [1] * 5
 
 
 def test_amounts_that_cancel_give_exactly_zero(spark):
@@ -85,6 +88,29 @@ def test_half_cents_round_away_from_zero(spark):
     assert apply(spark, cents, [1.005, -1.005, 2.675, 0.004], DOUBLE) == [1.01, -1.01, 2.68, 0.0]
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_totals_and_their_cents_are_those_of_decimal_arithmetic(spark, partitions):
+    random = Random(partitions)
+
+    def amounts() -> list[Decimal]:
+        step = Decimal(random.choice(["0.01", "0.005", "0.000001"]))
+        small = [step * random.randint(-(10**8), 10**8) for _ in range(random.randint(1, 30))]
+        return [Decimal("3e15"), *small, Decimal("-3e15")]
+
+    groups = {f"g{number}": amounts() for number in range(300)}
+    rows = [(key, float(amount)) for key, group in groups.items() for amount in group]
+    summed = (
+        small_frame(spark, rows, schema_of(key=TEXT, amount=DOUBLE))
+        .repartition(partitions)
+        .groupBy("key")
+        .agg(money.total("amount"), money.to_cents(money.total("amount")))
+    )
+    assert rows_of(summed) == [
+        (key, float(sum(group)), float(sum(group).quantize(Decimal("0.01"), ROUND_HALF_UP)))
+        for key, group in sorted(groups.items())
+    ]
+
+
 def test_dates_and_hours_are_those_of_utc(spark):
     def parts(value):
         moment = parsing.parse_timestamp(value)

@@ -7,11 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from tests.rows import day
-from tillhouse.operators import cooccurrence, joins, ordering, quantiles
+from tillhouse.operators import cooccurrence, joins, ordering, quantiles, silver
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.series import fill_gaps
+from tillhouse.operators.skew import split_hot_groups
+from tillhouse.plans.inputs import raw_tables
 from tillhouse.schemas import DATE, DOUBLE, INT, TEXT, schema_of
 from tillhouse.session import settings
 from tillhouse.sources.literals import small_frame
@@ -47,6 +49,21 @@ def test_sequences_are_the_same_whether_or_not_groups_are_split(spark, block_row
     )
 
 
+def test_hot_and_ordinary_groups_are_together_all_rows(spark):
+    rows = skewed_rows()
+    ordinary, hot, hot_rows = split_hot_groups(small_frame(spark, rows, KEYED), ["key"], above=59)
+    assert hot_rows == 210
+    assert_rows(hot, rows[:210])
+    assert_rows(ordinary, rows[210:])
+
+
+@pytest.mark.parametrize("hot_above", [0, 5])
+def test_current_rows_are_the_same_whichever_orders_count_as_hot(spark, awkward_dir, hot_above):
+    items, options = raw_tables(spark, awkward_dir)
+    assert_same(silver.current_items(items, hot_above), silver.current_items(items))
+    assert_same(silver.current_options(options, hot_above), silver.current_options(options))
+
+
 def test_order_statistics_are_exact_for_ties_signs_and_extremes(spark):
     random = Random(8)
     values = {

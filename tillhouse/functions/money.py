@@ -1,28 +1,39 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic on doubles.
 
-Tables store amounts as doubles, but every sum is taken in decimals. Totals therefore don't depend
-on partitioning or row order, amounts that cancel give exactly 0, and equal totals tie.
+An amount is a decimal number of up to six places, stored as the double nearest to it. Adding such
+doubles drifts with the order of the rows, and Spark's wide decimals are several times slower to
+sum. So whole units and millionths are summed apart: both are integers, which doubles add exactly up
+to 9e15. Totals therefore don't depend on partitioning, amounts that cancel give 0, and equal totals
+tie. A total is itself an amount and can be summed again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.columns import ColumnOrName, column, zero_if_null
 
-MONEY = "decimal(28,6)"
+MILLIONTHS = 1e6
+
+# Anything this large, like NaN and infinity, isn't money and counts as null.
+NOT_MONEY = 1e22
 
 
 def money(amount: ColumnOrName) -> Column:
-    """The amount as a decimal. Values that can't be money (NaN, 1e22 or more) become null."""
-    return column(amount).try_cast(MONEY)
+    """The amount to six places, which rids a product or difference of its floating-point error."""
+    value = column(amount)
+    return F.when(F.abs(value) < NOT_MONEY, F.rint(value * MILLIONTHS) / MILLIONTHS + 0.0)
 
 
-def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum, skipping nulls; null if nothing remains."""
-    return F.sum(money(amount))
+def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The exact sum over a group or a window, skipping nulls; null if nothing remains."""
+    value = column(amount)
+    whole = F.when(F.abs(value) < NOT_MONEY, F.rint(value))
+    units, millionths = F.sum(whole), F.sum(F.rint((value - whole) * MILLIONTHS))
+    if over is not None:
+        units, millionths = units.over(over), millionths.over(over)
+    return (units * MILLIONTHS + millionths) / MILLIONTHS
 
 
 def total_or_zero(amount: ColumnOrName) -> Column:
@@ -30,27 +41,33 @@ def total_or_zero(amount: ColumnOrName) -> Column:
     return zero_if_null(total(amount))
 
 
+def total_where(condition: Column, amount: ColumnOrName) -> Column:
+    """Aggregate: the exact sum over the rows that meet ``condition``, 0 without any."""
+    return total_or_zero(F.when(condition, column(amount)))
+
+
+def whole_cents(amount: ColumnOrName) -> Column:
+    """The amount as a whole number of cents, halves rounded away from zero."""
+    value = column(amount)
+    # Half a millionth tips an exact half cent outward, and is too little to tip anything else.
+    return F.rint((value + F.signum(value) * (0.5 / MILLIONTHS)) * 100) + 0.0
+
+
 def to_cents(amount: ColumnOrName) -> Column:
-    """A decimal amount rounded to cents, halves away from zero."""
-    return F.round(amount, 2)
+    """The amount rounded to cents, halves away from zero."""
+    return whole_cents(amount) / 100
 
 
 def line_amount() -> Column:
-    """Price times quantity of a typed order line."""
-    return money("item_price") * F.col("item_quantity")
+    """Price times quantity of a typed order line, for :func:`total` or :func:`money`."""
+    return F.col("item_price") * F.col("item_quantity")
 
 
 def option_amount() -> Column:
-    """Price times quantity of a typed option."""
-    return money("option_price") * F.col("option_quantity")
+    """Price times quantity of a typed option, for :func:`total` or :func:`money`."""
+    return F.col("option_price") * F.col("option_quantity")
 
 
 def is_discount() -> Column:
     """Whether a typed option is a discount, that is priced below 0. Never null."""
     return F.coalesce(F.col("option_price") < 0, F.lit(False))
-
-
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn every decimal column into the double in which tables and reports publish it."""
-    names = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in names})

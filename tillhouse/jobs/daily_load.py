@@ -8,19 +8,20 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_count, zero_if_null
-from tillhouse.functions.money import total
+from tillhouse.functions.money import total, total_or_zero
 from tillhouse.operators.facts import last_delivery_per_date, order_facts
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.silver import type_items, type_options
 from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LONG, TEXT, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.landing import DeliveryRefusedError, landed_days, read_delivery
+from tillhouse.sources.landing import for_accepted_days, landed_days, read_delivery
 from tillhouse.sources.literals import empty_frame
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import Table
@@ -41,28 +42,33 @@ LEDGER = schema_of(
 )
 
 
+def _delivered_facts(house: Lakehouse, day: date, *, strict: bool) -> DataFrame:
+    delivery = read_delivery(house.spark, house.bronze, day, strict=strict)
+    return materialise(order_facts(type_items(delivery.items), type_options(delivery.options)))
+
+
 def load_day(spark: SparkSession, base: str, day: date, *, strict: bool = False) -> DataFrame:
     """Load one ingest day's CSV files into the fact table under ``base``; return what was written.
 
     A refused day raises :class:`DeliveryRefusedError` before anything is written.
     """
     house = Lakehouse(spark, base)
-    delivery = read_delivery(spark, house.bronze, day, strict=strict)
-    facts = materialise(order_facts(type_items(delivery.items), type_options(delivery.options)))
+    facts = _delivered_facts(house, day, strict=strict)
     house.fct_order.replace_partitions(facts)
     return facts
 
 
 def load_landed_days(spark: SparkSession, base: str, *, strict: bool = False) -> DataFrame:
-    """Load every landed day, oldest first, skipping refused ones; return what each run wrote."""
-    written = []
-    for day in landed_days(spark, Lakehouse(spark, base).bronze):
-        try:
-            facts = load_day(spark, base, day, strict=strict)
-        except DeliveryRefusedError as refusal:
-            log.warning("%s", refusal)
-        else:
-            written.append(facts.select(F.lit(day).alias("ingest_dt"), "*"))
+    """Do :func:`load_day` for every landed day that isn't refused; return what each one wrote.
+
+    Days are read and summed side by side, but written oldest first, since later ones win.
+    """
+    house = Lakehouse(spark, base)
+    days = landed_days(spark, house.bronze)
+    accepted = for_accepted_days(spark, days, partial(_delivered_facts, house, strict=strict))
+    for facts in accepted.values():
+        house.fct_order.replace_partitions(facts)
+    written = [facts.select(F.lit(day).alias("ingest_dt"), "*") for day, facts in accepted.items()]
     return union_all(written or [empty_frame(spark, DAILY_FACTS)])
 
 
@@ -130,10 +136,13 @@ def _ledger_entries(items: DataFrame, options: DataFrame, daily: DataFrame) -> D
             total("revenue_net").alias("revenue_net"),
         ),
     ]
-    measures = ("item_rows", "option_rows", "fact_rows", "dates_touched", "revenue_net")
+    counters = ("item_rows", "option_rows", "fact_rows", "dates_touched")
     return (
         union_all(counts)
         .groupBy("ingest_dt")
-        .agg(*(zero_if_null(F.sum(name)).alias(name) for name in measures))
+        .agg(
+            *(zero_if_null(F.sum(name)).alias(name) for name in counters),
+            total_or_zero("revenue_net").alias("revenue_net"),
+        )
         .withColumn("status", F.when(F.col("item_rows") > 0, "loaded").otherwise("no_items"))
     )

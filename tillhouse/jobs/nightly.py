@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from tillhouse.jobs.late_data import merge_items, recompute_days
@@ -12,7 +13,7 @@ from tillhouse.jobs.snapshots import build_snapshots
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import DATE, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.landing import DeliveryRefusedError, landed_days, read_delivery
+from tillhouse.sources.landing import for_accepted_days, landed_days, read_delivery
 from tillhouse.sources.literals import small_frame
 
 log = logging.getLogger(__name__)
@@ -20,17 +21,13 @@ log = logging.getLogger(__name__)
 FINISHED_DAYS = schema_of(ingest_dt=DATE, loaded_through=DATE)
 
 
-def ingest_days(house: Lakehouse, days: Iterable[date]) -> list[date]:
+def ingest_days(house: Lakehouse, days: Sequence[date]) -> list[date]:
     """Store the days' CSV records in the raw tables, still as text, and return the days accepted.
 
     From here on header drift is settled, and later jobs read only the columns and days they need.
     """
-    accepted = {}
-    for day in days:
-        try:
-            accepted[day] = read_delivery(house.spark, house.bronze, day)
-        except DeliveryRefusedError as refusal:
-            log.warning("%s", refusal)
+    read = partial(read_delivery, house.spark, house.bronze)
+    accepted = for_accepted_days(house.spark, days, read)
     if accepted:
         partitions = [day.isoformat() for day in accepted]
         items = union_all([delivery.items for delivery in accepted.values()])

@@ -78,14 +78,13 @@ def publish_views(house: Lakehouse, names: Iterable[str] = VIEWS) -> dict[str, D
 
 def control_totals(objects: Mapping[str, DataFrame]) -> DataFrame:
     """Each object's row count and, if it has the column, its total net revenue."""
+    revenue, no_revenue = total("revenue_net"), F.lit(None).cast("double")
     return union_all(
         [
             rows.agg(
                 F.lit(name).alias("object_name"),
                 row_count().alias("row_count"),
-                (total("revenue_net") if "revenue_net" in rows.columns else F.lit(None))
-                .cast("double")
-                .alias("revenue_net"),
+                (revenue if "revenue_net" in rows.columns else no_revenue).alias("revenue_net"),
             )
             for name, rows in objects.items()
         ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ratio, row_count
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import money, total
+from tillhouse.functions.money import total, whole_cents
 from tillhouse.marts.measures import RISK_DAYS, ever_loyal, latest
 from tillhouse.marts.segments import with_earlier
 from tillhouse.operators.series import fill_gaps
@@ -38,7 +38,7 @@ def churn_indicators(
         ratio(span, row_count() - 1).alias("avg_days_between_orders")
     )
     # Whole cents are exact as doubles, so a fall of exactly a fifth lands exactly on its limit.
-    now, before = money("revenue_30d") * 100, money("earlier") * 100
+    now, before = whole_cents("revenue_30d"), whole_cents("earlier")
     return (
         with_earlier(snapshots, "revenue_30d", as_of, lookback_days)
         .join(rhythm, "customer_id", "left")
@@ -88,10 +88,7 @@ def churn_severity_counts(indicators: DataFrame) -> DataFrame:
     return (
         with_severities(indicators)
         .groupBy("at_risk", "gap_severity", "spend_severity")
-        .agg(
-            row_count().alias("customers"),
-            total("revenue_90d").cast("double").alias("revenue_90d"),
-        )
+        .agg(row_count().alias("customers"), total("revenue_90d").alias("revenue_90d"))
     )
 
 

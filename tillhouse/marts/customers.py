@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ceil_div, floor_div, known, ratio, row_count, sum_where
+from tillhouse.functions.columns import ceil_div, floor_div, known, ratio, row_count
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import as_doubles, to_cents, total_or_zero
+from tillhouse.functions.money import money, to_cents, total, total_or_zero, total_where
 from tillhouse.marts.measures import latest
 from tillhouse.operators.ordering import in_sequence
 from tillhouse.operators.quantiles import value_runs
@@ -39,7 +39,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
         .agg(total_or_zero("revenue_net").alias("revenue_net"))
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", "month")
-        .agg(row_count().alias("active_customers"), F.sum("revenue_net").alias("revenue_net"))
+        .agg(row_count().alias("active_customers"), total("revenue_net").alias("revenue_net"))
     )
     so_far = Window.partitionBy("cohort_month").orderBy("month")
     last_month = month_of(latest(orders, "order_date"))
@@ -53,9 +53,8 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
             "active_customers",
             ratio("active_customers", "cohort_size").alias("retention_rate"),
             "revenue_net",
-            ratio(F.sum("revenue_net").over(so_far), "cohort_size").alias("cumulative_ltv"),
+            ratio(total("revenue_net", so_far), "cohort_size").alias("cumulative_ltv"),
         )
-        .transform(as_doubles)
     )
 
 
@@ -74,7 +73,7 @@ def revenue_concentration(facts: DataFrame) -> DataFrame:
     )
     size, last = F.col("group_size"), F.col("last_position")
     before = last - F.col("copies")
-    percent, value = F.col("top_percent"), -F.col("descending")
+    percent, value = F.col("top_percent"), money(-F.col("descending"))
 
     def end_of(top_percent: Column) -> Column:
         return floor_div(top_percent * size, 100)
@@ -82,8 +81,8 @@ def revenue_concentration(facts: DataFrame) -> DataFrame:
     spanned = F.sequence(ceil_div((before + 1) * 100, size), ceil_div(last * 100, size))
     overlap = F.least(last, end_of(percent)) - F.greatest(before, end_of(percent - 1))
     # These two windows see at most 100 rows.
-    running = F.sum("revenue_net").over(Window.orderBy("top_percent"))
-    overall = F.sum("revenue_net").over(Window.partitionBy())
+    running = total("revenue_net", Window.orderBy("top_percent"))
+    overall = total("revenue_net", Window.partitionBy())
     return (
         value_runs(counts, "descending")
         .withColumn("top_percent", F.explode(spanned))
@@ -92,11 +91,10 @@ def revenue_concentration(facts: DataFrame) -> DataFrame:
         .groupBy(percent.cast("int").alias("top_percent"))
         .agg(
             F.sum("share").alias("customers"),
-            F.sum(value * F.col("share")).alias("revenue_net"),
+            total(value * F.col("share")).alias("revenue_net"),
             F.min(value).alias("min_value"),
         )
         .withColumn("cumulative_share", ratio(running, overall))
-        .transform(as_doubles)
     )
 
 
@@ -122,13 +120,13 @@ def first_order_discount_return(facts: DataFrame, days: int = 90) -> DataFrame:
         .agg(
             (F.count_if((offset == 0) & F.col("discounted")) > 0).alias("started_with_discount"),
             F.bool_or(later).alias("came_back"),
-            sum_where(later, "revenue").alias("revenue"),
+            total_where(later, "revenue").alias("revenue"),
         )
         .groupBy("cohort_month", "started_with_discount")
         .agg(
             row_count().alias("customers"),
             F.count_if("came_back").alias("returned"),
             ratio(F.count_if("came_back"), row_count()).alias("return_rate"),
-            ratio(F.sum("revenue"), row_count()).alias("later_revenue_per_customer"),
+            ratio(total("revenue"), row_count()).alias("later_revenue_per_customer"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import known, ratio, row_count
 from tillhouse.functions.dates import iso_weekday, month_of, utc_date, utc_hour
-from tillhouse.functions.money import as_doubles, to_cents, total, total_or_zero
+from tillhouse.functions.money import money, to_cents, total, total_or_zero
 from tillhouse.marts.measures import additive_sales, sales_measures
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
@@ -46,9 +46,9 @@ def _scorecard(facts: DataFrame) -> DataFrame:
         )
         .groupBy("restaurant_id")
         .agg(
-            F.sum("revenue").cast("double").alias("revenue_net"),
+            total("revenue").alias("revenue_net"),
             F.sum("visits").alias("orders"),
-            ratio(F.sum("revenue"), F.sum("visits")).alias("aov"),
+            ratio(total("revenue"), F.sum("visits")).alias("aov"),
             ratio(F.count_if(F.col("visits") >= 2), row_count()).alias("repeat_customer_rate"),
             ratio(F.sum("visits"), weeks).alias("orders_per_week"),
         )
@@ -92,7 +92,7 @@ def location_daily_trend(facts: DataFrame) -> DataFrame:
 
     return (
         location_days(facts)
-        .withColumn("running", F.sum("revenue_net").over(series))
+        .withColumn("running", total("revenue_net", series))
         .select(
             "restaurant_id",
             "sales_date",
@@ -100,9 +100,8 @@ def location_daily_trend(facts: DataFrame) -> DataFrame:
             to_cents("revenue_net").alias("revenue_net"),
             trailing(7),
             trailing(28),
-            to_cents(F.sum("revenue_net").over(in_year)).alias("revenue_ytd"),
+            to_cents(total("revenue_net", in_year)).alias("revenue_ytd"),
         )
-        .transform(as_doubles)
     )
 
 
@@ -133,12 +132,12 @@ def location_monthly_ranking(facts: DataFrame) -> DataFrame:
         .agg(to_cents(total_or_zero("revenue_net")).alias("revenue_net"))
     )
     # One row per month.
-    chain = F.broadcast(monthly.groupBy("month").agg(F.sum("revenue_net").alias("chain_revenue")))
+    chain = F.broadcast(monthly.groupBy("month").agg(total("revenue_net").alias("chain_revenue")))
     series = Window.partitionBy("restaurant_id").orderBy(12 * F.year("month") + F.month("month"))
 
     def growth(months: int) -> Column:
         earlier = F.max("revenue_net").over(series.rangeBetween(-months, -months))
-        return ratio(F.col("revenue_net") - earlier, earlier)
+        return ratio(money(F.col("revenue_net") - earlier), earlier)
 
     return (
         with_rank(monthly, ["month"], [-F.col("revenue_net")], "revenue_rank")
@@ -152,7 +151,6 @@ def location_monthly_ranking(facts: DataFrame) -> DataFrame:
             growth(1).alias("growth_month"),
             growth(12).alias("growth_year"),
         )
-        .transform(as_doubles)
     )
 
 
@@ -166,7 +164,7 @@ def hourly_demand_profile(facts: DataFrame) -> DataFrame:
             iso_weekday(utc_date("order_ts")).alias("iso_weekday"),
             utc_hour("order_ts").alias("utc_hour"),
         )
-        .agg(row_count().alias("orders"), total("revenue_net").cast("double").alias("revenue_net"))
+        .agg(row_count().alias("orders"), total("revenue_net").alias("revenue_net"))
         .withColumn("order_share", ratio("orders", F.sum("orders").over(week)))
         .withColumn("is_peak", F.col("orders") == F.max("orders").over(week))
     )
@@ -216,7 +214,6 @@ def location_trade_areas(facts: DataFrame, min_switchers: int = 5, one_in: int =
     return (
         lookup(ranked, sizes, ["area_id"])
         .select("restaurant_id", "area_id", "area_size", "revenue_net", "area_rank")
-        .transform(as_doubles)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ceil_div, floor_div, known, ratio, row_count, sum_where
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import as_doubles, total
+from tillhouse.functions.money import total, total_where
 from tillhouse.marts.measures import additive_sales, ever_loyal, latest
 from tillhouse.operators.quantiles import values_at
 from tillhouse.operators.snapshots import customer_orders
@@ -19,13 +19,13 @@ def loyalty_impact(facts: DataFrame, *, with_ltv: bool = False) -> DataFrame:
 
     Guests count as one customer per flag. ``with_ltv`` adds the revenue per customer.
     """
-    revenue, orders = F.sum("revenue"), F.sum("visits")
+    revenue, orders = total("revenue"), F.sum("visits")
     report = (
         facts.groupBy("is_loyalty_member", "customer_id")
         .agg(row_count().alias("visits"), total("revenue_net").alias("revenue"))
         .groupBy("is_loyalty_member")
         .agg(
-            revenue.cast("double").alias("revenue_net"),
+            revenue.alias("revenue_net"),
             orders.alias("orders"),
             ratio(revenue, orders).alias("aov"),
             ratio(F.count_if(F.col("visits") >= 2), row_count()).alias("repeat_rate"),
@@ -50,14 +50,13 @@ def loyalty_lifetime_value(facts: DataFrame) -> DataFrame:
         .agg(
             row_count().alias("customers"),
             F.sum("orders").alias("orders"),
-            F.sum("revenue_net").alias("revenue_net"),
+            total("revenue_net").alias("revenue_net"),
         )
         .join(medians, "is_loyalty_member")
         .withColumn("aov", ratio("revenue_net", "orders"))
         .withColumn("mean_ltv", ratio("revenue_net", "customers"))
-        .withColumn("median_ltv", (F.col("lower") + F.col("upper")).cast("double") / 2)
+        .withColumn("median_ltv", (F.col("lower") + F.col("upper")) / 2)
         .drop(*middle)
-        .transform(as_doubles)
     )
 
 
@@ -81,11 +80,7 @@ def loyalty_before_after(facts: DataFrame, days: int = 90) -> DataFrame:
         .groupBy(month_of("joined").alias("join_month"))
         .agg(
             F.count_if(offset == 0).alias("members"),
-            *(
-                sum_where(within, source).alias(f"{measure}_{period}")
-                for measure, source in (("orders", "orders"), ("revenue", "revenue_net"))
-                for period, within in periods.items()
-            ),
+            *(sum_where(periods[at], "orders").alias(f"orders_{at}") for at in periods),
+            *(total_where(periods[at], "revenue_net").alias(f"revenue_{at}") for at in periods),
         )
-        .transform(as_doubles)
     )

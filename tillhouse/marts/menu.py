@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import known, ratio, row_count, zero_if_null
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import (
-    as_doubles,
     is_discount,
     line_amount,
     option_amount,
     to_cents,
+    total,
     total_or_zero,
 )
 from tillhouse.functions.text import clean_name
@@ -45,12 +45,11 @@ def category_channel_sales(lines: DataFrame) -> DataFrame:
         )
     )
     # One row per month.
-    months = F.broadcast(cells.groupBy("month").agg(F.sum("revenue_gross").alias("month_gross")))
+    months = F.broadcast(cells.groupBy("month").agg(total("revenue_gross").alias("month_gross")))
     return (
         lookup(cells, months, ["month"], match_nulls=True)
         .withColumn("month_share", ratio("revenue_gross", "month_gross"))
         .drop("month_gross")
-        .transform(as_doubles)
     )
 
 
@@ -64,12 +63,11 @@ def top_items_per_location(lines: DataFrame, size: int = 10) -> DataFrame:
         .groupBy("restaurant_id", "item")
         .agg(
             F.sum("item_quantity").alias("units"),
-            to_cents(F.sum(line_amount())).alias("revenue_gross"),
+            to_cents(total(line_amount())).alias("revenue_gross"),
         )
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= size)
         .select("restaurant_id", "item_rank", "item", "units", "revenue_gross")
-        .transform(as_doubles)
     )
 
 
@@ -89,7 +87,7 @@ def option_attach_rates(lines: DataFrame, options: DataFrame) -> DataFrame:
     attached = (
         lookup(chosen, categories, LINE_KEY, "inner")
         .groupBy("category", *names)
-        .agg(row_count().alias("lines_with_option"), F.sum("amount").alias("amount"))
+        .agg(row_count().alias("lines_with_option"), total("amount").alias("option_net"))
     )
     sizes = categories.groupBy("category").agg(row_count().alias("category_lines"))
     return lookup(attached, sizes, ["category"], match_nulls=True).select(
@@ -98,7 +96,7 @@ def option_attach_rates(lines: DataFrame, options: DataFrame) -> DataFrame:
         "lines_with_option",
         "category_lines",
         ratio("lines_with_option", "category_lines").alias("attach_rate"),
-        F.col("amount").cast("double").alias("option_net"),
+        "option_net",
     )
 
 
@@ -107,9 +105,9 @@ def discount_cost_by_offer(lines: DataFrame, options: DataFrame) -> DataFrame:
     redeemed = (
         options.where(is_discount() & known("order_id"))
         .groupBy("order_id", clean_name("option_name").alias("offer"))
-        .agg(row_count().alias("redemptions"), F.sum(option_amount()).alias("amount"))
+        .agg(row_count().alias("redemptions"), total(option_amount()).alias("amount"))
     )
-    order_values = lines.groupBy("order_id").agg(F.sum(line_amount()).alias("gross"))
+    order_values = lines.groupBy("order_id").agg(total(line_amount()).alias("gross"))
     return (
         lookup(redeemed, order_values, ["order_id"], "inner")
         .groupBy("offer")
@@ -120,7 +118,6 @@ def discount_cost_by_offer(lines: DataFrame, options: DataFrame) -> DataFrame:
             to_cents(total_or_zero("gross")).alias("revenue_gross"),
         )
         .withColumn("discount_depth", ratio("discount_amount", "revenue_gross"))
-        .transform(as_doubles)
     )
 
 
@@ -170,7 +167,7 @@ def item_price_elasticity(lines: DataFrame, min_weeks: int = 8) -> DataFrame:
         .groupBy("item", F.trunc("order_date", "week").alias("week"))
         .agg(
             F.sum("item_quantity").alias("units"),
-            ratio(F.sum(line_amount()), F.sum("item_quantity")).alias("price"),
+            ratio(total(line_amount()), F.sum("item_quantity")).alias("price"),
         )
     )
     # One row per week.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import known, ratio, row_count, zero_if_null
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import as_doubles, total, total_or_zero
+from tillhouse.functions.money import total, total_or_zero
 from tillhouse.marts.measures import sales_measures
 from tillhouse.operators.calendar import day_types
 from tillhouse.operators.joins import union_all
@@ -46,7 +46,6 @@ def discount_effectiveness(facts: DataFrame) -> DataFrame:
             row_count().alias("orders"),
         )
         .withColumn("net_to_gross_ratio", ratio("revenue_net", "revenue_gross"))
-        .transform(as_doubles)
     )
 
 
@@ -71,11 +70,10 @@ def sales_by_day_type(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(
             row_count().alias("trading_days"),
             F.sum("orders").alias("orders"),
-            F.sum("revenue_net").alias("revenue_net"),
+            total("revenue_net").alias("revenue_net"),
         )
         .withColumn("aov", ratio("revenue_net", "orders"))
         .withColumn("revenue_per_day", ratio("revenue_net", "trading_days"))
-        .transform(as_doubles)
     )
 
 
@@ -87,19 +85,18 @@ def holiday_lift(facts: DataFrame, calendar: DataFrame, weeks: int = 4) -> DataF
     around = [7 * week for week in range(-weeks, weeks + 1) if week]
     shifts = F.when(is_holiday, F.lit([0])).otherwise(F.lit(around))
     comparison_days = F.count_if(~is_holiday)
-    usual = ratio(F.sum(F.when(~is_holiday, F.col("revenue"))), comparison_days)
+    usual = ratio(total(F.when(~is_holiday, F.col("revenue"))), comparison_days)
     return (
         days.withColumn("shift", F.explode(shifts))
         .groupBy(F.date_add("calendar_date", "shift").alias("holiday_date"))
         .agg(
             F.min("holiday_name").alias("holiday_name"),
-            F.sum(F.when(is_holiday, F.col("revenue"))).alias("revenue_net"),
+            total(F.when(is_holiday, F.col("revenue"))).alias("revenue_net"),
             comparison_days.alias("comparison_days"),
             usual.alias("usual_revenue"),
         )
         .where(known("revenue_net"))
         .withColumn("lift", ratio("revenue_net", "usual_revenue"))
-        .transform(as_doubles)
     )
 
 
@@ -114,14 +111,15 @@ def sales_cube(facts: DataFrame) -> DataFrame:
     dimension from a null value; 15 is the grand total.
     """
     orders = facts.withColumn("month", month_of("order_date"))
-    revenues = ("revenue_gross", "revenue_net")
+    revenues = [total(name).alias(name) for name in ("revenue_gross", "revenue_net")]
     sales = (
         orders.groupBy(*CUBE_DIMENSIONS)
-        .agg(row_count().alias("orders"), *(total(name).alias(name) for name in revenues))
+        .agg(row_count().alias("orders"), *revenues)
         .cube(*CUBE_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            *(F.sum(name).alias(name) for name in ("orders", *revenues)),
+            F.sum("orders").alias("orders"),
+            *revenues,
         )
     )
     return (
@@ -130,10 +128,9 @@ def sales_cube(facts: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             zero_if_null(F.sum("customers")).alias("customers"),
-            *(F.sum(name).alias(name) for name in revenues),
+            *revenues,
         )
         .withColumn("aov", ratio("revenue_net", "orders"))
-        .transform(as_doubles)
     )
 
 

@@ -30,10 +30,10 @@ def with_earlier(
     Both dates reach the scan as partition filters, so a stored table is read for two days only.
     """
     day = _report_day(snapshots, as_of)
-    before = snapshots.where(F.col("dt") == F.date_sub(day, lookback_days))
-    return snapshots.where(F.col("dt") == day).join(
-        before.select("customer_id", F.col(name).alias("earlier")), "customer_id", "left"
-    )
+    is_now, is_before = F.col("dt") == day, F.col("dt") == F.date_sub(day, lookback_days)
+    # A customer has at most one row on each of the two days.
+    earlier = F.lag(name).over(Window.partitionBy("customer_id").orderBy("dt"))
+    return snapshots.where(is_now | is_before).withColumn("earlier", earlier).where(is_now)
 
 
 def customer_segmentation(
@@ -80,13 +80,13 @@ def segment_migration(
     return (
         with_earlier(snapshots, "rfm_segment", as_of, lookback_days)
         .groupBy(F.col("earlier").alias("from_segment"), F.col("rfm_segment").alias("to_segment"))
-        .agg(row_count().alias("customers"), total("revenue_30d").alias("revenue"))
+        .agg(row_count().alias("customers"), total("revenue_30d").alias("revenue_30d"))
         .select(
             "from_segment",
             "to_segment",
             "customers",
             ratio("customers", F.sum("customers").over(same_origin)).alias("share_of_from"),
-            F.col("revenue").cast("double").alias("revenue_30d"),
+            "revenue_30d",
         )
     )
 

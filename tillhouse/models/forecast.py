@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import known, ratio, zero_if_null
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.money import as_doubles, to_cents, total_or_zero
+from tillhouse.functions.money import to_cents, total_or_zero
 from tillhouse.marts.locations import dated_location_orders, location_days
 from tillhouse.models import holdout
 from tillhouse.operators.calendar import day_types
@@ -64,7 +64,7 @@ def forecast_sales(
     """
     last = date_literal(cutoff)
     history = facts.where(F.col("order_date") <= last)
-    days = materialise(as_doubles(location_days(history, through=last)))
+    days = materialise(location_days(history, through=last))
     factors = F.broadcast(materialise(_day_factors(days, calendar, cutoff, horizon)))
     age = F.datediff(last, "sales_date")
     weight = F.pow(0.5, age / HALF_LIFE_DAYS)
@@ -95,7 +95,7 @@ def backtest_forecast(
     actual = (
         orders.where(F.col("order_date") > date_literal(cutoff))
         .groupBy("restaurant_id", F.col("order_date").alias("sales_date"))
-        .agg(to_cents(total_or_zero("revenue_net")).cast("double").alias("actual_revenue"))
+        .agg(to_cents(total_or_zero("revenue_net")).alias("actual_revenue"))
     )
     return (
         forecast_sales(facts, calendar, cutoff, horizon)

@@ -10,9 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import sum_where
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.money import money, to_cents, total_or_zero
+from tillhouse.functions.money import to_cents, total_or_zero, total_where
 from tillhouse.operators.snapshots import customer_orders
 from tillhouse.sources.scratch import materialise
 
@@ -46,17 +45,16 @@ def customer_examples(facts: DataFrame, cutoff: date | None, horizon: int) -> Da
             F.max(past).alias("age_days"),
             *(F.count_if(span).alias(f"orders{suffix}") for suffix, span in spans.items()),
             *(
-                sum_where(span, "revenue").cast("double").alias(f"revenue{suffix}")
+                total_where(span, "revenue_net").alias(f"revenue{suffix}")
                 for suffix, span in spans.items()
             ),
             F.count_if(age < 0).alias("next_orders"),
-            sum_where(age < 0, "revenue").cast("double").alias("next_revenue"),
+            total_where(age < 0, "revenue_net").alias("next_revenue"),
         )
 
     return materialise(
         customer_orders(facts)
         .where(F.col("order_date") <= date_literal(cutoff))
-        .withColumn("revenue", money("revenue_net"))
         .groupBy("customer_id")
         .agg(F.array(example(horizon), example(0)).alias("examples"))
         .select("customer_id", F.inline("examples"))
@@ -70,7 +68,7 @@ def revenue_after(facts: DataFrame, cutoff: date | None) -> DataFrame:
         customer_orders(facts)
         .where(F.col("order_date") > date_literal(cutoff))
         .groupBy("customer_id")
-        .agg(to_cents(total_or_zero("revenue_net")).cast("double").alias("actual_revenue"))
+        .agg(to_cents(total_or_zero("revenue_net")).alias("actual_revenue"))
     )
 
 

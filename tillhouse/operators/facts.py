@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import known, row_count, zero_if_null
-from tillhouse.functions.money import as_doubles, is_discount, line_amount, money, option_amount
+from tillhouse.functions.money import is_discount, line_amount, money, option_amount, total
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import FCT_ORDER, FCT_ORDER_LINE, LINE_KEY
 
@@ -21,7 +21,7 @@ ORDER_GRAIN = ["order_id", "restaurant_id", "customer_id", "order_date", "is_loy
 def line_totals() -> list[Column]:
     """Aggregates over typed lines: gross revenue, units and the time of the latest line."""
     return [
-        F.sum(line_amount()).alias("revenue_gross"),
+        total(line_amount()).alias("revenue_gross"),
         F.sum("item_quantity").alias("total_items"),
         F.max("order_ts").alias("order_ts"),
     ]
@@ -30,21 +30,21 @@ def line_totals() -> list[Column]:
 def option_totals() -> list[Column]:
     """Aggregates over typed options: their net amount and whether one is a discount."""
     return [
-        F.sum(option_amount()).alias("option_net"),
+        total(option_amount()).alias("option_net"),
         F.bool_or(is_discount()).alias("has_discount"),
     ]
 
 
 def with_net_revenue(rows: DataFrame) -> DataFrame:
     """Default the option totals of rows without options, and add ``revenue_net``."""
-    option_net = zero_if_null(money("option_net"))
+    option_net = zero_if_null("option_net")
     return rows.withColumns(
         {
             "option_net": option_net,
             "has_discount": F.coalesce("has_discount", F.lit(False)),
-            "revenue_net": money("revenue_gross") + option_net,
+            "revenue_net": money(F.col("revenue_gross") + option_net),
         }
-    ).transform(as_doubles)
+    )
 
 
 def _add_options(orders: DataFrame, options: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +92,7 @@ def line_facts(lines: DataFrame, options: DataFrame) -> DataFrame:
             F.min("order_date").alias("order_date"),
             F.min("item_name").alias("item_name"),
             F.sum("item_quantity").alias("units"),
-            F.sum(line_amount()).alias("revenue_gross"),
+            total(line_amount()).alias("revenue_gross"),
         )
     )
     own_options = options.groupBy(*LINE_KEY).agg(*option_totals(), row_count().alias("option_rows"))

@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, column, row_count, zero_if_null
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.literals import small_frame
+from tillhouse.operators.skew import HOT_ROWS, split_hot_groups
 from tillhouse.sources.scratch import materialise
 
-BLOCK_ROWS = 100_000
-
-# Bounds on what is broadcast. A group beyond the largest 10,000 holds under 0.01% of the rows and
-# goes through the window whole; beyond 50,000 blocks, blocks grow instead of multiplying.
-MAX_SPLIT_GROUPS = 10_000
+# One row per block is broadcast, so beyond this many they grow instead of multiplying.
 MAX_BLOCKS = 50_000
 
 
@@ -31,7 +27,7 @@ def in_sequence(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     previous: str,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the row before's value as ``previous``.
 
@@ -45,7 +41,7 @@ def with_rank(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     name: str,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add as ``name`` 1 plus the number of the group's rows strictly earlier in ``order``."""
     ranked = _number(rows, keys, order, F.lit(0), block_rows, split_ties=False)
@@ -66,15 +62,10 @@ def _number(
         position = (F.row_number() if split_ties else F.rank()).over(window).cast("long")
         return frame.withColumns({"position": position, "previous": F.lag(carried).over(window)})
 
-    sizes = rows.groupBy(*keys).agg(row_count().alias("_rows")).where(F.col("_rows") > block_rows)
-    largest = sizes.orderBy(F.desc("_rows")).limit(MAX_SPLIT_GROUPS).collect()
-    if not largest:
+    ordinary, hot, hot_rows = split_hot_groups(rows, keys, block_rows)
+    if not hot_rows:
         return numbered(rows, *keys)
-
-    hot_keys = F.broadcast(small_frame(rows.sparkSession, largest, sizes.schema).drop("_rows"))
-    cold = lookup(rows, hot_keys, keys, "left_anti", match_nulls=True)
-    hot = lookup(rows, hot_keys, keys, "left_semi", match_nulls=True)
-    blocks = min(math.ceil(sum(group["_rows"] for group in largest) / block_rows), MAX_BLOCKS)
+    blocks = min(math.ceil(hot_rows / block_rows), MAX_BLOCKS)
     hot = _cut_into_blocks(hot, [*keys, *order], blocks, split_ties=split_ties)
 
     by_block = Window.partitionBy(*keys).orderBy("_block")
@@ -88,7 +79,7 @@ def _number(
             F.lag("_last").over(by_block).alias("_handed"),
         )
     )
-    local = numbered(cold.withColumn("_block", F.lit(0)).unionByName(hot), *keys, "_block")
+    local = numbered(ordinary.withColumn("_block", F.lit(0)).unionByName(hot), *keys, "_block")
     opens_block = F.col("position") == 1
     return lookup(local, F.broadcast(handover), [*keys, "_block"], match_nulls=True).select(
         *rows.columns,

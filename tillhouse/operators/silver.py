@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -12,6 +12,7 @@ from tillhouse.functions.columns import known
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.parsing import parse_flag, parse_price, parse_quantity, parse_timestamp
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import HOT_ROWS, split_hot_groups
 from tillhouse.schemas import LINE_KEY, conform, require_columns
 
 # The raw columns that aren't plain text, and how each is read.
@@ -69,31 +70,45 @@ def date_options(options: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _latest_delivery(raw: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct raw rows of each key's latest ingest day; rows without both ids all stay.
+def _latest_delivery(raw: DataFrame, key: Sequence[str], hot_above: int) -> DataFrame:
+    """The distinct raw rows of each key's latest ingest day; rows without both ids all stay."""
+    ordinary, hot, hot_rows = split_hot_groups(raw, ["order_id"], hot_above)
+    rows = _latest_by_sorting(ordinary, key)
+    return rows.unionByName(_latest_by_lookup(hot, key)) if hot_rows else rows
 
-    Only keys that were delivered on several days are looked up, so no key's rows have to meet in
-    one task, and copies collapse before they are shuffled.
-    """
-    resent = (
-        raw.where(known(*LINE_KEY))
-        .groupBy(*key)
-        .agg(F.min("ingest_dt").alias("first_day"), F.max("ingest_dt").alias("latest_day"))
-        .where(F.col("first_day") < F.col("latest_day"))
-        .drop("first_day")
+
+def _is_current(latest_day: Column) -> Column:
+    return ~known(*LINE_KEY) | (F.col("ingest_dt") == latest_day)
+
+
+def _latest_by_sorting(raw: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One shuffle by order serves to drop copies, to compare days and, later, to sum the order."""
+    content = [name for name in raw.columns if name not in key]
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("ingest_dt"), *content)
+    is_copy = F.struct(*content).eqNullSafe(F.lag(F.struct(*content)).over(newest_first))
+    return (
+        raw.repartition("order_id")
+        .withColumn("_keep", _is_current(F.max("ingest_dt").over(newest_first)) & ~is_copy)
+        .where("_keep")
+        .drop("_keep")
     )
+
+
+def _latest_by_lookup(raw: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For orders too large for one task: copies collapse first, and no key's rows have to meet."""
+    days = raw.groupBy(*key).agg(F.max("ingest_dt").alias("_latest_day"))
     return (
-        lookup(raw.distinct(), resent, key, match_nulls=True)
-        .where(F.col("latest_day").isNull() | (F.col("latest_day") == F.col("ingest_dt")))
-        .drop("latest_day")
+        lookup(raw.distinct(), days, key, match_nulls=True)
+        .where(_is_current(F.col("_latest_day")))
+        .drop("_latest_day")
     )
 
 
-def current_items(raw: DataFrame) -> DataFrame:
+def current_items(raw: DataFrame, hot_above: int = HOT_ROWS) -> DataFrame:
     """Typed lines after later deliveries of a line have replaced earlier ones."""
-    return type_items(_latest_delivery(raw, LINE_KEY))
+    return type_items(_latest_delivery(raw, LINE_KEY, hot_above))
 
 
-def current_options(raw: DataFrame) -> DataFrame:
+def current_options(raw: DataFrame, hot_above: int = HOT_ROWS) -> DataFrame:
     """Typed options after later deliveries of a line's option have replaced earlier ones."""
-    return type_options(_latest_delivery(raw, OPTION_KEY))
+    return type_options(_latest_delivery(raw, OPTION_KEY, hot_above))

@@ -13,9 +13,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import known, ratio, sum_where, zero_if_null
+from tillhouse.functions.columns import known, ratio, sum_where
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.money import money, to_cents
+from tillhouse.functions.money import to_cents, total, total_or_zero, total_where
 from tillhouse.operators.quantiles import percentile_position, values_at
 from tillhouse.schemas import FCT_CUSTOMER_DAY
 from tillhouse.sources.scratch import materialise
@@ -54,7 +54,7 @@ def reporting_dates(facts: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> lis
 def activity(facts: DataFrame) -> DataFrame:
     """The customers' whole history."""
     return customer_orders(facts).select(
-        "customer_id", "order_date", F.lit(1).alias("orders"), money("revenue_net").alias("revenue")
+        "customer_id", "order_date", F.lit(1).alias("orders"), F.col("revenue_net").alias("revenue")
     )
 
 
@@ -70,7 +70,7 @@ def carried_activity(snapshot: DataFrame, day: date, facts: DataFrame) -> DataFr
         "customer_id",
         F.date_sub("dt", F.greatest("days_since_last_order", F.lit(horizon))).alias("order_date"),
         (F.col("orders_to_date") - F.col(recent_orders)).alias("orders"),
-        (money("ltv_to_date") - money(recent_revenue)).alias("revenue"),
+        (F.col("ltv_to_date") - F.col(recent_revenue)).alias("revenue"),
     ).where("orders > 0")
     recent = activity(facts).where(F.col("order_date") > day - timedelta(days=horizon))
     return older.unionByName(recent)
@@ -88,7 +88,7 @@ def measures_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
         for days, (orders, revenue) in _HORIZONS.items():
             covered = age.between(0, days - 1) if days else age >= 0
             fields.append(sum_where(covered, "orders").cast("int").alias(orders))
-            fields.append(to_cents(sum_where(covered, "revenue")).cast("double").alias(revenue))
+            fields.append(to_cents(total_where(covered, "revenue")).alias(revenue))
         return F.struct(*fields)
 
     states = F.array(*map(state, sorted(set(dates)) or [None]))
@@ -111,7 +111,7 @@ def measure_spans(history: DataFrame, first: date, last: date) -> DataFrame:
     oldest = F.date_sub(date_literal(first), max(TRAILING_DAYS))
     daily = history.groupBy("customer_id", F.greatest("order_date", oldest).alias("day")).agg(
         F.sum("orders").alias("orders"),
-        zero_if_null(F.sum("revenue")).alias("revenue"),
+        total_or_zero("revenue").alias("revenue"),
         F.max("order_date").alias("last_order_date"),
     )
 
@@ -129,7 +129,7 @@ def measure_spans(history: DataFrame, first: date, last: date) -> DataFrame:
     sums = []
     for orders, revenue in _HORIZONS.values():
         sums.append(F.sum(orders).over(so_far).cast("int").alias(orders))
-        sums.append(to_cents(F.sum(revenue).over(so_far)).cast("double").alias(revenue))
+        sums.append(to_cents(total(revenue, so_far)).alias(revenue))
     day_before_next = F.date_sub(F.lead("valid_from").over(so_far), 1)
     changes = F.inline(F.array(*map(change, (0, *TRAILING_DAYS))))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, known, row_count, sum_where
-from tillhouse.functions.money import option_amount
+from tillhouse.functions.money import money, option_amount
 from tillhouse.functions.text import csv_field_count, csv_fields, normalise_header
 from tillhouse.operators.joins import lookup, matching, union_all
 from tillhouse.operators.silver import ITEM_PARSERS, OPTION_PARSERS
@@ -120,7 +120,7 @@ def orphan_options(options: DataFrame, lines: DataFrame) -> DataFrame:
         .when(~F.array_contains("order_days", F.col("ingest_dt")), "other_day")
     )
     amounts = options.select(
-        *LINE_KEY, "option_name", "ingest_dt", option_amount().cast("double").alias("amount")
+        *LINE_KEY, "option_name", "ingest_dt", money(option_amount()).alias("amount")
     )
     return (
         lookup(lookup(amounts, line_keys, LINE_KEY), orders, ["order_id"])

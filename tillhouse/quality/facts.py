@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import known, ratio, row_count
 from tillhouse.functions.money import (
-    as_doubles,
     line_amount,
     money,
     option_amount,
@@ -31,7 +30,7 @@ def net_differences(facts: DataFrame) -> DataFrame:
         *REVENUE_COLUMNS,
         to_cents(expected_net()).alias("expected_net"),
         to_cents(money("revenue_net") - expected_net()).alias("difference"),
-    ).transform(as_doubles)
+    )
 
 
 def grain_violations(facts: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def grain_violations(facts: DataFrame) -> DataFrame:
             row_count().alias("distinct_rows"),
             F.count_distinct(F.struct("order_date")).alias("order_dates"),
             F.count_distinct(F.struct("is_loyalty_member")).alias("loyalty_values"),
-            ratio(F.sum("options") * (rows - 1), rows).alias("option_net_excess"),
+            ratio(total("options") * (rows - 1), rows).alias("option_net_excess"),
         )
     )
 
@@ -82,7 +81,7 @@ def revenue_bridge(lines: DataFrame, options: DataFrame) -> DataFrame:
     over several rows carries its options on each, and a row without any readable price has no net
     revenue at all. The last step is the sum of the others.
     """
-    per_row = lines.groupBy(*ORDER_GRAIN).agg(F.sum(line_amount()).alias("gross"))
+    per_row = lines.groupBy(*ORDER_GRAIN).agg(total(line_amount()).alias("gross"))
     # Rows without an order id take no options, not even those without one.
     takes_options = known("order_id") & F.col("is_fact")
     orders = (
@@ -113,7 +112,7 @@ def revenue_bridge(lines: DataFrame, options: DataFrame) -> DataFrame:
         F.struct(
             F.lit(number).alias("step_no"),
             F.lit(step).alias("step"),
-            total_or_zero(amount).cast("double").alias("amount"),
+            total_or_zero(amount).alias("amount"),
         )
         for number, (step, amount) in enumerate(amounts.items(), start=1)
     )

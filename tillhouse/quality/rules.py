@@ -102,13 +102,13 @@ def pair_equal(first: str, second: str) -> Rule:
 
 def expected_net() -> Column:
     """What ``revenue_net`` should be: gross revenue plus options."""
-    return money("revenue_gross") + money("option_net")
+    return money(F.col("revenue_gross") + F.col("option_net"))
 
 
 def breaks_net_identity(tolerance: float = NET_TOLERANCE) -> Column:
     """Whether net revenue is off by ``tolerance`` or more, or only one side is null. Never null."""
     stated, expected = money("revenue_net"), expected_net()
-    off = F.abs(stated - expected) >= money(F.lit(tolerance))
+    off = money(F.abs(stated - expected)) >= tolerance
     return F.coalesce(off, stated.isNull() != expected.isNull())
 
 

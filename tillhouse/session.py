@@ -1,10 +1,12 @@
-"""Session construction and temporary settings."""
+"""Session construction, temporary settings and overlapping of small jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -38,3 +40,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side[Input, Result](
+    spark: SparkSession, work: Callable[[Input], Result], inputs: Iterable[Input], at_once: int = 4
+) -> list[Result]:
+    """``work`` of each input, in order. Their Spark jobs overlap, so small ones fill the cluster.
+
+    The calls share the session, so ``work`` must not change its settings.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(work), given) for given in inputs]
+        return [call.result() for call in calls]

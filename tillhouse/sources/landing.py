@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,6 +20,7 @@ from tillhouse import schemas
 from tillhouse.functions.text import csv_fields, normalise_header
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import conform, schema_of
+from tillhouse.session import side_by_side
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.literals import empty_frame
 
@@ -165,13 +167,30 @@ def read_delivery(spark: SparkSession, bronze: str, day: date, *, strict: bool =
     return Delivery(standardised(ITEMS), standardised(OPTIONS))
 
 
+def for_accepted_days[Result](
+    spark: SparkSession, days: Sequence[date], work: Callable[[date], Result]
+) -> dict[date, Result]:
+    """What ``work`` makes of each day, several at a time. Refused days are logged and left out."""
+
+    def attempt(day: date) -> Result | None:
+        try:
+            return work(day)
+        except DeliveryRefusedError as refusal:
+            log.warning("%s", refusal)
+            return None
+
+    results = zip(days, side_by_side(spark, attempt, days), strict=True)
+    return {day: result for day, result in results if result is not None}
+
+
 def restore_files(archive: DataFrame, bronze: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Lay out an archive of text lines as a new landing zone.
 
     ``archive`` has ``dataset``, ``ingest_dt``, ``file_name``, ``line_no`` and ``line_text``. Long
     files are cut into parts that each repeat the header, so that no task writes a whole one.
     """
-    for dataset in RAW_SCHEMAS:
+
+    def restore(dataset: str) -> None:
         lines = archive.where(F.col("dataset") == dataset).select(
             "ingest_dt",
             "file_name",
@@ -197,6 +216,8 @@ def restore_files(archive: DataFrame, bronze: str, lines_per_file: int = LINES_P
             .text(f"{bronze}/{dataset}")
         )
 
+    side_by_side(archive.sparkSession, restore, RAW_SCHEMAS)
+
 
 def read_calendar_file(spark: SparkSession, path: str) -> DataFrame:
     """The calendar from CSV with a header. Its eight columns are taken by position, as text."""

@@ -111,7 +111,7 @@ def raise_lapse_alerts(
             F.min("order_date").alias("spell_start"),
             F.max("order_date").alias("last_order_date"),
             F.count("order_date").alias("orders"),
-            to_cents(total_or_zero("revenue_net")).cast("double").alias("revenue_net"),
+            to_cents(total_or_zero("revenue_net")).alias("revenue_net"),
         )
         .where("orders > 0")
         .withColumn("alert_date", F.date_add("last_order_date", risk_days))

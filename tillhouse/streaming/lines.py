@@ -33,8 +33,9 @@ def append_distinct_items(raw: DataFrame, table: Table, run: StreamRun) -> Strea
     marked = raw.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
 
     def append_unseen(lines: DataFrame) -> None:
+        table.recover()
         seen = table.read(table.partitions_of(lines)).select("fingerprint")
-        table.append(lines.distinct().join(seen, "fingerprint", "left_anti"))
+        table.append(lines.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti"))
 
     lines = type_items(marked, keep=["fingerprint"]).drop("ingest_dt")
     return run.each_batch(lines, append_unseen, "append")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import ColumnOrName, known
 from tillhouse.functions.dates import month_of, utc_midnight
-from tillhouse.functions.money import as_doubles, is_discount, option_amount
+from tillhouse.functions.money import is_discount, money, option_amount
 from tillhouse.operators.facts import ORDER_GRAIN, line_totals, option_totals, with_net_revenue
 from tillhouse.operators.joins import lookup, not_matching, union_all
 from tillhouse.operators.silver import type_items, type_options
@@ -44,7 +44,6 @@ def maintain_order_facts(
         )
         .groupBy("whole_order", *ORDER_GRAIN)
         .agg(*line_totals(), *option_totals(), F.collect_set("lies_on").alias("dates"))
-        .transform(as_doubles)
     )
     return run.each_batch(totals, lambda changed: _apply_totals(changed, table))
 
@@ -117,7 +116,7 @@ def match_discounts(
             *LINE_KEY,
             F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("lane"),
             "option_name",
-            option_amount().cast("double").alias("amount"),
+            money(option_amount()).alias("amount"),
             "ingest_dt",
         )
         .withColumn("delivered", utc_midnight("ingest_dt"))

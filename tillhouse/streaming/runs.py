@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,6 +28,9 @@ STATE_SETTINGS = {
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A start borrows the session's settings, and the first one sets up PySpark's batch callbacks.
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
@@ -64,7 +68,8 @@ class StreamRun:
             with staged(rows.sparkSession, batch) as stored:
                 handle(stored)
 
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
+        with _ONE_START_AT_A_TIME:
+            return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
 
     def upsert_into(self, totals: DataFrame, table: Table, on: Key) -> StreamingQuery:
         """Keep a table equal to a streaming aggregation.
@@ -75,8 +80,9 @@ class StreamRun:
 
     def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append final rows through Spark's file sink, whose log makes each batch count once."""
-        writer = rows.select(*table.schema.names).writeStream.format("parquet")
-        return self._start(rows, writer.partitionBy(table.partition_by).option("path", table.path))
+        writer = rows.select(*table.schema.names).writeStream.partitionBy(table.partition_by)
+        with _ONE_START_AT_A_TIME:
+            return self._start(rows, writer.format("parquet").option("path", table.path))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
