@@ -66,6 +66,8 @@ def _deliveries(random: Random, orders: int, days: int) -> tuple[list[dict], lis
         day = FIRST_DELIVERY + timedelta(days=random.randrange(0, days, 3))
         restaurant = random.choice(["r1", "r1", "r2", "R2", "", None])
         customer = random.choice([None, "shared", "shared", "", *[f"c{random.randrange(40)}"] * 4])
+        if customer and order % 9 == 0:
+            customer = f" {customer}" if order % 2 else customer.upper()
         flag = random.choice(FLAGS)
         for position in range(random.choice([1, 1, 2, 3, 6])):
             clock = random.choice(

@@ -9,11 +9,12 @@ from tests.rows import day, fact, facts
 from tillhouse.jobs.snapshots import backfill_snapshots
 from tillhouse.marts import churn, segments
 from tillhouse.operators import joins
-from tillhouse.operators.facts import order_facts
+from tillhouse.operators.facts import ORDER_GRAIN, line_totals, order_facts
+from tillhouse.operators.silver import current_items
 from tillhouse.plans import inputs, registry
 from tillhouse.quality import profiles
 from tillhouse.session import settings
-from tillhouse.sources.datasets import order_history
+from tillhouse.sources.datasets import order_history, order_items
 
 # As on a large cluster: nothing is small enough to broadcast, and a hot key's partition is too big.
 NO_ROOM = {
@@ -61,6 +62,12 @@ def test_the_fact_build_aggregates_both_inputs_before_any_shuffle(spark, sample_
     assert not re.search("item_name|option_name|Python", plan)
 
 
+def test_current_lines_are_found_and_summed_with_one_shuffle(spark, sample_dir, plan_of):
+    lines = current_items(order_items(spark, sample_dir))
+    plan = plan_of(lines.groupBy(*ORDER_GRAIN).agg(*line_totals()))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+
+
 def test_all_rules_of_a_validation_share_one_scan(spark, sample_dir, plan_of):
     history = order_history(spark, sample_dir)
     plan = plan_of(profiles.validate_against_profile(history, profiles.column_profile(history)))

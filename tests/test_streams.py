@@ -51,6 +51,18 @@ def test_each_distinct_line_is_appended_once(house):
     )
 
 
+def test_upkeep_runs_between_every_so_many_batches(spark, house):
+    inbox, events = house.inbox("order_items"), []
+    for number in range(3):
+        raw_items(line(f"o{number}")).write.parquet(inbox, mode="append")
+    StreamRun(house.path("checkpoint"), batches_per_upkeep=2).each_batch(
+        read_inbox(spark, inbox, RAW_ITEMS, max_files_per_batch=1),
+        lambda _rows: events.append("batch"),
+        upkeep=lambda: events.append("upkeep"),
+    ).awaitTermination()
+    assert events == ["batch", "batch", "upkeep", "batch"]
+
+
 def test_a_very_late_line_counts_in_its_own_hour(house):
     job = Job(house, lines.maintain_hourly_sales, lines.hourly_sales_table(house), RAW_ITEMS)
     job.run([line("o1"), line("o2", on=300, restaurant_id=None, price="n/a")])

@@ -10,7 +10,7 @@ from tests.rows import files_of, stopped_at
 from tillhouse.schemas import INT, TEXT, MissingColumnsError, schema_of
 from tillhouse.sources import datasets, scratch
 from tillhouse.sources.literals import small_frame
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import SINK_LOG_FOLDER, Table
 
 SCHEMA = schema_of(key=TEXT, value=TEXT, part=INT)
 START = [("a", "old", 1), ("b", "old", 1), ("c", "old", 2), ("d", "old", 3), (None, "old", None)]
@@ -87,6 +87,23 @@ def test_a_rewrite_stopped_while_swapping_is_finished_by_the_next_writer(table,
     assert_rows(table.read(), [*kept, *((key, "new", 1) for key in "cef")])
 
 
+def test_compaction_merges_piled_up_files_and_changes_no_row(table, rows):
+    added = [("a", "old", 1), (None, "new", None)]
+    untouched = files_of(table, 2)
+    for _ in range(2):
+        table.append(rows(*added))
+    assert table.compact(max_small_files=2) == {"1", None}
+    assert_rows(table.read(), [*START, *added * 2])
+    assert len(files_of(table)) == len(table.partitions())
+    assert files_of(table, 2) == untouched
+
+
+def test_a_table_kept_by_a_streaming_sink_is_not_compacted(table):
+    (Path(table.path) / SINK_LOG_FOLDER).mkdir()
+    with pytest.raises(ValueError, match="streaming sink"):
+        table.compact()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     assert Path(scratch.scratch_path(spark, "test")).parent == shared

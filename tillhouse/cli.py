@@ -11,13 +11,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import daily_load, late_data, nightly, quality, refresh, snapshots
+from tillhouse.jobs import (
+    daily_load,
+    dashboard,
+    late_data,
+    nightly,
+    predictions,
+    quality,
+    refresh,
+    snapshots,
+)
+from tillhouse.operators.silver import type_items
 from tillhouse.plans import inputs, registry
 from tillhouse.quality import profiles, rules, suites
+from tillhouse.quality.facts import fact_differences
 from tillhouse.schemas import MissingColumnsError
 from tillhouse.session import build_session
 from tillhouse.sources.lakehouse import CORE_TABLES, Lakehouse
 from tillhouse.sources.landing import DeliveryRefusedError
+from tillhouse.sources.scratch import materialise
+from tillhouse.streaming.catalogue import STREAMS, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +75,15 @@ def _view(args: Arguments) -> None:
     _hand_over(refresh.publish_views(_house(args), [args.view])[args.view], args)
 
 
+def _sql(args: Arguments) -> None:
+    """Run a SQL query over the silver and gold tables and the dashboard views, by their names."""
+    house = _house(args)
+    for name, table in {**house.core_tables, "calendar": house.calendar}.items():
+        table.read().createOrReplaceTempView(name)
+    refresh.publish_views(house)
+    _hand_over(house.spark.sql(args.statement), args)
+
+
 def _nightly(args: Arguments) -> None:
     """Take new CSV deliveries into the raw tables, the order facts and the snapshots."""
     nightly.run_nightly(_house(args), args.through)
@@ -87,6 +109,16 @@ def _refresh(args: Arguments) -> None:
     refresh.refresh_lakehouse(_house(args), *_raw_tables(args)).show(truncate=False)
 
 
+def _load_calendar(args: Arguments) -> None:
+    """Replace the business calendar with that of a CSV file."""
+    refresh.load_calendar(_house(args), args.file)
+
+
+def _stream(args: Arguments) -> None:
+    """Start or resume a streaming job over the lakehouse's inboxes."""
+    start_stream(_house(args), args.stream, args.every, args.max_files).awaitTermination()
+
+
 def _snapshot(args: Arguments) -> None:
     """Build the customer snapshots of some dates, by default those that the views need."""
     house = _house(args)
@@ -114,6 +146,39 @@ def _register(args: Arguments) -> None:
     refresh.register_lakehouse(_house(args), args.database)
 
 
+def _publish(args: Arguments) -> None:
+    """Compute every dashboard panel from the gold tables and store it."""
+    house = _house(args)
+    facts, days = house.fct_order.read(), house.fct_customer_day.read()
+    dashboard.publish_panels(house, facts, days, args.database)
+
+
+def _backtest(args: Arguments) -> None:
+    """Test every model on held-out days and add the results to the lakehouse's record."""
+    house = _house(args)
+    lines = type_items(house.raw_order_items.read())
+    predictions.backtest_all(house, house.fct_order.read(), lines, house.calendar.read())
+
+
+def _predict(args: Arguments) -> None:
+    """Store churn, customer value, sales and item predictions for the days to come."""
+    house = _house(args)
+    facts = house.fct_order.read()
+    predictions.predict_customers(house, facts)
+    predictions.predict_sales(house, facts, house.calendar.read())
+    predictions.predict_items(house, type_items(house.raw_order_items.read()))
+
+
+def _compare(args: Arguments) -> None:
+    """Compare the order facts with another Parquet fact table, and fail if they differ."""
+    house = _house(args)
+    expected = house.spark.read.parquet(args.expected)
+    differences = materialise(fact_differences(house.fct_order.read(), expected))
+    _hand_over(differences.orderBy("order_date"), args)
+    if dates := differences.count():
+        raise rules.DataQualityError(f"The facts differ from {args.expected} on {dates} date(s)")
+
+
 def _profile(args: Arguments) -> None:
     """Store a table's column profile as the baseline for later validation."""
     house = _house(args)
@@ -159,7 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, output)
     run.add_argument("plan", choices=registry.all_plans(), metavar="PLAN")
     run.add_argument("--data", required=True, help="the folder of source tables")
-    command("view", _view, base, output).add_argument("view", choices=refresh.VIEWS)
+    command("view", _view, base, output).add_argument("view", choices=dashboard.VIEWS)
+    command("sql", _sql, base, output).add_argument("statement")
 
     command("nightly", _nightly, base).add_argument("--through", default=date.max, **day)
     load_day = command("load-day", _load_day, base)
@@ -168,6 +234,12 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, base, raw).add_argument("--max-days", type=int)
     command("recompute", _recompute, base, raw).add_argument("days", nargs="+", **day)
     command("refresh", _refresh, base, raw)
+    command("load-calendar", _load_calendar, base).add_argument("file")
+
+    stream = command("stream", _stream, base)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--every", help="keep running, with batches this far apart: '5 minutes'")
+    stream.add_argument("--max-files", type=int, help="the most files per inbox in one batch")
 
     command("snapshot", _snapshot, base).add_argument("--dates", nargs="+", **day)
     backfill = command("backfill", _backfill, base)
@@ -178,6 +250,11 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("register", _register, base).add_argument("database")
+    command("publish", _publish, base).add_argument("--database", help="also declare them there")
+    command("backtest", _backtest, base)
+    command("predict", _predict, base)
+
+    command("compare", _compare, base, output).add_argument("expected", help="the other table")
     command("profile", _profile, base, table)
     command("validate", _validate, base, table)
     command("check", _check, base, table).add_argument("suites", help="a JSON file or a folder")

@@ -72,7 +72,8 @@ def load_landed_days(spark: SparkSession, base: str, *, strict: bool = False) ->
     return union_all(written or [empty_frame(spark, DAILY_FACTS)])
 
 
-def _daily_facts(items: DataFrame, options: DataFrame) -> DataFrame:
+def daily_facts(items: DataFrame, options: DataFrame) -> DataFrame:
+    """The facts that each ingest day of the raw rows gives on its own, with that ``ingest_dt``."""
     return materialise(order_facts(type_items(items), type_options(options), within=["ingest_dt"]))
 
 
@@ -87,7 +88,7 @@ def apply_daily_loads(table: Table, items: DataFrame, options: DataFrame) -> Non
     Only the latest day that touches a date survives there, so the others are never written. A table
     with a ``loaded_from`` column records that day.
     """
-    _replace_with_last(table, _daily_facts(items, options))
+    _replace_with_last(table, daily_facts(items, options))
 
 
 def load_ledger(house: Lakehouse) -> Table:
@@ -118,7 +119,7 @@ def catch_up(
     for step in batched(days, days_per_step):
         in_step = F.col("ingest_dt").isin(*step)
         step_items, step_options = items.where(in_step), options.where(in_step)
-        daily = _daily_facts(step_items, step_options)
+        daily = daily_facts(step_items, step_options)
         _replace_with_last(house.fct_order, daily)
         entries = _ledger_entries(step_items, step_options, daily)
         load_ledger(house).append(entries.withColumn("loaded_through", F.lit(step[-1])))

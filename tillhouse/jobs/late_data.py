@@ -1,4 +1,8 @@
-"""Loads that take in late, re-sent and amended orders without displacing anything else."""
+"""Loads that take in late, re-sent and amended orders without displacing anything else.
+
+Each stages its changes first. Spark then knows their size: a small set is broadcast, so that the
+history is only scanned, and a large one is joined by a shuffle of the history's keys.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from tillhouse.operators.facts import ORDER_GRAIN, order_facts
 from tillhouse.operators.joins import lookup, matching, not_matching
 from tillhouse.operators.silver import current_items, current_options, type_items
 from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LINE_KEY, LONG, TEXT, schema_of
-from tillhouse.sources.scratch import materialise
+from tillhouse.sources.scratch import materialise, staged
 from tillhouse.sources.tables import Partition, Table
 
 MERGED_FACTS = schema_of(FCT_ORDER, merge_action=TEXT)
@@ -36,11 +40,14 @@ def merge_items(table: Table, delivery: DataFrame) -> None:
     Days may come in any order or grouping, or twice: a line only ever yields to a later delivery.
     """
     table.recover()
-    incoming = current_items(delivery)
     if not table.partitions():
-        table.replace_partitions(incoming)
+        table.replace_partitions(current_items(delivery))
         return
-    incoming = materialise(incoming)
+    with staged(table.spark, current_items(delivery)) as incoming:
+        _merge_current_lines(table, incoming)
+
+
+def _merge_current_lines(table: Table, incoming: DataFrame) -> None:
     # Lines without both ids are never superseded; only their own day, merged again, replaces them.
     identity = [*LINE_KEY, F.when(~known(*LINE_KEY), F.col("ingest_dt"))]
     stored = materialise(
@@ -71,17 +78,17 @@ def recompute_days(
 
     arrivals = items.select(*order, "ingest_dt").union(options.select(*order, "ingest_dt"))
     arrived_now = arrivals.where(F.col("ingest_dt").isin(*new_days))
-    touched = materialise(arrived_now.select(*order).distinct())
-    their_days = matching(arrivals, touched, order).select("ingest_dt").distinct()
-    on_their_days = F.col("ingest_dt").isin([row.ingest_dt for row in their_days.collect()])
-
-    lines = materialise(matching(items.where(on_their_days), touched, order))
-    options = matching(options.where(on_their_days), touched, order)
-    table.upsert(
-        materialise(current_order_facts(lines, options)),
-        on=["order_id", F.when(anonymous, F.col("dt"))],
-        also_in=table.partitions_of(type_items(lines)),
-    )
+    with staged(table.spark, arrived_now.select(*order).distinct()) as touched:
+        their_days = matching(arrivals, touched, order).select("ingest_dt").distinct()
+        on_their_days = F.col("ingest_dt").isin([row.ingest_dt for row in their_days.collect()])
+        lines = materialise(matching(items.where(on_their_days), touched, order))
+        options = materialise(matching(options.where(on_their_days), touched, order))
+    with staged(table.spark, current_order_facts(lines, options)) as rebuilt:
+        table.upsert(
+            rebuilt,
+            on=["order_id", F.when(anonymous, F.col("dt"))],
+            also_in=table.partitions_of(type_items(lines)),
+        )
 
 
 def upsert_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
@@ -92,9 +99,12 @@ def upsert_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
     matched and go to ``quarantine``.
     """
     target.recover()
-    source = materialise(source)
-    quarantine.upsert(source.where(~known("order_id")), ORDER_GRAIN)
-    orders = source.where(known("order_id"))
+    with staged(target.spark, source) as rows:
+        quarantine.upsert(rows.where(~known("order_id")), ORDER_GRAIN)
+        _replace_orders(target, rows.where(known("order_id")))
+
+
+def _replace_orders(target: Table, orders: DataFrame) -> None:
     replaced = materialise(
         matching(target.read(), orders, ["order_id"])
         .select("order_id", "dt", "merge_action")
@@ -115,12 +125,12 @@ def refresh_monthly_sales(summary: Table, facts: DataFrame, changes: DataFrame)
     changes twice counts them once. Run it before the merge, while the old months can still be seen.
     """
     columns = ["order_id", "restaurant_id", "order_date", "revenue_net"]
-    changes = materialise(changes.where(known("order_id")).select(*columns))
     facts = facts.select(*columns)
-    moved = changes.union(matching(facts, changes, ["order_id"]))
-    months = summary.partitions_of(moved.select(month_of("order_date").alias("month")))
-    kept = not_matching(facts.where(any_of(map(_in_month, months))), changes, ["order_id"])
-    summary.replace_partitions(location_monthly_sales(kept.union(changes)), also_clear=months)
+    with staged(summary.spark, changes.where(known("order_id")).select(*columns)) as changed:
+        moved = changed.union(matching(facts, changed, ["order_id"]))
+        months = summary.partitions_of(moved.select(month_of("order_date").alias("month")))
+        kept = not_matching(facts.where(any_of(map(_in_month, months))), changed, ["order_id"])
+        summary.replace_partitions(location_monthly_sales(kept.union(changed)), also_clear=months)
 
 
 def _in_month(month: Partition) -> Column:

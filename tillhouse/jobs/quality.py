@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import month_of, today
 from tillhouse.quality import deliveries, profiles, suites
 from tillhouse.quality.rules import breaks_net_identity
 from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LONG, TEXT, schema_of
@@ -33,10 +33,6 @@ VERDICTS = schema_of(
 )
 
 
-def _today() -> date:
-    return datetime.now(UTC).date()
-
-
 def publish_sound_facts(house: Lakehouse, facts: DataFrame) -> DataFrame:
     """Publish the facts whose net revenue adds up; quarantine the others whole and return them."""
     quarantine = house.table("quarantine/net_identity", schema_of(FCT_ORDER, month=DATE), "month")
@@ -60,7 +56,7 @@ def _profiles(house: Lakehouse, name: str) -> Table:
 
 def store_profile(house: Lakehouse, name: str, rows: DataFrame, day: date | None = None) -> None:
     """Profile ``rows`` and keep the result as the baseline of that name from ``day`` on."""
-    profile = profiles.column_profile(rows).withColumn("profiled_on", F.lit(day or _today()))
+    profile = profiles.column_profile(rows).withColumn("profiled_on", F.lit(day or today()))
     _profiles(house, name).replace_partitions(profile)
 
 
@@ -78,7 +74,7 @@ def validate_layers(
 ) -> DataFrame:
     """Run the suites, add each one's verdict to the lakehouse's record, and return every result."""
     results = materialise(suites.run_suites(house.spark, listed, layers))
-    verdicts = suites.suite_verdicts(results).withColumn("checked_on", F.lit(_today()))
+    verdicts = suites.suite_verdicts(results).withColumn("checked_on", F.lit(today()))
     verdict_table(house).append(verdicts)
     log.info("Suite verdicts are in %s", verdict_table(house).path)
     return results

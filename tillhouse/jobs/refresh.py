@@ -9,28 +9,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_count
 from tillhouse.functions.money import total
-from tillhouse.marts import churn, locations, loyalty, sales, segments
+from tillhouse.jobs.dashboard import VIEWS, dashboard_view
 from tillhouse.operators import snapshots
+from tillhouse.operators.calendar import type_calendar
 from tillhouse.operators.facts import order_facts
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.silver import date_options, type_items, type_options
 from tillhouse.quality import rules
 from tillhouse.sources import catalog
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.landing import read_calendar_file
 
-# The dashboard views: those over the customer snapshots and the facts, and those over the facts.
-SNAPSHOT_VIEWS = {
-    "customer_segmentation": segments.customer_segmentation,
-    "churn_indicators": churn.churn_indicators,
-}
-FACT_VIEWS = {
-    "sales_trends_monthly": sales.sales_trends_monthly,
-    "loyalty_impact": loyalty.loyalty_impact,
-    "location_performance": locations.location_performance,
-    "discount_effectiveness": sales.discount_effectiveness,
-    "location_retention": locations.location_retention,
-}
-VIEWS = (*SNAPSHOT_VIEWS, *FACT_VIEWS)
+
+def load_calendar(house: Lakehouse, path: str) -> None:
+    """Replace the calendar table with the typed and checked days of a CSV file."""
+    house.calendar.overwrite(type_calendar(read_calendar_file(house.spark, path)))
 
 
 def build_silver(house: Lakehouse, items: DataFrame, options: DataFrame) -> None:
@@ -69,11 +62,7 @@ def check_tables(house: Lakehouse) -> None:
 def publish_views(house: Lakehouse, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
     """Create or replace the dashboard views over the gold tables, and return them by name."""
     facts, days = house.fct_order.read(), house.fct_customer_day.read()
-
-    def view(name: str) -> DataFrame:
-        return FACT_VIEWS[name](facts) if name in FACT_VIEWS else SNAPSHOT_VIEWS[name](days, facts)
-
-    return {name: catalog.publish_view(view(name), name) for name in names}
+    return {name: catalog.publish_view(dashboard_view(name, facts, days), name) for name in names}
 
 
 def control_totals(objects: Mapping[str, DataFrame]) -> DataFrame:

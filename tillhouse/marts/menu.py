@@ -1,4 +1,4 @@
-"""The menu: what sells, at which prices, and with which options and offers.
+"""The menu: what sells, and with which options and offers.
 
 These reports take typed lines and options. Names are compared trimmed and in lower case.
 """
@@ -23,8 +23,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import LINE_KEY
 from tillhouse.sources.scratch import materialise
 
-HALF_A_CENT = 0.005
-
 
 def named_lines(lines: DataFrame) -> DataFrame:
     """The lines that name a menu item, with its cleaned name as ``item``."""
@@ -119,68 +117,3 @@ def discount_cost_by_offer(lines: DataFrame, options: DataFrame) -> DataFrame:
         )
         .withColumn("discount_depth", ratio("discount_amount", "revenue_gross"))
     )
-
-
-def item_price_history(lines: DataFrame) -> DataFrame:
-    """Each restaurant's price list as periods of validity, read off its order lines.
-
-    A day's price is the one on the most lines, the lowest on a tie. Days without lines don't end a
-    period. ``valid_to`` is the first day of the next period, null for the current one.
-    """
-    product = Window.partitionBy("restaurant_id", "item")
-    by_date = product.orderBy("order_date")
-    next_start = F.coalesce(F.lead("day_no").over(by_date), F.col("days") + 1)
-    return (
-        named_lines(lines)
-        .where(known("restaurant_id", "order_date") & (F.col("item_price") > 0))
-        .groupBy("restaurant_id", "item", "order_date", "item_price")
-        .agg(row_count().alias("lines"))
-        .groupBy("restaurant_id", "item", "order_date")
-        .agg(F.min(F.struct(-F.col("lines"), "item_price"))["item_price"].alias("item_price"))
-        .withColumns(
-            {
-                "day_no": F.row_number().over(by_date),
-                "days": row_count().over(product),
-                "price_before": F.lag("item_price").over(by_date),
-            }
-        )
-        .where(~F.col("item_price").eqNullSafe(F.col("price_before")))
-        .select(
-            "restaurant_id",
-            "item",
-            F.col("order_date").alias("valid_from"),
-            F.lead("order_date").over(by_date).alias("valid_to"),
-            "item_price",
-            (next_start - F.col("day_no")).alias("selling_days"),
-        )
-    )
-
-
-def item_price_elasticity(lines: DataFrame, min_weeks: int = 8) -> DataFrame:
-    """Per item, the least-squares line of its log share of weekly units on its log weekly price.
-
-    The slope is the elasticity. Items whose price never moved by half a cent get nulls.
-    """
-    weekly = materialise(
-        named_lines(lines)
-        .where(known("order_date") & (F.col("item_price") > 0) & (F.col("item_quantity") > 0))
-        .groupBy("item", F.trunc("order_date", "week").alias("week"))
-        .agg(
-            F.sum("item_quantity").alias("units"),
-            ratio(total(line_amount()), F.sum("item_quantity")).alias("price"),
-        )
-    )
-    # One row per week.
-    market = F.broadcast(weekly.groupBy("week").agg(F.sum("units").alias("all_units")))
-    share, price = F.log(ratio("units", "all_units")), F.log("price")
-    moved = F.round(F.max("price") - F.min("price"), 10) >= HALF_A_CENT
-    return (
-        weekly.join(market, "week")
-        .groupBy("item")
-        .agg(
-            row_count().alias("weeks"),
-            F.when(moved, F.regr_slope(share, price)).alias("elasticity"),
-            F.when(moved, F.regr_intercept(share, price)).alias("intercept"),
-        )
-        .where(F.col("weeks") >= min_weeks)
-    )

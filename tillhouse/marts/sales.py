@@ -14,6 +14,8 @@ from tillhouse.marts.measures import sales_measures
 from tillhouse.operators.calendar import day_types
 from tillhouse.operators.joins import union_all
 
+RECENT_MONTHS = 24
+
 
 def sales_trends_monthly(facts: DataFrame) -> DataFrame:
     """Revenue, orders and order value per month, oldest first; undated orders come last."""
@@ -24,12 +26,17 @@ def sales_trends_monthly(facts: DataFrame) -> DataFrame:
     )
 
 
-def recent_months(facts: DataFrame, months: int = 24) -> DataFrame:
-    """The last rows of the monthly trend. The row of undated orders takes one of the places."""
-    newest = sales_trends_monthly(facts).orderBy(F.desc_nulls_first("month")).limit(months)
+def last_months(trend: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
+    """The last rows of a monthly trend. The row of undated orders takes one of the places."""
+    newest = trend.orderBy(F.desc_nulls_first("month")).limit(months)
     return newest.orderBy(F.asc_nulls_last("month"))
 
 
+def recent_months(facts: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
+    """Revenue, orders and order value in the last months that have orders."""
+    return last_months(sales_trends_monthly(facts), months)
+
+
 def location_monthly_sales(facts: DataFrame) -> DataFrame:
     """Revenue, orders and order value per restaurant and month; null is a value in both."""
     month = month_of("order_date").alias("month")

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, row_count
 from tillhouse.functions.dates import date_literal
-from tillhouse.jobs import daily_load, late_data, nightly, refresh
+from tillhouse.jobs import daily_load, dashboard, late_data, nightly, refresh
 from tillhouse.jobs.snapshots import build_snapshots
 from tillhouse.marts.sales import location_monthly_sales
 from tillhouse.operators import facts
-from tillhouse.operators.calendar import type_calendar
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.silver import date_options
 from tillhouse.plans import inputs
 from tillhouse.schemas import FCT_ORDER, FCT_ORDER_LINE, conform
 from tillhouse.sources import datasets, landing
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.tables import Table, store
+from tillhouse.sources.tables import Table
 
 
 def _written(table: Table, rows: DataFrame) -> DataFrame:
@@ -159,8 +158,8 @@ def calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     house = Lakehouse.scratch(spark)
     landed = f"{house.bronze}/date_dim"
     landing.write_calendar_file(datasets.date_dim(spark, data_dir), landed)
-    typed = type_calendar(landing.read_calendar_file(spark, landed))
-    return store(typed, house.path("silver/calendar"), "cal_year").read()
+    refresh.load_calendar(house, landed)
+    return house.calendar.read()
 
 
 def catalog_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,3 +185,11 @@ def catalog_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the raw rows, publish the views, and return the control totals."""
     return refresh.refresh_lakehouse(Lakehouse.scratch(spark), *inputs.raw_tables(spark, data_dir))
+
+
+def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every dashboard panel for the order history, and return their control totals."""
+    house, history = Lakehouse.scratch(spark), datasets.order_history(spark, data_dir)
+    build_snapshots(house.fct_customer_day, history)
+    panels = dashboard.publish_panels(house, history, house.fct_customer_day.read())
+    return refresh.control_totals(panels)

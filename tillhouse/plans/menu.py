@@ -1,10 +1,10 @@
-"""Plans for the reports on menu items, options and baskets."""
+"""Plans for the reports on menu items, options, prices and baskets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import baskets, menu
+from tillhouse.marts import baskets, menu, prices
 from tillhouse.plans import inputs
 
 
@@ -31,12 +31,17 @@ def discount_cost_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's price list over time."""
-    return menu.item_price_history(inputs.lines(spark, data_dir))
+    return prices.item_price_history(inputs.lines(spark, data_dir))
 
 
 def item_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each item's share of sales reacts to its price."""
-    return menu.item_price_elasticity(inputs.lines(spark, data_dir))
+    return prices.item_price_elasticity(inputs.lines(spark, data_dir))
+
+
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in gross sales, split into volume, mix, price and menu effects."""
+    return prices.price_volume_mix(inputs.lines(spark, data_dir))
 
 
 def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,29 @@
-"""Plans that train the models. Those that predict do so for held-out days and log their quality."""
+"""Plans that train the models: backtests on held-out days, and outlooks for the days to come."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import churn, clusters, forecast, recommendations, uplift, value
-from tillhouse.models.holdout import reported
+from tillhouse.jobs import predictions
+from tillhouse.models import clusters, uplift
 from tillhouse.plans import inputs
 from tillhouse.sources.datasets import order_history
+from tillhouse.sources.lakehouse import Lakehouse
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of no order in the last 45 days, beside what happened."""
-    backtest = churn.backtest_churn(order_history(spark, data_dir))
-    return reported("Churn prediction", backtest, churn.churn_quality)
+    return predictions.backtest(Lakehouse.scratch(spark), "churn", order_history(spark, data_dir))
 
 
 def customer_value_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted net revenue in the last 90 days, beside the actual one."""
-    backtest = value.backtest_value(order_history(spark, data_dir))
-    return reported("Value prediction", backtest, value.value_quality)
+    return predictions.backtest(Lakehouse.scratch(spark), "value", order_history(spark, data_dir))
+
+
+def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of no order in the next 45 days, and revenue in the next 90."""
+    return predictions.predict_customers(Lakehouse.scratch(spark), order_history(spark, data_dir))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +34,20 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's forecast revenue on the last 28 days, beside the actual one."""
     facts, calendar = order_history(spark, data_dir), inputs.calendar(spark, data_dir)
-    backtest = forecast.backtest_forecast(facts, calendar)
-    return reported("Sales forecast", backtest, forecast.forecast_quality).drop("naive_revenue")
+    backtest = predictions.backtest(Lakehouse.scratch(spark), "forecast", facts, calendar)
+    return backtest.drop("naive_revenue")
+
+
+def location_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's forecast revenue on the 28 days after the latest order."""
+    facts, calendar = order_history(spark, data_dir), inputs.calendar(spark, data_dir)
+    return predictions.predict_sales(Lakehouse.scratch(spark), facts, calendar)
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five untried items per customer, and whether they were ordered in the last 28 days."""
-    backtest = recommendations.backtest_recommendations(inputs.lines(spark, data_dir))
-    return reported("Recommendations", backtest, recommendations.recommendation_quality)
+    lines = inputs.lines(spark, data_dir)
+    return predictions.backtest(Lakehouse.scratch(spark), "recommendations", lines)
 
 
 def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

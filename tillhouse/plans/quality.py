@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import quality as jobs
+from tillhouse.jobs.daily_load import daily_facts
+from tillhouse.jobs.late_data import current_order_facts
+from tillhouse.operators.facts import last_delivery_per_date
 from tillhouse.plans import inputs
 from tillhouse.quality import deliveries, facts, profiles, suites
 from tillhouse.schemas import SILVER_ITEMS
@@ -84,3 +87,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines delivered more than once: repeats, corrections and conflicts."""
     return deliveries.resent_line_audit(datasets.order_items(spark, data_dir))
+
+
+def daily_load_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, what replacing partitions day by day gets wrong, against the late-safe load."""
+    raw = inputs.raw_tables(spark, data_dir)
+    replaced = last_delivery_per_date(daily_facts(*raw))
+    return facts.fact_differences(replaced, expected=current_order_facts(*raw))
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of a customer id that split one customer into several."""
+    return deliveries.customer_id_variants(inputs.lines(spark, data_dir))

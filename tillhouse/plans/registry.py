@@ -62,8 +62,8 @@ def plan_sql(name: str) -> str:
     waiting = [name]
     while waiting:
         current = waiting.pop()
-        listed = re.search(r"^-- uses: (.*)$", _statements()[current], re.MULTILINE)
-        uses[current] = listed[1].split(", ") if listed else []
+        lists = re.findall(r"^-- uses: (.*)$", _statements()[current], re.MULTILINE)
+        uses[current] = [used for listed in lists for used in listed.split(", ")]
         waiting += uses[current]
     steps = TopologicalSorter(uses).static_order()
     definitions = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in steps)

@@ -5,100 +5,57 @@ The history arrives in several deliveries, and each job is stopped and resumed b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse import schemas
 from tillhouse.operators.snapshots import order_date_range
-from tillhouse.sources import datasets
+from tillhouse.plans.inputs import raw_tables
+from tillhouse.sources.datasets import order_history, order_items
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.tables import Table
-from tillhouse.streaming import customers, lines, orders
-from tillhouse.streaming.replay import Feed, replay
-from tillhouse.streaming.runs import StreamRun, read_inbox
-
-
-def _items(house: Lakehouse, data_dir: str) -> Feed:
-    rows = datasets.order_items(house.spark, data_dir)
-    return Feed(rows, schemas.RAW_ITEMS, "ingest_dt", house.path("inbox/order_items"))
-
-
-def _options(house: Lakehouse, data_dir: str) -> Feed:
-    rows = datasets.order_item_options(house.spark, data_dir)
-    return Feed(rows, schemas.RAW_OPTIONS, "ingest_dt", house.path("inbox/order_item_options"))
+from tillhouse.streaming.catalogue import CLOSED_DAYS, start_stream
+from tillhouse.streaming.customers import close_day
+from tillhouse.streaming.replay import replay
 
 
-def _facts(house: Lakehouse, data_dir: str) -> Feed:
-    rows = datasets.order_history(house.spark, data_dir)
-    return Feed(rows, schemas.FCT_ORDER, "order_date", house.path("inbox/fct_order"))
-
-
-def _replayed(
-    house: Lakehouse, job: Callable[..., StreamingQuery], feeds: Sequence[Feed], table: Table
-) -> DataFrame:
-    run = StreamRun(house.path("checkpoint"))
-    replay(feeds, lambda: job(*(feed.stream() for feed in feeds), table, run))
-    return table.read()
+def _replayed(spark: SparkSession, name: str, *history: DataFrame) -> DataFrame:
+    return replay(Lakehouse.scratch(spark), name, history).read()
 
 
 def stream_silver_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving lines to a silver table, dropping unchanged second deliveries."""
-    house = Lakehouse.scratch(spark)
-    feeds, table = [_items(house, data_dir)], lines.distinct_items_table(house)
-    return _replayed(house, lines.append_distinct_items, feeds, table).drop("fingerprint")
+    return _replayed(spark, "silver_items", order_items(spark, data_dir)).drop("fingerprint")
 
 
 def stream_hourly_location_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly gross sales per restaurant as lines arrive."""
-    house = Lakehouse.scratch(spark)
-    feeds, table = [_items(house, data_dir)], lines.hourly_sales_table(house)
-    return _replayed(house, lines.maintain_hourly_sales, feeds, table).drop("month")
+    return _replayed(spark, "hourly_sales", order_items(spark, data_dir)).drop("month")
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep quality counters per delivery day and channel as lines arrive."""
-    house = Lakehouse.scratch(spark)
-    feeds, table = [_items(house, data_dir)], lines.delivery_monitor_table(house)
-    return _replayed(house, lines.monitor_deliveries, feeds, table).drop("month")
+    return _replayed(spark, "delivery_monitor", order_items(spark, data_dir)).drop("month")
 
 
 def stream_fct_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the order fact table current from a stream of lines and one of options."""
-    house = Lakehouse.scratch(spark)
-    feeds = [_items(house, data_dir), _options(house, data_dir)]
-    return _replayed(house, orders.maintain_order_facts, feeds, house.fct_order)
+    return _replayed(spark, "fct_order", *raw_tables(spark, data_dir))
 
 
 def stream_discount_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving discounts with their lines within three delivery days."""
-    house = Lakehouse.scratch(spark)
-    feeds = [_items(house, data_dir), _options(house, data_dir)]
-    table = orders.discount_matches_table(house)
-    return _replayed(house, orders.match_discounts, feeds, table).drop("month")
+    return _replayed(spark, "discount_matches", *raw_tables(spark, data_dir)).drop("month")
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's lifetime totals and latest visit as order facts arrive."""
-    house = Lakehouse.scratch(spark)
-    feeds, table = [_facts(house, data_dir)], customers.customer_totals_table(house)
-    return _replayed(house, customers.maintain_customer_totals, feeds, table).drop("bucket")
+    return _replayed(spark, "customer_totals", order_history(spark, data_dir)).drop("bucket")
 
 
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a customer reaches 45 days without an order, through the last day."""
-    house = Lakehouse.scratch(spark)
-    feed, table = _facts(house, data_dir), customers.lapse_alerts_table(house)
-    run, closings = StreamRun(house.path("checkpoint")), house.path("inbox/closed_days")
-
-    def start() -> StreamingQuery:
-        closed_days = read_inbox(spark, closings, customers.CLOSED_DAYS)
-        return customers.raise_lapse_alerts(feed.stream(), closed_days, table, run)
-
-    replay([feed], start)
-    _, latest = order_date_range(feed.rows)
+    house, facts = Lakehouse.scratch(spark), order_history(spark, data_dir)
+    alerts = replay(house, "lapse_alerts", [facts])
+    _, latest = order_date_range(facts)
     if latest:
-        customers.close_day(spark, closings, latest)
-        start().awaitTermination()
-    return table.read().drop("month")
+        close_day(spark, house.inbox(CLOSED_DAYS.name), latest)
+        start_stream(house, "lapse_alerts").awaitTermination()
+    return alerts.read().drop("month")

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, known, row_count, sum_where
-from tillhouse.functions.money import money, option_amount
-from tillhouse.functions.text import csv_field_count, csv_fields, normalise_header
+from tillhouse.functions.money import line_amount, money, option_amount, to_cents, total_or_zero
+from tillhouse.functions.text import clean_name, csv_field_count, csv_fields, normalise_header
 from tillhouse.operators.joins import lookup, matching, union_all
 from tillhouse.operators.silver import ITEM_PARSERS, OPTION_PARSERS
 from tillhouse.schemas import LINE_KEY
 from tillhouse.sources.landing import FILE_KEY, ITEMS, LOYALTY_HEADERS, OPTIONS, REQUIRED_COLUMNS
+from tillhouse.sources.scratch import materialise
 
 Parsers = Mapping[str, Callable[[str], Column]]
 
@@ -185,3 +186,26 @@ def resent_line_audit(items: DataFrame) -> DataFrame:
             kind.alias("kind"),
         )
     )
+
+
+def customer_id_variants(lines: DataFrame) -> DataFrame:
+    """Customer ids that differ from a more common one only in case or surrounding spaces.
+
+    Ids compare exactly, so each variant counts as a customer of its own, usually a lapsed one.
+    ``usual_id`` is the spelling on the most typed lines, the smallest on a tie.
+    """
+    spellings = materialise(
+        lines.groupBy("customer_id")
+        .agg(
+            row_count().alias("line_count"),
+            to_cents(total_or_zero(line_amount())).alias("revenue_gross"),
+        )
+        .withColumn("folded", clean_name("customer_id"))
+    )
+    most_used = F.min(F.struct(-F.col("line_count"), "customer_id"))["customer_id"]
+    usual = spellings.groupBy("folded").agg(most_used.alias("usual_id"), row_count().alias("ids"))
+    return (
+        lookup(spellings, usual.where("ids > 1"), ["folded"], "inner")
+        .where(F.col("customer_id") != F.col("usual_id"))
+        .select("customer_id", "usual_id", "line_count", "revenue_gross")
+    )

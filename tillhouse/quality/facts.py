@@ -117,3 +117,42 @@ def revenue_bridge(lines: DataFrame, options: DataFrame) -> DataFrame:
         for number, (step, amount) in enumerate(amounts.items(), start=1)
     )
     return orders.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+
+def fact_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """The order dates on which two fact tables disagree, to check a migration or a cheaper load.
+
+    Rows are paired by the fact's key, with null equal to null. A key is ``changed`` if its number
+    of rows or its net revenue differs. The tables meet in one aggregation, without a join.
+    """
+    sides = {"actual": actual, "expected": expected}
+    both = union_all(
+        [
+            facts.select(
+                *ORDER_GRAIN,
+                F.lit(1).alias(f"{side}_rows"),
+                F.col("revenue_net").alias(f"{side}_revenue"),
+            )
+            for side, facts in sides.items()
+        ]
+    )
+    per_key = both.groupBy(*ORDER_GRAIN).agg(
+        *(F.count(f"{side}_rows").alias(f"{side}_rows") for side in sides),
+        *(total(f"{side}_revenue").alias(f"{side}_revenue") for side in sides),
+    )
+    finding = (
+        F.when(F.col("actual_rows") == 0, "missing")
+        .when(F.col("expected_rows") == 0, "surplus")
+        .when(F.col("actual_rows") != F.col("expected_rows"), "changed")
+        .when(~F.col("actual_revenue").eqNullSafe(F.col("expected_revenue")), "changed")
+        .otherwise("matching")
+    )
+    kinds = ("matching", "missing", "surplus", "changed")
+    return (
+        per_key.groupBy("order_date")
+        .agg(
+            *(F.count_if(finding == kind).alias(f"{kind}_orders") for kind in kinds),
+            *(total_or_zero(f"{side}_revenue").alias(f"{side}_revenue") for side in sides),
+        )
+        .where("missing_orders + surplus_orders + changed_orders > 0")
+    )

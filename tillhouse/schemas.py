@@ -140,6 +140,19 @@ RAW_CALENDAR = schema_of(
     holiday_name=TEXT,
 )
 
+CALENDAR = schema_of(
+    date_key=TEXT,
+    calendar_date=DATE,
+    cal_year=INT,
+    cal_month=INT,
+    cal_week=INT,
+    day_of_week=TEXT,
+    is_weekend=FLAG,
+    is_holiday=FLAG,
+    holiday_name=TEXT,
+    consistent=FLAG,
+)
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns without which it can't be used."""

@@ -35,6 +35,10 @@ class Lakehouse:
         """A table inside the lakehouse."""
         return Table(self.spark, self.path(relative), schema, partition_by)
 
+    def inbox(self, name: str) -> str:
+        """The folder in which Parquet files arrive for the streaming jobs."""
+        return self.path(f"inbox/{name}")
+
     @property
     def bronze(self) -> str:
         """The landing zone of the CSV deliveries."""
@@ -65,6 +69,11 @@ class Lakehouse:
         """Typed options, dated by their line."""
         return self.table("silver/order_item_options", schemas.SILVER_OPTIONS)
 
+    @property
+    def calendar(self) -> Table:
+        """The typed business calendar."""
+        return self.table("silver/calendar", schemas.CALENDAR, "cal_year")
+
     @property
     def fct_order(self) -> Table:
         """Order facts."""

@@ -26,6 +26,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STAGING_FOLDER = "_staged"
 READY, PUBLISHED = "_READY", "_PUBLISHED"
 
+# Where Spark's streaming file sink lists the files that count.
+SINK_LOG_FOLDER = "_spark_metadata"
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -133,6 +137,19 @@ class Table:
         stage.unmark(READY)
         stage.remove()
 
+    def compact(self, max_small_files: int = 8) -> set[Partition]:
+        """Rewrite the partitions in which appends have piled up small files, and return them."""
+        if (self._folder / SINK_LOG_FOLDER).exists():
+            raise ValueError(f"The files of {self.path} are fixed by the log of a streaming sink")
+        if not self.partitions():
+            return set()
+        # Only names and lengths are asked for, so no file is opened.
+        files = self.spark.read.format("binaryFile").load(self.path)
+        small = files.where(F.col("length") < SMALL_FILE_BYTES).groupBy(self.partition_by).count()
+        fragmented = self.partitions_of(small.where(F.col("count") > max_small_files))
+        self.rewrite(fragmented, lambda stored: stored)
+        return fragmented
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it swapped partitions, if there is one."""
         staging = self._folder / STAGING_FOLDER

@@ -38,7 +38,7 @@ def append_distinct_items(raw: DataFrame, table: Table, run: StreamRun) -> Strea
         table.append(lines.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti"))
 
     lines = type_items(marked, keep=["fingerprint"]).drop("ingest_dt")
-    return run.each_batch(lines, append_unseen, "append")
+    return run.each_batch(lines, append_unseen, "append", upkeep=table.compact)
 
 
 def hourly_sales_table(house: Lakehouse) -> Table:

@@ -1,47 +1,43 @@
-"""Feeding stored history through a streaming job, to seed its tables and state."""
+"""Feeding stored history through a streaming job, to seed its table and state."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import date_literal
 from tillhouse.schemas import conform
-from tillhouse.streaming.runs import read_inbox
-
-
-@dataclass(frozen=True)
-class Feed:
-    """Stored rows that are delivered to an inbox in the order of a date column."""
-
-    rows: DataFrame
-    schema: StructType
-    ordered_by: str
-    inbox: str
-
-    def stream(self) -> DataFrame:
-        """What has been delivered, as a stream."""
-        return read_inbox(self.rows.sparkSession, self.inbox, self.schema)
-
-    def deliveries(self, count: int) -> list[DataFrame]:
-        """All rows as ``count`` runs of whole days of about equal size; undated rows go first."""
-        rows, day = conform(self.rows, self.schema), F.col(self.ordered_by)
-        shares = [number / count for number in range(1, count + 1)]
-        ends = rows.agg(F.percentile_approx(day, shares, 100)).first()[0] or [None] * count
-        ends = [date_literal(end) for end in ends]
-        later = (rows.where((day > start) & (day <= end)) for start, end in pairwise(ends))
-        return [rows.where(day.isNull() | (day <= ends[0])), *later]
-
-
-def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery], deliveries: int = 3) -> None:
-    """Deliver the feeds in step. After each delivery the job is started, catches up and stops."""
-    for parts in zip(*(feed.deliveries(deliveries) for feed in feeds), strict=True):
-        for feed, part in zip(feeds, parts, strict=True):
-            part.write.parquet(feed.inbox, mode="append")
-        start().awaitTermination()
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.tables import Table
+from tillhouse.streaming.catalogue import STREAMS, start_stream
+from tillhouse.streaming.runs import Inbox
+
+
+def _deliveries(rows: DataFrame, inbox: Inbox, count: int) -> list[DataFrame]:
+    """All rows as ``count`` runs of whole days of about equal size; undated rows go first."""
+    rows, day = conform(rows, inbox.schema), F.col(inbox.dated_by)
+    shares = [number / count for number in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(day, shares, 100)).first()[0] or [None] * count
+    ends = [date_literal(end) for end in ends]
+    later = (rows.where((day > start) & (day <= end)) for start, end in pairwise(ends))
+    return [rows.where(day.isNull() | (day <= ends[0])), *later]
+
+
+def replay(house: Lakehouse, name: str, history: Sequence[DataFrame], deliveries: int = 3) -> Table:
+    """Deliver ``history`` to the stream's inboxes, in their order, and return the stream's table.
+
+    After each delivery the stream is resumed from its checkpoint, catches up and stops.
+    """
+    stream = STREAMS[name]
+    waiting = {
+        house.inbox(inbox.name): _deliveries(rows, inbox, deliveries)
+        for inbox, rows in zip(stream.inboxes, history, strict=False)
+    }
+    for number in range(deliveries):
+        for path, parts in waiting.items():
+            parts[number].write.parquet(path, mode="append")
+        start_stream(house, name).awaitTermination()
+    return stream.table(house)

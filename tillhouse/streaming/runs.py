@@ -32,6 +32,15 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Inbox:
+    """A kind of arriving rows: its folder's name, its schema and the date it arrives by."""
+
+    name: str
+    schema: StructType
+    dated_by: str
+
+
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -57,16 +66,26 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
     state_partitions: int | None = None
+    batches_per_upkeep: int = 50
 
     def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "update"
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame], None],
+        mode: str = "update",
+        upkeep: Callable[[], object] | None = None,
     ) -> StreamingQuery:
-        """Call ``handle`` with each batch, computed once. It must tolerate a replayed batch."""
+        """Call ``handle`` with each batch, computed once. It must tolerate a replayed batch.
+
+        ``upkeep`` runs now and then between batches, when nothing else is writing.
+        """
 
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
             # A stream's own session turns adaptive execution off, so the batch moves to ours.
             with staged(rows.sparkSession, batch) as stored:
                 handle(stored)
+            if upkeep and (batch_id + 1) % self.batches_per_upkeep == 0:
+                upkeep()
 
         with _ONE_START_AT_A_TIME:
             return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
