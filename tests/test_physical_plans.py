@@ -68,6 +68,15 @@ def test_current_lines_are_found_and_summed_with_one_shuffle(spark, sample_dir,
     assert plan.count("Exchange") == plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["top_items_per_location", "item_price_history", "late_arrival_report"]
+)
+def test_filters_on_typed_columns_do_not_parse_them_again(spark, sample_dir, plan_of, name):
+    plan = plan_of(registry.all_plans()[name](spark, sample_dir))
+    assert "RLIKE" in plan
+    assert not re.search(r"Filter .*RLIKE", plan)
+
+
 def test_all_rules_of_a_validation_share_one_scan(spark, sample_dir, plan_of):
     history = order_history(spark, sample_dir)
     plan = plan_of(profiles.validate_against_profile(history, profiles.column_profile(history)))

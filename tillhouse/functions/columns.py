@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -34,6 +34,14 @@ def known(*values: ColumnOrName) -> Column:
     return ~any_of(column(value).isNull() for value in values)
 
 
+def computed_once(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Select costly columns, such as parsed ones, so that later filters use their values.
+
+    After a plain ``select``, Spark moves a filter below it and repeats the whole parsing there.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def row_count() -> Column:
     """Aggregate: the number of rows."""
     return F.expr("count(*)")

@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import known, ratio, row_count
+from tillhouse.functions.columns import ratio, row_count
 from tillhouse.marts.menu import named_lines
 from tillhouse.operators.cooccurrence import items_on_at_least, shared_baskets, to_baskets
 from tillhouse.operators.joins import lookup
@@ -19,7 +19,7 @@ MIN_BASKETS = 5
 
 def _order_baskets(lines: DataFrame, min_baskets: int) -> DataFrame:
     """Every basket, less the items too rare to reach ``min_baskets``, such as names with notes."""
-    memberships = named_lines(lines).where(known("order_id")).select("order_id", "item")
+    memberships = named_lines(lines, "order_id")
     menu = items_on_at_least(memberships, min_baskets)
     return materialise(to_baskets(memberships, "order_id", menu).select("items"))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import known, ratio, row_count, zero_if_null
+from tillhouse.functions.columns import computed_once, known, ratio, row_count, zero_if_null
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import (
     is_discount,
@@ -24,9 +24,10 @@ from tillhouse.schemas import LINE_KEY
 from tillhouse.sources.scratch import materialise
 
 
-def named_lines(lines: DataFrame) -> DataFrame:
-    """The lines that name a menu item, with its cleaned name as ``item``."""
-    return lines.withColumn("item", clean_name("item_name")).where(known("item"))
+def named_lines(lines: DataFrame, *needed: str) -> DataFrame:
+    """The cleaned name as ``item``, and the ``needed`` columns, of the lines that have them all."""
+    item = clean_name("item_name").alias("item")
+    return computed_once(lines, item, *needed).where(known("item", *needed))
 
 
 def category_channel_sales(lines: DataFrame) -> DataFrame:
@@ -56,8 +57,7 @@ def top_items_per_location(lines: DataFrame, size: int = 10) -> DataFrame:
     best_first = Window.partitionBy("restaurant_id").orderBy(F.desc("revenue_gross"), "item")
     # Spark applies the rank limit in each task before the window's shuffle.
     return (
-        named_lines(lines)
-        .where(known("restaurant_id", "item_price", "item_quantity"))
+        named_lines(lines, "restaurant_id", "item_price", "item_quantity")
         .groupBy("restaurant_id", "item")
         .agg(
             F.sum("item_quantity").alias("units"),

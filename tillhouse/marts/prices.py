@@ -17,7 +17,7 @@ HALF_A_CENT = 0.005
 def _sales(lines: DataFrame) -> DataFrame:
     """The dated lines that sell a named item for money; refunds and gifts say nothing of prices."""
     sold = (F.col("item_price") > 0) & (F.col("item_quantity") > 0)
-    return named_lines(lines).where(known("order_date") & sold)
+    return named_lines(lines, "order_date", "item_price", "item_quantity").where(sold)
 
 
 def item_price_history(lines: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def item_price_history(lines: DataFrame) -> DataFrame:
     by_date = product.orderBy("order_date")
     next_start = F.coalesce(F.lead("day_no").over(by_date), F.col("days") + 1)
     return (
-        named_lines(lines)
-        .where(known("restaurant_id", "order_date") & (F.col("item_price") > 0))
+        named_lines(lines, "restaurant_id", "order_date", "item_price")
+        .where(F.col("item_price") > 0)
         .groupBy("restaurant_id", "item", "order_date", "item_price")
         .agg(row_count().alias("lines"))
         .groupBy("restaurant_id", "item", "order_date")

@@ -104,7 +104,7 @@ def fit_tastes(
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
-    return named_lines(lines).where(known("customer_id", "order_date"))
+    return named_lines(lines, "customer_id", "order_date")
 
 
 def recommend_items(

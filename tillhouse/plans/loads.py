@@ -8,17 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted, row_count
 from tillhouse.functions.dates import date_literal
 from tillhouse.jobs import daily_load, dashboard, late_data, nightly, refresh
 from tillhouse.jobs.snapshots import build_snapshots
 from tillhouse.marts.sales import location_monthly_sales
 from tillhouse.operators import facts
-from tillhouse.operators.joins import union_all
 from tillhouse.operators.silver import date_options
 from tillhouse.plans import inputs
 from tillhouse.schemas import FCT_ORDER, FCT_ORDER_LINE, conform
-from tillhouse.sources import datasets, landing
+from tillhouse.sources import catalog, datasets, landing
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 
@@ -172,14 +170,7 @@ def catalog_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     house.fct_order.overwrite(history)
     build_snapshots(house.fct_customer_day, history)
     refresh.register_lakehouse(house, database)
-    return union_all(
-        [
-            spark.table(quoted(database, name))
-            .groupBy(F.lit(name).alias("table_name"), "dt")
-            .agg(row_count().alias("row_count"))
-            for name in house.core_tables
-        ]
-    )
+    return catalog.daily_row_counts(spark, database, house.core_tables)
 
 
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

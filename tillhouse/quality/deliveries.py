@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of, known, row_count, sum_where
+from tillhouse.functions.columns import any_of, computed_once, known, row_count, sum_where
 from tillhouse.functions.money import line_amount, money, option_amount, to_cents, total_or_zero
 from tillhouse.functions.text import clean_name, csv_field_count, csv_fields, normalise_header
 from tillhouse.operators.joins import lookup, matching, union_all
@@ -134,7 +134,8 @@ def late_arrival_report(lines: DataFrame) -> DataFrame:
     """Per order date: how late its typed lines came, and how many daily replacement would lose."""
     delay = F.datediff("ingest_dt", "order_date")
     return (
-        lines.where(known("order_date"))
+        computed_once(lines, "order_date", "ingest_dt")
+        .where(known("order_date"))
         .groupBy("order_date", "ingest_dt")
         .agg(row_count().alias("lines"))
         .groupBy("order_date")

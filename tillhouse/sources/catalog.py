@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
+from tillhouse.functions.columns import quoted, row_count
+from tillhouse.operators.joins import union_all
 from tillhouse.session import settings
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.scratch import materialise
+from tillhouse.sources.tables import Table, batched_listing
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -41,6 +44,18 @@ def register_tables(tables: Mapping[str, Table], database: str) -> None:
         discover_partitions(table.spark, database, name)
 
 
+def daily_row_counts(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
+    """The rows per table and ``dt`` that a reader of the catalog sees at this moment."""
+    counts = [
+        spark.table(quoted(database, name))
+        .groupBy(F.lit(name).alias("table_name"), "dt")
+        .agg(row_count().alias("row_count"))
+        for name in names
+    ]
+    with batched_listing(spark):
+        return materialise(union_all(counts))
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace the session's view of that name, and return it as read by name."""
     rows.createOrReplaceTempView(name)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +32,12 @@ SINK_LOG_FOLDER = "_spark_metadata"
 SMALL_FILE_BYTES = 8 * 2**20
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, partition folders are listed by one task per core, not one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a fixed schema, partitioned by one date or integer column.
@@ -73,11 +80,8 @@ class Table:
             paths = sorted(map(self._partition_path, self.partitions() & set(partitions)))
         if not paths:
             return empty_frame(self.spark, self.schema)
-        tasks = str(self.spark.sparkContext.defaultParallelism)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        with settings(
-            self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        ):
+        with batched_listing(self.spark):
             return reader.parquet(*paths).select(*self.schema.names)
 
     def stored_columns(self) -> list[str]:

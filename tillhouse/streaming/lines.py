@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType
 
-from tillhouse.functions.columns import known, row_count, zero_if_null
+from tillhouse.functions.columns import computed_once, known, row_count, zero_if_null
 from tillhouse.functions.dates import month_of, utc_date, utc_hour_start
 from tillhouse.functions.money import line_amount, to_cents, total_or_zero
 from tillhouse.operators.silver import type_items
@@ -57,7 +57,7 @@ def hourly_sales_table(house: Lakehouse) -> Table:
 def maintain_hourly_sales(raw: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep sales per restaurant and UTC hour of the order. State is one row per such hour."""
     hours = (
-        type_items(raw)
+        computed_once(type_items(raw), "restaurant_id", "order_ts", "item_price", "item_quantity")
         .where(known("order_ts"))
         .groupBy("restaurant_id", utc_hour_start("order_ts").alias("hour_start"))
         .agg(
