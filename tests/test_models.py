@@ -148,9 +148,9 @@ def test_rows_after_the_cutoff_have_no_influence(spark, awkward_dir, model):
     assert_same(predict(rows, cutoff), predict(rows.where(F.col("order_date") <= cutoff), cutoff))
 
 
-def test_uplift_finds_a_planted_effect_though_big_spenders_get_most_discounts(spark):
+def uplift_with_planted(effects: dict[str, float]) -> pd.DataFrame:
+    """The estimates for made-up customers, of whom the big spenders get most discounts."""
     random = np.random.default_rng(6)
-    effects = {"member": 8.0, "other": -3.0}
     rows = []
     for number in range(800):
         kind, big_spender = list(effects)[number % 2], random.random() < 0.5
@@ -160,7 +160,19 @@ def test_uplift_finds_a_planted_effect_though_big_spenders_get_most_discounts(sp
             flags = {"has_discount": discounted, "is_loyalty_member": kind == "member"}
             on = 50 * visit + int(random.integers(15))
             rows.append(fact(customer=f"{kind} {number}", on=on, net=round(net, 2), **flags))
-    result = table(uplift.discount_uplift(facts(*rows)), "customer_id")
+    return table(uplift.discount_uplift(facts(*rows)), "customer_id")
+
+
+def test_no_offer_is_advised_where_discounts_have_no_effect(spark):
+    result = uplift_with_planted({"member": 0.0, "other": 0.0})
+    assert (result.expected_uplift.abs() < 4 * result.standard_error).all()
+    assert result.standard_error.median() < 0.5
+    assert result.worth_offering.mean() < 0.1
+
+
+def test_uplift_finds_a_planted_effect_though_big_spenders_get_most_discounts(spark):
+    effects = {"member": 8.0, "other": -3.0}
+    result = uplift_with_planted(effects)
     found = result.groupby(lambda customer: customer.split()[0]).mean()
     assert len(result) == 800
     assert found.expected_uplift.to_dict() == pytest.approx(effects, abs=1.0)

@@ -11,6 +11,7 @@ before committing a budget.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -27,6 +28,9 @@ from tillhouse.sources.scratch import cached, materialise
 
 OUTCOME_DAYS = 30
 
+# An offer is advised if the uplift lies this many standard errors above 0: one-sided 97.5%.
+STANDARD_ERRORS_NEEDED = 1.96
+
 # What the effect may depend on; the outcome and the chance of a discount use these and more.
 TRAITS = ["recency", "recent_visits", "discount_share", "member"]
 CONTROLS = [*TRAITS, "experience", "usual_spend", "recent_revenue"]
@@ -71,37 +75,82 @@ def _visits(facts: DataFrame, outcome_days: int) -> DataFrame:
     )
 
 
-def _fit_effect(training: DataFrame) -> Column:
-    """The effect of a discount as an expression over the :data:`TRAITS`."""
+def _residuals(training: DataFrame) -> DataFrame:
+    """Per visit, the ``surprise`` of its discount and the ``unexplained`` part of its outcome."""
     # Outcomes scatter in proportion to a customer's spend, most of all for shared accounts.
     weight = 1 / F.pow(1 + F.abs("recent_revenue") / 100, 2)
     controls = holdout.feature_vector([F.col(name) for name in CONTROLS])
+    classifier = LogisticRegression(labelCol="discounted", weightCol="weight", regParam=1e-4)
+    regression = LinearRegression(labelCol="outcome", weightCol="weight", regParam=1e-3)
     with cached(training.withColumns({"features": controls, "weight": weight})) as rows:
-        classifier = LogisticRegression(labelCol="discounted", weightCol="weight", regParam=1e-4)
-        chance = classifier.fit(rows)
-        regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-        usual = regression.copy().setLabelCol("outcome").fit(rows)
-        surprise = F.col("discounted") - vector_to_array("probability")[1]
-        terms = [F.lit(1.0), *map(F.col, TRAITS)]
-        unexplained = usual.transform(chance.transform(rows).drop("prediction")).select(
-            (F.col("outcome") - F.col("prediction")).alias("label"),
-            holdout.feature_vector([surprise * term for term in terms]).alias("features"),
-            "weight",
+        with_chance = classifier.fit(rows).transform(rows).drop("prediction")
+        predicted = regression.fit(rows).transform(with_chance)
+        surprise = (F.col("discounted") - vector_to_array("probability")[1]).alias("surprise")
+        unexplained = (F.col("outcome") - F.col("prediction")).alias("unexplained")
+        return materialise(
+            predicted.select("customer_id", "weight", *TRAITS, surprise, unexplained)
         )
-        effect = regression.setFitIntercept(False).fit(unexplained)
-    return sum(term * float(slope) for term, slope in zip(terms, effect.coefficients, strict=True))
+
+
+def _combination(terms: list[Column], factors: np.ndarray) -> Column:
+    return sum(term * float(factor) for term, factor in zip(terms, factors, strict=True))
+
+
+def _summed_products(rows: DataFrame, left: list[Column], right: list[Column]) -> np.ndarray:
+    sums = rows.agg(*(F.sum(one * other) for one in left for other in right)).first()
+    return np.reshape(list(sums), (len(left), len(right)))
+
+
+def _fit_effect(residuals: DataFrame) -> tuple[Column, Column]:
+    """A discount's effect and its standard error, as expressions over the :data:`TRAITS`.
+
+    The fit is weighted least squares. A customer's visits overlap and resemble each other, so their
+    errors are summed before they are squared (the cluster-robust sandwich estimate).
+    """
+    terms = [F.lit(1.0), *map(F.col, TRAITS)]
+    regressors = [F.col("surprise") * term for term in terms]
+    weighted = [F.col("weight") * regressor for regressor in regressors]
+    moments = _summed_products(residuals, weighted, [*regressors, F.col("unexplained")])
+    inverse = np.linalg.pinv(moments[:, :-1], rcond=1e-10)
+    slopes = inverse @ moments[:, -1]
+
+    error = F.col("unexplained") - _combination(regressors, slopes)
+    pulls = {f"pull_{at}": F.sum(regressor * error) for at, regressor in enumerate(weighted)}
+    customers = residuals.groupBy("customer_id").agg(*(pulls[name].alias(name) for name in pulls))
+    summed = [F.col(name) for name in pulls]
+    covariance = inverse @ _summed_products(customers, summed, summed) @ inverse
+    variance = sum(term * _combination(terms, covariance[at]) for at, term in enumerate(terms))
+    return _combination(terms, slopes), F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+
+def _within_experience(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Hold each trait to the range of the training visits; a linear effect means nothing beyond."""
+    ranges = training.agg(*(F.array(F.min(name), F.max(name)) for name in TRAITS)).first()
+    return rows.withColumns(
+        {
+            name: F.least(F.greatest(name, F.lit(low)), F.lit(high))
+            for name, (low, high) in zip(TRAITS, ranges, strict=True)
+        }
+    )
 
 
 def discount_uplift(facts: DataFrame, outcome_days: int = OUTCOME_DAYS) -> DataFrame:
     """Per customer, the ``expected_uplift`` of a discount on their next visit, net of its cost.
 
-    It is 0 for everyone if the history holds too few visits with or without a discount to tell.
+    Spending is noisy, so it is ``worth_offering`` only if the uplift clearly exceeds its
+    ``standard_error``. With too few visits with or without a discount, it is 0 with no error given.
     """
     visits = materialise(_visits(facts, outcome_days))
-    training = visits.where("NOT upcoming")
+    training, upcoming = visits.where("NOT upcoming"), visits.where("upcoming")
     given = F.col("discounted") == 1
-    fewest = min(training.agg(F.count_if(given), F.count_if(~given)).first())
-    uplift = _fit_effect(training) if fewest >= holdout.MIN_EXAMPLES else F.lit(0.0)
-    return visits.where("upcoming").select(
-        "customer_id", uplift.alias("expected_uplift"), (uplift > 0).alias("worth_offering")
+    if min(training.agg(F.count_if(given), F.count_if(~given)).first()) < holdout.MIN_EXAMPLES:
+        uplift, error = F.lit(0.0), F.lit(None).cast("double")
+    else:
+        uplift, error = _fit_effect(_residuals(training))
+        upcoming = _within_experience(upcoming, training)
+    return upcoming.select(
+        "customer_id",
+        uplift.alias("expected_uplift"),
+        error.alias("standard_error"),
+        F.coalesce(uplift > STANDARD_ERRORS_NEEDED * error, F.lit(False)).alias("worth_offering"),
     )

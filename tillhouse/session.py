@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,6 +42,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, partition folders are listed by one task per core, not one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def spread_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, even a small write uses every core, since tasks pay per file as well."""
+    return settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
 def side_by_side[Input, Result](
     spark: SparkSession, work: Callable[[Input], Result], inputs: Iterable[Input], at_once: int = 4
 ) -> list[Result]:

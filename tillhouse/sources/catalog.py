@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, row_count
 from tillhouse.operators.joins import union_all
-from tillhouse.session import settings
+from tillhouse.session import batched_listing, settings
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialise
-from tillhouse.sources.tables import Table, batched_listing
+from tillhouse.sources.tables import Table
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:

@@ -20,7 +20,7 @@ from tillhouse import schemas
 from tillhouse.functions.text import csv_fields, normalise_header
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import conform, schema_of
-from tillhouse.session import side_by_side
+from tillhouse.session import side_by_side, spread_writing
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.literals import empty_frame
 
@@ -209,14 +209,15 @@ def restore_files(archive: DataFrame, bronze: str, lines_per_file: int = LINES_P
         (
             lines.unionByName(repeated_headers)
             .withColumn("file", F.concat_ws(".", "file_name", "part"))
-            .repartition(archive.sparkSession.sparkContext.defaultParallelism, "ingest_dt", "file")
+            .repartition("ingest_dt", "file")
             .sortWithinPartitions("ingest_dt", "file", "line_no")
             .select("ingest_dt", "file", "line_text")
             .write.partitionBy("ingest_dt", "file")
             .text(f"{bronze}/{dataset}")
         )
 
-    side_by_side(archive.sparkSession, restore, RAW_SCHEMAS)
+    with spread_writing(archive.sparkSession):
+        side_by_side(archive.sparkSession, restore, RAW_SCHEMAS)
 
 
 def read_calendar_file(spark: SparkSession, path: str) -> DataFrame:

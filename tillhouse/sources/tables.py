@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import Key, not_matching
 from tillhouse.schemas import FLAG, TEXT, conform, require_columns, schema_of
-from tillhouse.session import settings
+from tillhouse.session import batched_listing, spread_writing
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.literals import empty_frame, small_frame
 
@@ -32,12 +31,6 @@ SINK_LOG_FOLDER = "_spark_metadata"
 SMALL_FILE_BYTES = 8 * 2**20
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, partition folders are listed by one task per core, not one per folder."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a fixed schema, partitioned by one date or integer column.
@@ -209,10 +202,7 @@ class Table:
         if mode == "append":
             # With an attempt id of its own, a write can't commit the leftovers of one that died.
             writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        # A task pays per file as well as per byte, so many tiny partitions still use every core.
-        with settings(
-            rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        ):
+        with spread_writing(rows.sparkSession):
             writer.parquet(self.path, mode=mode)
 
 
