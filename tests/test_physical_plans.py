@@ -102,3 +102,15 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of, join
         joined = join(rows, totals, ["key"]).groupBy("key").agg(F.max(F.struct("*")))
         joined.toArrow()
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_key_search_collapses_copies_before_a_shuffle_or_broadcasts(spark, sample_dir, plan_of):
+    keys = order_history(spark, sample_dir).select("order_id", "dt")
+
+    def first_stage() -> str:
+        plan = plan_of(joins.distinct_matching(keys, facts(fact()), ["order_id"]))
+        return next(stage for stage in plan.split("Exchange") if "FileScan" in stage)
+
+    assert "BroadcastHashJoin" in first_stage()
+    with settings(spark, NO_ROOM):
+        assert "HashAggregate" in first_stage()

@@ -17,7 +17,7 @@ from tillhouse.functions.dates import date_literal, month_of, utc_date
 from tillhouse.functions.parsing import parse_timestamp
 from tillhouse.marts.sales import location_monthly_sales
 from tillhouse.operators.facts import ORDER_GRAIN, order_facts
-from tillhouse.operators.joins import lookup, matching, not_matching
+from tillhouse.operators.joins import distinct_matching, lookup, matching, not_matching
 from tillhouse.operators.silver import current_items, current_options, type_items
 from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LINE_KEY, LONG, TEXT, schema_of
 from tillhouse.sources.scratch import materialise, staged
@@ -51,7 +51,7 @@ def _merge_current_lines(table: Table, incoming: DataFrame) -> None:
     # Lines without both ids are never superseded; only their own day, merged again, replaces them.
     identity = [*LINE_KEY, F.when(~known(*LINE_KEY), F.col("ingest_dt"))]
     stored = materialise(
-        matching(table.read(), incoming, identity).select(*LINE_KEY, "ingest_dt", "dt").distinct()
+        distinct_matching(table.read().select(*LINE_KEY, "ingest_dt", "dt"), incoming, identity)
     )
     stored_days = stored.groupBy(*LINE_KEY).agg(F.max("ingest_dt").alias("stored_day"))
     accepted = lookup(incoming, stored_days, LINE_KEY).where(
@@ -79,7 +79,7 @@ def recompute_days(
     arrivals = items.select(*order, "ingest_dt").union(options.select(*order, "ingest_dt"))
     arrived_now = arrivals.where(F.col("ingest_dt").isin(*new_days))
     with staged(table.spark, arrived_now.select(*order).distinct()) as touched:
-        their_days = matching(arrivals, touched, order).select("ingest_dt").distinct()
+        their_days = distinct_matching(arrivals, touched, order).select("ingest_dt").distinct()
         on_their_days = F.col("ingest_dt").isin([row.ingest_dt for row in their_days.collect()])
         lines = materialise(matching(items.where(on_their_days), touched, order))
         options = materialise(matching(options.where(on_their_days), touched, order))
@@ -105,11 +105,8 @@ def upsert_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
 
 
 def _replace_orders(target: Table, orders: DataFrame) -> None:
-    replaced = materialise(
-        matching(target.read(), orders, ["order_id"])
-        .select("order_id", "dt", "merge_action")
-        .distinct()
-    )
+    stored = target.read().select("order_id", "dt", "merge_action")
+    replaced = materialise(distinct_matching(stored, orders, ["order_id"]))
     originals = replaced.groupBy("order_id").agg(
         F.bool_or(~F.col("merge_action").eqNullSafe("inserted")).alias("original")
     )
@@ -125,10 +122,11 @@ def refresh_monthly_sales(summary: Table, facts: DataFrame, changes: DataFrame)
     changes twice counts them once. Run it before the merge, while the old months can still be seen.
     """
     columns = ["order_id", "restaurant_id", "order_date", "revenue_net"]
+    order_month = ["order_id", month_of("order_date").alias("month")]
     facts = facts.select(*columns)
     with staged(summary.spark, changes.where(known("order_id")).select(*columns)) as changed:
-        moved = changed.union(matching(facts, changed, ["order_id"]))
-        months = summary.partitions_of(moved.select(month_of("order_date").alias("month")))
+        losing = distinct_matching(facts.select(*order_month), changed, ["order_id"])
+        months = summary.partitions_of(changed.select(*order_month).union(losing))
         kept = not_matching(facts.where(any_of(map(_in_month, months))), changed, ["order_id"])
         summary.replace_partitions(location_monthly_sales(kept.union(changed)), also_clear=months)
 

@@ -56,6 +56,15 @@ def matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:
     return _join(rows, _keyed(others, on).distinct(), on, "left_semi")
 
 
+def distinct_matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:
+    """The distinct :func:`matching` rows, for searching a few columns of a large table.
+
+    A hot key's copies compress too well for adaptive execution to see them, so they collapse before
+    the join. If ``others`` can be broadcast, Spark joins first and shuffles only the matches.
+    """
+    return matching(rows.distinct(), others, on)
+
+
 def not_matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:
     """The rows whose key doesn't occur in ``others``; the complement of :func:`matching`."""
     return _join(rows, _keyed(others, on).distinct(), on, "left_anti")

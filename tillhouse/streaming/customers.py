@@ -117,4 +117,4 @@ def raise_lapse_alerts(
         .withColumn("alert_date", F.date_add("last_order_date", risk_days))
         .withColumn("month", month_of("alert_date"))
     )
-    return run.append_to(spells, table)
+    return run.append_to(spells, table, timed=True)

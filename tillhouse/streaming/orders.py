@@ -141,4 +141,4 @@ def match_discounts(
         F.col("discount.ingest_dt").alias("option_ingest_dt"),
         month_of("discount.ingest_dt").alias("month"),
     )
-    return run.append_to(matches, table)
+    return run.append_to(matches, table, timed=False)

@@ -27,6 +27,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # A start borrows the session's settings, and the first one sets up PySpark's batch callbacks.
 _ONE_START_AT_A_TIME = threading.Lock()
@@ -97,10 +98,13 @@ class StreamRun:
         """
         return self.each_batch(totals, lambda changed: table.upsert(changed, on))
 
-    def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append final rows through Spark's file sink, whose log makes each batch count once."""
+    def append_to(self, rows: DataFrame, table: Table, *, timed: bool) -> StreamingQuery:
+        """Append final rows through Spark's file sink, whose log makes each batch count once.
+
+        ``timed`` rows become final as the watermark moves, so they need batches without input too.
+        """
         writer = rows.select(*table.schema.names).writeStream.partitionBy(table.partition_by)
-        with _ONE_START_AT_A_TIME:
+        with _ONE_START_AT_A_TIME, settings(rows.sparkSession, {EMPTY_BATCHES: str(timed)}):
             return self._start(rows, writer.format("parquet").option("path", table.path))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
