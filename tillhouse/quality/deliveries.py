@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import any_of, computed_once, known, row_count, sum_where
 from tillhouse.functions.money import line_amount, money, option_amount, to_cents, total_or_zero
 from tillhouse.functions.text import clean_name, csv_field_count, csv_fields, normalise_header
-from tillhouse.operators.joins import lookup, matching, union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.silver import ITEM_PARSERS, OPTION_PARSERS
 from tillhouse.schemas import LINE_KEY
 from tillhouse.sources.landing import FILE_KEY, ITEMS, LOYALTY_HEADERS, OPTIONS, REQUIRED_COLUMNS
@@ -161,11 +161,9 @@ def resent_line_audit(items: DataFrame) -> DataFrame:
         .when(F.max_by("versions", "last_day") > 1, "conflict")
         .otherwise("correction")
     )
-    keyed = items.where(known(*LINE_KEY))
-    # Keys alone are counted first, so only the few re-sent lines are compared column by column.
-    resent = keyed.groupBy(*LINE_KEY).agg(row_count().alias("copies")).where("copies > 1")
+    # Aggregating in steps collapses copies before any shuffle, and versions before the last.
     return (
-        matching(keyed, resent, LINE_KEY)
+        items.where(known(*LINE_KEY))
         .groupBy(*content)
         .agg(
             row_count().alias("copies"),
@@ -186,6 +184,7 @@ def resent_line_audit(items: DataFrame) -> DataFrame:
             F.max("last_day").alias("last_ingest_dt"),
             kind.alias("kind"),
         )
+        .where("copies > 1")
     )
 
 

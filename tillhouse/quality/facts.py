@@ -15,7 +15,7 @@ from tillhouse.functions.money import (
     total_or_zero,
 )
 from tillhouse.operators.facts import ORDER_GRAIN
-from tillhouse.operators.joins import matching, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.series import fill_gaps
 from tillhouse.quality.profiles import REVENUE_COLUMNS
 from tillhouse.quality.rules import expected_net
@@ -35,26 +35,31 @@ def net_differences(facts: DataFrame) -> DataFrame:
 
 def grain_violations(facts: DataFrame) -> DataFrame:
     """Orders with several fact rows: what differs, and the option revenue that they repeat."""
-    # Ids alone are counted first, so only the few offenders are shuffled with all their columns.
-    offenders = (
-        facts.where(known("order_id"))
-        .groupBy("order_id")
-        .agg(row_count().alias("fact_rows"))
-        .where("fact_rows > 1")
-    )
+    # Distinct values are counted by aggregating in steps, so copies collapse before any shuffle.
+    # The flag's three values, null included, are a bit each.
+    flag = F.col("is_loyalty_member")
+    flag_bit = F.when(flag, 1).when(~flag, 2).otherwise(4)
     rows = F.sum("copies")
     return (
-        matching(facts.where(known("order_id")), offenders, ["order_id"])
+        facts.where(known("order_id"))
         .groupBy(*facts.columns)
         .agg(row_count().alias("copies"), total("option_net").alias("options"))
+        .groupBy("order_id", "order_date")
+        .agg(
+            rows.alias("copies"),
+            row_count().alias("versions"),
+            F.bit_or(flag_bit).alias("flags"),
+            total("options").alias("options"),
+        )
         .groupBy("order_id")
         .agg(
             rows.alias("fact_rows"),
-            row_count().alias("distinct_rows"),
-            F.count_distinct(F.struct("order_date")).alias("order_dates"),
-            F.count_distinct(F.struct("is_loyalty_member")).alias("loyalty_values"),
+            F.sum("versions").alias("distinct_rows"),
+            row_count().alias("order_dates"),
+            F.bit_count(F.bit_or("flags")).cast("long").alias("loyalty_values"),
             ratio(total("options") * (rows - 1), rows).alias("option_net_excess"),
         )
+        .where("fact_rows > 1")
     )
 
 
