@@ -5,11 +5,32 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 
 from __future__ import annotations
 
+import hashlib
+import os
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm import bpe
+from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.documents import Columns, with_computed
+from tillhouse.llm.language_model import score_documents
+from tillhouse.llm.line_dedup import remove_duplicate_lines
+from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.quality import QualityModel, fit_quality, score_quality
+from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.substring_dedup import remove_repeated_words
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tillhouse.llm.training import in_fold
+
+# The least scores at which a document counts as toxic and as good.
+TOXIC_FROM, GOOD_FROM = 0.5, 0.7
+
+# For each model, the number of folds and the one that it doesn't learn from.
+TOXICITY_FOLD, QUALITY_FOLD, LANGUAGE_FOLD = (5, 0), (4, 2), (7, 2)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +38,89 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def production_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
+    """The byte-level BPE of 50,000 merges in ``folder``, by default the one in TOKENIZER_DIR."""
+    return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def production_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted on the labelled documents outside its held-out fold."""
+    labels = table(spark, data_dir, "labels").where(~in_fold(*QUALITY_FOLD))
+    return fit_quality(table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether that is enough to keep it."""
+    docs = table(spark, data_dir, "documents")
+    return score_quality(docs, production_quality_model(spark, data_dir)).select(
+        "doc_id",
+        in_fold(*QUALITY_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and how many of its windows are."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
+    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "n_windows",
+        "n_toxic_windows",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the hidden Markov model and under word counts."""
+    result = score_documents(table(spark, data_dir, "documents"), ~in_fold(*LANGUAGE_FOLD))
+    return result.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all other vectors, for each vector whose id is divisible by 20."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, and which one it holds most of."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    result = find_contamination(docs, table(spark, data_dir, "benchmark"))
+    return result.select(
+        "doc_id", "contaminated", "n_items", "item_id", "matched_words", "reparameterised"
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that an earlier line equals or is within two edits of."""
+    result = remove_duplicate_lines(table(spark, data_dir, "documents"))
+    return result.select("doc_id", "n_lines", "n_removed", "n_similar", "text")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 3-word shingles, and its group at two differing bits."""
+    docs = table(spark, data_dir, "documents")
+    result = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
+    return result.select("doc_id", "fingerprint", "component_id")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of tokens and digests of the ids and of the text they decode to."""
+    vocabulary = production_vocabulary()
+    result = bpe.decode(bpe.encode(table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return with_computed(result, _digest_ids, "ids_sha256 string", F.col("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 50-word passages of earlier ones, and a digest of the rest."""
     result = remove_repeated_words(table(spark, data_dir, "documents"), min_words=50)
@@ -35,3 +139,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _digest_ids(lists: pa.Array) -> Columns:
+    return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]
