@@ -43,6 +43,7 @@ def annotate(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFra
     """Attach the other columns of ``findings``, which has one row per :data:`DOCUMENT`.
 
     The equality is null-safe only to give each side a shuffle that adaptive execution can split.
+    Findings are never broadcast: their lists are far larger than the files that they come from.
     """
     padding = "_" * max(map(len, docs.columns))
     keys = {name: name + padding for name in DOCUMENT}
@@ -50,8 +51,8 @@ def annotate(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFra
     equal = [
         part.eqNullSafe(F.col(key)) for part, key in zip(_name_parts(), keys.values(), strict=True)
     ]
-    joined = identified(docs).drop(*added).join(findings.withColumnsRenamed(keys), equal, how)
-    return joined.drop(*keys.values())
+    findings = findings.withColumnsRenamed(keys).hint("merge")
+    return identified(docs).drop(*added).join(findings, equal, how).drop(*keys.values())
 
 
 def with_computed(

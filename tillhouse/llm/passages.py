@@ -116,7 +116,7 @@ def _deal(pieces: DataFrame, matcher: Matcher, deal: int) -> DataFrame:
     )
     passage = F.expr("substring(data, start - offset + 1, end - start)")
     return (
-        lookup(pieces, wanted, _PIECE, "inner")
+        lookup(pieces, wanted.hint("merge"), _PIECE, "inner")
         .select(*DOCUMENT, "offset", "data", F.inline("routes"))
         .select(*DOCUMENT, "start", "shard", "split", passage.alias("data"))
         .distinct()
