@@ -45,14 +45,14 @@ def annotate(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFra
     The equality is null-safe only to give each side a shuffle that adaptive execution can split.
     Findings are never broadcast: their lists are far larger than the files that they come from.
     """
+    # Longer than any of the caller's names. Computed before the shuffle, they let it leave out the text.
     padding = "_" * max(map(len, docs.columns))
-    keys = {name: name + padding for name in DOCUMENT}
+    ours, theirs = ([f"{side}_{name}{padding}" for name in DOCUMENT] for side in ("our", "their"))
     added = [name for name in findings.columns if name not in DOCUMENT]
-    equal = [
-        part.eqNullSafe(F.col(key)) for part, key in zip(_name_parts(), keys.values(), strict=True)
-    ]
-    findings = findings.withColumnsRenamed(keys).hint("merge")
-    return identified(docs).drop(*added).join(findings, equal, how).drop(*keys.values())
+    named = identified(docs).withColumns(dict(zip(ours, _name_parts(), strict=True))).drop(*added)
+    findings = findings.withColumnsRenamed(dict(zip(DOCUMENT, theirs, strict=True))).hint("merge")
+    equal = [F.col(one).eqNullSafe(F.col(other)) for one, other in zip(ours, theirs, strict=True)]
+    return named.join(findings, equal, how).drop(*ours, *theirs)
 
 
 def with_computed(
