@@ -68,7 +68,7 @@ def test_minus_zero_is_never_produced(spark):
     zeros = apply(spark, parsing.parse_price, ["-0.00"])
     zeros += apply(spark, lambda value: ratio(F.lit(0), value), [-5.0], DOUBLE)
     for function in (money.money, money.total, money.to_cents):
-        zeros += apply(spark, function, [-1e-9], DOUBLE)
+        zeros += apply(spark, function, [0.3 - 0.2 - 0.1], DOUBLE)
     assert [math.copysign(1, zero) for zero in zeros] == [1] * 5
 
 
@@ -81,6 +81,11 @@ def test_totals_skip_what_is_not_money(spark):
     assert apply(spark, money.total_or_zero, [None], DOUBLE) == [0]
 
 
+def test_every_finite_amount_counts_however_large_or_small(spark):
+    for amounts in ([1e22, 5.0], [1e308, -1e307], [4e-7], [4e-7, 4e-7, 1.0]):
+        assert apply(spark, money.total, amounts, DOUBLE) == [pytest.approx(sum(amounts), 1e-14)]
+
+
 def test_half_cents_round_away_from_zero(spark):
     def cents(value):
         return money.to_cents(money.money(value)).cast("double")

@@ -1,14 +1,19 @@
 """Exact money arithmetic on doubles.
 
-An amount is a decimal number of up to six places, stored as the double nearest to it. Adding such
-doubles drifts with the order of the rows, and Spark's wide decimals are several times slower to
-sum. So whole units and millionths are summed apart: both are integers, which doubles add exactly up
-to 9e15. Totals therefore don't depend on partitioning, amounts that cancel give 0, and equal totals
-tie. A total is itself an amount and can be summed again.
+An amount is a decimal number, stored as the double nearest to it. Adding such doubles drifts with the
+order of the rows, and Spark's wide decimals are several times slower to sum. So whole units and
+millionths are summed apart. For amounts of up to six places both are integers, which doubles add
+exactly up to 9e15: totals don't depend on partitioning, amounts that cancel give 0, and equal totals
+tie. Finer and larger amounts count as well, with a double's usual precision. Only NaN and infinity
+are treated as null. A total is itself an amount and can be summed again.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,24 +21,48 @@ from tillhouse.functions.columns import ColumnOrName, column, zero_if_null
 
 MILLIONTHS = 1e6
 
-# Anything this large, like NaN and infinity, isn't money and counts as null.
-NOT_MONEY = 1e22
+# How far, in millionths, floating-point error can have moved an amount: a few units in its own last
+# place, plus what earlier sums of ordinary prices leave behind.
+_ERROR_PER_UNIT, _ERROR_FLOOR = 1e-9, 1e-6
+
+# From here on a double has no fraction.
+_ALL_WHOLE = 2.0**53
 
 
-def money(amount: ColumnOrName) -> Column:
-    """The amount to six places, which rids a product or difference of its floating-point error."""
+def _parts(amount: ColumnOrName) -> tuple[Column, Column]:
     value = column(amount)
-    return F.when(F.abs(value) < NOT_MONEY, F.rint(value * MILLIONTHS) / MILLIONTHS + 0.0)
+    size = F.abs(value)
+    units = F.when(size < math.inf, F.rint(value))
+    millionths = (value - units) * MILLIONTHS
+    nearest = F.rint(millionths)
+    is_error = F.abs(millionths - nearest) <= size * _ERROR_PER_UNIT + _ERROR_FLOOR
+    return units, F.when(is_error, nearest).otherwise(millionths)
+
+
+def _joined(units: Column, millionths: Column) -> Column:
+    exact = (units * MILLIONTHS + millionths) / MILLIONTHS
+    return F.when(F.abs(units) < _ALL_WHOLE, exact).otherwise(units + millionths / MILLIONTHS)
+
+
+def money(*amounts: ColumnOrName) -> Column:
+    """The exact sum of a row's amounts, or a single product rid of its floating-point error."""
+    return _joined(*(reduce(add, parts) for parts in zip(*map(_parts, amounts), strict=True))) + 0.0
 
 
 def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The exact sum over a group or a window, skipping nulls; null if nothing remains."""
-    value = column(amount)
-    whole = F.when(F.abs(value) < NOT_MONEY, F.rint(value))
-    units, millionths = F.sum(whole), F.sum(F.rint((value - whole) * MILLIONTHS))
-    if over is not None:
-        units, millionths = units.over(over), millionths.over(over)
-    return (units * MILLIONTHS + millionths) / MILLIONTHS
+    sums = map(F.sum, _parts(amount))
+    return _joined(*(sums if over is None else (part.over(over) for part in sums)))
+
+
+def total_sql(name: str) -> str:
+    """:func:`total` of a column as Spark SQL text, for the definitions of catalog views."""
+    whole = f"if(abs({name}) < double('inf'), rint({name}), NULL)"
+    rest = f"(({name} - {whole}) * {MILLIONTHS}D)"
+    is_error = f"abs({rest} - rint({rest})) <= abs({name}) * {_ERROR_PER_UNIT}D + {_ERROR_FLOOR}D"
+    units, millionths = f"sum({whole})", f"sum(if({is_error}, rint({rest}), {rest}))"
+    exact = f"({units} * {MILLIONTHS}D + {millionths}) / {MILLIONTHS}D"
+    return f"if(abs({units}) < {_ALL_WHOLE}D, {exact}, {units} + {millionths} / {MILLIONTHS}D)"
 
 
 def total_or_zero(amount: ColumnOrName) -> Column:

@@ -137,7 +137,7 @@ def location_monthly_ranking(facts: DataFrame) -> DataFrame:
 
     def growth(months: int) -> Column:
         earlier = F.max("revenue_net").over(series.rangeBetween(-months, -months))
-        return ratio(money(F.col("revenue_net") - earlier), earlier)
+        return ratio(money("revenue_net", -earlier), earlier)
 
     return (
         with_rank(monthly, ["month"], [-F.col("revenue_net")], "revenue_rank")

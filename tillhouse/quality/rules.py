@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of, quoted, ratio, row_count, zero_if_null
+from tillhouse.functions.columns import any_of, known, quoted, ratio, row_count, zero_if_null
 from tillhouse.functions.money import money
 
 NET_TOLERANCE = 0.005
@@ -102,14 +102,16 @@ def pair_equal(first: str, second: str) -> Rule:
 
 def expected_net() -> Column:
     """What ``revenue_net`` should be: gross revenue plus options."""
-    return money(F.col("revenue_gross") + F.col("option_net"))
+    return money("revenue_gross", "option_net")
 
 
 def breaks_net_identity(tolerance: float = NET_TOLERANCE) -> Column:
-    """Whether net revenue is off by ``tolerance`` or more, or only one side is null. Never null."""
-    stated, expected = money("revenue_net"), expected_net()
-    off = money(F.abs(stated - expected)) >= tolerance
-    return F.coalesce(off, stated.isNull() != expected.isNull())
+    """Whether net revenue is off by ``tolerance`` or more, or only one side is null. Never null.
+
+    NaN and infinity add up to nothing, so they break the identity too.
+    """
+    off = F.abs(money("revenue_gross", "option_net", -F.col("revenue_net"))) >= tolerance
+    return F.coalesce(off, known("revenue_net") | known("revenue_gross", "option_net"))
 
 
 def net_identity(tolerance: float = NET_TOLERANCE) -> Rule:
