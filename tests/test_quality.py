@@ -59,12 +59,13 @@ def test_every_rule_runs_whatever_became_of_the_others(spark, layers):
     )
 
 
-def test_verdicts_are_recorded_for_suites_with_rules(house, layers):
-    unreadable = ["{", "[]", '{"expectations": 3}', document()]
+def test_every_suite_gets_a_verdict_and_unreadable_ones_fail(house, layers):
+    unreadable = ["{", "[]", '{"expectations": 3}']
     listed = [
         suites.Suite("sound", "gold", document(CASES[0], CASES[3])),
         suites.Suite("broken", "gold", document(*CASES[:3])),
         suites.Suite("misplaced", "platinum", document(CASES[0])),
+        suites.Suite("empty", "gold", document()),
         *(suites.Suite(text, "gold", text) for text in unreadable),
     ]
     assert jobs.validate_layers(house, listed, layers).count() == 6
@@ -74,6 +75,8 @@ def test_verdicts_are_recorded_for_suites_with_rules(house, layers):
             ("sound", 2, 0, 0, "passed"),
             ("broken", 3, 1, 1, "failed"),
             ("misplaced", 1, 0, 1, "failed"),
+            ("empty", 0, 0, 0, "passed"),
+            *((text, 0, 0, 1, "failed") for text in unreadable),
         ],
     )
 
@@ -120,10 +123,9 @@ def test_the_stored_suites_give_what_checking_row_by_row_gives(spark, sample_dir
                 observed = None
                 statuses.append("error")
             results.append((suite["suite_name"], number, kind, statuses[-1], observed))
-        if statuses:
-            counts = (len(statuses), statuses.count("failed"), statuses.count("error"))
-            verdict = "failed" if any(counts[1:]) else "passed"
-            verdicts.append((suite["suite_name"], *counts, verdict))
+        counts = (len(statuses), statuses.count("failed"), statuses.count("error"))
+        verdict = "failed" if any(counts[1:]) else "passed"
+        verdicts.append((suite["suite_name"], *counts, verdict))
     assert_rows(plans.validate_suites(spark, sample_dir), results)
     assert_rows(plans.suite_verdicts(spark, sample_dir), verdicts)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -70,11 +70,11 @@ def latest_profile(house: Lakehouse, name: str) -> DataFrame:
 
 
 def validate_layers(
-    house: Lakehouse, listed: Iterable[suites.Suite], layers: Mapping[str, DataFrame]
+    house: Lakehouse, listed: Sequence[suites.Suite], layers: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Run the suites, add each one's verdict to the lakehouse's record, and return every result."""
     results = materialise(suites.run_suites(house.spark, listed, layers))
-    verdicts = suites.suite_verdicts(results).withColumn("checked_on", F.lit(today()))
+    verdicts = suites.suite_verdicts(listed, results).withColumn("checked_on", F.lit(today()))
     verdict_table(house).append(verdicts)
     log.info("Suite verdicts are in %s", verdict_table(house).path)
     return results

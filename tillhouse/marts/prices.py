@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import known, ratio, row_count, sum_where, zero_if_null
+from tillhouse.functions.columns import computed_once, known, ratio, row_count, sum_where, zero_if_null
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import line_amount, to_cents, total, total_where
+from tillhouse.functions.money import line_amount, to_cents, total, total_or_zero, total_where
+from tillhouse.functions.text import clean_name
 from tillhouse.marts.menu import named_lines
 from tillhouse.sources.scratch import materialise
 
 HALF_A_CENT = 0.005
 
 
+def _is_sale() -> Column:
+    return (F.col("item_price") > 0) & (F.col("item_quantity") > 0)
+
+
 def _sales(lines: DataFrame) -> DataFrame:
     """The dated lines that sell a named item for money; refunds and gifts say nothing of prices."""
-    sold = (F.col("item_price") > 0) & (F.col("item_quantity") > 0)
-    return named_lines(lines, "order_date", "item_price", "item_quantity").where(sold)
+    return named_lines(lines, "order_date", "item_price", "item_quantity").where(_is_sale())
 
 
 def item_price_history(lines: DataFrame) -> DataFrame:
@@ -85,16 +89,21 @@ def item_price_elasticity(lines: DataFrame, min_weeks: int = 8) -> DataFrame:
 
 
 def _item_months(lines: DataFrame) -> DataFrame:
-    """Each item's units and revenue in a month, ``_now``, beside those of the month ``_before``."""
+    """Each item's units and revenue in a month, ``_now``, beside those of the month ``_before``.
+
+    Refunds, gifts and unnamed items have no price or units to compare, and share the item null.
+    """
 
     def in_period(name: str, period: str) -> Column:
         return F.max(F.when(F.col("period") == period, F.col(name))).alias(f"{name}_{period}")
 
     periods = ["now", "before"]
+    item = F.when(_is_sale(), clean_name("item_name")).alias("item")
     return (
-        _sales(lines)
-        .groupBy("item", month_of("order_date").alias("sold_in"))
-        .agg(F.sum("item_quantity").alias("units"), total(line_amount()).alias("revenue"))
+        computed_once(lines, "item_name", "order_date", "item_price", "item_quantity")
+        .where(known("order_date"))
+        .groupBy(item, month_of("order_date").alias("sold_in"))
+        .agg(F.sum("item_quantity").alias("units"), total_or_zero(line_amount()).alias("revenue"))
         .select("*", F.posexplode(F.lit(periods)).alias("months_on", "period"))
         .groupBy("item", F.add_months("sold_in", "months_on").alias("month"))
         .agg(*(in_period(name, period) for name in ("units", "revenue") for period in periods))
@@ -102,13 +111,14 @@ def _item_months(lines: DataFrame) -> DataFrame:
 
 
 def price_volume_mix(lines: DataFrame) -> DataFrame:
-    """Why gross sales changed from one month to the next. The four effects add up to the change.
+    """Why gross sales changed from one month to the next. The five effects add up to the change.
 
     Among items sold in both months, ``volume_effect`` comes from selling more units overall,
     ``mix_effect`` from a shift toward dearer items, and ``price_effect`` from their own prices.
-    ``menu_effect`` is the revenue of newly sold items less that of items no longer sold.
+    ``menu_effect`` is the revenue of newly sold items less that of items no longer sold, and
+    ``other_effect`` the change in refunds and unnamed items.
     """
-    stayed = known("units_now", "units_before")
+    stayed = known("item", "units_now", "units_before")
     at_old_price = F.col("units_now") * F.col("revenue_before") / F.col("units_before")
     growth = ratio(sum_where(stayed, "units_now"), sum_where(stayed, "units_before"))
     # The staying items' revenue, as first their units, then their mix, then their prices change.
@@ -117,12 +127,15 @@ def price_volume_mix(lines: DataFrame) -> DataFrame:
         "new_units": zero_if_null(total_where(stayed, "revenue_before") * growth),
         "new_mix": total_where(stayed, at_old_price),
         "new_prices": total_where(stayed, "revenue_now"),
+        "other_before": total_where(~known("item"), "revenue_before"),
+        "other_now": total_where(~known("item"), "revenue_now"),
     }
 
     def change(start: str, end: str) -> Column:
         return to_cents(F.col(end) - F.col(start))
 
-    unexplained = change("revenue_before", "revenue_gross") - change("old", "new_prices")
+    other = change("other_before", "other_now")
+    unexplained = change("revenue_before", "revenue_gross") - change("old", "new_prices") - other
     return (
         _item_months(lines)
         .groupBy("month")
@@ -139,6 +152,7 @@ def price_volume_mix(lines: DataFrame) -> DataFrame:
             change("new_units", "new_mix").alias("mix_effect"),
             change("new_mix", "new_prices").alias("price_effect"),
             to_cents(unexplained).alias("menu_effect"),
+            other.alias("other_effect"),
             "revenue_gross",
         )
     )

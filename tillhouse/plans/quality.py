@@ -28,7 +28,8 @@ def validate_suites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suite_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per stored rule suite, with its numbers of failed and faulty rules."""
-    return suites.suite_verdicts(validate_suites(spark, data_dir))
+    listed = suites.load_suites(datasets.quality_suites(spark, data_dir))
+    return suites.suite_verdicts(listed, validate_suites(spark, data_dir))
 
 
 def validate_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

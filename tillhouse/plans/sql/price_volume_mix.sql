@@ -5,7 +5,11 @@ WITH sold AS (
     FROM typed_lines
     WHERE item IS NOT NULL AND order_date IS NOT NULL AND item_price > 0 AND item_quantity > 0
     GROUP BY ALL),
-months AS (SELECT month, round(sum(revenue), 2) AS revenue FROM sold GROUP BY ALL),
+months AS (
+    SELECT date_trunc('month', order_date)::DATE AS month, round(coalesce(sum(amount), 0), 2) AS revenue,
+           round(sum(if(item IS NOT NULL AND item_price > 0 AND item_quantity > 0, 0, coalesce(amount, 0))), 2)
+               AS other
+    FROM typed_lines WHERE order_date IS NOT NULL GROUP BY ALL),
 staying AS (
     SELECT a.month, round(sum(b.revenue), 2) AS old,
            round((sum(b.revenue) * sum(a.units) / sum(b.units))::DECIMAL(24, 6), 2) AS new_units,
@@ -17,7 +21,8 @@ SELECT a.month, b.revenue::DOUBLE AS revenue_before,
        coalesce(new_units - old, 0)::DOUBLE AS volume_effect,
        coalesce(new_mix - new_units, 0)::DOUBLE AS mix_effect,
        coalesce(new_prices - new_mix, 0)::DOUBLE AS price_effect,
-       (a.revenue - b.revenue - coalesce(new_prices - old, 0))::DOUBLE AS menu_effect,
+       (a.revenue - b.revenue - coalesce(new_prices - old, 0) - a.other + b.other)::DOUBLE AS menu_effect,
+       (a.other - b.other)::DOUBLE AS other_effect,
        a.revenue::DOUBLE AS revenue_gross
 FROM months a JOIN months b ON a.month = b.month + INTERVAL 1 MONTH
 LEFT JOIN staying ON staying.month = a.month

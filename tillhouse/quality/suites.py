@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tillhouse.functions.columns import row_count
 from tillhouse.operators.joins import union_all
 from tillhouse.quality import rules
 from tillhouse.schemas import INT, LONG, TEXT, schema_of
-from tillhouse.sources.literals import empty_frame
+from tillhouse.sources.literals import empty_frame, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -36,16 +35,13 @@ class Suite:
     document: str
 
     @property
-    def expectations(self) -> list[Any]:
-        """The listed rules; none if the document is unreadable."""
+    def expectations(self) -> list[Any] | None:
+        """The listed rules, or None if the document is unreadable."""
         try:
             listed = json.loads(self.document)["expectations"]
         except (ValueError, TypeError, KeyError):
-            listed = None
-        if not isinstance(listed, list):
-            log.warning("Suite %s is unreadable", self.name)
-            return []
-        return listed
+            return None
+        return listed if isinstance(listed, list) else None
 
 
 class InvalidRuleError(ValueError):
@@ -148,7 +144,7 @@ def run_suites(
     outcomes = defaultdict(list)
     for suite in suites:
         schema = layers[suite.layer].schema if suite.layer in layers else None
-        for number, expectation in enumerate(suite.expectations, start=1):
+        for number, expectation in enumerate(suite.expectations or [], start=1):
             outcome = to_rule(expectation, schema).outcome(suite_name=suite.name, rule_no=number)
             outcomes[suite.layer].append(outcome)
     nothing = empty_frame(spark, SUITE_RESULTS)
@@ -168,11 +164,16 @@ def run_suites(
     )
 
 
-def suite_verdicts(results: DataFrame) -> DataFrame:
-    """One verdict per suite with rules: failed if any of them failed or couldn't be run."""
+def suite_verdicts(suites: Iterable[Suite], results: DataFrame) -> DataFrame:
+    """One verdict per suite: failed if any of its rules failed or couldn't be run.
+
+    A suite without rules passes. One that can't be read fails, with that as its one error.
+    """
+    states = [(suite.name, "error" if suite.expectations is None else "passed") for suite in suites]
+    listed = small_frame(results.sparkSession, states, schema_of(suite_name=TEXT, status=TEXT))
     status = F.col("status")
-    return results.groupBy("suite_name").agg(
-        row_count().alias("rules"),
+    return union_all([results, listed]).groupBy("suite_name").agg(
+        F.count("rule_no").alias("rules"),
         F.count_if(status == "failed").alias("failed"),
         F.count_if(status == "error").alias("errors"),
         F.when(F.bool_and(status == "passed"), "passed").otherwise("failed").alias("verdict"),
