@@ -28,6 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
+        # Plans run on side threads, which leave these to the session.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+        "spark.sql.hive.gatherFastStats": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and off the full hour, so that anything relying on the zone shows.
@@ -47,6 +50,8 @@ def house(spark: SparkSession, tmp_path: Path) -> Lakehouse:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 20,000 order lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

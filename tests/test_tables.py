@@ -8,7 +8,9 @@ import pytest
 from tests.compare import assert_rows
 from tests.rows import files_of, stopped_at
 from tillhouse.schemas import INT, TEXT, MissingColumnsError, schema_of
+from tillhouse.session import side_by_side
 from tillhouse.sources import datasets, scratch
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.literals import small_frame
 from tillhouse.sources.tables import SINK_LOG_FOLDER, Table
 
@@ -87,6 +89,22 @@ def test_a_rewrite_stopped_while_swapping_is_finished_by_the_next_writer(table,
     assert_rows(table.read(), [*kept, *((key, "new", 1) for key in "cef")])
 
 
+@pytest.mark.parametrize("stop", [(Folder, "mark"), (Table, "_publish")])
+def test_the_stage_of_a_stopped_rewrite_does_not_outlast_the_next(table, rows, stop):
+    with stopped_at(*stop):
+        table.upsert(rows(("a", "lost", 1)), ["key"])
+    table.upsert(rows(("a", "new", 1)), ["key"])
+    assert set(Path(table.path).rglob("*.parquet")) == files_of(table)
+    assert_rows(table.read(), [("a", "new", 1), *START[1:]])
+
+
+def test_side_threads_leave_the_shared_settings_alone(spark, table, rows, monkeypatch):
+    changed, added = [], rows(("x", "new", 1))
+    monkeypatch.setattr(type(spark.conf), "set", lambda _conf, key, _value: changed.append(key))
+    side_by_side(spark, lambda new: table.upsert(new, ["key"]), [added])
+    assert changed == []
+
+
 def test_compaction_merges_piled_up_files_and_changes_no_row(table, rows):
     added = [("a", "old", 1), (None, "new", None)]
     untouched = files_of(table, 2)

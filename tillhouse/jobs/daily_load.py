@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_count, zero_if_null
 from tillhouse.functions.money import total, total_or_zero
-from tillhouse.operators.facts import last_delivery_per_date, order_facts
+from tillhouse.operators.facts import ORDER_GRAIN, last_delivery_per_date, order_facts
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.silver import type_items, type_options
 from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LONG, TEXT, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import for_accepted_days, landed_days, read_delivery
 from tillhouse.sources.literals import empty_frame
-from tillhouse.sources.scratch import materialise
+from tillhouse.sources.scratch import cached, materialise
 from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,9 @@ LEDGER = schema_of(
 
 def _delivered_facts(house: Lakehouse, day: date, *, strict: bool) -> DataFrame:
     delivery = read_delivery(house.spark, house.bronze, day, strict=strict)
-    return materialise(order_facts(type_items(delivery.items), type_options(delivery.options)))
+    lines = type_items(delivery.items).select(*ORDER_GRAIN, "order_ts", "item_price", "item_quantity")
+    with cached(lines):
+        return materialise(order_facts(lines, type_options(delivery.options)))
 
 
 def load_day(spark: SparkSession, base: str, day: date, *, strict: bool = False) -> DataFrame:
@@ -108,7 +110,7 @@ def catch_up(
     items: DataFrame,
     options: DataFrame,
     max_days: int | None = None,
-    days_per_step: int = 120,
+    days_per_step: int = 31,
 ) -> list[date]:
     """Load the pending ingest days, or the oldest ``max_days`` of them, and return those loaded.
 

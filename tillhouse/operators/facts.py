@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import known, row_count, zero_if_null
 from tillhouse.functions.money import is_discount, line_amount, money, option_amount, total
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import HOT_ROWS, hot_values
 from tillhouse.schemas import FCT_ORDER, FCT_ORDER_LINE, LINE_KEY
 
 ORDER_GRAIN = ["order_id", "restaurant_id", "customer_id", "order_date", "is_loyalty_member"]
@@ -42,31 +43,48 @@ def with_net_revenue(rows: DataFrame) -> DataFrame:
         {
             "option_net": option_net,
             "has_discount": F.coalesce("has_discount", F.lit(False)),
-            "revenue_net": money(F.col("revenue_gross") + option_net),
+            "revenue_net": money("revenue_gross", option_net),
         }
     )
 
 
-def _add_options(orders: DataFrame, options: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    key = [*within, "order_id"]
+def _options_per_order(options: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     # Free options change no measure of an order, and they are the most common kind.
-    per_order = options.where(F.col("option_price") != 0).groupBy(*key).agg(*option_totals())
+    priced = options.where(F.col("option_price") != 0)
+    return priced.groupBy(*within, "order_id").agg(*option_totals())
+
+
+def _add_options(orders: DataFrame, per_order: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return (
-        with_net_revenue(lookup(orders, per_order, key))
+        with_net_revenue(orders.join(per_order, [*within, "order_id"], "left"))
         .withColumn("dt", F.col("order_date"))
         .select(*within, *FCT_ORDER.names)
     )
 
 
-def order_facts(lines: DataFrame, options: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def order_facts(
+    lines: DataFrame,
+    options: DataFrame,
+    within: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
+    hot_above: int = HOT_ROWS,
+) -> DataFrame:
     """One row per order, restaurant, customer, date and loyalty flag; null is a value in each.
 
     An order that crosses midnight or mixes flags has several rows, and each carries all of the
     order's options. ``within`` names columns of both inputs, such as ``ingest_dt``, whose values
     are treated as separate batches.
+
+    An id on more than ``hot_above`` lines, null included, gets its options by a broadcast, so that
+    its rows never meet. Where ``lines`` are costly, ``sized_by`` names cheaper rows to count in.
     """
     orders = lines.groupBy(*within, *ORDER_GRAIN).agg(*line_totals())
-    return _add_options(orders, options, within)
+    per_order = _options_per_order(options, within)
+    is_hot = hot_values(lines if sized_by is None else sized_by, "order_id", hot_above)
+    if is_hot is None:
+        return _add_options(orders, per_order, within)
+    hot = _add_options(orders.where(is_hot), F.broadcast(per_order.where(is_hot)), within)
+    return _add_options(orders.where(~is_hot), per_order, within).union(hot)
 
 
 def single_grain_facts(lines: DataFrame, options: DataFrame) -> DataFrame:
@@ -80,7 +98,7 @@ def single_grain_facts(lines: DataFrame, options: DataFrame) -> DataFrame:
             F.bool_or("is_loyalty_member").alias("is_loyalty_member"),
         )
     )
-    return _add_options(orders, options)
+    return _add_options(orders, _options_per_order(options))
 
 
 def line_facts(lines: DataFrame, options: DataFrame) -> DataFrame:

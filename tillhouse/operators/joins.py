@@ -20,6 +20,9 @@ from tillhouse.functions.columns import ColumnOrName, column, known
 
 Key = Sequence[ColumnOrName]
 
+# Bounds a broadcast Bloom filter. It passes 1% of other keys at 20 million keys, 40% at 100 million.
+FILTER_WORDS = 1 << 22
+
 
 def _key_names(on: Key) -> list[str]:
     return [f"_key_{index}" for index in range(len(on))]
@@ -56,13 +59,44 @@ def matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:
     return _join(rows, _keyed(others, on).distinct(), on, "left_semi")
 
 
-def distinct_matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:
-    """The distinct :func:`matching` rows, for searching a few columns of a large table.
+def _through_filter(rows: DataFrame, few: DataFrame, on: Key, how: str) -> DataFrame:
+    """Test each row's key against a Bloom filter of the keys of ``few``, without shuffling the rows.
 
-    A hot key's copies compress too well for adaptive execution to see them, so they collapse before
-    the join. If ``others`` can be broadcast, Spark joins first and shuffles only the matches.
+    A key sets four bits of one 64-bit word. Only the words in use are stored and broadcast.
     """
-    return matching(rows.distinct(), others, on)
+    digest = F.xxhash64(*on)
+    word = digest.bitwiseAND(FILTER_WORDS - 1)
+    one = F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(digest, by).cast("int") for by in (40, 46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, how)
+
+
+def possibly_matching(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:
+    """All :func:`matching` rows and hardly any others. The keys' types must agree exactly."""
+    return _through_filter(rows, few, on, "left_semi")
+
+
+def matching_few(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:
+    """:func:`matching` for a large table of which little matches. Only that much is shuffled."""
+    return matching(possibly_matching(rows, few, on), few, on)
+
+
+def distinct_matching(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:
+    """The distinct rows of :func:`matching_few`, for searching a few columns of a large table.
+
+    A hot key's copies compress too well for adaptive execution to see them, so they collapse first.
+    """
+    return matching(possibly_matching(rows, few, on).distinct(), few, on)
+
+
+def without_few(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:
+    """The complement of :func:`matching_few`. The rows are scanned twice, so that those which surely
+    don't match, hot and null keys among them, go round the join."""
+    doubtful = not_matching(possibly_matching(rows, few, on), few, on)
+    return _through_filter(rows, few, on, "left_anti").unionByName(doubtful)
 
 
 def not_matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.functions.columns import known
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.parsing import parse_flag, parse_price, parse_quantity, parse_timestamp
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.skew import HOT_ROWS, split_hot_groups
+from tillhouse.operators.skew import HOT_ROWS, counted, repeated, split_hot_groups
 from tillhouse.schemas import LINE_KEY, conform, require_columns
 
 # The raw columns that aren't plain text, and how each is read.
@@ -61,12 +61,16 @@ def type_options(raw: DataFrame) -> DataFrame:
 
 
 def date_options(options: DataFrame, lines: DataFrame) -> DataFrame:
-    """The silver options: ``dt`` is the earliest date of their line, else their own ingest day."""
+    """The silver options: ``dt`` is the earliest date of their line, else their own ingest day.
+
+    Copies, which is what options without ids mostly are, pass the join as one row.
+    """
     line_dates = lines.groupBy(*LINE_KEY).agg(F.min("order_date").alias("line_date"))
     return (
-        lookup(options, line_dates, LINE_KEY)
+        lookup(counted(options), line_dates, LINE_KEY)
         .withColumn("dt", F.coalesce("line_date", "ingest_dt"))
-        .select(*schemas.SILVER_OPTIONS.names)
+        .select(*schemas.SILVER_OPTIONS.names, "copies")
+        .transform(repeated)
     )
 
 

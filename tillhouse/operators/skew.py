@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_count
@@ -18,6 +18,9 @@ HOT_ROWS = 100_000
 # the rows, and goes the way of the ordinary ones.
 MAX_HOT_GROUPS = 10_000
 
+# A sample for finding hot groups holds about so many rows of the smallest.
+SAMPLED_HOT_ROWS = 100
+
 
 class Split(NamedTuple):
     """Every row of the input, in one part or the other. No group has rows in both."""
@@ -42,3 +45,36 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str], above: int = HOT_ROWS
         lookup(rows, hot_keys, keys, "left_semi", match_nulls=True),
         sum(group["_rows"] for group in largest),
     )
+
+
+def hot_values(rows: DataFrame, name: str, above: int = HOT_ROWS) -> Column | None:
+    """A test for the values of a column that hold more than about ``above`` rows, if there are any.
+
+    They are estimated from a sample, which is enough to choose each row's plan.
+    """
+    share = min(SAMPLED_HOT_ROWS / above, 1.0)
+    sizes = rows.select(name).sample(share, seed=0).groupBy(name).count()
+    largest = sizes.where(F.col("count") > above * share).orderBy(F.desc("count"))
+    values = [row[0] for row in largest.limit(MAX_HOT_GROUPS).collect()]
+    if not values:
+        return None
+    return F.when(F.col(name).isNull(), None in values).otherwise(
+        F.col(name).isin([value for value in values if value is not None])
+    )
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(row_count().alias("copies"))
+
+
+def repeated(rows: DataFrame, block: int = HOT_ROWS) -> DataFrame:
+    """The inverse of :func:`counted`. A row's copies are made by many tasks, a block in each."""
+    blocks = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(block)))
+    in_block = F.least(F.col("copies") - F.col("_made"), F.lit(block)).cast("int")
+    return (
+        rows.withColumn("_made", blocks)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_made")
+        .withColumn("_made", F.explode(F.array_repeat(F.lit(0), in_block)))
+        .drop("copies", "_made")
+    )

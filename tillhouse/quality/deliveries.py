@@ -12,6 +12,7 @@ from tillhouse.functions.money import line_amount, money, option_amount, to_cent
 from tillhouse.functions.text import clean_name, csv_field_count, csv_fields, normalise_header
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.silver import ITEM_PARSERS, OPTION_PARSERS
+from tillhouse.operators.skew import counted, repeated
 from tillhouse.schemas import LINE_KEY
 from tillhouse.sources.landing import FILE_KEY, ITEMS, LOYALTY_HEADERS, OPTIONS, REQUIRED_COLUMNS
 from tillhouse.sources.scratch import materialise
@@ -124,9 +125,10 @@ def orphan_options(options: DataFrame, lines: DataFrame) -> DataFrame:
         *LINE_KEY, "option_name", "ingest_dt", money(option_amount()).alias("amount")
     )
     return (
-        lookup(lookup(amounts, line_keys, LINE_KEY), orders, ["order_id"])
-        .select(*amounts.columns, reason.alias("reason"))
+        lookup(lookup(counted(amounts), line_keys, LINE_KEY), orders, ["order_id"])
+        .select(*amounts.columns, reason.alias("reason"), "copies")
         .where(known("reason"))
+        .transform(repeated)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from threading import current_thread, main_thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,15 +43,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def tuning(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """:func:`settings` that only affect speed, applied by the main thread alone.
+
+    Other threads, such as a stream's batches, share the session and would race to restore them.
+    """
+    return settings(spark, values if current_thread() is main_thread() else {})
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, partition folders are listed by one task per core, not one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
-    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    return tuning(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def spread_writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, even a small write uses every core, since tasks pay per file as well."""
-    return settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    return tuning(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
 def side_by_side[Input, Result](

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -42,6 +43,20 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def markers(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names that begin with it."""
+        return [entry.getName().removeprefix(prefix) for entry in self._glob(f"{prefix}*")]
+
+    def markers_below(self, prefix: str) -> dict[str, str]:
+        """Per subfolder with a name that begins with ``prefix``, the rest of that name."""
+        found = (entry.toString().split("/")[-2:] for entry in self._glob(f"*/{prefix}*"))
+        return {folder: name.removeprefix(prefix) for folder, name in found}
+
+    def _glob(self, pattern: str) -> list:
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path.rstrip("/"))
+        entries = self._file_system.globStatus(Folder(self.spark, f"{literal}/{pattern}")._hadoop_path)
+        return [entry.getPath() for entry in entries or []]
+
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
         self._file_system.createNewFile(self._hadoop_path.suffix(f"/{name}"))
@@ -54,7 +69,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run made with :meth:`Folder.new_child`: the only kind it may remove."""
+    """A folder that this run made itself: the only kind it may remove."""
 
     def unmark(self, name: str) -> None:
         """Take a marker file away again."""

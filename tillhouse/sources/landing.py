@@ -1,8 +1,8 @@
 """The landing zone: CSV deliveries under ``<bronze>/<dataset>/ingest_dt=<day>/``.
 
 Tills change their headers, even between the files of one day. Spark's CSV reader would apply the
-first header it meets to all files, so the headers are read first, and then the files of each
-distinct header are read together by column position.
+first header it meets to all files, so the first line of each file is read first, and then the files
+of each distinct header are read together by column position.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillhouse.schemas import conform, schema_of
 from tillhouse.session import side_by_side, spread_writing
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.literals import empty_frame
+from tillhouse.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,9 @@ LOYALTY_HEADERS = ("is_loyalty_member", "is_loyalty")
 FILE_KEY = ["dataset", "ingest_dt", "file_name"]
 LINES_PER_FILE = 1_000_000
 
+# The most files whose names are broadcast to tell a folder's headers apart.
+BROADCAST_FILES = 200_000
+
 
 class DeliveryRefusedError(ValueError):
     """A day's order lines can't be loaded."""
@@ -51,12 +56,13 @@ class Delivery:
 
 @dataclass(frozen=True)
 class _Layout:
-    """The files of one folder that share a header."""
+    """The files of one folder that share a header. ``files`` is None if they all do."""
 
     dataset: str
     folder: Folder
     names: list[str]
-    files: list[str]
+    first_file: str
+    files: DataFrame | None
 
     @property
     def repeated(self) -> list[str]:
@@ -82,12 +88,12 @@ class _Layout:
         if flags:
             sources["is_loyalty"] = flags[0]
         by_position = schema_of(**{f"_c{at}": schemas.TEXT for at in range(len(self.names))})
-        return (
-            _reader(self.folder.spark)
-            .csv(self.folder.path, by_position, header=True, mode="PERMISSIVE")
-            .where(F.col("_metadata.file_path").isin(self.files))
-            .selectExpr(*(f"_c{at} AS {name}" for name, at in sources.items()))
-        )
+        reader = _reader(self.folder.spark)
+        rows = reader.csv(self.folder.path, by_position, header=True, mode="PERMISSIVE")
+        if self.files is not None:
+            rows = rows.withColumn("file", F.col("_metadata.file_path"))
+            rows = rows.join(self.files, "file", "left_semi")
+        return rows.selectExpr(*(f"_c{at} AS {name}" for name, at in sources.items()))
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -105,36 +111,55 @@ def landed_days(spark: SparkSession, bronze: str) -> list[date]:
     return sorted(map(date.fromisoformat, days))
 
 
-def _layouts(spark: SparkSession, bronze: str, day: date, *, strict: bool) -> list[_Layout]:
-    """The day's distinct headers. Only they and the names of their files are collected."""
-    folders = {dataset: _day_folder(spark, bronze, dataset, day) for dataset in RAW_SCHEMAS}
-    openings = [
-        _reader(spark)
+def manifests(spark: SparkSession, bronze: str) -> dict[date, int]:
+    """Per landed day, a checksum of its files' names, sizes and times. No file is opened."""
+    folders = [Folder(spark, bronze) / dataset for dataset in RAW_SCHEMAS]
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        return {}
+    place = rf"/(?:{'|'.join(RAW_SCHEMAS)})/ingest_dt=([\d-]+)/.*"
+    name, day = (F.regexp_extract("path", place, group) for group in (0, 1))
+    checksum = F.bit_xor(F.xxhash64(name, "length", "modificationTime"))
+    files = _reader(spark).format("binaryFile").load(paths)
+    found = dict(files.groupBy(day).agg(checksum).collect())
+    return {day: found.get(day.isoformat(), 0) for day in landed_days(spark, bronze)}
+
+
+def _headers(spark: SparkSession, folders: dict[str, Folder]) -> DataFrame:
+    """Each file's first line that isn't blank. A task opens one file and stops at that line."""
+    one_file_each = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        one_file_each.conf.set(f"spark.sql.files.{setting}", 2**40)
+    texts = [
+        _reader(one_file_each)
         .text(folder.path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select(
-            F.lit(dataset).alias("dataset"),
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("read_order"),
-            "value",
-        )
+        .where(F.trim("value") != "")
+        .select(F.lit(dataset).alias("dataset"), "_metadata.file_path", "value")
         for dataset, folder in folders.items()
-        if folder.exists()
     ]
-    if not openings:
+    openings = union_all(texts).rdd.mapPartitions(lambda lines: islice(lines, 1))
+    return materialise(spark.createDataFrame(openings, "dataset string, file string, header string"))
+
+
+def _layouts(spark: SparkSession, bronze: str, day: date, *, strict: bool) -> list[_Layout]:
+    """The day's distinct headers. Only they are collected, each with one file as an example."""
+    folders = {dataset: _day_folder(spark, bronze, dataset, day) for dataset in RAW_SCHEMAS}
+    folders = {dataset: folder for dataset, folder in folders.items() if folder.exists()}
+    if not folders:
         return []
     names = csv_fields("header") if strict else F.transform(csv_fields("header"), normalise_header)
-    headers = (
-        union_all(openings)
-        .groupBy("dataset", "file")
-        .agg(F.min_by("value", "read_order").alias("header"))
-        .groupBy("dataset", names.alias("names"))
-        .agg(F.sort_array(F.collect_list("file")).alias("files"))
-    )
-    return [
-        _Layout(row.dataset, folders[row.dataset], row.names, row.files)
-        for row in sorted(headers.collect())
-    ]
+    headers = _headers(spark, folders).withColumn("names", names)
+    kinds = sorted(headers.groupBy("dataset", "names").agg(F.min("file"), F.count("*")).collect())
+    variety = Counter(kind.dataset for kind in kinds)
+
+    def layout(dataset: str, names: list[str], first_file: str, file_count: int) -> _Layout:
+        if variety[dataset] == 1:
+            return _Layout(dataset, folders[dataset], names, first_file, None)
+        files = headers.where((headers.dataset == dataset) & (headers.names == F.lit(names)))
+        files = files.select("file").hint("broadcast" if file_count <= BROADCAST_FILES else "merge")
+        return _Layout(dataset, folders[dataset], names, first_file, files)
+
+    return [layout(*kind) for kind in kinds]
 
 
 def read_delivery(spark: SparkSession, bronze: str, day: date, *, strict: bool = False) -> Delivery:
@@ -151,9 +176,9 @@ def read_delivery(spark: SparkSession, bronze: str, day: date, *, strict: bool =
     for layout in _layouts(spark, bronze, day, strict=strict):
         faults = "; ".join(layout.faults(strict=strict))
         if faults and layout.dataset == ITEMS:
-            refusals.append(f"{layout.files[0]} has {faults}")
+            refusals.append(f"{layout.first_file} has {faults}")
         elif faults and not strict:
-            log.warning("Ignoring %d option file(s) of %s: %s", len(layout.files), day, faults)
+            log.warning("Ignoring the option files like %s: %s", layout.first_file, faults)
         else:
             usable[layout.dataset].append(layout.records(strict=strict))
     if refusals or not usable[ITEMS]:

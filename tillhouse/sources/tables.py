@@ -9,22 +9,27 @@ import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import Key, not_matching
-from tillhouse.schemas import FLAG, TEXT, conform, require_columns, schema_of
-from tillhouse.session import batched_listing, spread_writing
-from tillhouse.sources.folders import Folder
+from tillhouse.operators.joins import Key, without_few
+from tillhouse.schemas import FLAG, LONG, TEXT, conform, require_columns, schema_of
+from tillhouse.session import batched_listing, spread_writing, tuning
+from tillhouse.sources.folders import Folder, OwnFolder
 from tillhouse.sources.literals import empty_frame, small_frame
 
 Partition = str | None
+Change = Callable[[DataFrame], DataFrame]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STAGING_FOLDER = "_staged"
-READY, PUBLISHED = "_READY", "_PUBLISHED"
+READY, PUBLISHED = "_READY-", "_PUBLISHED-"
+
+# A marker for each name under which the table is declared in a catalog.
+DECLARED = "_DECLARED-"
 
 # Where Spark's streaming file sink lists the files that count.
 SINK_LOG_FOLDER = "_spark_metadata"
@@ -36,13 +41,15 @@ class Table:
     """A Parquet folder with a fixed schema, partitioned by one date or integer column.
 
     A partition is named by its value as text (``"2026-03-01"``), or ``None`` for null. Only these
-    names are ever collected, never rows.
+    names are ever collected, never rows. If partitions are ``divided_by`` further columns, a write
+    replaces only the divisions that it has rows for.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str = "dt"
+    divided_by: tuple[str, ...] = ()
 
     @cached_property
     def _folder(self) -> Folder:
@@ -85,10 +92,24 @@ class Table:
         reader = self.spark.read.option("basePath", self.path)
         return reader.parquet(self._partition_path(partitions[-1])).columns
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to what is stored."""
+    def files(self) -> DataFrame:
+        """The partition and the ``length`` of each data file. None of them is opened."""
+        schema = schema_of([self.schema[self.partition_by]], length=LONG)
+        if not self.partitions():
+            return empty_frame(self.spark, schema)
+        with batched_listing(self.spark):
+            return conform(self.spark.read.format("binaryFile").load(self.path), schema)
+
+    def keep_visible_as(self, catalog_name: str) -> None:
+        """From now on let every write, by any job, update the catalog's table of that name."""
+        self._folder.mark(DECLARED + quote(catalog_name, safe=""))
+        self._announce()
+
+    def append(self, rows: DataFrame, layout: Change | None = None) -> None:
+        """Add ``rows`` to what is stored. A ``layout`` deals them to the tasks that write."""
         self.recover()
-        self._write(rows, "append")
+        self._write(rows, "append", layout)
+        self._announce()
 
     def replace_partitions(self, rows: DataFrame, also_clear: Iterable[Partition] = ()) -> None:
         """Make ``rows`` the whole content of the partitions they fall in.
@@ -111,67 +132,73 @@ class Table:
         """
         self.rewrite(
             self.partitions_of(rows) | set(also_in),
-            lambda stored: not_matching(stored, rows, on).unionByName(self._conform(rows)),
+            lambda stored: without_few(stored, rows, on).unionByName(self._conform(rows)),
         )
 
-    def rewrite(self, partitions: set[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: set[Partition], change: Change, layout: Change | None = None
+    ) -> None:
         """Replace the content of some partitions with what ``change`` makes of it.
 
         Rows that are merely kept exist nowhere else, and swapping partitions isn't atomic. The new
         content is therefore staged in full first, and :meth:`recover` finishes a stopped swap.
+        A table has one stage, so what a stopped run leaves there lasts only until the next rewrite.
         """
+        self._require_loose_files()
         self.recover()
         if not partitions:
             return
         occupied = partitions & self.partitions()
         rows = self._conform(change(self.read(occupied)))
         if not occupied:
-            self._write(rows, "overwrite")
+            self._write(rows, "overwrite", layout)
+            self._announce()
             return
-        stage = (self._folder / STAGING_FOLDER).new_child("rewrite")
-        self._stage(stage, rows, occupied)
-        self._publish(stage)
-        stage.unmark(READY)
+        stage, ready = self._stage(rows, occupied), READY + secrets.token_hex(8)
+        stage.mark(ready)
+        self._publish(stage, layout)
+        stage.unmark(ready)
         stage.remove()
 
     def compact(self, max_small_files: int = 8) -> set[Partition]:
         """Rewrite the partitions in which appends have piled up small files, and return them."""
-        if (self._folder / SINK_LOG_FOLDER).exists():
-            raise ValueError(f"The files of {self.path} are fixed by the log of a streaming sink")
-        if not self.partitions():
-            return set()
-        # Only names and lengths are asked for, so no file is opened.
-        files = self.spark.read.format("binaryFile").load(self.path)
-        small = files.where(F.col("length") < SMALL_FILE_BYTES).groupBy(self.partition_by).count()
-        fragmented = self.partitions_of(small.where(F.col("count") > max_small_files))
+        self._require_loose_files()
+        small = self.files().where(F.col("length") < SMALL_FILE_BYTES).groupBy(self.partition_by)
+        fragmented = self.partitions_of(small.count().where(F.col("count") > max_small_files))
         self.rewrite(fragmented, lambda stored: stored)
         return fragmented
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it swapped partitions, if there is one."""
         staging = self._folder / STAGING_FOLDER
-        for stage in (staging / name for name in staging.names()):
-            if (stage / READY).exists() and not (stage / PUBLISHED).exists():
-                self._publish(stage)
-                stage.mark(PUBLISHED)
+        for token in (staging / "rows").markers(READY):
+            if not (staging / f"{PUBLISHED}{token}").exists():
+                self._publish(staging / "rows")
+                staging.mark(f"{PUBLISHED}{token}")
+
+    def _require_loose_files(self) -> None:
+        if (self._folder / SINK_LOG_FOLDER).exists():
+            raise ValueError(f"The files of {self.path} are fixed by the log of a streaming sink")
 
-    def _stage(self, stage: Folder, rows: DataFrame, replaced: set[Partition]) -> None:
+    def _stage(self, rows: DataFrame, replaced: set[Partition]) -> OwnFolder:
         """Store ``rows`` along with one placeholder row for each partition that they replace."""
         names = small_frame(self.spark, [[name] for name in replaced], schema_of(name=TEXT))
         placeholders = conform(names.coalesce(1).toDF(self.partition_by), self.schema)
         staged = rows.withColumn("_placeholder", F.lit(False)).union(
             placeholders.withColumn("_placeholder", F.lit(True))
         )
-        staged.write.parquet((stage / "rows").path)
-        stage.mark(READY)
+        path = (self._folder / STAGING_FOLDER / "rows").path
+        staged.write.parquet(path, mode="overwrite")
+        return OwnFolder(self.spark, path)
 
-    def _publish(self, stage: Folder) -> None:
+    def _publish(self, stage: Folder, layout: Change | None = None) -> None:
         schema = schema_of(self.schema, _placeholder=FLAG)
-        staged = self.spark.read.schema(schema).parquet((stage / "rows").path)
+        staged = self.spark.read.schema(schema).parquet(stage.path)
         name = F.col(self.partition_by).cast("string")
         unfilled = staged.groupBy(self.partition_by).agg(F.bool_and("_placeholder").alias("_empty"))
-        self._write(staged.where("NOT _placeholder"), "overwrite")
+        self._write(staged.where("NOT _placeholder"), "overwrite", layout)
         self._empty(row[0] for row in unfilled.where("_empty").select(name).collect())
+        self._announce()
 
     def _replace(self, rows: DataFrame, also_clear: set[Partition]) -> None:
         old_files = set(self.read(also_clear).inputFiles()) if also_clear else set()
@@ -180,6 +207,13 @@ class Table:
             # Every write names its files anew, so an old file marks a partition that got no rows.
             kept = old_files.intersection(self.read(also_clear).inputFiles())
             self._empty(self._partitions_named(file.split("/")[-2] for file in kept))
+        self._announce()
+
+    def _announce(self) -> None:
+        """Show the catalog the new partitions, and drop its memory of the old ones' files."""
+        for name in filter(self.spark.catalog.tableExists, map(unquote, self._folder.markers(DECLARED))):
+            with tuning(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.catalog.recoverPartitions(name)
 
     def _empty(self, partitions: Iterable[Partition]) -> None:
         """Overwrite each partition with a file of no rows, which a dynamic overwrite can't do."""
@@ -191,14 +225,14 @@ class Table:
         require_columns(rows.columns, self.schema.names, f"The input of {self.path}")
         return conform(rows, self.schema)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, layout: Change | None = None) -> None:
         """Write few, well-sized files: rebalancing gathers small partitions and splits hot ones."""
-        writer = (
-            self._conform(rows)
-            .hint("rebalance", self.partition_by)
-            .write.partitionBy(self.partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-        )
+        if layout:
+            dealt = self._conform(layout(rows))
+        else:
+            dealt = self._conform(rows).hint("rebalance", self.partition_by)
+        writer = dealt.write.partitionBy(self.partition_by, *self.divided_by)
+        writer.option("partitionOverwriteMode", "dynamic")
         if mode == "append":
             # With an attempt id of its own, a write can't commit the leftovers of one that died.
             writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
