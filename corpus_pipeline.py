@@ -66,8 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``ids`` and ``n_tokens`` in place of each row's text, and in ``round_trip`` whether the ids
     decode to it again."""
-    vocabulary = production_vocabulary()
-    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    coded = bpe.round_trip(docs, production_vocabulary())
     checks = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("decoded") == whole_text()}
     return coded.withColumns(checks).drop("text", "decoded")
 

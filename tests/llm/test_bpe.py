@@ -28,6 +28,10 @@ def expected_ids(text):
     return LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def encoded(texts):
+    return [ids for part in ENCODER(pa.array(texts)) for ids in part.to_pylist()]
+
+
 def merged_by_brute_force(word, merges):
     tokens, priorities = list(word), {(a, b): (at, c) for at, (a, b, c) in enumerate(merges)}
     while found := [
@@ -41,14 +45,14 @@ def merged_by_brute_force(word, merges):
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join), min_size=1, max_size=4))
 def test_tricky_texts_get_the_ids_of_the_library(texts):
-    assert ENCODER(pa.array(texts))[0].to_pylist() == [expected_ids(text) for text in texts]
+    assert encoded(texts) == [expected_ids(text) for text in texts]
 
 
 def test_every_character_is_split_off_as_the_library_does():
     points = [p for p in range(0x34000) if not 0xD800 <= p < 0xE000]
     # The apostrophe of "'s" is taken by a symbol before it, but not by a letter or digit.
     texts = ["".join(f"{chr(p)}'s" for p in points[at : at + 500]) for at in range(0, len(points), 500)]
-    assert ENCODER(pa.array(texts))[0].to_pylist() == [expected_ids(text) for text in texts]
+    assert encoded(texts) == [expected_ids(text) for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -69,9 +73,10 @@ def test_odd_and_long_texts_make_an_exact_round_trip(spark):
     rng = random.Random(3)
     texts = [prose(rng, 300_000), "x" * 50_000, " " * 9_000, "a  <|endoftext|> b", prose(rng, 40)]
     rows = with_odd_rows(list(enumerate(texts)))
-    result = bpe.decode(bpe.encode(documents(spark, rows), VOCABULARY), VOCABULARY)
+    docs = documents(spark, rows)
     expected = sorted((doc_id, expected_ids(text), text, "extra") for doc_id, text in named(rows))
-    assert sorted_rows(result, "doc_id", "ids", "decoded", "words") == expected
+    for result in bpe.decode(bpe.encode(docs, VOCABULARY), VOCABULARY), bpe.round_trip(docs, VOCABULARY):
+        assert sorted_rows(result, "doc_id", "ids", "decoded", "words") == expected
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):

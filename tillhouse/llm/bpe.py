@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm import arrays
-from tillhouse.llm.documents import Columns, identified, whole_text, with_computed
+from tillhouse.llm.documents import Columns, identified, whole_text, with_computed, with_generated
 
 # How byte-level tokenizers split a text into the words within which tokens are merged.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,8 +36,8 @@ _END_OF_LATIN = "\u0250"
 # The first bytes of the UTF-8 forms of all white space characters.
 _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
-# Bounds on a task's memory: the text per step, the words per trie and the remembered answers.
-_CHUNK_BYTES, _TRIE_WORDS, _MEMO_ENTRIES = 12 << 20, 20_000, 300_000
+# Bounds on a task's memory: the words per trie, and the remembered answers.
+_TRIE_WORDS, _MEMO_ENTRIES = 5_000, 300_000
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     and words of any length are encoded in linear time. Repeated rows are each encoded. Rows without
     id are left out, other columns are kept unless named ``ids``, and an empty table gives no rows.
     """
-    compute = _TextEncoder(vocabulary)
-    return with_computed(
-        identified(docs), compute, "ids array<int>", whole_text(), chunk_size=_CHUNK_BYTES
-    )
+    encoder = _TextEncoder(vocabulary)
+    return with_generated(identified(docs), lambda texts: zip(encoder(texts)), "ids array<int>", whole_text())
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step, which takes half the Python workers.
+
+    ``packed`` ids are one binary value of little-endian 32-bit integers, as training jobs read them.
+    """
+    encoder, tokens = _TextEncoder(vocabulary), _token_table(vocabulary)
+
+    def both(texts: pa.Array) -> Iterator[Columns]:
+        for ids in encoder(texts):
+            yield _packed(ids) if packed else ids, *_decode(tokens, ids)
+
+    schema = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_generated(identified(docs), both, schema, whole_text())
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -85,8 +98,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     character become U+FFFD. Every row and every column not named ``decoded`` is kept.
     """
     ids = F.coalesce(F.col("ids"), F.array().cast("array<int>"))
-    tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
-    return with_computed(rows, partial(_decode, tokens), "decoded string", ids)
+    return with_computed(rows, partial(_decode, _token_table(vocabulary)), "decoded string", ids)
 
 
 class WordEncoder:
@@ -109,17 +121,16 @@ class WordEncoder:
 
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each distinct non-empty word with its tokens."""
-        for neighbours in batched(sorted(words), _TRIE_WORDS):
-            for memo in (self._steps, self._compatible):
-                if len(memo) > _MEMO_ENTRIES:
-                    memo.clear()
-            root: dict = {}
-            for word in neighbours:
-                node = root
-                for byte in word:
-                    node = node.get(byte) or node.setdefault(byte, {})
-                node[None] = word
-            yield from self._walk(root)
+        for memo in (self._steps, self._compatible):
+            if len(memo) > _MEMO_ENTRIES:
+                memo.clear()
+        root: dict = {}
+        for word in words:
+            node = root
+            for byte in word:
+                node = node.get(byte) or node.setdefault(byte, {})
+            node[None] = word
+        return self._walk(root)
 
     def _walk(self, root: dict) -> Iterator[tuple[bytes, list[int]]]:
         """Visit the trie depth first. For each prefix on the current path, ``last`` holds its last
@@ -194,31 +205,40 @@ class _TextEncoder:
         self._begins_word = np.ones(256, bool)
         self._begins_word[[*_SPACE_LEADS, *(name.encode()[0] for name in longest_first)]] = False
 
-    def __call__(self, texts: pa.Array) -> Columns:
+    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of the texts, a few texts at a time. Each distinct word is encoded once for all."""
+        parts = arrays.slices(arrays.lengths(texts), arrays.CHUNK_BYTES)
+        pieces, bounds = zip(*(self._cut(texts[part]) for part in parts), strict=True)
+        stretches = pairwise(arrays.bounds_of([len(part) for part in pieces]))
+        pieces = pa.concat_arrays(pieces)
+        pieces = pieces.dictionary_encode()
+        tokens = self._encode_pieces(pieces.dictionary)
+        for (start, end), own in zip(stretches, bounds, strict=True):
+            yield _regroup(tokens.take(pieces.indices[start:end]), own)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = arrays.flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == 0x20) & self._begins_word[data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = arrays.binary_array(data, cuts).dictionary_encode()
-        tokens = self._encode_pieces(pieces.dictionary.to_pylist()).take(pieces.indices)
-        return [_regroup(tokens, np.searchsorted(cuts, bounds))]
-
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
-        numbers = {name: number for number, name in enumerate(self._vocabulary.specials)}
-        words, bounds = [], [0]
-        for piece in pieces:
-            for word in self._split(piece.decode(errors="replace")):
-                words.append(numbers.setdefault(word, len(numbers)))
-            bounds.append(len(words))
+        return arrays.binary_array(data, cuts).cast(pa.binary()), np.searchsorted(cuts, bounds)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        def split(some: list[bytes]) -> list[list[str]]:
+            return [self._split(piece.decode(errors="replace")) for piece in some]
+
+        by_piece = _in_slices(pieces, split, pa.string())
+        words = by_piece.values.cast(pa.binary()).dictionary_encode()
+        # In sorted order, the words that share prefixes get into the same trie.
+        order = pc.sort_indices(words.dictionary)
+        tokens = _in_slices(words.dictionary.take(order), self._encode_words, pa.int32())
+        return _regroup(tokens.take(np.argsort(order)[words.indices]), by_piece.offsets)
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
         self._encoder = self._encoder or WordEncoder(self._vocabulary)
-        encodings = [None] * len(numbers)
-        for word, tokens in self._encoder.encode(map(str.encode, numbers)):
-            encodings[numbers[word.decode()]] = tokens
-        for name, token in self._vocabulary.specials.items():
-            encodings[numbers[name]] = [token]
-        by_word = pa.array(encodings, pa.list_(pa.int32())).take(pa.array(words, pa.int64()))
-        return _regroup(by_word, np.array(bounds))
+        specials = {name.encode(): [token] for name, token in self._vocabulary.specials.items()}
+        return list(map((dict(self._encoder.encode(words)) | specials).get, words))
 
     def _split(self, piece: str) -> list[str]:
         if not self._specials.search(piece):
@@ -234,11 +254,28 @@ class _TextEncoder:
         return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]
 
 
-def _regroup(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+def _in_slices(values: pa.Array, expand: Callable[[list], list[list]], kind: pa.DataType) -> pa.Array:
+    """A list for each value, with only a slice of them held as Python objects at any time."""
+    starts = range(0, len(values) + 1, _TRIE_WORDS)
+    slices = (values.slice(start, _TRIE_WORDS).to_pylist() for start in starts)
+    return pa.concat_arrays([pa.array(expand(some), pa.list_(kind)) for some in slices])
+
+
+def _regroup(lists: pa.Array, bounds: np.ndarray | pa.Array) -> pa.Array:
     """Concatenate the lists between each two bounds."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+def _packed(ids: pa.Array) -> pa.Array:
+    data = ids.values.to_numpy().astype("<u4").view(np.uint8)
+    return arrays.binary_array(data, 4 * ids.offsets.to_numpy().astype(np.int64))
+
+
+def _token_table(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and last those of any unknown one."""
+    return pa.array([*vocabulary.tokens, b""], pa.large_binary())
+
+
 def _decode(tokens: pa.Array, lists: pa.Array) -> Columns:
     ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
     unknown = len(tokens) - 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -66,18 +66,28 @@ def with_computed(
 
     Only the inputs leave the JVM, and each call gets about ``chunk_size`` of the first of them.
     """
+
+    def in_chunks(*values: pa.Array) -> Iterator[Columns]:
+        for part in arrays.slices(arrays.lengths(values[0]), chunk_size):
+            yield compute(*(given[part] for given in values))
+
+    return with_generated(rows, in_chunks, schema, *inputs)
+
+
+def with_generated(
+    rows: DataFrame, generate: Callable[..., Iterator[Columns]], schema: str, *inputs: Column
+) -> DataFrame:
+    """Like :func:`with_computed`, but ``generate`` takes a whole batch and yields its rows in parts."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def in_chunks(*values: pa.Array) -> pa.Array:
-        batches = [
-            pa.record_batch(list(compute(*(given[part] for given in values))), schema=arrow_schema)
-            for part in arrays.slices(arrays.lengths(values[0]), chunk_size)
-        ]
-        return pa.concat_batches(batches).to_struct_array()
+    def parts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for values in batches:
+            for columns in generate(*(values if isinstance(values, tuple) else [values])):
+                yield pa.record_batch(list(columns), schema=arrow_schema).to_struct_array()
 
     # Declared non-deterministic only so that a later filter doesn't make Spark compute it twice.
-    computed = F.arrow_udf(in_chunks, fields).asNondeterministic()(*inputs)
+    computed = F.arrow_udf(parts, fields).asNondeterministic()(*inputs)
     holder = fields.names[0]
     return rows.withColumn(holder, computed).withColumns(
         {name: F.col(holder)[name] for name in fields.names}

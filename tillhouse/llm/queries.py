@@ -5,17 +5,14 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.decontamination import find_contamination
-from tillhouse.llm.documents import Columns, with_computed
 from tillhouse.llm.language_model import score_documents
 from tillhouse.llm.line_dedup import remove_duplicate_lines
 from tillhouse.llm.neighbours import nearest_neighbours
@@ -32,6 +29,31 @@ TOXIC_FROM, GOOD_FROM = 0.5, 0.7
 # For each model, the number of folds and the one that it doesn't learn from.
 TOXICITY_FOLD, QUALITY_FOLD, LANGUAGE_FOLD = (5, 0), (4, 2), (7, 2)
 
+# All columns of ``language_model_scores`` but the model's own score, in DuckDB's SQL.
+WORD_COUNT_SCORES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                             'abcdefghijklmnopqrstuvwxyz') AS lowered,
+           flatten([[(ascii(digit) >> bit & 1)::BIGINT FOR bit IN range(8)]
+                    FOR digit IN string_split(doc_id::VARCHAR, '')]) AS bits
+    FROM documents),
+folds AS (
+    SELECT *, xor(4294967295, list_reduce(list_prepend(4294967295, bits),
+               lambda crc, bit: xor(crc >> 1, xor(crc & 1, bit) * 3988292384))) % 7 = 2 AS held_out
+    FROM texts),
+tokens AS (
+    SELECT doc_id, held_out,
+           unnest(list_append(regexp_extract_all(lowered, '[^\x20\x09-\x0D]+'), ' end')) AS token
+    FROM folds),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+       (SELECT coalesce(sum(seen), 0)::BIGINT FROM counts) AS train_tokens,
+       sum(log10((coalesce(seen, 0) + 1) / (SELECT coalesce(sum(seen + 1), 0) + 1 FROM counts)))
+           AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -111,12 +133,11 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of tokens and digests of the ids and of the text they decode to."""
-    vocabulary = production_vocabulary()
-    result = bpe.decode(bpe.encode(table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return with_computed(result, _digest_ids, "ids_sha256 string", F.col("ids")).select(
+    docs = table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, production_vocabulary(), packed=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -139,7 +160,3 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
-
-
-def _digest_ids(lists: pa.Array) -> Columns:
-    return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]
