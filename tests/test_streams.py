@@ -1,17 +1,31 @@
 """Streams give the same tables whatever the arrival order, batch sizes, failures and restarts."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows, assert_same
-from tests.rows import day, fact, files_of, frame, line, option, raw_items, raw_options, stopped_at
+from tests.rows import (
+    day,
+    fact,
+    facts,
+    files_of,
+    frame,
+    line,
+    option,
+    raw_items,
+    raw_options,
+    stopped_at,
+)
 from tillhouse.operators.facts import order_facts
 from tillhouse.operators.silver import type_items, type_options
 from tillhouse.schemas import FCT_ORDER, RAW_ITEMS, RAW_OPTIONS
-from tillhouse.sources.folders import OwnFolder
+from tillhouse.sources.folders import Folder, OwnFolder
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.live import LiveTable
 from tillhouse.streaming import customers, lines, orders
-from tillhouse.streaming.runs import StreamRun, read_inbox
+from tillhouse.streaming.runs import LateRowsError, StreamRun, await_stream, read_inbox
 
 
 class Job:
@@ -28,7 +42,7 @@ class Job:
                 frame(schema, rows).coalesce(1).write.parquet(path, mode="append")
         streams = [read_inbox(self.house.spark, *inbox) for inbox in self.inboxes.items()]
         run = StreamRun(self.house.path("checkpoint"), state_partitions=2)
-        self.start(*streams, self.table, run).awaitTermination()
+        await_stream(self.start(*streams, self.table, run))
 
     def run_with_replay(self, *deliveries: list[dict]) -> None:
         """Die after the table is written but before the batch is committed, then start again."""
@@ -57,7 +71,7 @@ def test_upkeep_runs_between_every_so_many_batches(spark, house):
         raw_items(line(f"o{number}")).write.parquet(inbox, mode="append")
     StreamRun(house.path("checkpoint"), batches_per_upkeep=2).each_batch(
         read_inbox(spark, inbox, RAW_ITEMS, max_files_per_batch=1),
-        lambda _rows: events.append("batch"),
+        lambda _rows, _batch_id: events.append("batch"),
         upkeep=lambda: events.append("upkeep"),
     ).awaitTermination()
     assert events == ["batch", "batch", "upkeep", "batch"]
@@ -69,7 +83,7 @@ def test_a_very_late_line_counts_in_its_own_hour(house):
     last_moment = line("o3", sent=301, creation_time_utc="2026-03-01T12:59:59.999Z", price="0.005")
     job.run_with_replay([last_moment, line("o4", on=None, sent=301)])
     assert_rows(
-        job.table.read().drop("month"),
+        job.table.read().drop("dt"),
         [
             ("r1", datetime(2026, 3, 1, 12), 2, 2, 10.01),
             (None, datetime(2026, 12, 25, 12), 1, 1, 0.0),
@@ -78,17 +92,58 @@ def test_a_very_late_line_counts_in_its_own_hour(house):
 
 
 def test_options_reach_every_row_of_their_order_whenever_they_come(house):
-    job = Job(house, orders.maintain_order_facts, house.fct_order, RAW_ITEMS, RAW_OPTIONS)
+    table = orders.order_facts_table(house)
+    job = Job(house, orders.maintain_order_facts, table, RAW_ITEMS, RAW_OPTIONS)
     first = [line("split", on=1), line("split", "l2", on=None, sent=1), line("quiet", on=5)]
     later = [line("early", on=1), line("split", "l3", on=2), line(None), line(None)]
     early, late = [option("early"), option("never"), option(None)], [option("split", price="2")]
     job.run(first, early)
-    quiet = files_of(job.table, day(5))
+    table.merge()
+    quiet = files_of(house.fct_order, day(5))
     job.run_with_replay([], late)
     job.run(later, late)
     all_lines, all_options = raw_items(*first, *later), raw_options(*early, *late, *late)
-    assert_same(job.table.read(), order_facts(type_items(all_lines), type_options(all_options)))
-    assert files_of(job.table, day(5)) == quiet
+    expected = order_facts(type_items(all_lines), type_options(all_options))
+    assert_same(table.read(), expected)
+    table.merge()
+    assert_same(house.fct_order.read(), expected)
+    assert files_of(house.fct_order, day(5)) == quiet
+
+
+def test_a_small_batch_writes_as_little_into_a_large_table_as_into_a_small_one(spark, tmp_path):
+    def written_with(stored_orders: int) -> int:
+        house = Lakehouse(spark, str(tmp_path / str(stored_orders)))
+        table = orders.order_facts_table(house)
+        job = Job(house, orders.maintain_order_facts, table, RAW_ITEMS, RAW_OPTIONS)
+        job.run([line(f"o{number}") for number in range(stored_orders)])
+        table.merge()
+        before = set(Path(house.fct_order.path).rglob("*.parquet"))
+        job.run([line("o1", "l2")], [option("o2")])
+        return sum(f.stat().st_size for f in set(Path(house.fct_order.path).rglob("*.parquet")) - before)
+
+    assert 0 < written_with(10_000) <= 1.1 * written_with(10)
+
+
+def test_a_full_change_log_is_merged_before_its_folders_are_used_again(house):
+    table = LiveTable(house.fct_order, ["order_id"], batches_per_merge=2)
+    batches = [facts(fact("often", net=float(number)), fact(f"o{number}")) for number in range(5)]
+    for number, changed in enumerate(batches):
+        if number == 2:
+            with stopped_at(Folder, "mark"):
+                table.record(changed, number)
+        table.record(changed, number)
+    once = [(f"o{number}", 10.0) for number in range(5)]
+    assert_rows(table.read().select("order_id", "revenue_net"), [*once, ("often", 4.0)])
+    assert_rows(table.merged.read().select("order_id", "revenue_net"), [*once[:4], ("often", 3.0)])
+
+
+def test_discounts_match_the_same_when_deliveries_are_shuffled_and_replayed(house):
+    table = orders.discount_matches_table(house)
+    job = Job(house, orders.match_discounts, table, RAW_ITEMS, RAW_OPTIONS)
+    job.run([line("o1", on=10), line("o2", on=300)], [option("o2", sent=300), option("o3", sent=1)])
+    job.run_with_replay([line("o1", on=10)], [option("o1", sent=10)] * 2)
+    job.run([line("o3", on=2)])
+    assert_rows(table.read().select("order_id"), [*[("o1",)] * 4, ("o2",), ("o3",)])
 
 
 @pytest.mark.parametrize("lines_first", [True, False])
@@ -128,3 +183,6 @@ def test_a_lapse_is_raised_once_its_last_day_is_over(house):
     job.run([], [{"closed_day": day(91)}])
     lapsed += [("in time", day(91), 2), ("other", day(91), 1)]
     assert_rows(table.read().select("customer_id", "alert_date", "orders"), lapsed)
+
+    with pytest.raises(LateRowsError):
+        job.run([fact(customer="silent", on=2)])

@@ -27,7 +27,7 @@ def stream_silver_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_location_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly gross sales per restaurant as lines arrive."""
-    return _replayed(spark, "hourly_sales", order_items(spark, data_dir)).drop("month")
+    return _replayed(spark, "hourly_sales", order_items(spark, data_dir)).drop("dt")
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_fct_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_discount_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving discounts with their lines within three delivery days."""
-    return _replayed(spark, "discount_matches", *raw_tables(spark, data_dir)).drop("month")
+    return _replayed(spark, "discount_matches", *raw_tables(spark, data_dir)).drop("batch_id")
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

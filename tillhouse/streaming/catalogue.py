@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.live import LiveTable
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import customers, lines, orders
 from tillhouse.streaming.runs import Inbox, StreamRun, read_inbox
@@ -25,16 +26,14 @@ class Stream:
 
     job: Callable[..., StreamingQuery]
     inboxes: Sequence[Inbox]
-    table: Callable[[Lakehouse], Table]
+    table: Callable[[Lakehouse], Table | LiveTable]
 
 
 STREAMS = {
     "silver_items": Stream(lines.append_distinct_items, [ITEMS], lines.distinct_items_table),
     "hourly_sales": Stream(lines.maintain_hourly_sales, [ITEMS], lines.hourly_sales_table),
     "delivery_monitor": Stream(lines.monitor_deliveries, [ITEMS], lines.delivery_monitor_table),
-    "fct_order": Stream(
-        orders.maintain_order_facts, [ITEMS, OPTIONS], lambda house: house.fct_order
-    ),
+    "fct_order": Stream(orders.maintain_order_facts, [ITEMS, OPTIONS], orders.order_facts_table),
     "discount_matches": Stream(
         orders.match_discounts, [ITEMS, OPTIONS], orders.discount_matches_table
     ),

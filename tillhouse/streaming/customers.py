@@ -17,13 +17,14 @@ from tillhouse.operators.snapshots import customer_orders
 from tillhouse.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.literals import small_frame
+from tillhouse.sources.live import LiveTable
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runs import StreamRun
 
 CLOSED_DAYS = schema_of(closed_day=DATE)
 
 
-def customer_totals_table(house: Lakehouse) -> Table:
+def customer_totals_table(house: Lakehouse) -> LiveTable:
     """Lifetime totals per customer, in hash buckets."""
     schema = schema_of(
         customer_id=TEXT,
@@ -36,16 +37,16 @@ def customer_totals_table(house: Lakehouse) -> Table:
         is_loyalty_member=FLAG,
         bucket=INT,
     )
-    return house.table("gold/customer_totals", schema, "bucket")
+    return LiveTable(house.table("gold/customer_totals", schema, "bucket"), ["customer_id"])
 
 
 def maintain_customer_totals(
-    facts: DataFrame, table: Table, run: StreamRun, buckets: int = 16
+    facts: DataFrame, table: LiveTable, run: StreamRun, buckets: int = 16
 ) -> StreamingQuery:
     """Keep each customer's totals and latest visit, whatever the order in which facts arrive.
 
-    State is one row per customer. A batch rewrites the buckets that hold a changed customer; their
-    number must stay the same for the life of the table.
+    State is one row per customer. A batch writes only the customers that it changes. The number of
+    ``buckets`` must stay the same for the life of the table.
     """
     # The smallest of these is the latest day's first known restaurant.
     visit = F.struct(-F.unix_date("order_date"), ~known("restaurant_id"), "restaurant_id")
@@ -63,7 +64,7 @@ def maintain_customer_totals(
         .withColumn("aov_to_date", ratio("ltv_to_date", "orders_to_date"))
         .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
     )
-    return run.upsert_into(totals, table, ["customer_id"])
+    return run.upsert_into(totals, table)
 
 
 def lapse_alerts_table(house: Lakehouse) -> Table:
@@ -96,6 +97,7 @@ def raise_lapse_alerts(
 
     Facts must arrive in order of their dates, in batches of any size. Spells are session windows on
     the data's own clock, so silent customers are alerted too, and state holds only open spells.
+    :func:`~tillhouse.streaming.runs.await_stream` raises if a fact came too late to count.
 
     An order on the last day still prevents the alert, so it is raised once that day is known to be
     over: when a later order arrives from anyone, or when :func:`close_day` announces it.
@@ -117,4 +119,4 @@ def raise_lapse_alerts(
         .withColumn("alert_date", F.date_add("last_order_date", risk_days))
         .withColumn("month", month_of("alert_date"))
     )
-    return run.append_to(spells, table, timed=True)
+    return run.append_to(spells, table)

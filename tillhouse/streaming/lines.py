@@ -13,6 +13,7 @@ from tillhouse.functions.money import line_amount, to_cents, total_or_zero
 from tillhouse.operators.silver import type_items
 from tillhouse.schemas import DATE, DOUBLE, LONG, SILVER_ITEMS, TEXT, TIMESTAMP, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.live import LiveTable
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runs import StreamRun
 
@@ -32,7 +33,7 @@ def append_distinct_items(raw: DataFrame, table: Table, run: StreamRun) -> Strea
     content = F.to_json(F.array(*sorted(set(raw.columns) - {"ingest_dt"})))
     marked = raw.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
 
-    def append_unseen(lines: DataFrame) -> None:
+    def append_unseen(lines: DataFrame, _batch_id: int) -> None:
         table.recover()
         seen = table.read(table.partitions_of(lines)).select("fingerprint")
         table.append(lines.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti"))
@@ -41,7 +42,7 @@ def append_distinct_items(raw: DataFrame, table: Table, run: StreamRun) -> Strea
     return run.each_batch(lines, append_unseen, "append", upkeep=table.compact)
 
 
-def hourly_sales_table(house: Lakehouse) -> Table:
+def hourly_sales_table(house: Lakehouse) -> LiveTable:
     """Gross sales per restaurant and hour."""
     schema = schema_of(
         restaurant_id=TEXT,
@@ -49,12 +50,12 @@ def hourly_sales_table(house: Lakehouse) -> Table:
         line_count=LONG,
         units=LONG,
         revenue_gross=DOUBLE,
-        month=DATE,
+        dt=DATE,
     )
-    return house.table("gold/hourly_location_sales", schema, "month")
+    return LiveTable(house.table("gold/hourly_location_sales", schema), ["restaurant_id", "hour_start"])
 
 
-def maintain_hourly_sales(raw: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def maintain_hourly_sales(raw: DataFrame, table: LiveTable, run: StreamRun) -> StreamingQuery:
     """Keep sales per restaurant and UTC hour of the order. State is one row per such hour."""
     hours = (
         computed_once(type_items(raw), "restaurant_id", "order_ts", "item_price", "item_quantity")
@@ -65,19 +66,20 @@ def maintain_hourly_sales(raw: DataFrame, table: Table, run: StreamRun) -> Strea
             zero_if_null(F.sum("item_quantity")).alias("units"),
             to_cents(total_or_zero(line_amount())).alias("revenue_gross"),
         )
-        .withColumn("month", month_of(utc_date("hour_start")))
+        .withColumn("dt", utc_date("hour_start"))
     )
-    return run.upsert_into(hours, table, ["restaurant_id", "hour_start"])
+    return run.upsert_into(hours, table)
 
 
-def delivery_monitor_table(house: Lakehouse) -> Table:
+def delivery_monitor_table(house: Lakehouse) -> LiveTable:
     """Quality counters per delivery day and channel."""
     counters = ["line_count", "keyless_lines", "undated_lines", "unpriced_lines", "late_lines"]
     schema = schema_of(ingest_dt=DATE, app_name=TEXT, **dict.fromkeys(counters, LONG), month=DATE)
-    return house.table("quality/delivery_monitor", schema, "month")
+    table = house.table("quality/delivery_monitor", schema, "month")
+    return LiveTable(table, ["ingest_dt", "app_name"])
 
 
-def monitor_deliveries(raw: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def monitor_deliveries(raw: DataFrame, table: LiveTable, run: StreamRun) -> StreamingQuery:
     """Count the keyless, undated, unpriced and late lines per delivery day and channel."""
     counters = (
         type_items(raw)
@@ -91,4 +93,4 @@ def monitor_deliveries(raw: DataFrame, table: Table, run: StreamRun) -> Streamin
         )
         .withColumn("month", month_of("ingest_dt"))
     )
-    return run.upsert_into(counters, table, ["ingest_dt", "app_name"])
+    return run.upsert_into(counters, table)

@@ -2,29 +2,74 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.functions.columns import ColumnOrName, known
-from tillhouse.functions.dates import month_of, utc_midnight
+from tillhouse.functions.columns import known
 from tillhouse.functions.money import is_discount, money, option_amount
 from tillhouse.operators.facts import ORDER_GRAIN, line_totals, option_totals, with_net_revenue
-from tillhouse.operators.joins import lookup, not_matching, union_all
+from tillhouse.operators.joins import lookup, matching_few, possibly_matching, union_all, without_few
 from tillhouse.operators.silver import type_items, type_options
-from tillhouse.schemas import DATE, DOUBLE, LINE_KEY, TEXT, schema_of
+from tillhouse.operators.skew import counted, repeated
+from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, FLAG, LINE_KEY, LONG, TEXT, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.tables import Table
+from tillhouse.sources.live import LiveTable
+from tillhouse.sources.tables import Partition, Table
 from tillhouse.streaming.runs import StreamRun
 
+# The lines and the discounts that have arrived, each distinct one once per batch.
+_ARRIVALS = schema_of(
+    order_id=TEXT,
+    lineitem_id=TEXT,
+    is_line=FLAG,
+    restaurant_id=TEXT,
+    option_name=TEXT,
+    amount=DOUBLE,
+    copies=LONG,
+    ingest_dt=DATE,
+    batch_id=LONG,
+)
+
+
+class LiveFacts(LiveTable):
+    """Order facts whose log holds two kinds of totals: of a fact row's lines, and of a whole order."""
+
+    def _change_schema(self) -> StructType:
+        totals = (field for field in FCT_ORDER if field.name not in ("revenue_net", "dt"))
+        return schema_of(totals, whole_order=FLAG, dates=ArrayType(schema_of(dt=DATE)))
+
+    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        rows = changes.where("NOT whole_order").selectExpr(
+            *ORDER_GRAIN, "revenue_gross", "total_items", "order_ts", "order_date AS dt"
+        )
+        options = changes.where("whole_order").select("order_id", "option_net", "has_discount")
+        others = without_few(stored, rows, ORDER_GRAIN)
+        renewed = rows.union(matching_few(others, options, ["order_id"]).select(rows.columns))
+        renewed = with_net_revenue(lookup(renewed, options, ["order_id"]))
+        return without_few(others, options, ["order_id"]).unionByName(renewed)
+
+    def _touched(self, changes: DataFrame) -> set[Partition]:
+        own = changes.where("NOT whole_order").selectExpr("order_date AS dt")
+        return self.merged.partitions_of(own.union(changes.select(F.inline("dates"))))
+
+
+def order_facts_table(house: Lakehouse) -> LiveFacts:
+    """The lakehouse's order facts, with the changes that the stream hasn't merged into them yet."""
+    return LiveFacts(house.fct_order, ["whole_order", *ORDER_GRAIN])
+
 
 def maintain_order_facts(
-    raw_items: DataFrame, raw_options: DataFrame, table: Table, run: StreamRun
+    raw_items: DataFrame, raw_options: DataFrame, table: LiveFacts, run: StreamRun
 ) -> StreamingQuery:
     """Keep the fact table equal to a batch build over everything that has arrived.
 
     One aggregation holds two kinds of totals: those of each fact row's lines, and per whole order
-    its options and the dates on which it has rows. The latter tell a batch which partitions a late
+    its options and the dates on which it has rows. The latter tell a merge which partitions a late
     option reaches, so the table is never searched. No line or option is ever too late.
     """
     lines = type_items(raw_items)
@@ -45,26 +90,7 @@ def maintain_order_facts(
         .groupBy("whole_order", *ORDER_GRAIN)
         .agg(*line_totals(), *option_totals(), F.collect_set("lies_on").alias("dates"))
     )
-    return run.each_batch(totals, lambda changed: _apply_totals(changed, table))
-
-
-def _apply_totals(changed: DataFrame, table: Table) -> None:
-    """Write whole totals over the stored ones, which gives the same table when replayed."""
-    orders = changed.where("whole_order")
-    rows = changed.where("NOT whole_order").select(
-        *ORDER_GRAIN, "revenue_gross", "total_items", "order_ts", F.col("order_date").alias("dt")
-    )
-    options = orders.select("order_id", F.struct("option_net", "has_discount").alias("options"))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        facts = union_all([not_matching(stored, rows, ORDER_GRAIN), rows])
-        newest = {
-            name: F.coalesce(f"options.{name}", name) for name in ("option_net", "has_discount")
-        }
-        return with_net_revenue(lookup(facts, options, ["order_id"]).withColumns(newest))
-
-    dates = rows.select("dt").union(orders.select(F.inline("dates")))
-    table.rewrite(table.partitions_of(dates), merge)
+    return run.upsert_into(totals, table)
 
 
 def discount_matches_table(house: Lakehouse) -> Table:
@@ -77,68 +103,57 @@ def discount_matches_table(house: Lakehouse) -> Table:
         amount=DOUBLE,
         line_ingest_dt=DATE,
         option_ingest_dt=DATE,
-        month=DATE,
+        batch_id=LONG,
     )
-    return house.table("gold/discount_matches", schema, "month")
+    path = house.path("gold/discount_matches")
+    return Table(house.spark, path, schema, "option_ingest_dt", divided_by=("batch_id",))
 
 
 def match_discounts(
-    raw_items: DataFrame,
-    raw_options: DataFrame,
-    table: Table,
-    run: StreamRun,
-    within_days: int = 3,
-    disorder_days: int = 7,
-    spread: int = 8,
-    arrival_no: ColumnOrName = "_metadata.row_index",
+    raw_items: DataFrame, raw_options: DataFrame, table: Table, run: StreamRun, within_days: int = 3
 ) -> StreamingQuery:
     """Append each discount with every copy of its line delivered at most ``within_days`` apart.
 
-    Either stream may run any distance ahead of the other. Within a stream, delivery days may be out
-    of order by ``disorder_days``; state older than that is released.
-
-    Lines are dealt over ``spread`` lanes by ``arrival_no`` (a file's row index, or a log offset)
-    and the far fewer discounts are copied to each, so one much-repeated line can't fill a task.
+    Arrivals are stored by their delivery day, and each batch is joined to the days near its own. So
+    rows may come in any order and at any distance, and the stream needs no state. A pair belongs to the
+    batch of its later side, whose number names the folder, so a replay overwrites its first attempt.
     """
-    delay = f"{disorder_days + 1} days"
-    dealt = raw_items.withColumn("lane", F.pmod(arrival_no, F.lit(spread)).cast("int"))
-    lines = (
-        dealt.where(known(*LINE_KEY))
-        .select(*LINE_KEY, "lane", "restaurant_id", "ingest_dt")
-        .withColumn("delivered", utc_midnight("ingest_dt"))
-        .withWatermark("delivered", delay)
+    lines = raw_items.selectExpr(*LINE_KEY, "ingest_dt", "true AS is_line", "restaurant_id")
+    amount, not_a_line = money(option_amount()).alias("amount"), F.lit(False).alias("is_line")
+    discounts = type_options(raw_options).where(is_discount())
+    discounts = discounts.select(*LINE_KEY, "ingest_dt", not_a_line, "option_name", amount)
+    path = f"{table.path}/_arrivals/rows"
+    arrivals = replace(table, path=path, schema=_ARRIVALS, partition_by="ingest_dt")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrivals.replace_partitions(counted(batch).withColumn("batch_id", F.lit(batch_id)))
+        near = {
+            (date.fromisoformat(day) + timedelta(offset)).isoformat()
+            for day in arrivals.partitions_of(batch) - {None}
+            for offset in range(-within_days, within_days + 1)
+        }
+        rows = possibly_matching(arrivals.read(near), batch, LINE_KEY)
+        table.replace_partitions(_pairs_of_batch(rows, batch_id, within_days))
+
+    return run.each_batch(union_all([lines, discounts]).where(known(*LINE_KEY)), match, "append")
+
+
+def _pairs_of_batch(arrivals: DataFrame, batch_id: int, within_days: int) -> DataFrame:
+    return (
+        arrivals.where("is_line")
         .alias("line")
-    )
-    discounts = (
-        type_options(raw_options)
-        .where(known(*LINE_KEY) & is_discount())
-        .select(
+        .join(arrivals.where("NOT is_line").alias("discount"), LINE_KEY)
+        .selectExpr(
             *LINE_KEY,
-            F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("lane"),
-            "option_name",
-            money(option_amount()).alias("amount"),
-            "ingest_dt",
+            "line.restaurant_id",
+            "discount.option_name",
+            "discount.amount",
+            "line.ingest_dt AS line_ingest_dt",
+            "discount.ingest_dt AS option_ingest_dt",
+            "greatest(line.batch_id, discount.batch_id) AS batch_id",
+            "line.copies * discount.copies AS copies",
         )
-        .withColumn("delivered", utc_midnight("ingest_dt"))
-        .withWatermark("delivered", delay)
-        .alias("discount")
-    )
-    # Intervals are added in the session's zone; half a day more absorbs its clock changes.
-    reach = F.expr(f"INTERVAL {24 * within_days + 12} HOURS")
-    delivered = F.col("discount.delivered")
-    condition = [
-        *(F.col(f"line.{name}") == F.col(f"discount.{name}") for name in (*LINE_KEY, "lane")),
-        F.col("line.delivered") >= delivered - reach,
-        F.col("line.delivered") <= delivered + reach,
-    ]
-    matches = lines.join(discounts, condition).select(
-        "line.order_id",
-        "line.lineitem_id",
-        "restaurant_id",
-        "option_name",
-        "amount",
-        F.col("line.ingest_dt").alias("line_ingest_dt"),
-        F.col("discount.ingest_dt").alias("option_ingest_dt"),
-        month_of("discount.ingest_dt").alias("month"),
+        .where(F.col("batch_id") == batch_id)
+        .where(F.abs(F.datediff("line_ingest_dt", "option_ingest_dt")) <= within_days)
+        .transform(repeated)
     )
-    return run.append_to(matches, table, timed=False)

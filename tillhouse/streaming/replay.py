@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_literal
 from tillhouse.schemas import conform
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.live import LiveTable
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.catalogue import STREAMS, start_stream
-from tillhouse.streaming.runs import Inbox
+from tillhouse.streaming.runs import Inbox, await_stream
 
 
 def _deliveries(rows: DataFrame, inbox: Inbox, count: int) -> list[DataFrame]:
@@ -26,7 +27,9 @@ def _deliveries(rows: DataFrame, inbox: Inbox, count: int) -> list[DataFrame]:
     return [rows.where(day.isNull() | (day <= ends[0])), *later]
 
 
-def replay(house: Lakehouse, name: str, history: Sequence[DataFrame], deliveries: int = 3) -> Table:
+def replay(
+    house: Lakehouse, name: str, history: Sequence[DataFrame], deliveries: int = 3
+) -> Table | LiveTable:
     """Deliver ``history`` to the stream's inboxes, in their order, and return the stream's table.
 
     After each delivery the stream is resumed from its checkpoint, catches up and stops.
@@ -39,5 +42,5 @@ def replay(house: Lakehouse, name: str, history: Sequence[DataFrame], deliveries
     for number in range(deliveries):
         for path, parts in waiting.items():
             parts[number].write.parquet(path, mode="append")
-        start_stream(house, name).awaitTermination()
+        await_stream(start_stream(house, name))
     return stream.table(house)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import Key
 from tillhouse.session import settings
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.live import LiveTable
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Table
 
@@ -33,6 +33,21 @@ EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
+class LateRowsError(RuntimeError):
+    """A stream that needs its input in order of dates got rows that it could no longer use."""
+
+
+def await_stream(query: StreamingQuery, poll_seconds: int = 10) -> None:
+    """Wait for the stream to end. If it has left out rows for being late, stop it and raise."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(poll_seconds)
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if late := sum(state.numRowsDroppedByWatermark for state in states):
+            query.stop()
+            raise LateRowsError(f"{late} group(s) of rows came after their days were closed")
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A kind of arriving rows: its folder's name, its schema and the date it arrives by."""
@@ -72,11 +87,11 @@ class StreamRun:
     def each_batch(
         self,
         rows: DataFrame,
-        handle: Callable[[DataFrame], None],
+        handle: Callable[[DataFrame, int], None],
         mode: str = "update",
         upkeep: Callable[[], object] | None = None,
     ) -> StreamingQuery:
-        """Call ``handle`` with each batch, computed once. It must tolerate a replayed batch.
+        """Call ``handle`` with each batch, computed once, and its number. It must tolerate a replay.
 
         ``upkeep`` runs now and then between batches, when nothing else is writing.
         """
@@ -84,27 +99,27 @@ class StreamRun:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # A stream's own session turns adaptive execution off, so the batch moves to ours.
             with staged(rows.sparkSession, batch) as stored:
-                handle(stored)
+                handle(stored, batch_id)
             if upkeep and (batch_id + 1) % self.batches_per_upkeep == 0:
                 upkeep()
 
         with _ONE_START_AT_A_TIME:
             return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
 
-    def upsert_into(self, totals: DataFrame, table: Table, on: Key) -> StreamingQuery:
+    def upsert_into(self, totals: DataFrame, table: LiveTable) -> StreamingQuery:
         """Keep a table equal to a streaming aggregation.
 
         Changed keys are written with their whole totals, not increments, so replays count once.
         """
-        return self.each_batch(totals, lambda changed: table.upsert(changed, on))
+        return self.each_batch(totals, table.record)
 
-    def append_to(self, rows: DataFrame, table: Table, *, timed: bool) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append final rows through Spark's file sink, whose log makes each batch count once.
 
-        ``timed`` rows become final as the watermark moves, so they need batches without input too.
+        Rows become final as the watermark moves, so they need batches without input too.
         """
         writer = rows.select(*table.schema.names).writeStream.partitionBy(table.partition_by)
-        with _ONE_START_AT_A_TIME, settings(rows.sparkSession, {EMPTY_BATCHES: str(timed)}):
+        with _ONE_START_AT_A_TIME, settings(rows.sparkSession, {EMPTY_BATCHES: "true"}):
             return self._start(rows, writer.format("parquet").option("path", table.path))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
