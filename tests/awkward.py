@@ -219,6 +219,19 @@ def _suites() -> list[dict]:
     ]
 
 
+def _trial(random: Random) -> list[dict]:
+    return [
+        {
+            "assignment_id": number,
+            "customer_id": _sometimes(random, 0.1, random.choice([None, "C1"]), f"c{number % 100}"),
+            "assigned_date": date(2026, 1, 1) + timedelta(days=28 * (number // 100)),
+            "offered": random.choice([True, False] * 5 + [None]),
+            "revenue_net": random.choice([0.0, 0.0, 7.7, 12.5, 999.99, None]),
+        }
+        for number in range(203)
+    ]
+
+
 def tables(seed: int) -> dict[str, pa.Table]:
     """All source tables, the same for the same seed."""
     random = Random(seed)
@@ -244,6 +257,7 @@ def tables(seed: int) -> dict[str, pa.Table]:
         "revenue_frames": pa.Table.from_pylist(frames),
         "quality_suites": pa.Table.from_pylist(_suites()),
         "date_dim": pa.Table.from_pylist(_calendar(random)),
+        "discount_trial": table(_trial(random), schemas.DISCOUNT_TRIAL),
     }
 
 

@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same, run_sql
-from tests.rows import day, fact, facts, line, raw_items
+from tests.compare import assert_rows, assert_same, run_sql
+from tests.rows import day, fact, facts, frame, line, raw_items
 from tillhouse.models import churn, forecast, recommendations, uplift, value
 from tillhouse.operators.silver import type_items
 from tillhouse.plans import inputs, models
+from tillhouse.schemas import DISCOUNT_TRIAL
 from tillhouse.sources.datasets import order_history
 
 
@@ -45,7 +46,8 @@ def test_churn_is_ranked_as_well_as_by_recency_and_is_calibrated(spark, sample_d
     area = area_under_roc(result.churn_probability, result.churned)
     assert area > area_under_roc(idle, result.churned)
     assert ((result.churn_probability - result.churned) ** 2).mean() < result.churned.var(ddof=0)
-    assert churn.churn_quality(rows)["area_under_roc"] == pytest.approx(area, abs=0.002)
+    quality = churn.churn_quality(rows.withColumn("churn_fitted", F.lit(True)))
+    assert quality["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 def test_value_predictions_beat_the_mean_and_find_the_best_customers(spark, sample_dir):
@@ -122,12 +124,28 @@ def test_recommendations_are_untried_and_beat_popularity(spark, sample_dir):
     assert len(chosen & later) > len(by_popularity & later)
 
 
-def test_items_beyond_the_modelled_ones_fill_the_remaining_places(spark):
+def test_an_item_beyond_the_first_thousands_is_recommended_on_merit(spark):
+    crowd = [(f"c{n}", f"common {item}") for item in range(2100) for n in range(item % 3, 18, 3)]
+    niche = [(f"fan {n}", f"rare {item}") for item in range(5) for n in range(5) if n != item] * 8
+    lines = type_items(raw_items(*(line("o", user_id=c, item_name=i) for c, i in crowd + niche)))
+    firsts = recommendations.recommend_items(lines, day(1), size=1).where("customer_id LIKE 'fan%'")
+    assert_rows(firsts, [(f"fan {n}", 1, f"rare {n}") for n in range(5)])
+
+
+def test_recommendations_do_not_depend_on_the_page_size(spark):
     tried = {"all": "abcdefgh", "most": "abcdf", "some": "abc", "few": "ab", "one": "a"}
     lines = [line("o", user_id=name, item_name=item) for name in tried for item in tried[name]]
-    result = recommendations.recommend_items(type_items(raw_items(*lines)), day(1), 4, modelled=2)
-    lists = table(result, "customer_id", "item_rank").item.groupby("customer_id").agg("".join)
-    assert lists.to_dict() == {"most": "egh", "some": "dfeg", "few": "cdfe", "one": "bcdf"}
+    arguments = type_items(raw_items(*lines)), day(1), 4, recommendations.TasteModel(passes=1)
+    paged = recommendations.recommend_items(*arguments, page_items=3)
+    assert_same(paged, recommendations.recommend_items(*arguments))
+    assert_rows(paged.groupBy("customer_id").count(), [("most", 3), ("some", 4), ("few", 4), ("one", 4)])
+
+
+@pytest.mark.parametrize("customers", [4, 49, 50])
+def test_models_are_fitted_on_however_few_examples(spark, customers):
+    rows = [fact(customer=f"c{n}", on=on) for n in range(customers) for on in (1, 100, 200)[: 1 + n % 3]]
+    assert churn.predict_churn(facts(*rows), day(200)).first().churn_fitted
+    assert value.predict_value(facts(*rows), day(200)).first().value_fitted
 
 
 @pytest.mark.parametrize("model", ["churn", "value", "forecast", "recommendations"])
@@ -160,7 +178,7 @@ def uplift_with_planted(effects: dict[str, float]) -> pd.DataFrame:
             flags = {"has_discount": discounted, "is_loyalty_member": kind == "member"}
             on = 50 * visit + int(random.integers(15))
             rows.append(fact(customer=f"{kind} {number}", on=on, net=round(net, 2), **flags))
-    return table(uplift.discount_uplift(facts(*rows)), "customer_id")
+    return table(uplift.observed_uplift(facts(*rows)).estimates, "customer_id")
 
 
 def test_no_offer_is_advised_where_discounts_have_no_effect(spark):
@@ -177,3 +195,16 @@ def test_uplift_finds_a_planted_effect_though_big_spenders_get_most_discounts(sp
     assert len(result) == 800
     assert found.expected_uplift.to_dict() == pytest.approx(effects, abs=1.0)
     assert found.worth_offering.to_dict() == {"member": 1, "other": 0}
+
+
+def test_uplift_from_a_trial_beats_a_constant_effect_on_held_out_customers(spark):
+    random, history, tosses = np.random.default_rng(7), [], []
+    for number in range(600):
+        name, member, offered = f"c{number}", number % 2 == 0, bool(random.random() < 0.5)
+        history += [fact(customer=name, on=int(on), is_loyalty_member=member) for on in random.integers(1, 90, 3)]
+        paid = 30 + offered * (8 if member else -3) + random.normal(0, 2)
+        tosses.append(dict(zip(DISCOUNT_TRIAL.names, (number, name, day(90), offered, paid), strict=True)))
+    estimates, quality = uplift.trial_uplift(facts(*history), frame(DISCOUNT_TRIAL, tosses * 2))
+    assert_rows(estimates.where("worth_offering").select("customer_id"), [(f"c{n}",) for n in range(0, 600, 2)])
+    assert quality["loss"] < quality["constant_effect_loss"] < quality["no_effect_loss"]
+    assert quality["effect_if_ranked_high"] == pytest.approx(8, abs=1)

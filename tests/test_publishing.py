@@ -100,6 +100,7 @@ def test_backtests_leave_a_record_of_their_quality(filled):
     assert status(filled, "backtest") == 0
     record = predictions.quality_table(filled).read()
     assert {row.model for row in record.collect()} == set(predictions.BACKTESTS)
+    assert_rows(record.where("metric = 'model_fitted'").select("value"), [(0.0,), (0.0,)])
     # The one customer known 90 days before the end had just spent 5, and then spent nothing.
     assert_rows(record.where("metric = 'absolute_error'").select("value"), [(5.0,)])
 

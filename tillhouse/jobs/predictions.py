@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import date_literal, today
 from tillhouse.marts.locations import dated_location_orders
-from tillhouse.models import churn, forecast, recommendations, value
+from tillhouse.models import churn, forecast, recommendations, uplift, value
 from tillhouse.models.holdout import Quality, cutoff_before
 from tillhouse.operators.snapshots import customer_orders
 from tillhouse.schemas import DATE, DOUBLE, TEXT, schema_of
@@ -48,11 +48,15 @@ def backtest(house: Lakehouse, model: str, *inputs: DataFrame) -> DataFrame:
     """Predict the held-out days, log and record the model's quality, and return the predictions."""
     predict, assess = BACKTESTS[model]
     rows = materialise(predict(*inputs))
-    quality = assess(rows)
-    log.info("The %s model on the held-out days: %s", model, quality)
+    record_quality(house, model, assess(rows))
+    return rows
+
+
+def record_quality(house: Lakehouse, model: str, quality: Quality) -> None:
+    """Log a model's held-out quality and add it to the lakehouse's record."""
+    log.info("The %s model on held-out data: %s", model, quality)
     entries = [(model, metric, result, today()) for metric, result in quality.items()]
     quality_table(house).append(small_frame(house.spark, entries, BACKTEST_QUALITY))
-    return rows
 
 
 def backtest_all(house: Lakehouse, facts: DataFrame, lines: DataFrame, calendar: DataFrame) -> None:
@@ -90,3 +94,15 @@ def predict_items(house: Lakehouse, lines: DataFrame) -> DataFrame:
     """Store and return untried items for each customer, from the typed lines delivered so far."""
     cutoff = cutoff_before(lines, "ingest_dt", 0)
     return _file_under(house, "items", cutoff, recommendations.recommend_items(lines, cutoff))
+
+
+def predict_uplift(house: Lakehouse, facts: DataFrame, trial: DataFrame | None = None) -> DataFrame:
+    """Store and return what a discount would bring per customer, and record the held-out quality.
+
+    It is learned from the randomised ``trial`` if there is one, and else from past discounts.
+    """
+    name = "observed_uplift" if trial is None else "trial_uplift"
+    fit = uplift.observed_uplift(facts) if trial is None else uplift.trial_uplift(facts, trial)
+    record_quality(house, name, fit.quality)
+    cutoff = cutoff_before(customer_orders(facts), "order_date", 0)
+    return _file_under(house, name, cutoff, fit.estimates)

@@ -29,6 +29,8 @@ def predict_churn(facts: DataFrame, cutoff: date | None, horizon: int = RISK_DAY
     """The ``churn_probability`` of every customer known at ``cutoff``.
 
     The model learns from the ``horizon`` days that end with the cutoff, and sees nothing after it.
+    If those show only one outcome or none, no fit exists: idle days alone decide, and ``churn_fitted``
+    is false.
     """
     examples = holdout.customer_examples(facts, cutoff, horizon).withColumns(
         {
@@ -38,7 +40,8 @@ def predict_churn(facts: DataFrame, cutoff: date | None, horizon: int = RISK_DAY
     )
     training, scored = examples.where("training"), examples.where("NOT training")
     count, churned = training.agg(row_count(), F.count_if(F.col("label") == 1)).first()
-    if count < holdout.MIN_EXAMPLES or churned in (0, count):
+    fitted = 0 < churned < count
+    if not fitted:
         probability = (F.col("idle_days") + 1) / (F.col("idle_days") + 1 + horizon)
     else:
         model = LogisticRegression(regParam=1e-3, tol=1e-7).fit(training)
@@ -47,6 +50,7 @@ def predict_churn(facts: DataFrame, cutoff: date | None, horizon: int = RISK_DAY
         "customer_id",
         date_literal(cutoff).alias("cutoff_date"),
         probability.alias("churn_probability"),
+        F.lit(fitted).alias("churn_fitted"),
     )
 
 
@@ -67,6 +71,7 @@ def churn_quality(backtest: DataFrame) -> holdout.Quality:
     errors = rows.agg(
         F.avg((F.col("churn_probability") - F.col("label")) ** 2).alias("squared_error"),
         F.var_pop("label").alias("baseline_squared_error"),
+        F.min("churn_fitted").cast("double").alias("model_fitted"),
     ).first()
     ranking = BinaryClassificationEvaluator(rawPredictionCol="churn_probability")
     area = ranking.evaluate(rows) if errors.baseline_squared_error else None

@@ -16,9 +16,6 @@ from tillhouse.sources.scratch import materialise
 
 Quality = dict[str, float | None]
 
-# With fewer examples than this, a fixed rule is safer than a fitted model.
-MIN_EXAMPLES = 50
-
 
 def cutoff_before(rows: DataFrame, day: str, days: int) -> date | None:
     """The date that holds out the last ``days`` of a date column; None without rows."""

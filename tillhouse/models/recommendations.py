@@ -1,8 +1,10 @@
 """Untried menu items for each customer, from a mixture of tastes.
 
-A taste is a distribution over the menu, and each customer follows one of a few tastes. They are
-fitted by expectation maximisation: in each pass, tasks weigh their own customers against the tastes
-and Spark sums the evidence. Only the tastes, a fixed number of values, leave the executors.
+A taste is a distribution over the whole menu, and each customer follows one of a few tastes. They are
+fitted by expectation maximisation, with the tastes in a table that is joined on the item.
+
+Customers then go through the menu a page at a time, likeliest items first, and keep their best. One is
+done once no item on a later page can beat those, so the result is exact for a menu of any size.
 """
 
 from __future__ import annotations
@@ -11,169 +13,193 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import known, row_count
 from tillhouse.functions.dates import date_literal
 from tillhouse.marts.menu import named_lines
 from tillhouse.models import holdout
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordering import with_rank
 from tillhouse.sources.scratch import materialise
 
 HOLDOUT_DAYS = 28
 
-# The tastes cover this many of the most popular items. Rarer names follow them by popularity.
-MODELLED_ITEMS = 2_048
-
-# Repeat purchases are habit as much as taste, so a line counts half, and no account for more than
-# this in all, which keeps shared accounts from becoming tastes of their own.
-LINE_WEIGHT, MAX_CUSTOMER_WEIGHT = 0.5, 20.0
-
-# Each taste starts with this much weight spread by overall popularity.
-PRIOR_WEIGHT = 25.0
+_SHORTLIST = "customer_id string, places array<long>, scores array<double>, done boolean"
+_CUSTOMERS_AT_ONCE = 512
 
-
-@dataclass(frozen=True)
-class Tastes:
-    """How common each taste is, and its chance of each item slot; slot 0 is the most popular."""
-
-    shares: np.ndarray
-    chances: np.ndarray
-
-    def _read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The batch's customer-by-item weights, and how likely each customer has each taste."""
-        slots = batch.column("slots")
-        weights = np.zeros((len(batch), self.chances.shape[1]))
-        customers = np.repeat(np.arange(len(batch)), slots.value_lengths())
-        weights[customers, slots.flatten()] = batch.column("weights").flatten()
-        fit = weights @ np.log(self.chances).T + np.log(self.shares)
-        odds = np.exp(fit - fit.max(axis=1, keepdims=True))
-        return weights, odds / odds.sum(axis=1, keepdims=True)
-
-    def evidence(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's summed weight per taste and slot; the slot after the last counts customers."""
-        sums = np.zeros((len(self.shares), self.chances.shape[1] + 1))
-        for batch in batches:
-            weights, membership = self._read(batch)
-            sums += np.column_stack([membership.T @ weights, membership.sum(axis=0)])
-        yield pa.record_batch({"cell": np.arange(sums.size), "weight": sums.ravel()})
-
-    def best_untried(self, batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
-        """Up to ``size`` slots per customer that they haven't tried, likeliest first."""
-        weights, membership = self._read(batch)
-        scores = np.where(weights > 0, -1.0, membership @ self.chances)
-        best = np.argsort(-scores.round(12), axis=1, kind="stable")[:, :size]
-        customers, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-        return pa.record_batch(
-            {
-                "customer_id": batch.column("customer_id").take(customers),
-                "item_rank": (places + 1).astype(np.int32),
-                "slot": best[customers, places].astype(np.int32),
-            }
-        )
-
-
-# Tasks receive the class with its values, so executors don't need this package installed.
+# Tasks receive the functions by value, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fit_tastes(
-    baskets: DataFrame, popularity: np.ndarray, count: int = 12, passes: int = 8, seed: int = 1
-) -> Tastes:
-    """Fit ``count`` tastes to ``slots`` and ``weights``, starting near overall ``popularity``."""
-
-    def normalised(values: np.ndarray) -> np.ndarray:
-        return values / values.sum(axis=-1, keepdims=True)
-
-    prior = PRIOR_WEIGHT * normalised(popularity)
-    variation = np.random.default_rng(seed).gamma(4.0, size=(count, len(popularity)))
-    tastes = Tastes(np.full(count, 1 / count), normalised(prior * variation))
-    purchases = baskets.select("slots", "weights")
-    for _ in range(passes):
-        cells = purchases.mapInArrow(tastes.evidence, "cell long, weight double")
-        summed = cells.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
-        sums = summed.sort_by("cell").column("weight").to_numpy().reshape(count, -1)
-        tastes = Tastes(normalised(sums[:, -1] + 1), normalised(sums[:, :-1] + prior))
-    return tastes
+@dataclass(frozen=True)
+class TasteModel:
+    """The model's parameters.
+
+    Repeat purchases are habit as much as taste, so a line counts ``line_weight``. An account's lines are
+    all used, but scaled to ``max_customer_weight`` in total, which keeps shared accounts from becoming
+    tastes of their own. Each taste starts with ``prior_weight`` spread by overall popularity.
+    """
+
+    tastes: int = 12
+    passes: int = 8
+    line_weight: float = 0.5
+    max_customer_weight: float = 20.0
+    prior_weight: float = 25.0
+
+    def each(self, template: str) -> list[str]:
+        """A column name or SQL expression for each taste, whose number replaces ``#``."""
+        return [template.replace("#", str(taste)) for taste in range(self.tastes)]
+
+
+def _fit(model: TasteModel, tried: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``chance_<taste>``, and each customer's ``member_<taste>``."""
+    prior = (row_count() * model.prior_weight / tried.count()).alias("prior")
+    varied = model.each("prior * (0.2 + pmod(xxhash64(item, #), 1600) / 1000) AS mass_#")
+    masses = materialise(tried.groupBy("item").agg(prior).selectExpr("item", *varied))
+    followers = [1.0] * model.tastes
+    totals = masses.selectExpr(*model.each("sum(mass_#)")).first()
+    for done in range(model.passes + 1):
+        scaled = (F.col(f"mass_{taste}") / total for taste, total in enumerate(totals))
+        chances = masses.select("item", *scaled).toDF("item", *model.each("chance_#"))
+        members = _memberships(model, tried, chances, followers)
+        if done < model.passes:
+            evidence = model.each("sum(weight * member_#) AS mass_#")
+            evidence += model.each("sum(share * member_#) AS followers_#")
+            masses = materialise(
+                lookup(tried, members, ["customer_id"], "inner")
+                .groupBy("item")
+                .agg(prior, *map(F.expr, evidence))
+                .selectExpr("item", *model.each("mass_# + prior AS mass_#"), *model.each("followers_#"))
+            )
+            sums = masses.selectExpr(*model.each("sum(mass_#)"), *model.each("sum(followers_#) + 1"))
+            totals, followers = np.reshape(sums.first(), (2, -1)).tolist()
+    return chances, members
+
+
+def _memberships(
+    model: TasteModel, tried: DataFrame, chances: DataFrame, followers: list[float]
+) -> DataFrame:
+    """How likely each customer is to follow each taste, given about how many others do."""
+    fits = [f"sum(weight * ln(chance_{n})) + ln({size}D) AS fit_{n}" for n, size in enumerate(followers)]
+    best = f"array_max(array({', '.join(model.each('fit_#'))}))"
+    all_odds = " + ".join(model.each("odds_#"))
+    return (
+        lookup(tried, chances, ["item"], "inner")
+        .groupBy("customer_id")
+        .agg(*map(F.expr, fits))
+        .withColumn("best", F.expr(best))
+        .selectExpr("customer_id", *model.each("exp(fit_# - best) AS odds_#"))
+        .selectExpr("customer_id", *model.each(f"odds_# / ({all_odds}) AS member_#"))
+    )
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
     return named_lines(lines, "customer_id", "order_date")
 
 
+def _weighted_purchases(model: TasteModel, lines: DataFrame) -> DataFrame:
+    """Per customer and item, its ``share`` of their lines and its ``weight`` as evidence."""
+    tried = materialise(lines.groupBy("customer_id", "item").agg(row_count().alias("lines")))
+    sizes = tried.groupBy("customer_id").agg(F.sum("lines").alias("all_lines"))
+    share = F.col("lines") / F.col("all_lines")
+    weight = F.least(F.col("lines") * model.line_weight, share * model.max_customer_weight)
+    weighted = lookup(tried, sizes, ["customer_id"], "inner")
+    return weighted.select("customer_id", "item", share.alias("share"), weight.alias("weight"))
+
+
 def recommend_items(
-    lines: DataFrame, cutoff: date | None, size: int = 5, modelled: int = MODELLED_ITEMS
+    lines: DataFrame,
+    cutoff: date | None,
+    size: int = 5,
+    model: TasteModel = TasteModel(),
+    page_items: int = 2_048,
 ) -> DataFrame:
-    """The best ``size`` untried items per customer, from the typed lines dated up to ``cutoff``."""
-    tried = materialise(
-        _purchases(lines)
-        .where(F.col("order_date") <= date_literal(cutoff))
-        .groupBy("customer_id", "item")
-        .agg(row_count().alias("lines"))
-    )
-    buyers = tried.groupBy("item").agg(row_count().alias("buyers"), F.lit(0).alias("menu"))
-    ranked = with_rank(materialise(buyers), ["menu"], [-F.col("buyers"), "item"], "place")
-    menu = materialise(ranked.select("item", "buyers", (F.col("place") - 1).alias("slot")))
-    popular = menu.where(F.col("slot") < modelled).select("slot", "buyers").collect()
-    if not popular:
-        return tried.select("customer_id", F.lit(1).alias("item_rank"), "item")
+    """The best ``size`` untried items per customer, from the typed lines dated up to ``cutoff``.
 
-    tried = lookup(tried, menu.drop("buyers"), ["item"], "inner")
-    baskets = materialise(_baskets(tried, modelled))
-    tastes = fit_tastes(baskets, np.array([row.buyers for row in sorted(popular)], dtype=float))
-    chosen = baskets.mapInArrow(
-        lambda batches: (tastes.best_untried(batch, size) for batch in batches),
-        "customer_id string, item_rank int, slot int",
+    ``page_items`` bounds what a task holds of the menu, and doesn't affect the result.
+    """
+    training = _purchases(lines).where(F.col("order_date") <= date_literal(cutoff))
+    tried = materialise(_weighted_purchases(model, training))
+    if tried.isEmpty():
+        return tried.select("customer_id", F.lit(1).alias("item_rank"), "item")
+    chances, members = _fit(model, tried)
+    menu = chances.select("item", F.array(*model.each("chance_#")).alias("chances"), F.lit(0).alias("menu"))
+    menu = materialise(with_rank(menu, ["menu"], [-_rounded(F.array_max("chances")), "item"], "place"))
+    tried = lookup(tried, menu.select("item", "place"), ["item"], "inner")
+    members = members.select("customer_id", F.array(*model.each("member_#")).alias("membership"))
+
+    waiting = members.withColumns(
+        {"places": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")}
     )
-    if len(popular) == modelled:
-        chosen = chosen.unionByName(_from_rare_items(baskets, tried, menu.count(), size, modelled))
-    return lookup(chosen, menu, ["slot"], "inner").select("customer_id", "item_rank", "item")
+    finished: list[DataFrame] = []
+    while not finished or not waiting.isEmpty():
+        first = 1 + len(finished) * page_items
+        shortlists = _read_page(waiting, tried, menu, first, first + page_items - 1, size)
+        finished.append(shortlists.where("done"))
+        waiting = shortlists.where("NOT done").join(members, "customer_id")
+    chosen = union_all(finished).select("customer_id", F.posexplode("places").alias("at", "place"))
+    return lookup(chosen, menu, ["place"], "inner").selectExpr("customer_id", "at + 1 AS item_rank", "item")
 
 
-def _baskets(tried: DataFrame, modelled: int) -> DataFrame:
-    """Per customer, their at most ``modelled`` slots with weights, and a count of rarer items."""
-    is_modelled = F.col("slot") < modelled
-    scale = F.least(F.lit(LINE_WEIGHT), MAX_CUSTOMER_WEIGHT / F.col("all_lines"))
-    return (
-        tried.groupBy("customer_id")
-        .agg(
-            F.collect_list(F.when(is_modelled, F.struct("slot", "lines"))).alias("entries"),
-            F.sum("lines").alias("all_lines"),
-            F.count_if(~is_modelled).alias("rare_items"),
-        )
-        .select(
-            "customer_id",
-            F.col("entries.slot").alias("slots"),
-            F.transform("entries.lines", lambda lines: lines * scale).alias("weights"),
-            "rare_items",
-        )
-    )
+def _rounded(chance: Column) -> Column:
+    """A chance without the last digits, which depend on the order of summing."""
+    return F.round(chance, 12)
 
 
-def _from_rare_items(
-    baskets: DataFrame, tried: DataFrame, menu_size: int, size: int, modelled: int
+def _read_page(
+    customers: DataFrame, tried: DataFrame, menu: DataFrame, first: int, last: int, size: int
 ) -> DataFrame:
-    """The remaining places of customers who have tried almost every modelled item."""
-    # However many rare items someone has tried, enough untried ones lie among that many more slots.
-    last_slot = F.least(modelled + F.col("rare_items") + size, F.lit(menu_size)).cast("int")
-    candidates = F.sequence(F.lit(modelled), last_slot)
-    by_popularity = Window.partitionBy("customer_id").orderBy("slot")
-    return (
-        baskets.withColumn("filled", modelled - F.size("slots"))
-        .where(F.col("filled") < size)
-        .select("customer_id", "filled", F.explode(candidates).alias("slot"))
-        .join(tried, ["customer_id", "slot"], "left_anti")
-        .withColumn("place", F.row_number().over(by_popularity))
-        .where(F.col("place") <= size)
-        .select("customer_id", (F.col("filled") + F.col("place")).alias("item_rank"), "slot")
-        .where(F.col("item_rank") <= size)
-    )
+    """The customers' shortlists after the items from place ``first`` to ``last``."""
+    on_page = F.col("place").between(first, last)
+    page = np.array([row.chances for row in menu.where(on_page).orderBy("place").collect()])
+    later = menu.where(F.col("place") > last)
+    ceilings = later.agg(*(F.max(F.col("chances")[taste]) for taste in range(page.shape[1]))).first()
+    ceilings = np.array([-1.0 if ceiling is None else ceiling for ceiling in ceilings])
+    known_items = tried.where(on_page).groupBy("customer_id").agg(F.collect_list("place").alias("tried"))
+    rows = customers.join(known_items, "customer_id", "left")
+    return materialise(rows.mapInArrow(partial(_shortlists, page, first, ceilings, size), _SHORTLIST))
+
+
+def _shortlists(
+    page: np.ndarray, first: int, ceilings: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge a page into each shortlist. ``ceilings`` are each taste's best chances on later pages."""
+    for whole in batches:
+        for start in range(0, len(whole), _CUSTOMERS_AT_ONCE):
+            batch = whole.slice(start, _CUSTOMERS_AT_ONCE)
+            customers = np.arange(len(batch))
+            membership = batch["membership"].flatten().to_numpy().reshape(len(batch), -1)
+            # The first columns hold the shortlist so far, so that ties go to the earlier place.
+            scores = np.hstack([np.full((len(batch), size), -1.0), (membership @ page.T).round(12)])
+            places = np.tile(np.arange(first - size, first + len(page)), (len(batch), 1))
+            held = np.arange(size) < batch["places"].value_lengths().to_numpy()[:, None]
+            scores[:, :size][held] = batch["scores"].flatten()
+            places[:, :size][held] = batch["places"].flatten()
+            triers = np.repeat(customers, batch["tried"].value_lengths().fill_null(0))
+            scores[triers, batch["tried"].flatten().to_numpy() - first + size] = -1
+
+            best_places, best_scores = np.empty((len(batch), size), int), np.empty((len(batch), size))
+            for rank in range(size):
+                best = customers, scores.argmax(axis=1)
+                best_places[:, rank], best_scores[:, rank] = places[best], scores[best]
+                scores[best] = -1
+            found = best_scores >= 0
+            bounds = np.append(0, found.sum(axis=1).cumsum())
+            yield pa.record_batch(
+                {
+                    "customer_id": batch["customer_id"],
+                    "places": pa.ListArray.from_arrays(bounds, best_places[found]),
+                    "scores": pa.ListArray.from_arrays(bounds, best_scores[found]),
+                    "done": best_scores[:, -1] >= (membership @ ceilings).round(12),
+                }
+            )
 
 
 def backtest_recommendations(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:

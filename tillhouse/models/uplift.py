@@ -1,16 +1,18 @@
 """How much extra net revenue a discount would cause for each customer.
 
-A visit is a customer's day with orders. Its outcome is their net revenue on that day and the days
-after, so the discount's own cost is included. Discounts weren't given at random, so the outcome and
-the chance of a discount are first predicted from the customer's earlier history, and the effect is
-fitted to what those predictions leave unexplained: the R-learner of Nie and Wager (2021).
+The outcome and the chance of a discount are first predicted from the customer's earlier history, and
+the effect is fitted to what those predictions leave unexplained: the R-learner of Nie and Wager (2021).
+Customers are dealt into folds, and no prediction or assessment uses a customer's own fold.
 
-This is causal only as far as that history explains who got a discount. Confirm it with a trial
-before committing a budget.
+It learns best from a randomised trial. Without one it can learn from past visits, each a customer's day
+with orders, whose outcome is their net revenue on that day and the days after. That is causal only as
+far as the history explains who got a discount.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -22,11 +24,14 @@ from tillhouse.functions.columns import ratio, row_count, zero_if_null
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.money import total_or_zero
 from tillhouse.marts.measures import ever_loyal
+from tillhouse.marts.trials import recorded_tosses
 from tillhouse.models import holdout
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.snapshots import customer_orders
 from tillhouse.sources.scratch import cached, materialise
 
 OUTCOME_DAYS = 30
+FOLDS = 2
 
 # An offer is advised if the uplift lies this many standard errors above 0: one-sided 97.5%.
 STANDARD_ERRORS_NEEDED = 1.96
@@ -36,6 +41,17 @@ TRAITS = ["recency", "recent_visits", "discount_share", "member"]
 CONTROLS = [*TRAITS, "experience", "usual_spend", "recent_revenue"]
 
 
+class Uplift(NamedTuple):
+    """Per customer the ``expected_uplift``, net of the discount's cost, and the held-out quality.
+
+    Spending is noisy, so an offer is ``worth_offering`` only if the uplift clearly exceeds its
+    ``standard_error``. Both are null if no fit exists, because a fold lacks one of the two arms.
+    """
+
+    estimates: DataFrame
+    quality: holdout.Quality
+
+
 def _visits(facts: DataFrame, outcome_days: int) -> DataFrame:
     """Each visit with the history before it and its outcome, and per customer one ``upcoming``."""
     orders = customer_orders(facts)
@@ -75,21 +91,31 @@ def _visits(facts: DataFrame, outcome_days: int) -> DataFrame:
     )
 
 
-def _residuals(training: DataFrame) -> DataFrame:
-    """Per visit, the ``surprise`` of its discount and the ``unexplained`` part of its outcome."""
+def _residuals(examples: DataFrame) -> DataFrame:
+    """Per example, the ``surprise`` of its discount and the ``unexplained`` part of its outcome."""
     # Outcomes scatter in proportion to a customer's spend, most of all for shared accounts.
     weight = 1 / F.pow(1 + F.abs("recent_revenue") / 100, 2)
     controls = holdout.feature_vector([F.col(name) for name in CONTROLS])
     classifier = LogisticRegression(labelCol="discounted", weightCol="weight", regParam=1e-4)
     regression = LinearRegression(labelCol="outcome", weightCol="weight", regParam=1e-3)
-    with cached(training.withColumns({"features": controls, "weight": weight})) as rows:
-        with_chance = classifier.fit(rows).transform(rows).drop("prediction")
-        predicted = regression.fit(rows).transform(with_chance)
-        surprise = (F.col("discounted") - vector_to_array("probability")[1]).alias("surprise")
-        unexplained = (F.col("outcome") - F.col("prediction")).alias("unexplained")
-        return materialise(
-            predicted.select("customer_id", "weight", *TRAITS, surprise, unexplained)
-        )
+    surprise = (F.col("discounted") - vector_to_array("probability")[1]).alias("surprise")
+    unexplained = (F.col("outcome") - F.col("prediction")).alias("unexplained")
+    with cached(examples.withColumns({"features": controls, "weight": weight})) as rows:
+        folds = []
+        for others, own in _folds(rows):
+            with_chance = classifier.fit(others).transform(own).drop("prediction")
+            predicted = regression.fit(others).transform(with_chance)
+            folds.append(predicted.select("customer_id", "weight", *TRAITS, surprise, unexplained))
+        return materialise(union_all(folds))
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS))
+
+
+def _folds(rows: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """For each fold, the rows of the others and its own."""
+    return [(rows.where(_fold() != fold), rows.where(_fold() == fold)) for fold in range(FOLDS)]
 
 
 def _combination(terms: list[Column], factors: np.ndarray) -> Column:
@@ -101,16 +127,26 @@ def _summed_products(rows: DataFrame, left: list[Column], right: list[Column]) -
     return np.reshape(list(sums), (len(left), len(right)))
 
 
+def _terms() -> list[Column]:
+    return [F.lit(1.0), *map(F.col, TRAITS)]
+
+
+def _moments(residuals: DataFrame) -> np.ndarray:
+    """The normal equations of the effect's slopes, with their right-hand side as the last column."""
+    regressors = [F.col("surprise") * term for term in _terms()]
+    weighted = [F.col("weight") * regressor for regressor in regressors]
+    return _summed_products(residuals, weighted, [*regressors, F.col("unexplained")])
+
+
 def _fit_effect(residuals: DataFrame) -> tuple[Column, Column]:
     """A discount's effect and its standard error, as expressions over the :data:`TRAITS`.
 
     The fit is weighted least squares. A customer's visits overlap and resemble each other, so their
     errors are summed before they are squared (the cluster-robust sandwich estimate).
     """
-    terms = [F.lit(1.0), *map(F.col, TRAITS)]
+    terms, moments = _terms(), _moments(residuals)
     regressors = [F.col("surprise") * term for term in terms]
     weighted = [F.col("weight") * regressor for regressor in regressors]
-    moments = _summed_products(residuals, weighted, [*regressors, F.col("unexplained")])
     inverse = np.linalg.pinv(moments[:, :-1], rcond=1e-10)
     slopes = inverse @ moments[:, -1]
 
@@ -123,9 +159,9 @@ def _fit_effect(residuals: DataFrame) -> tuple[Column, Column]:
     return _combination(terms, slopes), F.sqrt(F.greatest(variance, F.lit(0.0)))
 
 
-def _within_experience(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Hold each trait to the range of the training visits; a linear effect means nothing beyond."""
-    ranges = training.agg(*(F.array(F.min(name), F.max(name)) for name in TRAITS)).first()
+def _within_experience(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """Hold each trait to the range of the examples; a linear effect means nothing beyond it."""
+    ranges = examples.agg(*(F.array(F.min(name), F.max(name)) for name in TRAITS)).first()
     return rows.withColumns(
         {
             name: F.least(F.greatest(name, F.lit(low)), F.lit(high))
@@ -134,23 +170,63 @@ def _within_experience(rows: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def discount_uplift(facts: DataFrame, outcome_days: int = OUTCOME_DAYS) -> DataFrame:
-    """Per customer, the ``expected_uplift`` of a discount on their next visit, net of its cost.
+def _held_out_quality(residuals: DataFrame) -> holdout.Quality:
+    """The loss of effects fitted without each fold, beside that of one effect for all and of none.
 
-    Spending is noisy, so it is ``worth_offering`` only if the uplift clearly exceeds its
-    ``standard_error``. With too few visits with or without a discount, it is 0 with no error given.
+    Also the true effect among those whom they rank above the common one, and among the rest.
     """
-    visits = materialise(_visits(facts, outcome_days))
-    training, upcoming = visits.where("NOT upcoming"), visits.where("upcoming")
-    given = F.col("discounted") == 1
-    if min(training.agg(F.count_if(given), F.count_if(~given)).first()) < holdout.MIN_EXAMPLES:
-        uplift, error = F.lit(0.0), F.lit(None).cast("double")
-    else:
-        uplift, error = _fit_effect(_residuals(training))
-        upcoming = _within_experience(upcoming, training)
-    return upcoming.select(
+    scored = []
+    for others, own in _folds(residuals):
+        moments = _moments(others)
+        slopes = np.linalg.pinv(moments[:, :-1], rcond=1e-10) @ moments[:, -1]
+        common = F.lit(float(moments[0, -1] / moments[0, 0]))
+        scored.append(own.withColumns({"effect": _combination(_terms(), slopes), "common": common}))
+    losses = {"loss": "effect", "constant_effect_loss": "common", "no_effect_loss": "0"}
+    halves = {"effect_if_ranked_high": "effect > common", "effect_if_ranked_low": "effect <= common"}
+    measures = [
+        f"sum(weight * pow(unexplained - surprise * {effect}, 2)) / sum(weight) AS {name}"
+        for name, effect in losses.items()
+    ] + [
+        f"try_divide(sum(weight * surprise * unexplained) FILTER (WHERE {half}), "
+        f"sum(weight * surprise * surprise) FILTER (WHERE {half})) AS {name}"
+        for name, half in halves.items()
+    ]
+    return union_all(scored).selectExpr(*measures).first().asDict()
+
+
+def _estimate(examples: DataFrame, upcoming: DataFrame) -> Uplift:
+    fitted = examples.select(_fold(), "discounted").distinct().count() == 2 * FOLDS
+    uplift = error = F.lit(None).cast("double")
+    quality = {"model_fitted": float(fitted)}
+    if fitted:
+        residuals = _residuals(examples)
+        uplift, error = _fit_effect(residuals)
+        quality |= _held_out_quality(residuals)
+        upcoming = _within_experience(upcoming, residuals)
+    estimates = upcoming.select(
         "customer_id",
         uplift.alias("expected_uplift"),
         error.alias("standard_error"),
         F.coalesce(uplift > STANDARD_ERRORS_NEEDED * error, F.lit(False)).alias("worth_offering"),
     )
+    return Uplift(estimates, quality)
+
+
+def observed_uplift(facts: DataFrame, outcome_days: int = OUTCOME_DAYS) -> Uplift:
+    """The effect of a discount on each customer's next visit, learned from their past visits."""
+    visits = materialise(_visits(facts, outcome_days))
+    return _estimate(visits.where("NOT upcoming"), visits.where("upcoming"))
+
+
+def trial_uplift(facts: DataFrame, trial: DataFrame) -> Uplift:
+    """The effect of the trial's offer on each customer of ``facts``, in the trial or not.
+
+    It learns from what was known of the participants before the trial began. Those without any order
+    by then have no traits to learn from.
+    """
+    tosses = materialise(recorded_tosses(trial))
+    start = date_literal(tosses.agg(F.min("assigned_date")).first()[0])
+    before = _visits(facts.where(F.col("order_date") < start), 0).where("upcoming")
+    examples = tosses.selectExpr("customer_id", "double(offered) AS discounted", "revenue_net AS outcome")
+    examples = lookup(examples, before.select("customer_id", *CONTROLS), ["customer_id"], "inner")
+    return _estimate(materialise(examples), _visits(facts, 0).where("upcoming"))

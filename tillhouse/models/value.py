@@ -30,13 +30,16 @@ def predict_value(facts: DataFrame, cutoff: date | None, horizon: int = HORIZON_
     """The ``predicted_revenue`` of every customer known at ``cutoff``, never below 0.
 
     The model learns from the ``horizon`` days that end with the cutoff, and sees nothing after it.
+    If those show only one outcome or none, no fit exists: recent revenue is carried forward, and
+    ``value_fitted`` is false.
     """
     # Revenue varies in proportion to activity; unweighted, a few shared accounts would set the fit.
     examples = holdout.customer_examples(facts, cutoff, horizon).withColumns(
         {"features": holdout.feature_vector(_features()), "weight": 1 / (1 + F.col("orders_90d"))}
     )
     training, scored = examples.where("training"), examples.where("NOT training")
-    if training.count() < holdout.MIN_EXAMPLES:
+    fitted = bool(training.agg(F.min("next_revenue") < F.max("next_revenue")).first()[0])
+    if not fitted:
         scored = scored.withColumn("prediction", F.col("revenue_90d") * horizon / 90)
     else:
         regression = LinearRegression(
@@ -47,6 +50,7 @@ def predict_value(facts: DataFrame, cutoff: date | None, horizon: int = HORIZON_
         "customer_id",
         date_literal(cutoff).alias("cutoff_date"),
         F.greatest("prediction", F.lit(0.0)).alias("predicted_revenue"),
+        F.lit(fitted).alias("value_fitted"),
     )
 
 
@@ -68,6 +72,7 @@ def value_quality(backtest: DataFrame) -> holdout.Quality:
         rows.agg(
             F.avg(F.abs(F.col("predicted_revenue") - actual)).alias("absolute_error"),
             F.avg(F.abs(F.col("mean") - actual)).alias("baseline_absolute_error"),
+            F.min("value_fitted").cast("double").alias("model_fitted"),
         )
         .first()
         .asDict()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import churn, customers, loyalty, segments
+from tillhouse.marts import churn, customers, loyalty, segments, trials
 from tillhouse.operators import snapshots
 from tillhouse.plans import inputs
 from tillhouse.sources.catalog import publish_view
-from tillhouse.sources.datasets import order_history
+from tillhouse.sources.datasets import discount_trial, order_history
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +96,8 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_order_discount_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers who start with a discount come back as often as others."""
     return customers.first_order_discount_return(order_history(spark, data_dir))
+
+
+def discount_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the randomised discount did to net revenue, per round and customer segment."""
+    return trials.trial_readout(discount_trial(spark, data_dir), order_history(spark, data_dir))

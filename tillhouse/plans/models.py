@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import predictions
-from tillhouse.models import clusters, uplift
+from tillhouse.models import clusters
 from tillhouse.plans import inputs
-from tillhouse.sources.datasets import order_history
+from tillhouse.sources.datasets import discount_trial, order_history
 from tillhouse.sources.lakehouse import Lakehouse
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of no order in the last 45 days, beside what happened."""
-    return predictions.backtest(Lakehouse.scratch(spark), "churn", order_history(spark, data_dir))
+    facts = order_history(spark, data_dir)
+    return predictions.backtest(Lakehouse.scratch(spark), "churn", facts).drop("churn_fitted")
 
 
 def customer_value_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted net revenue in the last 90 days, beside the actual one."""
-    return predictions.backtest(Lakehouse.scratch(spark), "value", order_history(spark, data_dir))
+    facts = order_history(spark, data_dir)
+    return predictions.backtest(Lakehouse.scratch(spark), "value", facts).drop("value_fitted")
 
 
 def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +53,11 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra net revenue that a discount would cause, per customer."""
-    return uplift.discount_uplift(order_history(spark, data_dir))
+    """The extra net revenue that a discount would cause per customer, learned from the trial."""
+    facts, trial = order_history(spark, data_dir), discount_trial(spark, data_dir)
+    return predictions.predict_uplift(Lakehouse.scratch(spark), facts, trial)
+
+
+def observed_discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the everyday discounts, which no trial covers, learned from past visits."""
+    return predictions.predict_uplift(Lakehouse.scratch(spark), order_history(spark, data_dir))

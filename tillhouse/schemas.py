@@ -129,6 +129,10 @@ FCT_CUSTOMER_DAY = schema_of(
     dt=DATE,
 )
 
+DISCOUNT_TRIAL = schema_of(
+    assignment_id=LONG, customer_id=TEXT, assigned_date=DATE, offered=FLAG, revenue_net=DOUBLE
+)
+
 RAW_CALENDAR = schema_of(
     date_key=TEXT,
     cal_year=TEXT,

@@ -48,3 +48,8 @@ def quality_suites(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar, all text."""
     return _read(spark, data_dir, "date_dim")
+
+
+def discount_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A randomised trial: per customer and round, whether they were offered a discount, and paid."""
+    return _read(spark, data_dir, "discount_trial")
