@@ -89,17 +89,41 @@ def test_a_backfill_in_steps_replaces_only_its_range(house):
     assert files_of(table, day(133)) == latest
 
 
-@pytest.mark.parametrize("carry_forward", [False, True])
-def test_advancing_fills_holes_and_emptied_days_and_leaves_stored_ones(house, carry_forward):
+def test_advancing_fills_holes_and_emptied_days_and_leaves_stored_ones(house):
     table, orders = house.fct_customer_day, facts(*HISTORY)
     jobs.build_snapshots(table, orders, [day(127), day(129), day(131)])
     table.replace_partitions(table.read([]), also_clear=[str(day(131))])
     stored = files_of(table, day(127)) | files_of(table, day(129))
 
-    added = jobs.advance_snapshots(table, orders, carry_forward=carry_forward)
+    added = jobs.advance_snapshots(table, orders)
     assert added == list(map(day, [128, 130, 131, 132, 133]))
     assert_snapshots(table.read(), range(127, 134))
     written = files_of(table)
     assert stored < written
     assert jobs.advance_snapshots(table, orders) == []
     assert files_of(table) == written
+
+
+def test_advancing_opens_only_the_snapshot_that_it_continues_from(house, monkeypatch):
+    table, starts, carry = house.fct_customer_day, [], snapshots.carried_activity
+    jobs.build_snapshots(table, facts(*HISTORY), [day(129), day(130), day(131)])
+    for file in files_of(table, day(129)) | files_of(table, day(130)):
+        file.write_text("made unreadable by the test")
+    monkeypatch.setattr(snapshots, "carried_activity", lambda *a: starts.append(a[1]) or carry(*a))
+    jobs.advance_snapshots(table, facts(*HISTORY))
+    assert starts == [day(131)]
+    assert_snapshots(table.read([str(day(132)), str(day(133))]), [132, 133])
+
+
+def test_a_snapshot_whose_facts_were_amended_is_not_continued(house):
+    table = house.fct_customer_day
+    jobs.build_snapshots(table, facts(*HISTORY, fact("later withdrawn", on=2)), [day(132)])
+    jobs.advance_snapshots(table, facts(*HISTORY))
+    assert_snapshots(table.read([str(day(133))]), [133])
+
+
+def test_rounded_totals_are_not_continued(house):
+    table, orders = house.fct_customer_day, facts(fact(on=1, net=0.004), fact(on=200, net=0.004))
+    jobs.build_snapshots(table, orders, [day(199)])
+    jobs.advance_snapshots(table, orders)
+    assert_rows(table.read().select("dt", "ltv_to_date"), [(day(199), 0.0), (day(200), 0.01)])

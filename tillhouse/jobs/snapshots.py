@@ -1,26 +1,100 @@
-"""Building, backfilling and advancing the stored customer snapshots."""
+"""Building, backfilling and advancing the stored customer snapshots.
+
+A finished day gets a marker in its folder, with a checksum of the facts that it was built from. Markers
+tell which days are stored without opening them, and which snapshot a later one can continue from: the
+latest whose facts are still the same, whatever job has amended others since. History is then scanned
+for the checksums, but only that snapshot and the facts from 90 days before it are shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from itertools import batched
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_count
 from tillhouse.functions.dates import days_between
-from tillhouse.functions.money import total
+from tillhouse.functions.money import money, to_cents, total
 from tillhouse.operators import snapshots
+from tillhouse.session import side_by_side
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table
 
+BUILT_FROM = "_BUILT_FROM-"
+
+# Stands in for the checksum where stored totals were rounded, so that nothing continues from them.
+ROUNDED = "rounded"
+
+
+class _History:
+    """The order facts, with their dates and a checksum of those up to any day, from one scan."""
+
+    def __init__(self, facts: DataFrame) -> None:
+        digest = F.xxhash64("customer_id", "order_date", "revenue_net")
+        days = snapshots.customer_orders(facts).groupBy("order_date").agg(
+            F.sum(F.shiftright(digest, 32)).alias("checksum"),
+            F.count_if(money("revenue_net") != to_cents("revenue_net")).alias("finer_than_cents"),
+        )
+        days = sorted(days.collect())
+        self.facts, self.dates = facts, [day.order_date for day in days]
+        self._checksums = list(accumulate((day.checksum for day in days), initial=0))
+        self._finer = list(accumulate((day.finer_than_cents for day in days), initial=0))
+
+    def checksum(self, through: date) -> str:
+        count = bisect_right(self.dates, through)
+        return ROUNDED if self._finer[count] else str(self._checksums[count])
+
+    def reporting_dates(self) -> list[date]:
+        lookback = timedelta(days=snapshots.LOOKBACK_DAYS)
+        return [self.dates[-1] - lookback, self.dates[-1]] if self.dates else []
+
+
+def _finished_days(table: Table) -> dict[date, str]:
+    markers = Folder(table.spark, table.path).markers_below(BUILT_FROM)
+    return {date.fromisoformat(name.removeprefix("dt=")): mark for name, mark in markers.items()}
+
+
+def _build(
+    table: Table, history: _History, dates: Sequence[date], also_clear: Iterable[str] = ()
+) -> None:
+    sound = [
+        day
+        for day, mark in _finished_days(table).items()
+        if day < min(dates, default=day) and ROUNDED != mark == history.checksum(day)
+    ]
+    if start := max(sound, default=None):
+        activity = snapshots.carried_activity(table.read([start.isoformat()]), start, history.facts)
+    else:
+        activity = snapshots.activity(history.facts)
+    rows = snapshots.snapshots_on(activity, dates)
+    table.replace_partitions(rows, also_clear=[*also_clear, *map(date.isoformat, dates)])
+
+    def mark_finished(day: date) -> None:
+        (Folder(table.spark, table.path) / f"dt={day}").mark(BUILT_FROM + history.checksum(day))
+
+    side_by_side(table.spark, mark_finished, dates, at_once=8)
+
 
 def build_snapshots(table: Table, facts: DataFrame, dates: Sequence[date] | None = None) -> None:
     """Write the snapshots of ``dates``, by default the two that the views need; others stay."""
-    dates = snapshots.reporting_dates(facts) if dates is None else dates
-    rows = snapshots.snapshots_on(snapshots.activity(facts), dates)
-    table.replace_partitions(rows, also_clear=map(date.isoformat, dates))
+    history = _History(facts)
+    _build(table, history, history.reporting_dates() if dates is None else dates)
+
+
+def refresh_snapshots(table: Table, facts: DataFrame) -> None:
+    """Write the two snapshots that the views need, after the facts have changed.
+
+    Older snapshots stay as history. Later ones, as a misdated order leaves them, would hide the new
+    state from the views and are cleared.
+    """
+    history = _History(facts)
+    newest = history.dates[-1].isoformat() if history.dates else ""
+    later = [day for day in table.partitions() if day and day > newest]
+    _build(table, history, history.reporting_dates(), later)
 
 
 def backfill_snapshots(
@@ -31,37 +105,29 @@ def backfill_snapshots(
     days_per_step: int = 1_000,
 ) -> None:
     """Write a snapshot for every day from ``first`` to ``last``, by default the whole history."""
-    if first is None or last is None:
-        earliest, latest = snapshots.order_date_range(facts)
-        if latest is None:
-            return
-        first, last = first or earliest, last or latest
-    for dates in batched(days_between(first, last), days_per_step):
-        build_snapshots(table, facts, dates)
+    history = _History(facts)
+    if history.dates or (first and last):
+        days = days_between(first or history.dates[0], last or history.dates[-1])
+        for dates in batched(days, days_per_step):
+            _build(table, history, dates)
 
 
-def advance_snapshots(table: Table, facts: DataFrame, *, carry_forward: bool = False) -> list[date]:
+def advance_snapshots(table: Table, facts: DataFrame) -> list[date]:
     """Add the days that the table lacks up to the latest order date, and return them.
 
     Holes after the first stored day count as lacking, so a run that was stopped between two
     partitions is completed. An empty table starts at the latest order date.
-
-    With ``carry_forward``, lifetime totals continue from the last complete snapshot and only 90
-    days of older facts are read. Facts amended further back than that then go unnoticed.
     """
-    _, latest = snapshots.order_date_range(facts)
-    if latest is None:
+    history = _History(facts)
+    if not history.dates:
         return []
-    # A partition that was emptied still has its folder, so it is rows that count.
-    stored = {date.fromisoformat(name) for name in table.partitions_of(table.read()) if name}
+    latest, stored = history.dates[-1], set(_finished_days(table))
+    # A folder without a marker was emptied or written by another job, so there its rows decide.
+    if unmarked := table.partitions() - {None, *map(date.isoformat, stored)}:
+        stored.update(map(date.fromisoformat, table.partitions_of(table.read(unmarked))))
     missing = sorted(set(days_between(min(stored, default=latest), latest)) - stored)
-    if not missing:
-        return []
-    history = snapshots.activity(facts)
-    if carry_forward and stored:
-        complete = missing[0] - timedelta(days=1)
-        history = snapshots.carried_activity(table.read([complete.isoformat()]), complete, facts)
-    table.replace_partitions(snapshots.snapshots_on(history, missing))
+    if missing:
+        _build(table, history, missing)
     return missing
 
 

@@ -2,7 +2,7 @@
 
 Values fall into buckets about 6% wide on a logarithmic scale. Counting rows per bucket tells how
 many precede each bucket, so values only ever need sorting within their own bucket, and equal values
-are counted rather than sorted. A group has under 1,700 buckets for values up to 1e22 of any sign.
+are counted rather than sorted. All finite doubles together fall into under 23,000 buckets.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, ceil_div, row_count
+from tillhouse.sources.scratch import materialise
 
 BUCKETS_PER_E_FOLD = 16
 
@@ -53,24 +54,72 @@ def values_at(
     ``rows`` is scanned twice but never shuffled whole; keys and values must not be null. One row
     per group and position is broadcast, so this is for few, large groups, such as dates or flags.
     """
-    wanted = {name: position(F.col("group_size")) for name, position in positions.items()}
     bucketed = _with_bucket(rows.select(*keys, value), value)
-    first, last = F.col("_offset") + 1, F.col("_offset") + F.col("_rows")
-    holding = _bucket_offsets(bucketed, keys, row_count()).where(
-        any_of(position.between(first, last) for position in wanted.values())
-    )
-    return (
+    holding = _holding(_bucket_offsets(bucketed, keys, row_count()), positions)
+    counts = (
         bucketed.join(F.broadcast(holding), [*keys, "_bucket"])
         .groupBy(*keys, "_bucket", "_offset", "group_size", value)
         .agg(row_count().alias("copies"))
-        .withColumn("last_position", _last_position(keys, value))
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(F.col("last_position") >= position, F.col(value))).alias(name)
-                for name, position in wanted.items()
-            )
+    )
+    return _pick(counts, keys, value, positions)
+
+
+def daily_values_at(
+    spans: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+) -> DataFrame:
+    """:func:`values_at` for each ``dt``, of rows that hold from ``valid_from`` to ``valid_through``.
+
+    Counts change only where a span begins or ends, so the spans are never expanded into days.
+    """
+    runs = materialise(_with_bucket(_running_counts(spans, [*keys, value], F.lit(1)), value))
+    histogram = _running_counts(runs, [*keys, "_bucket"], F.col("copies"))
+    histogram = histogram.withColumn("dt", F.explode(F.sequence("valid_from", "valid_through")))
+    holding = _holding(_bucket_offsets(histogram, ["dt", *keys], F.sum("copies")), positions)
+    counts = runs.join(F.broadcast(holding), [*keys, "_bucket"]).where(
+        F.col("dt").between(F.col("valid_from"), F.col("valid_through"))
+    )
+    return _pick(counts, ["dt", *keys], value, positions)
+
+
+def _running_counts(spans: DataFrame, keys: Sequence[str], copies: Column) -> DataFrame:
+    """Per key, the runs of days on which the same positive number of ``copies`` holds."""
+    opens = F.struct(F.col("valid_from").alias("day"), copies.alias("change"))
+    closes = F.struct(F.date_add("valid_through", 1).alias("day"), (-copies).alias("change"))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    return (
+        spans.select(*keys, F.inline(F.array(opens, closes)))
+        .groupBy(*keys, "day")
+        .agg(F.sum("change").alias("change"))
+        .where("change != 0")
+        .select(
+            *keys,
+            F.col("day").alias("valid_from"),
+            F.date_sub(F.lead("day").over(by_day), 1).alias("valid_through"),
+            F.sum("change").over(by_day).alias("copies"),
         )
+        .where("copies > 0")
+    )
+
+
+def _holding(offsets: DataFrame, positions: Mapping[str, Position]) -> DataFrame:
+    """The buckets in which some position falls."""
+    first, last = F.col("_offset") + 1, F.col("_offset") + F.col("_rows")
+    wanted = (position(F.col("group_size")) for position in positions.values())
+    return offsets.where(any_of(position.between(first, last) for position in wanted))
+
+
+def _pick(
+    counts: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+) -> DataFrame:
+    """The values at the positions, from the ``copies`` of each value in the buckets that hold them."""
+
+    def at(position: Position) -> Column:
+        return F.min(F.when(F.col("last_position") >= position(F.col("group_size")), F.col(value)))
+
+    return (
+        counts.withColumn("last_position", _last_position(keys, value))
+        .groupBy(*keys)
+        .agg(*(at(position).alias(name) for name, position in positions.items()))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import known, ratio, sum_where
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.money import to_cents, total, total_or_zero, total_where
-from tillhouse.operators.quantiles import percentile_position, values_at
+from tillhouse.operators.quantiles import daily_values_at, percentile_position, values_at
 from tillhouse.schemas import FCT_CUSTOMER_DAY
 from tillhouse.sources.scratch import materialise
 
@@ -27,6 +27,10 @@ SCORED_MEASURES = ("days_since_last_order", "orders_to_date", "ltv_to_date")
 SCORE_PERCENTS = (20, 40, 60, 80)
 MEDIUM_VALUE_PERCENT, HIGH_VALUE_PERCENT = 50, 80
 CUT_PERCENTS = sorted({*SCORE_PERCENTS, MEDIUM_VALUE_PERCENT, HIGH_VALUE_PERCENT})
+_CUTS = {f"p{percent}": percentile_position(percent) for percent in CUT_PERCENTS}
+
+# A task expands spans into about so many daily rows.
+DAILY_ROWS_PER_TASK = 2_000_000
 
 # The count and revenue column of each horizon, by its length in days; None is the lifetime.
 _HORIZONS = {
@@ -62,7 +66,7 @@ def carried_activity(snapshot: DataFrame, day: date, facts: DataFrame) -> DataFr
     """Activity for snapshots after ``day`` that reads only its snapshot and 90 days of older facts.
 
     Everything before those 90 days becomes one row per customer. The measures equal those from the
-    whole history as long as such old facts haven't changed since and amounts are whole cents.
+    whole history as long as no fact up to ``day`` has changed since and amounts are whole cents.
     """
     horizon = max(TRAILING_DAYS)
     recent_orders, recent_revenue = _HORIZONS[horizon]
@@ -166,18 +170,34 @@ def _as_measures(states: DataFrame) -> DataFrame:
 
 def cut_points(measures: DataFrame) -> DataFrame:
     """One row per ``dt`` with each scored measure's exact percentiles, as ``<measure>_p<n>``."""
+    return _side_by_side(values_at(_stacked(measures, "dt"), ["dt", "measure"], "value", _CUTS))
+
+
+def span_cut_points(spans: DataFrame, last: date) -> DataFrame:
+    """The :func:`cut_points` of every day of the spans, which end by ``last``.
+
+    Everyone's idle days grow alike, so they are ranked as of ``last`` and then counted back.
+    """
+    idle = "days_since_last_order"
+    fixed = spans.withColumn(idle, F.datediff(date_literal(last), "last_order_date"))
+    values = _stacked(fixed, "valid_from", "valid_through")
+    ahead = F.datediff(date_literal(last), "dt")
+    return _side_by_side(daily_values_at(values, ["measure"], "value", _CUTS)).withColumns(
+        {f"{idle}_{cut}": F.col(f"{idle}_{cut}") - ahead for cut in _CUTS}
+    )
+
+
+def _stacked(measures: DataFrame, *keep: str) -> DataFrame:
     numbers = F.array(*(F.col(name).cast("double") for name in SCORED_MEASURES))
-    values = measures.select("dt", F.posexplode(numbers).alias("measure", "value"))
-    positions = {f"p{percent}": percentile_position(percent) for percent in CUT_PERCENTS}
-    return (
-        values_at(values, ["dt", "measure"], "value", positions)
-        .groupBy("dt")
-        .agg(
-            *(
-                F.max(F.when(F.col("measure") == index, F.col(cut))).alias(f"{name}_{cut}")
-                for index, name in enumerate(SCORED_MEASURES)
-                for cut in positions
-            )
+    return measures.select(*keep, F.posexplode(numbers).alias("measure", "value"))
+
+
+def _side_by_side(cuts: DataFrame) -> DataFrame:
+    return cuts.groupBy("dt").agg(
+        *(
+            F.max(F.when(F.col("measure") == index, F.col(cut))).alias(f"{name}_{cut}")
+            for index, name in enumerate(SCORED_MEASURES)
+            for cut in _CUTS
         )
     )
 
@@ -198,11 +218,10 @@ SEGMENT_RULES = {
 }
 
 
-def with_scores(measures: DataFrame) -> DataFrame:
+def with_scores(measures: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add recency, frequency and money scores from 1 to 5, the segment and the value band.
 
-    Scores compare customers within each ``dt``, and equal values share a score. ``measures`` is
-    read three times, so it should be cheap to produce.
+    Scores compare customers within each ``dt``, and equal values share a score.
     """
     value = F.col("ltv_to_date")
     band = (
@@ -218,7 +237,7 @@ def with_scores(measures: DataFrame) -> DataFrame:
     }
     # The cut points are one row per snapshot date.
     return (
-        measures.join(F.broadcast(cut_points(measures)), "dt")
+        measures.join(F.broadcast(cuts), "dt")
         .withColumns(scores)
         .withColumns({"rfm_segment": segment, "clv_band": band})
         .select(*FCT_CUSTOMER_DAY.names)
@@ -229,8 +248,12 @@ def snapshots_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Scored snapshots for any set of dates, by whichever method suits their number."""
     dates = sorted(set(dates))
     if len(dates) <= 3:
-        return with_scores(materialise(measures_on(history, dates)))
-    measures = daily_measures(materialise(measure_spans(history, dates[0], dates[-1])))
+        measures = materialise(measures_on(history, dates))
+        return with_scores(measures, cut_points(measures))
+    spans = materialise(measure_spans(history, dates[0], dates[-1]))
+    days = spans.agg(F.sum(F.datediff("valid_through", "valid_from") + 1)).first()[0] or 0
+    tasks = max(days // DAILY_ROWS_PER_TASK, history.sparkSession.sparkContext.defaultParallelism)
+    measures = daily_measures(spans.repartition(tasks, "customer_id"))
     if len(dates) <= (dates[-1] - dates[0]).days:
         measures = measures.where(F.col("dt").isin(dates))
-    return with_scores(measures)
+    return with_scores(measures, span_cut_points(spans, dates[-1]))
