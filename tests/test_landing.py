@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.rows import day, files_of, stopped_at
+from tillhouse import cli
 from tillhouse.jobs import nightly
 from tillhouse.jobs.daily_load import load_day
 from tillhouse.plans import loads, registry
@@ -118,13 +119,13 @@ def test_the_nightly_run_amends_resumes_and_retries_refused_days(house):
     land(house, ITEMS, 2, "order_id", "o3")
     land(house, ITEMS, 3, HEADER, record("o1", price="12"), record("late"))
     land(house, OPTIONS, 3, OPTION_HEADER, "o2,l1,-1,1")
-    assert nightly.run_nightly(house, through=day(2)) == [day(1)]
+    assert nightly.run_nightly(house, through=day(2)) == ([day(1)], [day(2)])
 
     land(house, ITEMS, 2, HEADER, record("o3", on=2))
-    with stopped_at(nightly, "build_snapshots"):
+    with stopped_at(nightly, "refresh_snapshots"):
         nightly.run_nightly(house)
-    assert nightly.run_nightly(house) == [day(2), day(3)]
-    assert nightly.run_nightly(house) == []
+    assert nightly.run_nightly(house) == ([day(2), day(3)], [])
+    assert nightly.run_nightly(house) == ([], [])
 
     orders = house.fct_order.read().select("order_id", "revenue_net")
     assert_rows(orders, [("o1", 12.0), ("o2", 9.0), ("o3", 10.0), ("late", 10.0)])
@@ -132,6 +133,42 @@ def test_the_nightly_run_amends_resumes_and_retries_refused_days(house):
     assert house.fct_customer_day.read([str(day(2))]).first().ltv_to_date == 41.0
 
 
+def test_a_corrected_future_date_leaves_no_snapshot_behind(house):
+    land(house, ITEMS, 1, HEADER, record("misdated", on=90), record("o1"))
+    nightly.run_nightly(house)
+    land(house, ITEMS, 2, HEADER, record("misdated", on=2))
+    nightly.run_nightly(house)
+    assert_rows(house.fct_customer_day.read().select("dt", "orders_to_date"), [(day(2), 2)])
+
+
+def test_files_added_to_or_changed_in_a_finished_day_reach_every_table(house):
+    land(house, ITEMS, 5, HEADER, record("o1"), record("withdrawn", on=4), record("", on=3))
+    land(house, OPTIONS, 5, OPTION_HEADER, "o1,l1,-1,1", ",,2,1")
+    nightly.run_nightly(house)
+    land(house, ITEMS, 5, HEADER, record("o1"))
+    land(house, ITEMS, 5, HEADER, record("late", on=2), name="b.csv")
+    land(house, OPTIONS, 5, OPTION_HEADER, "late,l1,-2,1", ",,2,1")
+    with stopped_at(nightly, "touched_orders"):
+        nightly.run_nightly(house)
+    assert nightly.run_nightly(house).loaded == [day(5)]
+
+    orders = [("o1", day(1)), ("late", day(2))]
+    assert_rows(house.fct_order.read().select("order_id", "revenue_net"), [("o1", 10), ("late", 8)])
+    assert_rows(house.silver_order_items.read().select("order_id", "dt"), orders)
+    assert_rows(house.current_order_items.read().select("order_id", "dt"), orders)
+    options = house.silver_order_item_options.read().select("order_id", "dt")
+    assert_rows(options, [("late", day(2)), (None, day(5))])
+
+
+def test_the_nightly_command_loads_the_good_days_records_a_refusal_and_fails(house):
+    land(house, ITEMS, 1, "order_id", "o1")
+    land(house, ITEMS, 2, HEADER, record("o2"))
+    assert cli.main(["nightly", "--base", house.base]) == 1
+    attempts = nightly.nightly_ledger(house).read().select("ingest_dt", "status")
+    assert_rows(attempts, [(day(1), "refused"), (day(2), "loaded")])
+    assert_rows(house.fct_order.read().select("order_id"), [("o2",)])
+
+
 def test_the_nightly_facts_are_those_of_all_current_raw_rows(spark, house, awkward_dir, tmp_path):
     landing.restore_files(datasets.bronze_csv_lines(spark, awkward_dir), house.bronze)
     nightly.ingest_days(house, landing.landed_days(spark, house.bronze))

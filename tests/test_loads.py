@@ -19,7 +19,8 @@ from tests.rows import (
 )
 from tillhouse.jobs import daily_load, late_data
 from tillhouse.marts.sales import location_monthly_sales
-from tillhouse.schemas import FCT_ORDER
+from tillhouse.schemas import FCT_ORDER, RAW_ITEMS
+from tillhouse.session import settings
 from tillhouse.sources.tables import Table
 
 LINES = [
@@ -164,14 +165,46 @@ def test_an_upsert_replaces_whole_orders_even_if_stopped_and_repeated(house):
     assert files_of(target, day(-40)) == untouched
 
 
-def test_refreshed_months_count_changes_once_and_lose_emptied_groups(house):
+@pytest.mark.parametrize(
+    "stop", [(late_data, "_merge_orders"), (Table, "_empty"), (late_data, "location_monthly_sales")]
+)
+def test_monthly_sales_follow_a_merge_wherever_it_was_stopped(house, stop):
     table = house.table("monthly", late_data.MONTHLY_SALES, "month")
+    house.fct_order.overwrite(facts(*HISTORY))
     table.overwrite(location_monthly_sales(facts(*HISTORY)))
     january = files_of(table, "2026-01-01")
-    for _ in range(2):
-        late_data.refresh_monthly_sales(table, facts(*HISTORY), facts(*CHANGES))
-        assert_rows(
-            table.read().select("month", "revenue_net", "orders"),
-            [(date(2026, 1, 1), 20.0, 2), (date(2026, 3, 1), 35.0, 4), (date(2026, 4, 1), 10.0, 1)],
-        )
+    arguments = house.fct_order, facts(*CHANGES), house.table("quarantine", FCT_ORDER), table
+    with stopped_at(*stop):
+        late_data.upsert_with_monthly_sales(*arguments)
+    late_data.upsert_with_monthly_sales(*arguments)
+    assert_rows(
+        table.read().select("month", "revenue_net", "orders"),
+        [(date(2026, 1, 1), 20.0, 2), (date(2026, 3, 1), 35.0, 4), (date(2026, 4, 1), 10.0, 1)],
+    )
     assert files_of(table, "2026-01-01") == january
+
+
+def test_a_one_day_merge_shuffles_no_more_over_ten_times_the_history(spark, house):
+    def shuffled_with(days: int) -> int:
+        raw = house.table(f"raw{days}", RAW_ITEMS, "ingest_dt")
+        history = [line(f"o{on}-{n}", on=on) for on in range(1, days + 1) for n in range(1000)]
+        raw.overwrite(raw_items(*history))
+        table = house.table(f"facts{days}", FCT_ORDER)
+        table.overwrite(late_data.current_order_facts(raw.read(), raw_options()))
+        delivery = [line("o1-7", on=1, sent=99, price="3"), *(line(f"n{n}", on=99) for n in range(99))]
+        raw.append(raw_items(*delivery))
+        before = shuffled_bytes(spark)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            late_data.recompute_days(table, raw.read(), raw_options(), [day(99)])
+        spent = shuffled_bytes(spark) - before
+        assert_rows(summary(table).where("revenue_net != 10"), [("o1-7", day(1), 3.0)])
+        return spent
+
+    assert shuffled_with(20) == pytest.approx(shuffled_with(2), rel=0.2)
+
+
+def shuffled_bytes(spark) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
 from tests.rows import day, fact, facts
+from tillhouse.jobs.late_data import current_order_facts
 from tillhouse.jobs.snapshots import backfill_snapshots
 from tillhouse.marts import churn, segments
 from tillhouse.operators import joins
-from tillhouse.operators.facts import ORDER_GRAIN, line_totals, order_facts
+from tillhouse.operators.facts import ORDER_GRAIN, line_totals, order_facts, single_grain_facts
 from tillhouse.operators.silver import current_items
 from tillhouse.plans import inputs, registry
 from tillhouse.quality import profiles
@@ -104,13 +106,24 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of, join
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_key_search_collapses_copies_before_a_shuffle_or_broadcasts(spark, sample_dir, plan_of):
+def test_a_key_search_filters_and_collapses_copies_before_a_shuffle(spark, sample_dir, plan_of):
     keys = order_history(spark, sample_dir).select("order_id", "dt")
-
-    def first_stage() -> str:
+    with settings(spark, NO_ROOM):
         plan = plan_of(joins.distinct_matching(keys, facts(fact()), ["order_id"]))
-        return next(stage for stage in plan.split("Exchange") if "FileScan" in stage)
+    first_stage = next(stage for stage in plan.split("Exchange") if "FileScan" in stage)
+    assert "BroadcastHashJoin" in first_stage and "HashAggregate" in first_stage
+
+
+def test_fact_builds_shuffle_no_more_than_their_grain_needs(spark, sample_dir, plan_of):
+    typed = inputs.lines(spark, sample_dir), inputs.options(spark, sample_dir)
+    with settings(spark, NO_ROOM):
+        current = current_order_facts(*inputs.raw_tables(spark, sample_dir))
+        plans = map(plan_of, [single_grain_facts(*typed), current, order_facts(*typed)])
+        assert [plan.count("Exchange") for plan in plans] == [2, 2, 3]
+
 
-    assert "BroadcastHashJoin" in first_stage()
+def test_hot_and_null_order_ids_go_round_the_shuffle_join(spark, awkward_dir, plan_of):
+    typed = inputs.lines(spark, awkward_dir), inputs.options(spark, awkward_dir)
     with settings(spark, NO_ROOM):
-        assert "HashAggregate" in first_stage()
+        assert "BroadcastHashJoin" in plan_of(order_facts(*typed, hot_above=5))
+    assert_same(order_facts(*typed, hot_above=5), order_facts(*typed))

@@ -1,18 +1,22 @@
 """The full rebuild, the catalog and the command line, on a small lakehouse."""
 
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_of
+from tests.awkward import write_tables
+from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.rows import day, fact, facts, files_of, line, option, raw_items, raw_options, stopped_at
 from tillhouse import cli
-from tillhouse.jobs import quality, refresh
-from tillhouse.plans import registry
+from tillhouse.jobs import late_data, quality, refresh
+from tillhouse.jobs.dashboard import VIEWS
+from tillhouse.jobs.snapshots import refresh_snapshots
+from tillhouse.plans import loads, registry
 from tillhouse.quality.rules import DataQualityError
-from tillhouse.schemas import MissingColumnsError
+from tillhouse.schemas import FCT_ORDER, MissingColumnsError
 from tillhouse.sources.lakehouse import Lakehouse
 
 LINES = [line("o1"), line("o2", on=40, user_id="c2"), line("o3", on=None, sent=40, price="free")]
@@ -57,6 +61,35 @@ def test_published_and_quarantined_facts_are_together_the_input(house):
     assert_rows(house.fct_order.read().union(held), rows_of(rows))
 
 
+def test_the_net_identity_is_checked_at_any_size(house):
+    sound = fact("sound", net=1e22)
+    broken = [fact("huge", net=1e22, revenue_net=5e22), fact("no number", net=float("nan"))]
+    held = quality.publish_sound_facts(house, facts(sound, *broken))
+    assert_rows(held.select("order_id"), [("huge",), ("no number",)])
+
+
+def test_published_views_follow_every_load_in_this_session_and_in_new_ones(spark, house):
+    refresh.refresh_lakehouse(house, raw_items(*LINES), raw_options(*OPTIONS)).collect()
+    changes = facts(fact("o2", on=2, net=1.0), fact("new", on=3, customer="c3", net=2.0))
+    late_data.upsert_orders(house.fct_order, changes, house.table("held", FCT_ORDER))
+    refresh_snapshots(house.fct_customer_day, house.fct_order.read())
+    for session, prefix in ((spark, ""), (spark.newSession(), f"{house.database}.")):
+        trend = session.table(f"{prefix}sales_trends_monthly").select("month", "revenue_net")
+        assert_rows(trend, [(day(1), 12.0), (None, None)])
+        idle = session.table(f"{prefix}churn_indicators").select("customer_id", "dt")
+        assert_rows(idle, [("c1", day(3)), ("c3", day(3))])
+
+
+def test_the_catalog_views_equal_the_reports_before_and_after_a_load(spark, awkward_dir, tmp_path):
+    merged = run_sql(registry.plan_sql("fct_order_upsert"), awkward_dir)
+    folders = {"before": awkward_dir, "after": write_tables(tmp_path, {"order_history": merged})}
+    result = loads.catalog_live_views(spark, awkward_dir)
+    for (stage, folder), name in product(folders.items(), VIEWS):
+        expected = run_sql(registry.plan_sql(name), folder)
+        rows = result.where((result.stage == stage) & (result.view_name == name))
+        assert_same(rows.select(expected.column_names), expected)
+
+
 def test_rows_with_rejected_values_are_quarantined_with_their_columns(spark, house):
     for _ in range(2):
         quality.quarantine_rejects(house, raw_items(*LINES), raw_options(*OPTIONS))

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import (
+    compaction,
     daily_load,
     dashboard,
+    erasure,
     late_data,
     nightly,
     predictions,
     quality,
     refresh,
+    segment_history,
     snapshots,
 )
 from tillhouse.operators.silver import type_items
@@ -29,8 +32,10 @@ from tillhouse.schemas import MissingColumnsError
 from tillhouse.session import build_session
 from tillhouse.sources.lakehouse import CORE_TABLES, Lakehouse
 from tillhouse.sources.landing import DeliveryRefusedError
+from tillhouse.sources.live import LiveTable
 from tillhouse.sources.scratch import materialise
 from tillhouse.streaming.catalogue import STREAMS, start_stream
+from tillhouse.streaming.runs import LateRowsError, await_stream
 
 log = logging.getLogger(__name__)
 
@@ -72,21 +77,21 @@ def _run(args: Arguments) -> None:
 
 def _view(args: Arguments) -> None:
     """Show or store a dashboard view over the gold tables."""
-    _hand_over(refresh.publish_views(_house(args), [args.view])[args.view], args)
+    _hand_over(refresh.publish_views(_house(args))[args.view], args)
 
 
 def _sql(args: Arguments) -> None:
     """Run a SQL query over the silver and gold tables and the dashboard views, by their names."""
     house = _house(args)
-    for name, table in {**house.core_tables, "calendar": house.calendar}.items():
-        table.read().createOrReplaceTempView(name)
+    house.calendar.read().createOrReplaceTempView("calendar")
     refresh.publish_views(house)
     _hand_over(house.spark.sql(args.statement), args)
 
 
 def _nightly(args: Arguments) -> None:
-    """Take new CSV deliveries into the raw tables, the order facts and the snapshots."""
-    nightly.run_nightly(_house(args), args.through)
+    """Take new and changed CSV deliveries into the raw, silver and gold tables."""
+    if refused := nightly.run_nightly(_house(args), args.through).refused:
+        raise DeliveryRefusedError(f"Refused {', '.join(map(str, refused))}; other days are loaded")
 
 
 def _load_day(args: Arguments) -> None:
@@ -116,7 +121,10 @@ def _load_calendar(args: Arguments) -> None:
 
 def _stream(args: Arguments) -> None:
     """Start or resume a streaming job over the lakehouse's inboxes."""
-    start_stream(_house(args), args.stream, args.every, args.max_files).awaitTermination()
+    house = _house(args)
+    await_stream(start_stream(house, args.stream, args.every, args.max_files))
+    if args.merge and isinstance(table := STREAMS[args.stream].table(house), LiveTable):
+        table.merge()
 
 
 def _snapshot(args: Arguments) -> None:
@@ -135,14 +143,30 @@ def _backfill(args: Arguments) -> None:
 def _advance(args: Arguments) -> None:
     """Add the customer snapshots that are missing up to the latest order date."""
     house = _house(args)
-    added = snapshots.advance_snapshots(
-        house.fct_customer_day, house.fct_order.read(), carry_forward=args.carry_forward
-    )
+    added = snapshots.advance_snapshots(house.fct_customer_day, house.fct_order.read())
     log.info("Added %d snapshot(s)", len(added))
 
 
+def _segment_history(args: Arguments) -> None:
+    """Extend the customers' periods in one segment and value band to the latest order date."""
+    house = _house(args)
+    table = segment_history.segment_history_table(house)
+    segment_history.extend_segment_history(table, house.fct_order.read())
+
+
+def _erase(args: Arguments) -> None:
+    """Remove the ids of long-idle customers from the silver and gold tables."""
+    erased = erasure.erase_idle_customers(_house(args), args.as_of, args.retention_days)
+    erased.groupBy("table_name").sum("erased_rows").show(truncate=False)
+
+
+def _compact(args: Arguments) -> None:
+    """Merge the small files in the partitions of a table folder."""
+    compaction.compact_folder(_spark(), args.folder, args.target_mib * 2**20, args.partition_by)
+
+
 def _register(args: Arguments) -> None:
-    """Declare the silver and gold tables in the catalog and discover their partitions."""
+    """Declare the silver and gold tables and the views in the catalog; loads keep them current."""
     refresh.register_lakehouse(_house(args), args.database)
 
 
@@ -240,14 +264,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="keep running, with batches this far apart: '5 minutes'")
     stream.add_argument("--max-files", type=int, help="the most files per inbox in one batch")
+    stream.add_argument("--merge", action="store_true", help="then merge its log into its table")
 
     command("snapshot", _snapshot, base).add_argument("--dates", nargs="+", **day)
     backfill = command("backfill", _backfill, base)
     backfill.add_argument("--first", **day)
     backfill.add_argument("--last", **day)
-    command("advance", _advance, base).add_argument(
-        "--carry-forward", action="store_true", help="read only 90 days of older facts"
-    )
+    command("advance", _advance, base)
+    command("segment-history", _segment_history, base)
+
+    erase = command("erase", _erase, base)
+    erase.add_argument("as_of", **day)
+    erase.add_argument("--retention-days", type=int, default=erasure.RETENTION_DAYS)
+    compact = command("compact", _compact)
+    compact.add_argument("folder")
+    compact.add_argument("--target-mib", type=int, default=compaction.TARGET_BYTES // 2**20)
+    compact.add_argument("--partition-by", default="dt")
 
     command("register", _register, base).add_argument("database")
     command("publish", _publish, base).add_argument("--database", help="also declare them there")
@@ -268,7 +300,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (DeliveryRefusedError, MissingColumnsError, rules.DataQualityError) as problem:
-        log.error("%s", problem)
+    except (DeliveryRefusedError, MissingColumnsError, LateRowsError, rules.DataQualityError) as fault:
+        log.error("%s", fault)
         return 1
     return 0

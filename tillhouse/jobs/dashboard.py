@@ -6,10 +6,13 @@ stored under ``dashboard/``, one partition per snapshot day, so opening one cost
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted
 from tillhouse.marts import churn, locations, loyalty, sales, segments
+from tillhouse.operators.joins import union_all
+from tillhouse.session import batched_listing
 from tillhouse.sources import catalog
 from tillhouse.sources.lakehouse import Lakehouse
 
@@ -27,6 +30,14 @@ FACT_VIEWS = {
 }
 VIEWS = (*SNAPSHOT_VIEWS, *FACT_VIEWS)
 
+# The columns of all views together: their keys, then their measures.
+VIEW_COLUMNS = """
+    clv_band rfm_segment is_loyalty_member customer_id month restaurant_id has_discount
+    customer_count dt days_since_last_order orders_30d revenue_30d orders_90d revenue_90d at_risk
+    avg_days_between_orders spend_change_pct revenue_gross revenue_net orders aov repeat_rate
+    net_to_gross_ratio repeat_customer_rate orders_per_week
+""".split()
+
 # Panels that are made from stored views, each with the views it takes.
 DERIVED_PANELS = {
     "segmentation_chart_series": (segments.segmentation_chart_series, ["customer_segmentation"]),
@@ -44,6 +55,13 @@ def dashboard_view(name: str, facts: DataFrame, snapshots: DataFrame) -> DataFra
     return FACT_VIEWS[name](facts) if name in FACT_VIEWS else SNAPSHOT_VIEWS[name](snapshots, facts)
 
 
+def export_views(spark: SparkSession, database: str, path: str) -> None:
+    """Write what the catalog's views show right now to a new folder, each row with its ``view_name``."""
+    rows = [spark.table(quoted(database, name)).withColumn("view_name", F.lit(name)) for name in VIEWS]
+    with batched_listing(spark):
+        union_all(rows).select("view_name", *VIEW_COLUMNS).write.parquet(path)
+
+
 def publish_panels(
     house: Lakehouse, facts: DataFrame, snapshots: DataFrame, database: str | None = None
 ) -> dict[str, DataFrame]:

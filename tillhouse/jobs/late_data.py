@@ -1,25 +1,33 @@
 """Loads that take in late, re-sent and amended orders without displacing anything else.
 
-Each stages its changes first. Spark then knows their size: a small set is broadcast, so that the
-history is only scanned, and a large one is joined by a shuffle of the history's keys.
+Each stores its changes first and searches the history through a Bloom filter of their keys. What is
+shuffled therefore follows the size of the delivery, not that of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, known
-from tillhouse.functions.dates import date_literal, month_of, utc_date
+from tillhouse.functions.dates import month_of, utc_date
 from tillhouse.functions.parsing import parse_timestamp
 from tillhouse.marts.sales import location_monthly_sales
 from tillhouse.operators.facts import ORDER_GRAIN, order_facts
-from tillhouse.operators.joins import distinct_matching, lookup, matching, not_matching
-from tillhouse.operators.silver import current_items, current_options, type_items
-from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, LINE_KEY, LONG, TEXT, schema_of
+from tillhouse.operators.joins import (
+    Key,
+    distinct_matching,
+    lookup,
+    matching_few,
+    union_all,
+    without_few,
+)
+from tillhouse.operators.silver import current_items, current_options
+from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, INT, LINE_KEY, LONG, TEXT, conform, schema_of
 from tillhouse.sources.scratch import materialise, staged
 from tillhouse.sources.tables import Partition, Table
 
@@ -27,11 +35,12 @@ MERGED_FACTS = schema_of(FCT_ORDER, merge_action=TEXT)
 MONTHLY_SALES = schema_of(
     restaurant_id=TEXT, month=DATE, revenue_net=DOUBLE, orders=LONG, aov=DOUBLE
 )
+_STALE_MONTHS = schema_of(month=DATE, part=INT)
 
 
 def current_order_facts(items: DataFrame, options: DataFrame) -> DataFrame:
     """Order facts from raw rows, counting only the latest delivery of each line and option."""
-    return order_facts(current_items(items), current_options(options))
+    return order_facts(current_items(items), current_options(options), sized_by=items)
 
 
 def merge_items(table: Table, delivery: DataFrame) -> None:
@@ -60,6 +69,72 @@ def _merge_current_lines(table: Table, incoming: DataFrame) -> None:
     table.upsert(accepted, identity, also_in=table.partitions_of(stored))
 
 
+@dataclass(frozen=True)
+class TouchedOrders:
+    """Some orders with all their raw rows, and the dates on which they lie or once lay.
+
+    Rows without an order id are summed per date, so all those of a date stand for one order.
+    """
+
+    keys: DataFrame
+    lines: DataFrame
+    options: DataFrame
+    line_dates: set[Partition]
+    option_days: set[Partition]
+
+    def replace_in(self, table: Table, rows: DataFrame, also_in: Iterable[Partition] = ()) -> None:
+        """Put ``rows`` in place of whatever the table holds of these orders."""
+        table.rewrite(
+            self.line_dates | set(also_in),
+            lambda stored: without_few(stored, self.keys, _order()).union(rows.select(stored.columns)),
+        )
+
+
+def _order() -> Key:
+    return ["order_id", F.when(~known("order_id"), F.col("dt"))]
+
+
+def _placed(items: DataFrame, options: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw rows with a ``dt``: a line's order date, and for an option its ingest day."""
+    order_date = utc_date(parse_timestamp("creation_time_utc"))
+    return (
+        items.withColumns({"dt": order_date, "is_line": F.lit(True)}),
+        options.withColumns({"dt": F.col("ingest_dt"), "is_line": F.lit(False)}),
+    )
+
+
+def touched_orders(
+    items: DataFrame,
+    options: DataFrame,
+    new_days: Sequence[date],
+    withdrawn: tuple[DataFrame, DataFrame] | None = None,
+) -> TouchedOrders:
+    """The orders with rows on ``new_days``, or among raw lines and options that were ``withdrawn``.
+
+    The history's keys are scanned through a Bloom filter, so an order is found at any age and yet only
+    its own rows are shuffled. Whole rows are read just for the days that hold some.
+    """
+    delivered, gone = _placed(items, options), _placed(*withdrawn) if withdrawn else ()
+    name, anonymous_on = _order()
+
+    def arrivals(tables: Iterable[DataFrame]) -> DataFrame:
+        return union_all([rows.select(name, anonymous_on.alias("dt"), "ingest_dt") for rows in tables])
+
+    new = (rows.where(F.col("ingest_dt").isin(*new_days)) for rows in delivered)
+    keys = materialise(arrivals([*new, *gone]).drop("ingest_dt").distinct())
+    days = distinct_matching(arrivals(delivered), keys, _order()).select("ingest_dt").distinct()
+    on_their_days = F.col("ingest_dt").isin([row.ingest_dt for row in days.collect()])
+    own = [materialise(matching_few(rows.where(on_their_days), keys, _order())) for rows in delivered]
+    places = union_all([rows.selectExpr("is_line", "string(dt) AS dt") for rows in (*own, *gone)])
+    places = places.distinct().collect()
+    return TouchedOrders(
+        keys,
+        *(rows.drop("dt", "is_line") for rows in own),
+        line_dates={place.dt for place in places if place.is_line},
+        option_days={place.dt for place in places if not place.is_line},
+    )
+
+
 def recompute_days(
     table: Table, items: DataFrame, options: DataFrame, new_days: Sequence[date]
 ) -> None:
@@ -67,45 +142,27 @@ def recompute_days(
 
     The orders that those days touch are rebuilt from all their deliveries. Only the dates on which
     such an order lies, or once lay, are rewritten, and a date that loses all its rows is emptied.
-    The history is searched by its keys alone; whole rows are read just for the days that matter.
     """
-    # Lines without an order id are summed per date, so all those of a date stand for one order.
-    anonymous = F.col("order_id").isNull()
-    order = ["order_id", "anonymous_on"]
-    order_date = utc_date(parse_timestamp("creation_time_utc"))
-    items = items.withColumn("anonymous_on", F.when(anonymous, order_date))
-    options = options.where(~anonymous).withColumn("anonymous_on", date_literal(None))
-
-    arrivals = items.select(*order, "ingest_dt").union(options.select(*order, "ingest_dt"))
-    arrived_now = arrivals.where(F.col("ingest_dt").isin(*new_days))
-    with staged(table.spark, arrived_now.select(*order).distinct()) as touched:
-        their_days = distinct_matching(arrivals, touched, order).select("ingest_dt").distinct()
-        on_their_days = F.col("ingest_dt").isin([row.ingest_dt for row in their_days.collect()])
-        lines = materialise(matching(items.where(on_their_days), touched, order))
-        options = materialise(matching(options.where(on_their_days), touched, order))
-    with staged(table.spark, current_order_facts(lines, options)) as rebuilt:
-        table.upsert(
-            rebuilt,
-            on=["order_id", F.when(anonymous, F.col("dt"))],
-            also_in=table.partitions_of(type_items(lines)),
-        )
+    orders = touched_orders(items, options, new_days)
+    orders.replace_in(table, current_order_facts(orders.lines, orders.options))
 
 
 def upsert_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
-    """Merge order facts into a table of :data:`MERGED_FACTS`, replacing each order as a whole.
+    """Merge order facts into a fact table, replacing each order as a whole.
 
-    ``merge_action`` tells rows that a merge ``inserted`` from those that ``updated`` an order the
-    table began with; it stays the same when a merge is repeated. Rows without an order id can't be
-    matched and go to ``quarantine``.
+    In a table of :data:`MERGED_FACTS`, ``merge_action`` tells rows that a merge ``inserted`` from those
+    that ``updated`` an order the table began with; it stays the same when a merge is repeated. Rows
+    without an order id can't be matched and go to ``quarantine``.
     """
     target.recover()
     with staged(target.spark, source) as rows:
-        quarantine.upsert(rows.where(~known("order_id")), ORDER_GRAIN)
-        _replace_orders(target, rows.where(known("order_id")))
+        _merge_orders(target, rows, quarantine)
 
 
-def _replace_orders(target: Table, orders: DataFrame) -> None:
-    stored = target.read().select("order_id", "dt", "merge_action")
+def _merge_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
+    quarantine.upsert(source.where(~known("order_id")), ORDER_GRAIN)
+    orders = source.where(known("order_id"))
+    stored = conform(target.read(), MERGED_FACTS).select("order_id", "dt", "merge_action")
     replaced = materialise(distinct_matching(stored, orders, ["order_id"]))
     originals = replaced.groupBy("order_id").agg(
         F.bool_or(~F.col("merge_action").eqNullSafe("inserted")).alias("original")
@@ -115,20 +172,27 @@ def _replace_orders(target: Table, orders: DataFrame) -> None:
     target.upsert(rows, ["order_id"], also_in=target.partitions_of(replaced))
 
 
-def refresh_monthly_sales(summary: Table, facts: DataFrame, changes: DataFrame) -> None:
-    """Update a table of :data:`MONTHLY_SALES` for changed orders about to be merged into ``facts``.
+def upsert_with_monthly_sales(
+    target: Table, source: DataFrame, quarantine: Table, summary: Table
+) -> None:
+    """Do :func:`upsert_orders`, and keep a table of :data:`MONTHLY_SALES` equal to the merged facts.
 
-    The months that gain or lose an order are summed anew rather than adjusted, so applying the same
-    changes twice counts them once. Run it before the merge, while the old months can still be seen.
+    The months that gain or lose an order are noted before the merge, while the old ones can still be
+    seen, and summed anew from the stored facts after it. The note is cleared last, so a run that was
+    stopped anywhere is completed by the next.
     """
-    columns = ["order_id", "restaurant_id", "order_date", "revenue_net"]
+    stale = Table(summary.spark, f"{summary.path}/_pending/months", _STALE_MONTHS, "part")
     order_month = ["order_id", month_of("order_date").alias("month")]
-    facts = facts.select(*columns)
-    with staged(summary.spark, changes.where(known("order_id")).select(*columns)) as changed:
-        losing = distinct_matching(facts.select(*order_month), changed, ["order_id"])
-        months = summary.partitions_of(changed.select(*order_month).union(losing))
-        kept = not_matching(facts.where(any_of(map(_in_month, months))), changed, ["order_id"])
-        summary.replace_partitions(location_monthly_sales(kept.union(changed)), also_clear=months)
+    target.recover()
+    with staged(target.spark, source) as rows:
+        gaining = rows.where(known("order_id")).select(*order_month)
+        losing = distinct_matching(target.read().select(*order_month), gaining, ["order_id"])
+        stale.append(gaining.union(losing).select("month", F.lit(1).alias("part")).distinct())
+        _merge_orders(target, rows, quarantine)
+    months = summary.partitions_of(stale.read())
+    facts = target.read().where(any_of(map(_in_month, months)))
+    summary.replace_partitions(location_monthly_sales(facts), also_clear=months)
+    stale.overwrite(stale.read([]))
 
 
 def _in_month(month: Partition) -> Column:

@@ -1,4 +1,4 @@
-"""The nightly run: new CSV deliveries through the raw tables into current facts and snapshots."""
+"""The nightly run: new CSV deliveries through the raw and silver tables into facts and snapshots."""
 
 from __future__ import annotations
 
@@ -7,18 +7,32 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
-from tillhouse.jobs.late_data import merge_items, recompute_days
-from tillhouse.jobs.snapshots import build_snapshots
+from pyspark.sql import DataFrame
+
+from tillhouse.jobs.late_data import current_order_facts, touched_orders
+from tillhouse.jobs.refresh import check_tables
+from tillhouse.jobs.snapshots import refresh_snapshots
 from tillhouse.operators.joins import union_all
-from tillhouse.schemas import DATE, schema_of
+from tillhouse.operators.silver import current_items, date_options, type_items, type_options
+from tillhouse.schemas import DATE, INT, LONG, TEXT, schema_of
+from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.landing import for_accepted_days, landed_days, read_delivery
+from tillhouse.sources.landing import ITEMS, OPTIONS, for_accepted_days, manifests, read_delivery
 from tillhouse.sources.literals import small_frame
+from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-FINISHED_DAYS = schema_of(ingest_dt=DATE, loaded_through=DATE)
+ATTEMPTS = schema_of(ingest_dt=DATE, manifest=LONG, status=TEXT, attempt=INT)
+
+
+class Night(NamedTuple):
+    """The ingest days that a run took in, and those that it had to refuse."""
+
+    loaded: list[date]
+    refused: list[date]
 
 
 def ingest_days(house: Lakehouse, days: Sequence[date]) -> list[date]:
@@ -37,29 +51,63 @@ def ingest_days(house: Lakehouse, days: Sequence[date]) -> list[date]:
     return list(accepted)
 
 
-def run_nightly(house: Lakehouse, through: date = date.max, days_per_step: int = 31) -> list[date]:
-    """Take in the landed days up to ``through`` that aren't finished yet, and return them.
+def nightly_ledger(house: Lakehouse) -> Table:
+    """Each attempt at an ingest day, numbered, with the files it saw and how it ended."""
+    return house.table("ledger/nightly_attempts", ATTEMPTS, "attempt")
+
+
+def run_nightly(house: Lakehouse, through: date = date.max, days_per_step: int = 31) -> Night:
+    """Take in the landed days up to ``through`` that are new, or whose files have changed.
 
-    Late and re-sent rows amend their own orders and displace nothing else. A day is recorded as
-    finished last, so a stopped run is simply repeated, and a refused day is tried again next time.
+    Late, re-sent and withdrawn rows amend their own orders and displace nothing else. A day is recorded
+    last, once the tables pass their checks, so a stopped run is simply repeated. A refused day holds up
+    no other, and is tried again next time.
     """
-    ledger = house.table("ledger/nightly", FINISHED_DAYS, "loaded_through")
-    finished = {row.ingest_dt for row in ledger.read().collect()}
-    landed = landed_days(house.spark, house.bronze)
-    pending = [day for day in landed if day <= through and day not in finished]
-    loaded = []
-    for step in batched(pending, days_per_step):
+    ledger = nightly_ledger(house)
+    attempts = sorted(ledger.read().collect(), key=lambda row: row.attempt)
+    loaded_from = {row.ingest_dt: row.manifest for row in attempts if row.status == "loaded"}
+    landed = manifests(house.spark, house.bronze)
+    pending = [day for day in landed if day <= through and landed[day] != loaded_from.get(day)]
+    loaded: list[date] = []
+    first_attempt = attempts[-1].attempt + 1 if attempts else 1
+    for attempt, step in enumerate(batched(pending, days_per_step), first_attempt):
+        withdrawn = _keep_replaced_rows(house, step)
         if days := ingest_days(house, step):
-            _carry_through(house, days)
-            entries = [(day, days[-1]) for day in days]
-            ledger.append(small_frame(house.spark, entries, FINISHED_DAYS))
+            _carry_through(house, days, withdrawn)
             log.info("Finished %d ingest day(s) through %s", len(days), days[-1])
-            loaded += days
-    return loaded
+        entries = [(d, landed[d], "loaded" if d in days else "refused", attempt) for d in step]
+        ledger.append(small_frame(house.spark, entries, ATTEMPTS))
+        loaded += days
+    return Night(loaded, [day for day in pending if day not in loaded])
+
+
+def _keep_replaced_rows(house: Lakehouse, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+    """Archive the raw rows of days that are about to be read again, and return their archives.
+
+    A changed file may no longer hold them, and then nothing else would tell which orders to amend.
+    """
+    partitions = {day.isoformat() for day in days}
+
+    def archived(table: Table, name: str) -> DataFrame:
+        archive = house.table(f"raw/replaced_{name}", table.schema, "ingest_dt")
+        if partitions & table.partitions():
+            archive.append(table.read(partitions))
+        return archive.read(partitions)
+
+    return archived(house.raw_order_items, ITEMS), archived(house.raw_order_item_options, OPTIONS)
 
 
-def _carry_through(house: Lakehouse, days: list[date]) -> None:
-    items, options = house.raw_order_items, house.raw_order_item_options
-    merge_items(house.current_order_items, items.read(map(date.isoformat, days)))
-    recompute_days(house.fct_order, items.read(), options.read(), days)
-    build_snapshots(house.fct_customer_day, house.fct_order.read())
+def _carry_through(house: Lakehouse, days: list[date], withdrawn: tuple[DataFrame, DataFrame]) -> None:
+    raw = house.raw_order_items.read(), house.raw_order_item_options.read()
+    orders = touched_orders(*raw, days, withdrawn)
+    lines = type_items(orders.lines)
+    options = date_options(type_options(orders.options), lines)
+    replacements = [
+        (house.silver_order_items, lines),
+        (house.silver_order_item_options, options, orders.option_days),
+        (house.current_order_items, current_items(orders.lines)),
+        (house.fct_order, current_order_facts(orders.lines, orders.options)),
+    ]
+    side_by_side(house.spark, lambda replacement: orders.replace_in(*replacement), replacements)
+    refresh_snapshots(house.fct_customer_day, house.fct_order.read())
+    check_tables(house, orders.line_dates)

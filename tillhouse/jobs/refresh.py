@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_count
 from tillhouse.functions.money import total
-from tillhouse.jobs.dashboard import VIEWS, dashboard_view
-from tillhouse.operators import snapshots
+from tillhouse.jobs.dashboard import VIEWS
+from tillhouse.jobs.snapshots import refresh_snapshots
+from tillhouse.marts.views import view_definitions
 from tillhouse.operators.calendar import type_calendar
 from tillhouse.operators.facts import order_facts
 from tillhouse.operators.joins import union_all
@@ -19,6 +20,7 @@ from tillhouse.quality import rules
 from tillhouse.sources import catalog
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import read_calendar_file
+from tillhouse.sources.tables import Partition
 
 
 def load_calendar(house: Lakehouse, path: str) -> None:
@@ -38,31 +40,27 @@ def build_gold(house: Lakehouse) -> None:
     """Rebuild the order facts from the silver tables, then the snapshots that the views need."""
     lines, options = house.silver_order_items.read(), house.silver_order_item_options.read()
     house.fct_order.overwrite(order_facts(lines, options))
-    facts = house.fct_order.read()
-    dates = snapshots.reporting_dates(facts)
-    # Older snapshots stay as history; later ones would hide the new state from the views.
-    newest = dates[-1].isoformat() if dates else ""
-    stale = {day for day in house.fct_customer_day.partitions() if day and day > newest}
-    house.fct_customer_day.replace_partitions(
-        snapshots.snapshots_on(snapshots.activity(facts), dates),
-        also_clear=stale | {day.isoformat() for day in dates},
-    )
+    refresh_snapshots(house.fct_customer_day, house.fct_order.read())
+
 
+def check_tables(house: Lakehouse, dates: Iterable[Partition] | None = None) -> None:
+    """Raise unless each table has its declared columns and net revenue adds up in the facts.
 
-def check_tables(house: Lakehouse) -> None:
-    """Raise unless each table has its declared columns and net revenue adds up in the facts."""
+    With ``dates``, only the facts of those are added up.
+    """
     checks = [
         rules.column_set(table.stored_columns(), table.schema.names).outcome(table_name=name)
         for name, table in house.core_tables.items()
     ]
     checks.append(rules.net_identity().outcome(table_name="fct_order"))
-    rules.enforce(rules.evaluate_outcomes(house.fct_order.read(), checks))
+    rules.enforce(rules.evaluate_outcomes(house.fct_order.read(dates), checks))
 
 
-def publish_views(house: Lakehouse, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
-    """Create or replace the dashboard views over the gold tables, and return them by name."""
-    facts, days = house.fct_order.read(), house.fct_customer_day.read()
-    return {name: catalog.publish_view(dashboard_view(name, facts, days), name) for name in names}
+def publish_views(house: Lakehouse) -> dict[str, DataFrame]:
+    """Register the lakehouse, let this session use its plain names, and return the views by name."""
+    register_lakehouse(house, house.database)
+    catalog.use_short_names(house.spark, house.database, [*house.core_tables, *VIEWS])
+    return {name: house.spark.table(name) for name in VIEWS}
 
 
 def control_totals(objects: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,6 +91,11 @@ def refresh_lakehouse(house: Lakehouse, items: DataFrame, options: DataFrame) ->
 
 
 def register_lakehouse(house: Lakehouse, database: str) -> None:
-    """Make the silver and gold tables and all their partitions visible in a catalog database."""
+    """Declare the silver and gold tables in a catalog database, and define the views over them.
+
+    Once is enough: every later load makes its own changes visible there.
+    """
     catalog.create_database(house.spark, database, house.path("catalog"))
     catalog.register_tables(house.core_tables, database)
+    for name, query in view_definitions(database).items():
+        catalog.define_view(house.spark, database, name, query)

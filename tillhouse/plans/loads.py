@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import row_count
 from tillhouse.functions.dates import date_literal
-from tillhouse.jobs import daily_load, dashboard, late_data, nightly, refresh
-from tillhouse.jobs.snapshots import build_snapshots
+from tillhouse.functions.money import line_amount, to_cents, total_or_zero
+from tillhouse.jobs import compaction, daily_load, dashboard, erasure, late_data, nightly, refresh
+from tillhouse.jobs.snapshots import build_snapshots, refresh_snapshots
 from tillhouse.marts.sales import location_monthly_sales
 from tillhouse.operators import facts
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.silver import date_options
 from tillhouse.plans import inputs
 from tillhouse.schemas import FCT_ORDER, FCT_ORDER_LINE, conform
@@ -30,6 +32,10 @@ def _latest_ingest_day(raw: DataFrame) -> date | None:
     return raw.agg(F.max("ingest_dt")).first()[0]
 
 
+def _without_order_id(house: Lakehouse) -> Table:
+    return house.table("quarantine/no_order_id", FCT_ORDER)
+
+
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw order lines and write them as the silver line table."""
     return _written(Lakehouse.scratch(spark).silver_order_items, inputs.lines(spark, data_dir))
@@ -96,8 +102,10 @@ def raw_items_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_order_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the archived CSV deliveries through the nightly run, and return the order facts."""
+    """Take the archived CSV deliveries through two nightly runs, and return the order facts."""
     house = _house_with_landed_files(spark, data_dir)
+    if days := landing.landed_days(spark, house.bronze):
+        nightly.run_nightly(house, through=days[(len(days) - 1) // 2])
     nightly.run_nightly(house)
     return house.fct_order.read()
 
@@ -137,20 +145,44 @@ def fct_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = datasets.order_history(spark, data_dir)
     target.overwrite(history.withColumn("merge_action", F.lit("kept")))
     source = late_data.current_order_facts(*inputs.raw_tables(spark, data_dir))
-    late_data.upsert_orders(target, source, house.table("quarantine/no_order_id", FCT_ORDER))
+    late_data.upsert_orders(target, source, _without_order_id(house))
     return target.read()
 
 
 def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the history by restaurant and month, then update it for the delivered orders."""
-    summary = Lakehouse.scratch(spark).table("gold/monthly_sales", late_data.MONTHLY_SALES, "month")
-    history = datasets.order_history(spark, data_dir)
+    """Merge the delivered orders into the history, and keep its monthly summary up to date."""
+    house, history = Lakehouse.scratch(spark), datasets.order_history(spark, data_dir)
+    summary = house.table("gold/monthly_sales", late_data.MONTHLY_SALES, "month")
+    house.fct_order.overwrite(history)
     summary.overwrite(location_monthly_sales(history))
     changes = late_data.current_order_facts(*inputs.raw_tables(spark, data_dir))
-    late_data.refresh_monthly_sales(summary, history, changes)
+    late_data.upsert_with_monthly_sales(house.fct_order, changes, _without_order_id(house), summary)
     return summary.read()
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of day-by-day appends, and return each date's files, rows and revenue."""
+    table = Lakehouse.scratch(spark).silver_order_items
+    compaction.append_deliveries(table, inputs.lines(spark, data_dir))
+    before = compaction.compact_table(table).toDF("dt", "files_before", "bytes_before")
+    after = compaction.file_counts(table).selectExpr("dt", "files AS files_after")
+    content = table.read().groupBy("dt").agg(
+        row_count().alias("row_count"), to_cents(total_or_zero(line_amount())).alias("revenue_gross")
+    )
+    return lookup(lookup(before, after, ["dt"], match_nulls=True), content, ["dt"], match_nulls=True)
+
+
+def idle_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who have been idle for a year, and count what each partition lost."""
+    house, history = Lakehouse.scratch(spark), datasets.order_history(spark, data_dir)
+    house.fct_order.overwrite(history)
+    house.silver_order_items.overwrite(inputs.lines(spark, data_dir))
+    build_snapshots(house.fct_customer_day, history)
+    as_of = _latest_ingest_day(datasets.order_items(spark, data_dir))
+    erased = erasure.erase_idle_customers(house, as_of)
+    return erasure.erasure_report(erasure.tables_with_customers(house), erased)
+
+
 def calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the calendar as CSV, read it with its schema, check it and store it as a table."""
     house = Lakehouse.scratch(spark)
@@ -163,14 +195,28 @@ def calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the four tables in a new database, fill them, and count their rows by name."""
     house = Lakehouse.scratch(spark)
-    database = f"tillhouse_{uuid.uuid4().hex}"
-    refresh.register_lakehouse(house, database)
+    refresh.register_lakehouse(house, house.database)
     history = datasets.order_history(spark, data_dir)
     refresh.build_silver(house, *inputs.raw_tables(spark, data_dir))
     house.fct_order.overwrite(history)
     build_snapshots(house.fct_customer_day, history)
-    refresh.register_lakehouse(house, database)
-    return catalog.daily_row_counts(spark, database, house.core_tables)
+    return catalog.daily_row_counts(spark, house.database, house.core_tables)
+
+
+def catalog_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the views once, then read them before a further load and, from a new session, after it."""
+    house, history = Lakehouse.scratch(spark), datasets.order_history(spark, data_dir)
+    house.fct_order.overwrite(history)
+    build_snapshots(house.fct_customer_day, history)
+    refresh.register_lakehouse(house, house.database)
+    export = house.path("exports/views")
+    dashboard.export_views(spark, house.database, f"{export}/stage=before")
+
+    changes = late_data.current_order_facts(*inputs.raw_tables(spark, data_dir))
+    late_data.upsert_orders(house.fct_order, changes, _without_order_id(house))
+    refresh_snapshots(house.fct_customer_day, house.fct_order.read())
+    dashboard.export_views(spark.newSession(), house.database, f"{export}/stage=after")
+    return spark.read.parquet(export).select("stage", "view_name", *dashboard.VIEW_COLUMNS)
 
 
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs import segment_history
 from tillhouse.jobs import snapshots as jobs
 from tillhouse.operators import snapshots
 from tillhouse.sources.datasets import order_history
@@ -41,3 +42,12 @@ def fct_customer_day_advance(spark: SparkSession, data_dir: str, days_behind: in
         jobs.build_snapshots(table, facts, [latest - timedelta(days=days_behind)])
     jobs.advance_snapshots(table, facts)
     return table.read()
+
+
+def customer_segment_history(spark: SparkSession, data_dir: str, days_behind: int = 30) -> DataFrame:
+    """Store each customer's periods in one segment and band up to an earlier day, then extend them."""
+    table = segment_history.segment_history_table(Lakehouse.scratch(spark))
+    facts = order_history(spark, data_dir)
+    for through in snapshots.reporting_dates(facts, days_behind):
+        segment_history.extend_segment_history(table, facts, through)
+    return table.read().select(*segment_history.PERIODS.names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, row_count
 from tillhouse.operators.joins import union_all
-from tillhouse.session import batched_listing, settings
+from tillhouse.session import batched_listing
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import Table
@@ -31,17 +31,23 @@ def declare_table(table: Table, database: str, name: str) -> None:
     )
 
 
-def discover_partitions(spark: SparkSession, database: str, name: str) -> None:
-    """Add the partition folders that the catalog doesn't know yet, without listing their files."""
-    with settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
-        spark.catalog.recoverPartitions(quoted(database, name))
-
-
 def register_tables(tables: Mapping[str, Table], database: str) -> None:
-    """Declare the tables and discover their partitions. Safe to repeat after every write."""
+    """Declare the tables and discover their partitions, now and after each write. Safe to repeat."""
     for name, table in tables.items():
         declare_table(table, database, name)
-        discover_partitions(table.spark, database, name)
+        table.keep_visible_as(quoted(database, name))
+
+
+def define_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Create or replace a catalog view. It stores no rows, and every session can read it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database, name)} AS {query}")
+
+
+def use_short_names(spark: SparkSession, database: str, names: Iterable[str]) -> None:
+    """Let this session leave out the database. The names are resolved anew on each read."""
+    for name in names:
+        source = quoted(database, name)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS SELECT * FROM {source}")
 
 
 def daily_row_counts(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
@@ -57,6 +63,9 @@ def daily_row_counts(spark: SparkSession, database: str, names: Iterable[str]) -
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace the session's view of that name, and return it as read by name."""
+    """Name a report over fixed files in this session, and return it as read by that name.
+
+    Reports over tables that loads go on changing need :func:`define_view`.
+    """
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,11 @@ class Lakehouse:
         """The folder in which Parquet files arrive for the streaming jobs."""
         return self.path(f"inbox/{name}")
 
+    @property
+    def database(self) -> str:
+        """The catalog database used unless another is named. No two lakehouses share one."""
+        return f"tillhouse_{hashlib.sha256(self.path('').encode()).hexdigest()[:12]}"
+
     @property
     def bronze(self) -> str:
         """The landing zone of the CSV deliveries."""
