@@ -2,13 +2,13 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
-DATA holds ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``, and TOKENIZER_DIR names the
-folder of the vocabulary. Each stage's result is written to the shared folder and read back, so losing
-an executor never repeats an earlier stage.
+DATA holds ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``, and TOKENIZER_DIR
+names the folder of the vocabulary. Each stage's result is written to the shared folder and read
+back, so losing an executor never repeats an earlier stage.
 
-Every stage leaves out rows without ``doc_id``, reads a null text as an empty one, works on whole texts
-and turns an empty table into an empty one. All but the last return the columns that they were given,
-whatever their names, with ``n_chars`` following the text.
+Every stage leaves out rows without ``doc_id``, reads a null text as an empty one, works on whole
+texts and turns an empty table into an empty one. All but the last return the columns that they were
+given, whatever their names, with ``n_chars`` following the text.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that equal or nearly equal earlier ones. Emptied and repeated rows stay for now."""
+    """Remove lines that equal or nearly equal earlier ones. Emptied and repeated rows stay."""
     cleaned = _unpacked(remove_duplicate_lines(_packed(docs)), docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -47,7 +47,7 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: that with the smallest id, and on a tie the least text."""
+    """Keep one row of each SimHash group: the smallest id, and on a tie the least text."""
     grouped = near_duplicate_groups(_packed(docs), shingle_words=3, max_distance=2)
     firsts = (
         grouped.where("doc_id = component_id")
@@ -64,10 +64,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``ids`` and ``n_tokens`` in place of each row's text, and in ``round_trip`` whether the ids
-    decode to it again."""
+    """Put ``ids`` and ``n_tokens`` in place of each row's text, and in ``round_trip`` whether the
+    ids decode to it again."""
     coded = bpe.round_trip(docs, production_vocabulary())
-    checks = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("decoded") == whole_text()}
+    checks = {
+        "n_tokens": F.size("ids").cast("long"), "round_trip": F.col("decoded") == whole_text()
+    }
     return coded.withColumns(checks).drop("text", "decoded")
 
 
@@ -96,7 +98,9 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
     others = F.col("others")
-    return rows.select([name if name == "text" else others[name].alias(name) for name in like.columns])
+    return rows.select(
+        [name if name == "text" else others[name].alias(name) for name in like.columns]
+    )
 
 
 if __name__ == "__main__":

@@ -35,7 +35,9 @@ def encoded(texts):
 def merged_by_brute_force(word, merges):
     tokens, priorities = list(word), {(a, b): (at, c) for at, (a, b, c) in enumerate(merges)}
     while found := [
-        (*priorities[pair], at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in priorities
+        (*priorities[pair], at) for at, pair in enumerate(
+            zip(tokens, tokens[1:])
+        ) if pair in priorities
     ]:
         _, token, at = min(found)
         tokens[at : at + 2] = [token]
@@ -43,7 +45,9 @@ def merged_by_brute_force(word, merges):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join), min_size=1, max_size=4)
+)
 def test_tricky_texts_get_the_ids_of_the_library(texts):
     assert encoded(texts) == [expected_ids(text) for text in texts]
 
@@ -51,13 +55,17 @@ def test_tricky_texts_get_the_ids_of_the_library(texts):
 def test_every_character_is_split_off_as_the_library_does():
     points = [p for p in range(0x34000) if not 0xD800 <= p < 0xE000]
     # The apostrophe of "'s" is taken by a symbol before it, but not by a letter or digit.
-    texts = ["".join(f"{chr(p)}'s" for p in points[at : at + 500]) for at in range(0, len(points), 500)]
+    texts = [
+        "".join(f"{chr(p)}'s" for p in points[at : at + 500]) for at in range(0, len(points), 500)
+    ]
     assert encoded(texts) == [expected_ids(text) for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(25))
 def test_the_trie_walk_equals_plain_merging_for_any_merge_list(seed):
-    rng, tokens, merges, usable = random.Random(seed), [bytes([b]) for b in range(256)], [], [97, 98]
+    rng, tokens, merges, usable = random.Random(seed), [
+        bytes([b]) for b in range(256)
+    ], [], [97, 98]
     while len(merges) < 12:
         left, right = rng.choice(usable), rng.choice(usable)
         if (joined := tokens[left] + tokens[right]) not in tokens and len(joined) < 7:
@@ -75,13 +83,17 @@ def test_odd_and_long_texts_make_an_exact_round_trip(spark):
     rows = with_odd_rows(list(enumerate(texts)))
     docs = documents(spark, rows)
     expected = sorted((doc_id, expected_ids(text), text, "extra") for doc_id, text in named(rows))
-    for result in bpe.decode(bpe.encode(docs, VOCABULARY), VOCABULARY), bpe.round_trip(docs, VOCABULARY):
+    for result in bpe.decode(
+        bpe.encode(docs, VOCABULARY), VOCABULARY
+    ), bpe.round_trip(docs, VOCABULARY):
         assert sorted_rows(result, "doc_id", "ids", "decoded", "words") == expected
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
     half = expected_ids("😀")[:1]
-    rows = frame(spark, [(1, None), (2, [64, None, -1, 99_999, 65]), (3, half)], "n int, ids array<int>")
+    rows = frame(
+        spark, [(1, None), (2, [64, None, -1, 99_999, 65]), (3, half)], "n int, ids array<int>"
+    )
     decoded = sorted_rows(bpe.decode(rows, VOCABULARY), "n", "decoded")
     assert decoded == [(1, ""), (2, "ab"), (3, LIBRARY.decode(half))]
 

@@ -24,7 +24,9 @@ def toxic(rng, words):
 
 def junk(rng, words):
     text = prose(rng, words)
-    return rng.choice([text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{text[:25]} " * 30])
+    return rng.choice(
+        [text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{text[:25]} " * 30]
+    )
 
 
 @pytest.mark.parametrize(
@@ -34,12 +36,16 @@ def junk(rng, words):
 def test_unlabelled_documents_are_classified(spark, fit, score, ones, zeros, threshold):
     rng = random.Random(11)
     truth = {doc_id: int(rng.random() < 0.4) for doc_id in range(700)}
-    rows = [(i, (ones if label else zeros)(rng, rng.randint(30, 300))) for i, label in truth.items()]
+    rows = [
+        (i, (ones if label else zeros)(rng, rng.randint(30, 300))) for i, label in truth.items()
+    ]
     rows = with_odd_rows([*rows, (8000, ones(rng, 150_000)), (8001, zeros(rng, 150_000))])
     given = [(i, truth[i], truth[i]) for i in range(500)]
     given += [(1, None, None), (None, 1, 1), (9001, 0, 0), (9006, 7, 7), (123_456, 1, 1), given[0]]
     docs = documents(spark, rows)
-    scored = sorted_rows(score(docs, fit(docs, frame(spark, given, LABELS))), "doc_id", "score", "label")
+    scored = sorted_rows(
+        score(docs, fit(docs, frame(spark, given, LABELS))), "doc_id", "score", "label"
+    )
 
     assert [(i, extra) for i, _, extra in scored] == [(i, "extra") for i, _ in sorted(named(rows))]
     assert all(0 <= value <= 1 for _, value, _ in scored)

@@ -8,8 +8,8 @@ from tests.llm.corpus import documents, frame, named, prose, sorted_rows, with_o
 from tillhouse.llm.decontamination import find_contamination
 
 TRIP = (
-    "{a} drives {x} {far} in {y} {long} and then meets {b} at the old station. If {b} had driven the "
-    "same {x} {far} twice as fast as {a}, how long would the trip have taken?"
+    "{a} drives {x} {far} in {y} {long} and then meets {b} at the old station. If {b} had "
+    "driven the same {x} {far} twice as fast as {a}, how long would the trip have taken?"
 )
 ORIGINAL = {"a": "Mira", "b": "Tobin", "x": "120", "y": "3", "far": "km", "long": "hours"}
 OTHER = {"a": "Odile", "b": "Kasper", "x": "1,450.5", "y": "nine", "far": "miles", "long": "days"}
@@ -32,7 +32,9 @@ CLEAN = (False, None, False)
 CASES = {
     "verbatim": (TRIP.format(**ORIGINAL), (True, 1, False)),
     "upper case": (TRIP.format(**ORIGINAL).upper().replace(" ", "!! "), (True, 1, False)),
-    "lower case, other lines": (TRIP.format(**ORIGINAL).lower().replace(" ", "\n"), (True, 1, False)),
+    "lower case, other lines": (
+        TRIP.format(**ORIGINAL).lower().replace(" ", "\n"), (True, 1, False)
+    ),
     "other values": (TRIP.format(**OTHER), (True, 1, True)),
     "consistent slots": (SWAP.format("Cy", 7, "Di", "Di", 7, "Cy"), (True, 2, True)),
     "a name replaced in two ways": (SWAP.format("Cy", 7, "Di", "Ed", 7, "Cy"), CLEAN),
@@ -41,7 +43,9 @@ CASES = {
     "slots of other types": (SWAP.format(1, "Cy", 2, 2, "Cy", 1), CLEAN),
     "thirteen words": (" ".join(PASSAGE.split()[5:18]), (True, 3, False)),
     "twelve words": (" ".join(PASSAGE.split()[5:17]), CLEAN),
-    "words put in": (" ".join([*PASSAGE.split()[:9], "um", *PASSAGE.split()[9:18]]), (True, 3, False)),
+    "words put in": (
+        " ".join([*PASSAGE.split()[:9], "um", *PASSAGE.split()[9:18]]), (True, 3, False)
+    ),
     "the same numbers": (SERIES, (True, 5, False)),
     "any other numbers": (" ".join(map(str, range(100, 140))) + " and next", CLEAN),
     "a short item": ("why do wombats dig sideways", (True, 6, False)),
@@ -58,9 +62,13 @@ def benchmark(spark, items=ITEMS):
 def test_items_are_found_and_other_documents_left_alone(spark, broadcast_bytes):
     rng = random.Random(7)
     texts = [f"{prose(rng, 30)} xx {text} xx {prose(rng, 30)}" for text, _ in CASES.values()]
-    rows = with_odd_rows([*enumerate(texts), (100, f"{prose(rng, 100_000)} {PASSAGE} {'1.' * 50_000}")])
+    rows = with_odd_rows(
+        [*enumerate(texts), (100, f"{prose(rng, 100_000)} {PASSAGE} {'1.' * 50_000}")]
+    )
     verdicts = dict(enumerate(verdict for _, verdict in CASES.values())) | {100: (True, 3, False)}
-    result = find_contamination(documents(spark, rows), benchmark(spark), broadcast_bytes=broadcast_bytes)
+    result = find_contamination(
+        documents(spark, rows), benchmark(spark), broadcast_bytes=broadcast_bytes
+    )
     found = sorted_rows(result, "doc_id", "contaminated", "item_id", "reparameterised", "words")
     assert found == [(i, *verdicts.get(i, CLEAN), "extra") for i, _ in sorted(named(rows))]
 

@@ -1,4 +1,4 @@
-"""The hidden Markov model against sums over all state paths, and the scores against plain counting."""
+"""The hidden Markov model against sums over all state paths, and its scores against counting."""
 
 import math
 import random
@@ -46,7 +46,7 @@ def test_expected_counts_weigh_all_paths():
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
     rng = random.Random(12)
     other_language = str.maketrans("aeiou", "YXQJC")
-    texts = [prose(rng, rng.randint(20, 600)).translate(other_language if i % 2 else {}) for i in range(300)]
+    texts = [prose(rng, rng.randint(20, 600)).translate(to) for to in [{}, other_language] * 150]
     rows = with_odd_rows([*enumerate(texts), (8000, prose(rng, 100_000))])
     docs, train = documents(spark, rows), F.when(F.pmod("doc_id", F.lit(5)) > 0, True)
 

@@ -76,7 +76,9 @@ def test_similar_strings_share_a_key_and_have_close_signatures(max_edits, chars_
     rng, tolerance = random.Random(max_edits), edit_distance.Tolerance(max_edits, chars_per_edit)
     for length in [*range(1, 70)] * 2:
         text = "".join(rng.choices("cdefghijklmnopqrstuvwxyz", k=length))
-        strings = sorted({text, *(edited(rng, text, rng.randint(1, max_edits)) for _ in range(5))} - {""})
+        strings = sorted(
+            {text, *(edited(rng, text, rng.randint(1, max_edits)) for _ in range(5))} - {""}
+        )
         flat = flat_characters(pa.array(strings))
         rows, keys, indexed = edit_distance.segment_keys(*flat, tolerance, SpanHasher())
         signatures = edit_distance.parity_signatures(*flat)
@@ -117,7 +119,9 @@ def test_a_worked_example(spark):
 def test_very_long_lines_and_texts_are_compared_whole(spark):
     line = prose(random.Random(10), 12_000)
     many = "\n".join(map(str, range(60_000)))
-    rows = [(1, line), (2, f"X{line}X"), (3, f"Y{line[:30_000]}Y{line[30_000:]}Y"), (4, f"{many}\n7")]
+    rows = [
+        (1, line), (2, f"X{line}X"), (3, f"Y{line[:30_000]}Y{line[30_000:]}Y"), (4, f"{many}\n7")
+    ]
     found = [(doc_id, *counts) for doc_id, _, *counts in deduplicated(spark, rows)]
     assert found == [(1, 1, 0, 0), (2, 1, 1, 1), (3, 1, 0, 0), (4, 60_001, 1, 0)]
 

@@ -17,7 +17,8 @@ def search(spark, rows, every=1, **options):
     result = neighbours.nearest_neighbours(
         vectors.withColumns(clashing), F.col("vec_id") % every == 0, **options
     )
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    schema = "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.schema.simpleString() == schema
     return sorted_rows(result, "*")
 
 
@@ -47,7 +48,9 @@ def test_recall_holds_across_shards_and_blocks_when_a_third_are_copies(spark, mo
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 2.0]), (3, [1.0, 1.0]), (1, [3.0]), (1, [3.0]), (2, [-1.0, 0.0]), (2, [-2.0, 0.0])]
+    usable = [
+        (0, [1.0, 2.0]), (3, [1.0, 1.0]), (1, [3.0]), (1, [3.0]), (2, [-1.0, 0.0]), (2, [-2.0, 0.0])
+    ]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*usable, (None, [9.0, 9.0]), *((10 * at, vector) for at, vector in enumerate(odd, 1))]
     assert search(spark, rows, every=10) == [(0, 1, 1, 3.0), (0, 2, 3, 3.0), (0, 3, 2, -1.0)]

@@ -57,5 +57,7 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, stage
     assert ids.count(9006) == ids.count(9007) == (1 if name == "simhash_near_dedup" else 2)
     if name != "bpe_encoding":
         assert result.dtypes == docs.dtypes
-        assert set(sorted_rows(result, "score", "n_removed", "item_id", "`a.b`")) == {("extra",) * 4}
+        assert set(
+            sorted_rows(result, "score", "n_removed", "item_id", "`a.b`")
+        ) == {("extra",) * 4}
     assert stage(spark, docs.limit(0), data_dir).collect() == []

@@ -15,7 +15,9 @@ from tillhouse.llm import queries
 
 
 def read(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def digest(data):
@@ -28,7 +30,9 @@ def texts(sample_dir):
 
 
 def test_substring_dedup(spark, sample_dir, texts):
-    expected = [(*counts, digest(kept.encode())) for *counts, kept in words_by_brute_force(texts, 50)]
+    expected = [
+        (*counts, digest(kept.encode())) for *counts, kept in words_by_brute_force(texts, 50)
+    ]
     assert sorted_rows(queries.substring_dedup(spark, sample_dir), "*") == expected
 
 
@@ -64,15 +68,21 @@ def test_the_language_model_beats_the_word_counts_that_sql_gives(spark, sample_d
 )
 def test_held_out_labels_are_predicted(spark, sample_dir, texts, query, label, folds, fold):
     result = sorted_rows(query(spark, sample_dir), "doc_id", "held_out", "predicted")
-    assert [row[:2] for row in result] == [(i, zlib.crc32(b"%d" % i) % folds == fold) for i, _ in texts]
+    assert [row[:2] for row in result] == [
+        (i, zlib.crc32(b"%d" % i) % folds == fold) for i, _ in texts
+    ]
     truth = dict(read(sample_dir, "labels", "doc_id", label))
-    assert np.mean([truth[i] == guess for i, held_out, guess in result if held_out and i in truth]) > 0.93
+    assert np.mean(
+        [truth[i] == guess for i, held_out, guess in result if held_out and i in truth]
+    ) > 0.93
 
 
 def test_the_recall_of_embedding_neighbours(spark, sample_dir):
     ids, vectors = map(np.array, zip(*read(sample_dir, "embeddings", "vec_id", "embedding")))
     scores = np.where(ids[:, None] == ids, -np.inf, vectors @ vectors.T)
-    best = {(q, v) for q, row in zip(ids, scores) if q % 20 == 0 for v in ids[np.argsort(-row)[:20]]}
+    best = {
+        (q, v) for q, row in zip(ids, scores) if q % 20 == 0 for v in ids[np.argsort(-row)[:20]]
+    }
     found = sorted_rows(queries.embedding_neighbours(spark, sample_dir), "query_id", "vec_id")
     assert len(found) == len(best)
     assert len(best.intersection(found)) >= 0.9 * len(best)

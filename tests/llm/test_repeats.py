@@ -69,7 +69,7 @@ def assert_bytes_right(spark, rows, window, **options):
 
 
 def tangled_corpus():
-    """Copies, near copies, a shared passage with other spacing, and texts that repeat themselves."""
+    """Copies, near copies, a passage shared with other spacing, and self-repeating texts."""
     rng = random.Random(1)
     original, passage = prose(rng, 300), prose(rng, 75)
     texts = [prose(rng, rng.randint(5, 200)) for _ in range(20)] + [original] * 25

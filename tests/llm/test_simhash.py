@@ -35,14 +35,18 @@ def all_close_pairs(values, radius):
 def clustered(rng, count):
     """Distinct signed fingerprints, most of them a few bits away from one centre."""
     centre = rng.getrandbits(64)
-    near = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(count)}
+    near = {
+        centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(count)
+    }
     values = near | {rng.getrandbits(64) for _ in range(100)}
     return np.array(sorted(values), np.uint64).view(np.int64).tolist()
 
 
 def test_groups_match_brute_force(spark):
     rng = random.Random(4)
-    words, texts = prose(rng, 500).split(), [prose(rng, 60_000), "Two WORDS", "two\nwords", "a b c d"]
+    words, texts = prose(rng, 500).split(), [
+        prose(rng, 60_000), "Two WORDS", "two\nwords", "a b c d"
+    ]
     for _ in range(60):
         words[rng.randrange(500)] = prose(rng, 1)
         texts += [" ".join(words)] * rng.randint(1, 3) + [prose(rng, 40)]
@@ -53,11 +57,18 @@ def test_groups_match_brute_force(spark):
     group_of = groups(values, all_close_pairs(values, 2))
     assert max(map(len, group_of.values())) > 3
     expected = [
-        (doc_id, f"{value:016x}", min(i for i, other in prints if other in group_of[value]), "extra")
+        (
+            doc_id,
+            f"{value:016x}",
+            min(i for i, other in prints if other in group_of[value]),
+            "extra",
+        )
         for doc_id, value in prints
     ]
     result = simhash.near_duplicate_groups(documents(spark, rows))
-    assert sorted_rows(result, "doc_id", "fingerprint", "component_id", "version") == sorted(expected)
+    assert sorted_rows(
+        result, "doc_id", "fingerprint", "component_id", "version"
+    ) == sorted(expected)
 
 
 @pytest.mark.parametrize("radius", [0, 2, 5])
@@ -65,8 +76,12 @@ def test_pivots_discard_no_close_pair(radius):
     rng = random.Random(radius)
     values = clustered(rng, 400)
     pivots = np.array([rng.getrandbits(64) for _ in range(16)], np.uint64)
-    batches = simhash.close_pairs(np.array(values).view(np.uint64), np.zeros(len(values), int), pivots, radius)
-    found = {frozenset((values[a], values[b])) for pair in batches for a, b in zip(*pair, strict=True)}
+    batches = simhash.close_pairs(
+        np.array(values).view(np.uint64), np.zeros(len(values), int), pivots, radius
+    )
+    found = {
+        frozenset((values[a], values[b])) for pair in batches for a, b in zip(*pair, strict=True)
+    }
     assert found == set(map(frozenset, all_close_pairs(values, radius)))
 
 
@@ -78,4 +93,4 @@ def test_crowded_cells_are_divided_without_losing_a_link(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert simhash.near_duplicate_groups(documents(spark, [])).select("component_id").collect() == []
+    assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with the encodings of shared prefixes computed once.
 
-A prefix of a BPE encoding is itself the encoding of its bytes, so a word's encoding follows from the
-last token of each of its prefixes. That token is the only one that ends the prefix and that BPE would
-leave unmerged beside the last token before it (Berglund and van der Merwe, "Formalizing BPE
+A prefix of a BPE encoding is itself the encoding of its bytes, so a word's encoding follows from
+the last token of each of its prefixes. That token is the only one that ends the prefix and that BPE
+would leave unmerged beside the last token before it (Berglund and van der Merwe, "Formalizing BPE
 Tokenization", 2023). A task puts its distinct words into a trie and walks it depth first, so each
 prefix is settled once for all the words that share it. Nothing is shuffled.
 """
@@ -73,13 +73,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     id are left out, other columns are kept unless named ``ids``, and an empty table gives no rows.
     """
     encoder = _TextEncoder(vocabulary)
-    return with_generated(identified(docs), lambda texts: zip(encoder(texts)), "ids array<int>", whole_text())
+    return with_generated(
+        identified(docs), lambda texts: zip(encoder(texts)), "ids array<int>", whole_text()
+    )
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
     """:func:`encode` and :func:`decode` in one step, which takes half the Python workers.
 
-    ``packed`` ids are one binary value of little-endian 32-bit integers, as training jobs read them.
+    ``packed`` ids are one binary value of little-endian 32-bit integers, as training jobs read
+    them.
     """
     encoder, tokens = _TextEncoder(vocabulary), _token_table(vocabulary)
 
@@ -168,7 +171,7 @@ class WordEncoder:
         return tokens[::-1]
 
     def _step(self, text: bytes) -> tuple[bytes, tuple[int, ...]]:
-        """The longest suffix that begins a token, and the tokens that end the text, longest first."""
+        """The longest suffix that begins a token, and the suffixes that are one, longest first."""
         suffixes = [text[start:] for start in range(len(text))]
         tail = next(suffix for suffix in suffixes if suffix in self._beginnings)
         self._steps[text] = tail, tuple(self._ids[s] for s in suffixes if s in self._ids)
@@ -206,7 +209,7 @@ class _TextEncoder:
         self._begins_word[[*_SPACE_LEADS, *(name.encode()[0] for name in longest_first)]] = False
 
     def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The ids of the texts, a few texts at a time. Each distinct word is encoded once for all."""
+        """The ids of the texts, a few at a time. Each distinct word is encoded once."""
         parts = arrays.slices(arrays.lengths(texts), arrays.CHUNK_BYTES)
         pieces, bounds = zip(*(self._cut(texts[part]) for part in parts), strict=True)
         stretches = pairwise(arrays.bounds_of([len(part) for part in pieces]))
@@ -247,14 +250,17 @@ class _TextEncoder:
         return [w for at, part in parts for w in ([part] if at % 2 else self._split_plain(part))]
 
     def _split_plain(self, text: str) -> list[str]:
-        """Beyond the Latin scripts, what counts as a letter depends on the version of Unicode. There
-        the splitter of the library that wrote the vocabulary decides, at several times the cost."""
+        """Beyond the Latin scripts, what counts as a letter depends on the version of Unicode.
+        There the splitter of the library that wrote the vocabulary decides, at several times the
+        cost."""
         if text.isascii() or max(text) < _END_OF_LATIN:
             return self._words.findall(text)
         return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]
 
 
-def _in_slices(values: pa.Array, expand: Callable[[list], list[list]], kind: pa.DataType) -> pa.Array:
+def _in_slices(
+    values: pa.Array, expand: Callable[[list], list[list]], kind: pa.DataType
+) -> pa.Array:
     """A list for each value, with only a slice of them held as Python objects at any time."""
     starts = range(0, len(values) + 1, _TRIE_WORDS)
     slices = (values.slice(start, _TRIE_WORDS).to_pylist() for start in starts)
@@ -308,4 +314,6 @@ def _require_plain_byte_level(spec: dict) -> None:
         )
     )
     if not plain:
-        raise ValueError("Only byte-level BPE without normaliser, prefixes or suffixes is supported")
+        raise ValueError(
+            "Only byte-level BPE without normaliser, prefixes or suffixes is supported"
+        )

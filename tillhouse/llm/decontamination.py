@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, also with other numbers, names and units filled in.
 
-Both sides are reduced to templates, in which such words are typed placeholders. Equal windows of the
-templates are found by a hash join, and the words in their slots are then checked: a value that the
-item uses twice must be replaced the same way twice. All of it is built-in SQL functions.
+Both sides are reduced to templates, in which such words are typed placeholders. Equal windows of
+the templates are found by a hash join, and the words in their slots are then checked: a value that
+the item uses twice must be replaced the same way twice. All of it is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ NUMBER_WORDS = """
     hundred thousand million billion dozen
 """.split()
 
-# Units of length, mass, volume, time, money and others: short or irregular forms, then regular nouns.
+# Units of length, mass, volume, time, money and others: short or irregular forms, then regular
+# nouns.
 UNIT_FORMS = "mm cm km ft foot feet inch inches mg kg lb lbs oz ml sec min hr hrs mph kph usd eur"
 UNIT_NOUNS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile
@@ -49,18 +50,18 @@ def find_contamination(
 ) -> DataFrame:
     """Mark the documents that hold an item of ``benchmark``, which has ``item_id`` and ``text``.
 
-    A document holds an item if matching windows cover ``min_words`` of the item's words, or all of a
-    shorter item. A window with fewer than ``min_literals`` ordinary words says too little as a
+    A document holds an item if matching windows cover ``min_words`` of the item's words, or all of
+    a shorter item. A window with fewer than ``min_literals`` ordinary words says too little as a
     template and must match word for word. An item with fewer words than that is no evidence at all.
 
-    Adds ``contaminated``, ``n_items`` and, for the item with the most ``matched_words`` (on a tie the
-    smallest id), ``item_id`` and ``reparameterised``: whether the document has other values in its
-    slots. Items with the same text count as the one with the smallest id.
+    Adds ``contaminated``, ``n_items`` and, for the item with the most ``matched_words`` (on a tie
+    the smallest id), ``item_id`` and ``reparameterised``: whether the document has other values in
+    its slots. Items with the same text count as the one with the smallest id.
 
-    Null and empty texts are clean and match nothing, and an item without id still counts. Long texts
-    are searched whole, and repeated rows get the same result. Rows without id are left out, other
-    columns are kept unless a result has their name, an empty table gives no rows, and an empty
-    benchmark leaves all documents clean.
+    Null and empty texts are clean and match nothing, and an item without id still counts. Long
+    texts are searched whole, and repeated rows get the same result. Rows without id are left out,
+    other columns are kept unless a result has their name, an empty table gives no rows, and an
+    empty benchmark leaves all documents clean.
     """
     items = stored(_item_windows(benchmark, window, min_literals), "benchmark")
     text_bytes = F.octet_length(F.concat_ws("", "item_words", "item_template"))
@@ -79,7 +80,11 @@ def find_contamination(
         .groupBy(*DOCUMENT)
         .agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
         .selectExpr(
-            *DOCUMENT, "n_items", "best.item_id", "-best.negated matched_words", "best.reparameterised"
+            *DOCUMENT,
+            "n_items",
+            "best.item_id",
+            "-best.negated matched_words",
+            "best.reparameterised",
         )
     )
     return annotate(docs, findings).withColumns(
@@ -95,8 +100,8 @@ def find_contamination(
 def _templates(rows: DataFrame, *keep: str) -> DataFrame:
     """Each text's lower-case ``words``, and the same with placeholders as its ``template``.
 
-    A name is any word in mixed case. That includes the first word of a sentence, which costs nothing:
-    it is a slot that a copy fills with the same value.
+    A name is any word in mixed case. That includes the first word of a sentence, which costs
+    nothing: it is a slot that a copy fills with the same value.
     """
 
     def placeholder(written: Column, lowered: Column) -> Column:
@@ -110,7 +115,9 @@ def _templates(rows: DataFrame, *keep: str) -> DataFrame:
 
     written = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("written")
     rows = computed_once(rows, *keep, "with_names", written)
-    rows = computed_once(rows, "*", F.transform("written", lambda word: F.lower(word)).alias("words"))
+    rows = computed_once(
+        rows, "*", F.transform("written", lambda word: F.lower(word)).alias("words")
+    )
     template = F.zip_with("written", "words", placeholder).alias("template")
     return computed_once(rows, *keep, "words", template)
 
@@ -134,8 +141,8 @@ def _windows(templates: DataFrame, widths: Column, min_literals: int) -> DataFra
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
-    """The windows of each distinct item. They are listed a second time with names as ordinary words,
-    since a copy in all lower or all upper case shows no names."""
+    """The windows of each distinct item. They are listed a second time with names as ordinary
+    words, since a copy in all lower or all upper case shows no names."""
     items = (
         benchmark.groupBy(whole_text().alias("text"))
         .agg(F.min("item_id").alias("item_id"))
@@ -157,7 +164,9 @@ def _coverage(matches: DataFrame) -> DataFrame:
     pair = [*DOCUMENT, "item", "item_id", "length"]
     covered = F.sequence("item_position", F.col("item_position") + F.size("words") - 1)
     bindings = F.arrays_zip(
-        F.col("template").alias("kind"), F.col("item_words").alias("old"), F.col("words").alias("new")
+        F.col("template").alias("kind"),
+        F.col("item_words").alias("old"),
+        F.col("words").alias("new"),
     )
     occurrences = matches.groupBy(*pair, F.col("position") - F.col("item_position")).agg(
         _union(covered).alias("covered"),

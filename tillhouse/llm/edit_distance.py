@@ -30,7 +30,7 @@ class SegmentKeys(NamedTuple):
 
 
 class Tolerance(NamedTuple):
-    """One edit for every ``chars_per_edit`` characters of the shorter string, up to ``max_edits``."""
+    """One edit per ``chars_per_edit`` characters of the shorter string, up to ``max_edits``."""
 
     max_edits: int
     chars_per_edit: int
@@ -51,9 +51,10 @@ def segment_keys(
 ) -> SegmentKeys:
     """Keys such that of two similar strings, the longer has one that the shorter has ``indexed``.
 
-    A string that allows k edits has k + 1 disjoint segments, laid from both ends inwards. Some segment
-    i survives with at most i edits before and k - i after it, so it can have moved only that far
-    against the nearer end. A string probes those places, for each layout that a partner may have.
+    A string that allows k edits has k + 1 disjoint segments, laid from both ends inwards. Some
+    segment i survives with at most i edits before and k - i after it, so it can have moved only
+    that far against the nearer end. A string probes those places, for each layout that a partner
+    may have.
     """
     hasher.load(text)
     lengths = np.diff(bounds)

@@ -1,7 +1,8 @@
 """A compressed full-text index of one shard, which many queries search in lock step.
 
 Backward search is that of Ferragina and Manzini (2000). Matching statistics follow Ohlebusch, Gog
-and Kügel, "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text Indexes".
+and Kügel, "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text
+Indexes".
 """
 
 from __future__ import annotations

@@ -22,10 +22,10 @@ _SYMBOLS_AT_ONCE = 1 << 19
 
 @dataclass(frozen=True)
 class HiddenMarkov:
-    """Probabilities of the first state, of ``transitions[from, to]`` and ``emissions[symbol, state]``.
+    """Chances of the first state, ``transitions[from, to]`` and ``emissions[symbol, state]``.
 
-    Expected counts are one matrix with a column per state: a row of starts, then the transitions' rows,
-    then the emissions' rows. Those of different sequences add up.
+    Expected counts are one matrix with a column per state: a row of starts, then the transitions'
+    rows, then the emissions' rows. Those of different sequences add up.
     """
 
     start: np.ndarray
@@ -37,11 +37,13 @@ class HiddenMarkov:
         """States that each emit a different random distortion of the symbols' frequencies."""
         noise = np.random.default_rng(0).lognormal(0, 0.5, (len(frequencies), states))
         transitions = _FIRST_STAY * np.eye(states) + (1 - _FIRST_STAY) / states
-        return cls(np.full(states, 1 / states), transitions, _shares(frequencies[:, None] * noise, 0))
+        return cls(
+            np.full(states, 1 / states), transitions, _shares(frequencies[:, None] * noise, 0)
+        )
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> HiddenMarkov:
-        """The maximisation step. Each state's emissions are smoothed towards those of all states."""
+        """The maximisation step. Each state's emissions are smoothed towards the overall ones."""
         moves, emitted = np.split(counts, [counts.shape[1] + 1])
         moves = _shares(moves + _TRANSITION_PRIOR, 1)
         prior = _EMISSION_PRIOR * len(emitted) * _shares(emitted.sum(1, keepdims=True) + 0.5, 0)
@@ -69,7 +71,7 @@ class HiddenMarkov:
     def _forward(
         self, symbols: np.ndarray, steps: list[int], beliefs: np.ndarray | None = None
     ) -> np.ndarray:
-        """Each symbol's probability given those before it. ``beliefs`` gets the states' likewise."""
+        """Each symbol's probability given those before it. ``beliefs`` gets the states'."""
         scales, ones = np.empty(len(symbols)), np.ones(len(self.start))
         predicted = self.start[None, :]
         for begin, end in pairwise(steps):
@@ -95,11 +97,13 @@ class HiddenMarkov:
             ahead *= rescale[begin:end, None]
             ahead[: len(backward)] *= backward
         emitted = [np.bincount(symbols, belief, len(self.emissions)) for belief in beliefs.T]
-        return np.vstack([beliefs[: steps[1]].sum(0), moves * self.transitions, np.transpose(emitted)])
+        return np.vstack(
+            [beliefs[: steps[1]].sum(0), moves * self.transitions, np.transpose(emitted)]
+        )
 
 
 def _in_lock_step(bounds: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The positions of all first symbols, then of all second ones and so on, and those steps' bounds.
+    """The positions of all first symbols, then all second ones and so on, and the steps' bounds.
 
     Longer sequences come first, so the ones that go on are always a step's first few.
     """

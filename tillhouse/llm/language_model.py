@@ -1,12 +1,12 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-The hidden states emit symbols. The commonest words and the end of a text are symbols of their own. Any
-other word is emitted through the class of its last bytes, and then drawn from that class in proportion
-to its count; the words seen once stand in for the class's unseen ones. So the model that tasks carry
-has a fixed size, while every word of the corpus keeps its exact count in a table.
+The hidden states emit symbols. The commonest words and the end of a text are symbols of their own.
+Any other word is emitted through the class of its last bytes, and then drawn from that class in
+proportion to its count; the words seen once stand in for the class's unseen ones. So the model that
+tasks carry has a fixed size, while every word of the corpus keeps its exact count in a table.
 
-Counts of frequent words travel with the model, and only rare words are joined to that table. That keeps
-the join small, and leaves no hot key in it.
+Counts of frequent words travel with the model, and only rare words are joined to that table. That
+keeps the join small, and leaves no hot key in it.
 """
 
 from __future__ import annotations
@@ -65,18 +65,21 @@ def score_documents(
     - ``base_score``: the same under word counts with one added, as a yardstick;
     - ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens`` and ``held_out``.
 
-    Each of the ``iterations`` reads all training tokens, as sequences of ``training_span``, which bounds
-    its memory. ``frequent_words`` bounds what is sent to tasks and doesn't affect the result.
+    Each of the ``iterations`` reads all training tokens, as sequences of ``training_span``, which
+    bounds its memory. ``frequent_words`` bounds what is sent to tasks and doesn't affect the
+    result.
 
     A null or empty text is just its end, and a null ``train`` is false. Without training documents
-    ``base_score`` is 0. Words that tie in count rank by their bytes. A repeated row is learned from each
-    time and gets the same scores. Rows without id are left out, other columns are kept unless a result
-    has their name, and an empty table gives no rows.
+    ``base_score`` is 0. Words that tie in count rank by their bytes. A repeated row is learned from
+    each time and gets the same scores. Rows without id are left out, other columns are kept unless
+    a result has their name, and an empty table gives no rows.
     """
     if not 0 <= symbol_words <= min(frequent_words, _MAX_SYMBOL_WORDS):
         raise ValueError(f"symbol_words may not exceed frequent_words or {_MAX_SYMBOL_WORDS}")
     docs = identified(docs).withColumn("held_out", ~F.coalesce(train, F.lit(False)))
-    rows = docs.select(*document_name(), whole_text().alias("text"), F.expr("NOT held_out AS train"))
+    rows = docs.select(
+        *document_name(), whole_text().alias("text"), F.expr("NOT held_out AS train")
+    )
     counts = stored(_word_counts(rows.where("train")), "word-counts")
     lexicon = _Lexicon.of(counts, rows.where("train").count(), symbol_words, frequent_words)
     encoded = stored(rows.mapInArrow(lexicon.encode, _ENCODED), "symbols")
@@ -86,7 +89,11 @@ def score_documents(
         model = _baum_welch_step(encoded.where("train"), model, training_span)
 
     scored = with_computed(
-        encoded, partial(_forward, model), "log_symbols double", F.col("symbols"), chunk_size=1 << 22
+        encoded,
+        partial(_forward, model),
+        "log_symbols double",
+        F.col("symbols"),
+        chunk_size=1 << 22,
     )
     return annotate(docs, _combine(scored, _rare_word_terms(encoded, counts, lexicon), lexicon))
 
@@ -127,7 +134,9 @@ class _Lexicon:
 
     def symbol_frequencies(self) -> np.ndarray:
         """How often training saw each symbol, plus one."""
-        return np.concatenate([self.class_tokens, [self.texts], self.counts[: self.symbol_words]]) + 1
+        return np.concatenate(
+            [self.class_tokens, [self.texts], self.counts[: self.symbol_words]]
+        ) + 1
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's symbols and rare words, and its sums as if all rare words were unseen."""
@@ -169,12 +178,20 @@ def _word_counts(rows: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text", 2 * _CHUNK_BYTES):
-            words, counts = arrays.split_words(pc.ascii_lower(chunk["text"]))[0].value_counts().flatten()
+            words, counts = arrays.split_words(
+                pc.ascii_lower(chunk["text"])
+            )[0].value_counts().flatten()
             yield pa.record_batch(
-                {"word": words.cast(pa.binary()), "word_class": _word_classes(words), "count": counts}
+                {
+                    "word": words.cast(pa.binary()),
+                    "word_class": _word_classes(words),
+                    "count": counts,
+                }
             )
 
-    partial_counts = rows.select("text").mapInArrow(count, "word binary, word_class int, count long")
+    partial_counts = rows.select("text").mapInArrow(
+        count, "word binary, word_class int, count long"
+    )
     return partial_counts.groupBy("word", "word_class").agg(F.sum("count").alias("count"))
 
 
@@ -201,7 +218,7 @@ def _forward(model: HiddenMarkov, symbols: pa.Array) -> Columns:
 
 
 def _baum_welch_step(encoded: DataFrame, model: HiddenMarkov, span: int) -> HiddenMarkov:
-    """Each task sums its expected counts, Spark adds those up by row, and the totals make a model."""
+    """Each task sums its expected counts, Spark adds those up, and the totals make a model."""
     states = [f"state_{number}" for number in range(len(model.start))]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +258,9 @@ def _rare_word_terms(encoded: DataFrame, counts: DataFrame, lexicon: _Lexicon) -
 def _combine(scored: DataFrame, rare_terms: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Add up both parts per document. A repeated row is in each as often as it was repeated."""
     n_tokens = (F.length("symbols") / 2).cast("long")
-    log_end, log_all = math.log10(lexicon.texts + 1), math.log10(lexicon.tokens + lexicon.distinct + 1)
+    log_end, log_all = math.log10(lexicon.texts + 1), math.log10(
+        lexicon.tokens + lexicon.distinct + 1
+    )
     frequent_terms = scored.select(
         *DOCUMENT,
         n_tokens.alias("n_tokens"),

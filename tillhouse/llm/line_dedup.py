@@ -38,18 +38,19 @@ def remove_duplicate_lines(
 ) -> DataFrame:
     """Take out of each ``text`` the lines that are equal or similar to an earlier line.
 
-    Lines end at line feeds and are ordered by ``doc_id``, then by position. Two are similar if they are
-    one edit apart for every ``chars_per_edit`` characters of the shorter, and ``max_edits`` at most.
-    All are judged on the input, so a line also goes if its earlier partner does. ``tile_lines`` bounds
-    the work of a task and doesn't affect the result.
+    Lines end at line feeds and are ordered by ``doc_id``, then by position. Two are similar if they
+    are one edit apart for every ``chars_per_edit`` characters of the shorter, and ``max_edits`` at
+    most. All are judged on the input, so a line also goes if its earlier partner does.
+    ``tile_lines`` bounds the work of a task and doesn't affect the result.
 
     Replaces ``text``, and adds ``n_lines``, ``n_removed`` and ``n_similar``, the number of removed
     lines that are no exact copies.
 
-    Blank lines always stay. A null text stays null, it has no lines like an empty one, and a document
-    that loses all its lines stays with an empty text. Long lines are compared whole. A repeated row is
-    one document, and texts that tie in their id are ordered by a checksum. Rows without id are left
-    out, other columns are kept unless a result has their name, and an empty table gives no rows.
+    Blank lines always stay. A null text stays null, it has no lines like an empty one, and a
+    document that loses all its lines stays with an empty text. Long lines are compared whole. A
+    repeated row is one document, and texts that tie in their id are ordered by a checksum. Rows
+    without id are left out, other columns are kept unless a result has their name, and an empty
+    table gives no rows.
     """
     if not 0 <= max_edits <= MAX_EDITS or chars_per_edit < 2:
         raise ValueError(f"Allow 0 to {MAX_EDITS} edits, and at most one for every 2 characters")
@@ -113,11 +114,13 @@ def _emit_keys(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Itera
             keys, digests, indexed = keys[order], digests[order], indexed[order]
             seen_before = np.arange(len(keys)) - np.searchsorted(keys, keys)
             salts = np.where(seen_before >= _HOT_IN_CHUNK - 1, digests | 1, 0).astype(np.int32)
-            yield pa.record_batch({"key": keys, "salt": salts, "digest": digests, "indexed": indexed})
+            yield pa.record_batch(
+                {"key": keys, "salt": salts, "digest": digests, "indexed": indexed}
+            )
 
 
 def _tiles(shared: DataFrame, tile_lines: int) -> DataFrame:
-    """Each line's ``tiles``. A key's lines are dealt into parts, and each two parts share a tile."""
+    """Each line's ``tiles``. A key's lines are dealt into parts, and each two parts share one."""
     sizes = (
         shared.groupBy("key")
         .agg(F.ceil(F.count("*") / tile_lines).alias("parts"), F.max("indexed").alias("probed"))
@@ -133,7 +136,9 @@ def _tiles(shared: DataFrame, tile_lines: int) -> DataFrame:
     )
 
 
-def _lines_with_earlier_partner(docs: DataFrame, wanted: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _lines_with_earlier_partner(
+    docs: DataFrame, wanted: DataFrame, tolerance: Tolerance
+) -> DataFrame:
     by_document = wanted.groupBy(*DOCUMENT).agg(
         F.collect_list(F.struct("version", "line_no", "tiles")).alias("wanted")
     )
@@ -151,11 +156,13 @@ def _lines_with_earlier_partner(docs: DataFrame, wanted: DataFrame, tolerance: T
     )
 
 
-def _join_tiles(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_tiles(
+    tolerance: Tolerance, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The places of the lines that are similar to an earlier line of their tile.
 
-    Lines try ever longer stretches of their predecessors and stop at the first success, so a tile of
-    lines that all resemble each other takes linear time.
+    Lines try ever longer stretches of their predecessors and stop at the first success, so a tile
+    of lines that all resemble each other takes linear time.
     """
 
     def sizes(lines: pa.RecordBatch) -> np.ndarray:
@@ -215,7 +222,9 @@ def _rewrite(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.size("similar").alias("n_similar"),
     )
     lines, kept = F.col("n_lines"), F.col("n_removed")
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
+    blank = F.array_compact(
+        F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
+    )
     numbers = F.sort_array(F.concat(F.coalesce(kept, F.array().cast("array<int>")), blank))
     text = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
     return (

@@ -1,7 +1,7 @@
 """The cells of an inverted multi-index (Babenko and Lempitsky, 2012), and the order to visit them.
 
-Each half of a vector is quantised by a codebook of its own, and a cell is a pair of centroids. Distance
-here is the negated inner product, which is the sum of those of the two halves.
+Each half of a vector is quantised by a codebook of its own, and a cell is a pair of centroids.
+Distance here is the negated inner product, which is the sum of those of the two halves.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ class Codebooks:
         return _nearest(first, self.first) * len(self.second) + _nearest(second, self.second)
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """The cells, nearest first. With each codebook sorted by distance, a heap holds the next pair
-        of each first centroid that has been reached, so only visited cells cost anything."""
+        """The cells, nearest first. With each codebook sorted by distance, a heap holds the next
+        pair of each first centroid that has been reached, so only visited cells cost anything."""
         first, second = np.array_split(query, 2)
         (rows, row_distances), (columns, column_distances) = (
             _ascending(-self.first @ first),

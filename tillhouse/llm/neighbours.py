@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, through a sharded inverted multi-index.
 
-Codebooks are fitted on a bounded sample, and every vector is filed in its cell. The cells are laid end
-to end and cut into shards of equal size, so that a crowded cell spreads over several. Each query walks
-the nearest cells, goes only to their shards, and reranks their entries exactly.
+Codebooks are fitted on a bounded sample, and every vector is filed in its cell. The cells are laid
+end to end and cut into shards of equal size, so that a crowded cell spreads over several. Each
+query walks the nearest cells, goes only to their shards, and reranks their entries exactly.
 
 How far to walk depends on the data, so it is measured: a sample of the queries is answered by brute
 force, and the walk is made long enough to reach the wanted share of their true neighbours.
@@ -48,13 +48,14 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products found for each query.
 
-    ``vectors`` has ``vec_id`` and ``embedding``, and the rows for which ``is_query`` holds are searched
-    for among all others. Scores are exact doubles, and ties go to the smaller id. ``recall`` is the share
-    of the true neighbours of ``calibration_queries`` queries that the search must reach.
+    ``vectors`` has ``vec_id`` and ``embedding``, and the rows for which ``is_query`` holds are
+    searched for among all others. Scores are exact doubles, and ties go to the smaller id.
+    ``recall`` is the share of the true neighbours of ``calibration_queries`` queries that the
+    search must reach.
 
     A row takes no part if it has no id, or its vector is null, zero or has a null or non-finite
-    component. Shorter vectors are padded with zeros. Of rows that share an id, the one with the greatest
-    vector counts. Other columns are ignored, and without queries the result has no rows.
+    component. Shorter vectors are padded with zeros. Of rows that share an id, the one with the
+    greatest vector counts. Other columns are ignored, and without queries the result has no rows.
     """
     spark = vectors.sparkSession
     usable = stored(_usable(vectors, is_query), "vectors")
@@ -116,7 +117,9 @@ class _Directory:
                 first = starts[cells] // self.shard_entries
                 spread = (starts[cells + 1] - 1) // self.shard_entries - first + 1
                 shards, cuts = np.unique(arrays.ranges(first, spread), return_index=True)
-                lists = pa.ListArray.from_arrays(np.append(cuts, spread.sum()), np.repeat(cells, spread))
+                lists = pa.ListArray.from_arrays(
+                    np.append(cuts, spread.sum()), np.repeat(cells, spread)
+                )
                 copies = queries.select(["vec_id", "vector"]).take(np.full(len(shards), row))
                 yield copies.append_column("shard", pa.array(shards)).append_column("cells", lists)
 
@@ -157,7 +160,9 @@ def _cell_sizes(entries: DataFrame, cell_count: int) -> np.ndarray:
     return sizes
 
 
-def _calibrate(index: _Directory, entries: DataFrame, sample: pa.Table, k: int, recall: float) -> int:
+def _calibrate(
+    index: _Directory, entries: DataFrame, sample: pa.Table, k: int, recall: float
+) -> int:
     """How many entries a query must see. That is at least enough for ``k`` besides itself."""
     ids, queries = sample["vec_id"].to_numpy(), _matrix(sample)
 
@@ -213,10 +218,14 @@ def _best(
 
 
 def _candidates(*columns: Sequence) -> pa.RecordBatch:
-    types = {"query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.int64(), "score": pa.float64()}
+    types = {
+        "query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.int64(), "score": pa.float64()
+    }
     return pa.record_batch(list(columns), schema=pa.schema(types))
 
 
 def _top(candidates: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return candidates.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    return candidates.withColumn(
+        "rank", F.row_number().over(nearest_first)
+    ).where(F.col("rank") <= k)

@@ -1,8 +1,9 @@
 """A quality classifier on averaged subword embeddings (Joulin et al., "Bag of Tricks", 2016).
 
-Every word, and every character n-gram of a word, is hashed to a learned vector. A document is the mean
-of its vectors, and a softmax layer classifies that. A bag of words can't see repetition, so a word
-that continues a phrase which its text has used before adds the vector of a marker word as well.
+Every word, and every character n-gram of a word, is hashed to a learned vector. A document is the
+mean of its vectors, and a softmax layer classifies that. A bag of words can't see repetition, so a
+word that continues a phrase which its text has used before adds the vector of a marker word as
+well.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ Bag = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One vector per hash bucket, and the weights and bias of the softmax layer over two classes."""
+    """One vector per hash bucket, and the weights and bias of the softmax over two classes."""
 
     embeddings: np.ndarray
     output: np.ndarray
@@ -125,7 +126,7 @@ def _bags(texts: pa.Array, buckets: int) -> Iterator[Bag]:
 def _features(
     texts: pa.Array, buckets: int, hasher: SpanHasher
 ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each kind of feature: its embedding rows, the bounds of each text in them, and its weight."""
+    """Per kind of feature: its embedding rows, each text's bounds in them, and its weight."""
 
     def rows_of(hashes: np.ndarray) -> np.ndarray:
         return (hashes * np.uint64(buckets - _RESERVED) >> np.uint64(32)).view(np.int64) + _RESERVED
@@ -137,7 +138,9 @@ def _features(
 
     grams, in_word = characters, ~(spaces[:-1] & spaces[1:])
     for length in range(2, GRAM_LENGTHS.stop):
-        grams = (grams[:-1] * np.uint32(0x01000193) ^ characters[length - 1 :]) * np.uint32(0x9E3779B1)
+        grams = (
+            grams[:-1] * np.uint32(0x01000193) ^ characters[length - 1 :]
+        ) * np.uint32(0x9E3779B1)
         if length in GRAM_LENGTHS:
             starts = np.flatnonzero(in_word)
             yield rows_of(grams[starts]), np.searchsorted(starts, bounds), 1
@@ -157,5 +160,7 @@ def _repeated_phrases(words: np.ndarray, bounds: np.ndarray, hasher: SpanHasher)
     counts = np.maximum(np.diff(bounds) - _PHRASE_WORDS + 1, 0)
     starts, owner_bits = arrays.ranges(bounds[:-1], counts), len(counts).bit_length()
     phrases = hasher.load(words).spans(starts, starts + _PHRASE_WORDS) >> np.uint64(owner_bits)
-    in_order = np.sort(arrays.owners(counts).view(np.uint64) << np.uint64(64 - owner_bits) | phrases)
+    in_order = np.sort(
+        arrays.owners(counts).view(np.uint64) << np.uint64(64 - owner_bits) | phrases
+    )
     return arrays.sums(~arrays.run_heads(in_order), arrays.bounds_of(counts)).astype(np.int64)

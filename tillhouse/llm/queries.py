@@ -62,7 +62,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def production_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The byte-level BPE of 50,000 merges in ``folder``, by default the one in TOKENIZER_DIR."""
-    return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return bpe.Vocabulary.from_file(
+        Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    )
 
 
 def production_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -143,7 +145,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words lost to 50-word passages of earlier ones, and a digest of the rest."""
+    """Per document, the words lost to earlier 50-word passages, and a digest of the rest."""
     result = remove_repeated_words(table(spark, data_dir, "documents"), min_words=50)
     return result.select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")

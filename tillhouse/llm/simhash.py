@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002) and pivot distance tables.
 
 The distance between two fingerprints is at least the difference of their distances to any third. So
-each fingerprint gets a row of Hamming distances to many fixed pivots, a pair whose rows differ by more
-than the radius in any place is discarded, and only the survivors' bits are compared.
+each fingerprint gets a row of Hamming distances to many fixed pivots, a pair whose rows differ by
+more than the radius in any place is discarded, and only the survivors' bits are compared.
 
-One table over the whole corpus would leave work in the square of its size, so there is one per cell.
-If the bits are dealt into radius + 1 blocks, two close fingerprints agree in a whole block. A cell is
-the fingerprints that agree in a block, and a crowded cell is divided likewise by its remaining bits.
+One table over the whole corpus would leave work in the square of its size, so there is one per
+cell. If the bits are dealt into radius + 1 blocks, two close fingerprints agree in a whole block. A
+cell is the fingerprints that agree in a block, and a crowded cell is divided likewise by its
+remaining bits.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ _SHINGLES_AT_ONCE, _ROWS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 15, 1 << 18, 1 << 20
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc_id, version, fingerprint)``, the 64 bits as a signed integer.
 
-    Only A to Z are lowered, and words are runs of anything but ASCII white space. A bit is 1 if it is
-    set in the XXH64 of more than half of the shingles, so a tie gives 0. A text with too few words is
-    its own single shingle, and one without words has the fingerprint 0.
+    Only A to Z are lowered, and words are runs of anything but ASCII white space. A bit is 1 if it
+    is set in the XXH64 of more than half of the shingles, so a tie gives 0. A text with too few
+    words is its own single shingle, and one without words has the fingerprint 0.
     """
     compute = partial(_fingerprints, shingle_words)
     return with_computed(texts(docs), compute, "fingerprint long", F.col("text")).drop("text")
@@ -51,13 +52,13 @@ def near_duplicate_groups(
     pivots: int = 16,
     cell_size: int = 512,
 ) -> DataFrame:
-    """Add ``fingerprint`` as 16 hex digits, and ``component_id``: the smallest ``doc_id`` that can be
-    reached through fingerprints that differ in at most ``max_distance`` bits.
+    """Add ``fingerprint`` as 16 hex digits, and ``component_id``: the smallest ``doc_id`` that can
+    be reached through fingerprints that differ in at most ``max_distance`` bits.
 
-    ``pivots`` and ``cell_size`` affect only the work. Null and empty texts have the fingerprint 0 and
-    so form one group. Long texts count whole, and repeated rows get the same result. Rows without id
-    are left out, other columns are kept unless a result has their name, and an empty table gives no
-    rows.
+    ``pivots`` and ``cell_size`` affect only the work. Null and empty texts have the fingerprint 0
+    and so form one group. Long texts count whole, and repeated rows get the same result. Rows
+    without id are left out, other columns are kept unless a result has their name, and an empty
+    table gives no rows.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -79,8 +80,9 @@ def near_duplicate_groups(
 def close_fingerprints(
     distinct: DataFrame, max_distance: int, pivots: int = 16, cell_size: int = 512
 ) -> DataFrame:
-    """Links ``(one, other)`` that connect exactly the distinct ``fingerprint`` values which chains of
-    close pairs connect. A task links each group that it finds to one member, not pair by pair."""
+    """Links ``(one, other)`` that connect exactly the distinct ``fingerprint`` values which chains
+    of close pairs connect. A task links each group that it finds to one member, not pair by
+    pair."""
     if not 0 <= max_distance < 64 or pivots < 1:
         raise ValueError("The distance must be from 0 to 63, with at least one pivot")
     # A larger cell always has more free bits than the radius, so it can be divided.
@@ -137,7 +139,7 @@ def _fingerprints(shingle_words: int, documents: pa.Array) -> Columns:
 
 
 def _divide(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put each fingerprint into one smaller cell per block of the bits that its cell leaves free."""
+    """Put each fingerprint into one smaller cell per block of its cell's free bits."""
     for batch in batches:
         masks, kind = np.unique(batch["fixed_bits"].to_numpy().view(np.uint64), return_inverse=True)
         finer = np.repeat(masks[:, None], radius + 1, axis=1)

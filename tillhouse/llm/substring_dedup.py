@@ -26,11 +26,11 @@ def remove_repeated_words(
     """Cut out each word covered by ``min_words`` in a row that a smaller ``doc_id`` also holds.
 
     Words are runs of anything but ASCII white space, and compare exactly. The earliest document
-    keeps a passage, however often it repeats it. All windows are judged on the input. A task indexes
-    about ``shard_bytes`` at a time; the result doesn't depend on it.
+    keeps a passage, however often it repeats it. All windows are judged on the input. A task
+    indexes about ``shard_bytes`` at a time; the result doesn't depend on it.
 
-    Adds ``n_words``, ``n_removed``, ``spans`` (what was removed, as UTF-8 offsets) and ``kept``, the
-    remaining words joined by single spaces.
+    Adds ``n_words``, ``n_removed``, ``spans`` (what was removed, as UTF-8 offsets) and ``kept``,
+    the remaining words joined by single spaces.
 
     Null, empty and short texts lose nothing, and long ones are searched whole. Rows that tie in
     their id, repeated rows among them, take nothing from each other. Rows without id are left out,
@@ -44,7 +44,9 @@ def remove_repeated_words(
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
     n_words, n_removed, kept = [], [], []
-    for text, cuts in zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist(), strict=True):
+    for text, cuts in zip(
+        texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist(), strict=True
+    ):
         edges = [0, *(cut[side] for cut in cuts for side in ("start", "end")), len(text)]
         stretches = [text[start:end].split() for start, end in pairwise(edges)]
         n_words.append(sum(map(len, stretches)))

@@ -1,7 +1,8 @@
 """Suffix arrays of one shard, and the common prefixes of neighbouring suffixes.
 
-Two-stage sorting follows Itoh and Tanaka (1999) with the suffix types of Ko and Aluru (2003). Common
-prefixes follow Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009).
+Two-stage sorting follows Itoh and Tanaka (1999) with the suffix types of Ko and Aluru (2003).
+Common prefixes follow Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array"
+(2009).
 """
 
 from __future__ import annotations

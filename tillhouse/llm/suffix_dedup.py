@@ -25,8 +25,8 @@ def remove_repeated_bytes(
     never cross from one document into another. All are judged on the input. A task indexes about
     ``shard_bytes`` at a time, in some 150 times as much memory; the result doesn't depend on it.
 
-    Adds ``n_bytes``, ``n_removed``, ``spans`` (the removed runs as UTF-8 offsets) and ``kept``. That
-    is binary, because a cut can fall inside a character.
+    Adds ``n_bytes``, ``n_removed``, ``spans`` (the removed runs as UTF-8 offsets) and ``kept``.
+    That is binary, because a cut can fall inside a character.
 
     Null, empty and short texts lose nothing, and long ones are searched whole. A row repeated with
     the same id and text is one document and no copy of itself. Rows without id are left out, other

@@ -1,12 +1,12 @@
 """Toxicity by compression distance: which of two zstandard dictionaries shortens a window more?
 
-One dictionary is trained on toxic text and one on ordinary text. A window is toxic if the first saves
-more than a calibrated number of bytes over the second, and a logistic curve turns the number of such
-windows into a document's score.
+One dictionary is trained on toxic text and one on ordinary text. A window is toxic if the first
+saves more than a calibrated number of bytes over the second, and a logistic curve turns the number
+of such windows into a document's score.
 
 Two preparations make a few insults in a long text visible. Every word is written as a code of fixed
-width, so that only whole words match and each saves the same. And each dictionary is trained only on
-the words that mark its class, since chance differences in all the others would drown them.
+width, so that only whole words match and each saves the same. And each dictionary is trained only
+on the words that mark its class, since chance differences in all the others would drown them.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class Dictionaries:
     window_words: int
 
     def gains(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many bytes shorter each window is with the toxic dictionary, and each text's bounds."""
+        """The bytes that the toxic dictionary saves more in each window, and each text's bounds."""
         counts = -(-np.diff(bounds) // self.window_words)
         starts = np.repeat(bounds[:-1], counts) + self.window_words * arrays.ranges(0, counts)
         windows = [_FILLER + piece for piece in _coded(words, np.append(starts, len(words)))]
@@ -84,12 +84,14 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, ``n_windows`` and ``n_toxic_windows``. Nothing is shuffled.
 
-    Null and empty texts score as a text without toxic windows, and the windows of a long one cover it
-    all. Repeated rows get the same score. Rows without id are left out, other columns are kept unless
-    a result has their name, and an empty table gives no rows.
+    Null and empty texts score as a text without toxic windows, and the windows of a long one cover
+    it all. Repeated rows get the same score. Rows without id are left out, other columns are kept
+    unless a result has their name, and an empty table gives no rows.
     """
     schema = "score double, n_windows long, n_toxic_windows long"
-    return with_computed(identified(docs), partial(_score, model, SpanHasher()), schema, whole_text())
+    return with_computed(
+        identified(docs), partial(_score, model, SpanHasher()), schema, whole_text()
+    )
 
 
 def fit_on_sample(sample: Sample, window_words: int, dictionary_bytes: int) -> ToxicityModel:
@@ -178,7 +180,7 @@ def _score(model: ToxicityModel, hasher: SpanHasher, texts: pa.Array) -> Columns
 
 
 def _words(texts: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word in lower case, and each text's bounds. ASCII punctuation separates words."""
+    """A hash of each lower-case word, and each text's bounds. ASCII punctuation parts words."""
     blanked = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for part in arrays.slices(arrays.lengths(texts), arrays.CHUNK_BYTES):
@@ -196,7 +198,7 @@ def _coded(words: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 
 
 def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
-    """Only a dictionary's content is used, as its entropy tables would favour one side at random."""
+    """Only a dictionary's content is used; its entropy tables would favour a side at random."""
     content = zstandard.ZstdCompressionDict(_FILLER + dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     compress = zstandard.ZstdCompressor(_LEVEL, content).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
