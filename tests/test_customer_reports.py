@@ -22,7 +22,13 @@ def by(customer, on=1, net=10.0, member=None, **other) -> dict:
 def two_snapshots():
     states = {1: {"a": "New", "b": "New"}, 31: {"a": "New", "b": "Lost", "c": "New"}}
     rows = [
-        {"customer_id": name, "dt": day(on), "rfm_segment": state, "clv_band": "Low", "revenue_30d": 1.5}
+        {
+            "customer_id": name,
+            "dt": day(on),
+            "rfm_segment": state,
+            "clv_band": "Low",
+            "revenue_30d": 1.5,
+        }
         for on, segments_then in states.items()
         for name, state in segments_then.items()
     ]
@@ -46,10 +52,18 @@ def test_chart_series_add_up_alike():
 
 def test_migration_and_its_projection():
     moves = segments.segment_migration(two_snapshots())
-    assert_rows(moves, [("New", "New", 1, 0.5, 1.5), ("New", "Lost", 1, 0.5, 1.5), (None, "New", 1, 1.0, 1.5)])
+    from_new = [("New", "New", 1, 0.5, 1.5), ("New", "Lost", 1, 0.5, 1.5)]
+    assert_rows(moves, [*from_new, (None, "New", 1, 1.0, 1.5)])
     assert_rows(
         segments.segment_projection(moves, periods=2).where("expected_customers > 0"),
-        [(0, "New", 2), (0, "Lost", 1), (1, "New", 1), (1, "Lost", 2), (2, "New", 0.5), (2, "Lost", 2.5)],
+        [
+            (0, "New", 2),
+            (0, "Lost", 1),
+            (1, "New", 1),
+            (1, "Lost", 2),
+            (2, "New", 0.5),
+            (2, "Lost", 2.5),
+        ],
     )
 
 
@@ -78,7 +92,13 @@ def test_a_gap_of_45_days_is_no_lapse_but_one_of_46_is():
     rows = facts(by("in time", 1), by("in time", 46), by("late", 1), by("late", 47), by("new", 130))
     assert_rows(
         churn.churn_and_winback_monthly(rows),
-        [(MARCH, 2, 0, 0, 2), (APRIL, 0, 1, 1, 2), (MAY, 0, 2, 0, 0), (JUNE, 0, 0, 0, 0), (day(123), 1, 0, 0, 1)],
+        [
+            (MARCH, 2, 0, 0, 2),
+            (APRIL, 0, 1, 1, 2),
+            (MAY, 0, 2, 0, 0),
+            (JUNE, 0, 0, 0, 0),
+            (day(123), 1, 0, 0, 1),
+        ],
     )
 
 
@@ -87,7 +107,12 @@ def test_customer_survival():
     rows += [by("long", 1), by("long", 100), by("member", 99, member=True)]
     assert_rows(
         churn.customer_survival(facts(*rows)),
-        [(False, 0, 4, 1, 0, 0.75), (False, 10, 3, 1, 1, 0.5), (False, 99, 1, 0, 1, 0.5), (True, 0, 1, 0, 1, 1.0)],
+        [
+            (False, 0, 4, 1, 0, 0.75),
+            (False, 10, 3, 1, 1, 0.5),
+            (False, 99, 1, 0, 1, 0.5),
+            (True, 0, 1, 0, 1, 1.0),
+        ],
     )
 
 
@@ -102,7 +127,9 @@ def test_loyalty_lifetime_value():
 
 def test_the_days_around_joining_run_from_1_to_90():
     rows = [by("a", on, float(on)) for on in (9, 10, 100, 101, 190)] + [by("a", 100, member=True)]
-    rows += [by("too recent", 1), by("too recent", 101, member=True), by("from the start", member=True)]
+    rows += [
+        by("too recent", 1), by("too recent", 101, member=True), by("from the start", member=True)
+    ]
     assert_rows(loyalty.loyalty_before_after(facts(*rows)), [(JUNE, 1, 1, 2, 10.0, 291.0)])
 
 
@@ -149,8 +176,12 @@ def test_a_return_counts_from_1_to_90_days_after_the_first_order():
 
 
 def test_earlier_spend_takes_the_noise_out_of_a_trial():
-    history = facts(by("a", net=10.0), by("b", net=20.0), by("c", net=10.0), by("d", net=20.0), by("a", 5))
-    tosses = [(1, "a", True, 13.0), (2, "b", True, 23.0), (3, "c", False, 10.0), (4, "d", False, 20.0)]
+    history = facts(
+        by("a", net=10.0), by("b", net=20.0), by("c", net=10.0), by("d", net=20.0), by("a", 5)
+    )
+    tosses = [
+        (1, "a", True, 13.0), (2, "b", True, 23.0), (3, "c", False, 10.0), (4, "d", False, 20.0)
+    ]
     rows = [(number, name, day(5), arm, paid) for number, name, arm, paid in tosses * 2]
     rows += [(5, "A", day(33), True, 1.0), (6, "a", day(33), None, 1.0)]
     trial = frame(DISCOUNT_TRIAL, (dict(zip(DISCOUNT_TRIAL.names, row)) for row in rows))

@@ -191,7 +191,9 @@ def test_a_one_day_merge_shuffles_no_more_over_ten_times_the_history(spark, hous
         raw.overwrite(raw_items(*history))
         table = house.table(f"facts{days}", FCT_ORDER)
         table.overwrite(late_data.current_order_facts(raw.read(), raw_options()))
-        delivery = [line("o1-7", on=1, sent=99, price="3"), *(line(f"n{n}", on=99) for n in range(99))]
+        delivery = [
+            line("o1-7", on=1, sent=99, price="3"), *(line(f"n{n}", on=99) for n in range(99))
+        ]
         raw.append(raw_items(*delivery))
         before = shuffled_bytes(spark)
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

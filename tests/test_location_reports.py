@@ -32,7 +32,9 @@ def calendar(holidays: dict[int, str], others: list[int]):
 
 
 def test_the_daily_trend_fills_empty_days_and_starts_each_year_anew():
-    rows = facts(at("r", NEW_YEAR - 1), at("r", NEW_YEAR, 1.0), at("r", NEW_YEAR + 6, None), at(None))
+    rows = facts(
+        at("r", NEW_YEAR - 1), at("r", NEW_YEAR, 1.0), at("r", NEW_YEAR + 6, None), at(None)
+    )
     assert_rows(
         locations.location_daily_trend(rows),
         [
@@ -61,7 +63,9 @@ def test_monthly_ranks_tie_and_growth_needs_the_exact_earlier_month():
 
 
 def test_tied_hours_are_all_peaks():
-    rows = facts(at("r", 1), at("r", 8), at("r", 2), at("r", 9, None), at("r", 3, None), at("r", None))
+    rows = facts(
+        at("r", 1), at("r", 8), at("r", 2), at("r", 9, None), at("r", 3, None), at("r", None)
+    )
     assert_rows(
         locations.hourly_demand_profile(rows),
         [
@@ -73,13 +77,16 @@ def test_tied_hours_are_all_peaks():
 
 
 def test_an_anomaly_lies_strictly_beyond_three_deviations():
-    usual = [at(name, 1 + 7 * week) for name in "ab" for week in range(8) for _ in range(3 + week % 2 * 2)]
+    sundays = [1 + 7 * week for week, orders in enumerate([3, 5] * 4) for _ in range(orders)]
+    usual = [at(name, on) for name in "ab" for on in sundays]
     rows = facts(*usual, *[at("a", 57)] * 10, *[at("b", 57)] * 11, *[at("b", 56)] * 50)
     assert_rows(locations.location_order_anomalies(rows), [("b", day(57), 11, 4.0, 3.5)])
 
 
 def test_location_switching():
-    rows = facts(at("a", 1), at("b", 2), at("b", 2), at("a", 3), at(None, 4), at("a", customer="c2"))
+    rows = facts(
+        at("a", 1), at("b", 2), at("b", 2), at("a", 3), at(None, 4), at("a", customer="c2")
+    )
     assert_rows(locations.location_switching(rows), [("a", "b", 2, 1, 2, 1)])
 
 
@@ -92,7 +99,12 @@ def test_trade_areas_are_chains_of_at_least_five_switchers():
     ]
     assert_rows(
         locations.location_trade_areas(facts(*rows, at("c", customer=None))),
-        [("a", "a", 3, 50.0, 3), ("b", "a", 3, 100.0, 1), ("c", "a", 3, 100.0, 1), ("d", "d", 1, 40.0, 1)],
+        [
+            ("a", "a", 3, 50.0, 3),
+            ("b", "a", 3, 100.0, 1),
+            ("c", "a", 3, 100.0, 1),
+            ("d", "d", 1, 40.0, 1),
+        ],
     )
 
 
@@ -104,7 +116,9 @@ def test_an_opening_does_not_move_the_same_store_index():
 
 
 def test_a_holiday_outranks_a_weekend():
-    rows = facts(at("r", 1), at("r", 2), at("r", 2), at("r", 3), at("r", 7, None), at("r", 9), at("r", None))
+    rows = facts(
+        at("r", 1), at("r", 2), at("r", 2), at("r", 3), at("r", 7, None), at("r", 9), at("r", None)
+    )
     assert_rows(
         sales.sales_by_day_type(rows, calendar({1: "Opening"}, [2, 3, 7])),
         [
@@ -130,7 +144,9 @@ def test_a_holiday_is_compared_with_ordinary_days_within_four_weeks():
 
 
 def test_the_cube_tells_a_null_key_from_a_rolled_up_one():
-    cube = sales.sales_cube(facts(at("r", net=0.3), at(None, net=-0.1), at(None, net=-0.2, customer=None)))
+    cube = sales.sales_cube(
+        facts(at("r", net=0.3), at(None, net=-0.1), at(None, net=-0.2, customer=None))
+    )
     assert cube.count() == 8 * 2 + 8
     assert_rows(
         cube.where("rolled_up IN (11, 15)"),
@@ -145,4 +161,6 @@ def test_the_cube_tells_a_null_key_from_a_rolled_up_one():
 def test_a_partition_is_thin_strictly_below_a_quarter():
     counts = [8] * 7 + [2, 1, 0, 9]
     rows = facts(*(fact(on=on) for on, count in enumerate(counts, 1) for _ in range(count)))
-    assert_rows(thin_partitions(rows), [(day(9), 1, 50 / 7, "thin"), (day(10), 0, 43 / 7, "missing")])
+    assert_rows(
+        thin_partitions(rows), [(day(9), 1, 50 / 7, "thin"), (day(10), 0, 43 / 7, "missing")]
+    )

@@ -46,9 +46,13 @@ def test_category_channel_sales():
 
 
 def test_top_items_tie_by_name():
-    rows = lines(sold("b"), sold("A", "5", 2), sold("c", "30"), sold("c", "30", -1), sold("d", "n/a"))
+    rows = lines(
+        sold("b"), sold("A", "5", 2), sold("c", "30"), sold("c", "30", -1), sold("d", "n/a")
+    )
     assert_rows(
-        menu.top_items_per_location(rows, size=2), [("r1", 1, "a", 2, 10.0), ("r1", 2, "b", 1, 10.0)]
+        menu.top_items_per_location(rows, size=2), [
+            ("r1", 1, "a", 2, 10.0), ("r1", 2, "b", 1, 10.0)
+        ]
     )
 
 
@@ -57,7 +61,9 @@ def test_option_attach_rates():
     rows += [line("o2", item_category="bowls"), line("o3", None, item_category="bowls")]
     egg = {"option_name": "Egg ", "price": "1.5"}
     chosen = options(option("o1", **egg), option("o1", **egg), option("o2", "l9", **egg))
-    assert_rows(menu.option_attach_rates(lines(*rows), chosen), [("bowls", None, "egg", 1, 2, 0.5, 3.0)])
+    assert_rows(
+        menu.option_attach_rates(lines(*rows), chosen), [("bowls", None, "egg", 1, 2, 0.5, 3.0)]
+    )
 
 
 def test_discount_cost_by_offer():
@@ -71,7 +77,11 @@ def test_discount_cost_by_offer():
     )
     assert_rows(
         menu.discount_cost_by_offer(rows, given),
-        [("half", 2, 1, 2.0, 20.0, 0.1), ("staff", 1, 1, 5.0, 20.0, 0.25), (None, 1, 1, 1.0, 0.0, None)],
+        [
+            ("half", 2, 1, 2.0, 20.0, 0.1),
+            ("staff", 1, 1, 5.0, 20.0, 0.25),
+            (None, 1, 1, 1.0, 0.0, None),
+        ],
     )
 
 
@@ -98,7 +108,9 @@ def test_a_share_that_halves_when_the_price_doubles_has_an_elasticity_of_minus_o
 
 
 def test_price_volume_mix_explains_all_gross_sales():
-    march = [sold("cheap", "1", 10), sold("dear", "3", 10), sold("gone", "5"), sold("dear", "3", -1)]
+    march = [
+        sold("cheap", "1", 10), sold("dear", "3", 10), sold("gone", "5"), sold("dear", "3", -1)
+    ]
     april = [("cheap", "1", 10), ("dear", "4", 30), ("new", "7", 1), (None, "2", 1)]
     rows = lines(*march, *(sold(*row, on=32) for row in april))
     assert_rows(prices.price_volume_mix(rows), [(APRIL, 42.0, 40.0, 20.0, 30.0, 2.0, 5.0, 139.0)])
@@ -108,7 +120,9 @@ def test_price_volume_mix_explains_all_gross_sales():
 
 def test_pairs_and_sets_count_from_five_baskets():
     orders = ["abc"] * 4 + ["abB", "ac", "a", "d"]
-    rows = lines(*(sold(item, order_id=f"o{n}") for n, items in enumerate(orders) for item in items))
+    rows = lines(
+        *(sold(item, order_id=f"o{n}") for n, items in enumerate(orders) for item in items)
+    )
     assert_rows(
         baskets.item_pair_affinity(rows),
         [("a", "b", 5, 5 / 7, 1.0, 8 / 7), ("a", "c", 5, 5 / 7, 1.0, 8 / 7)],
@@ -150,7 +164,9 @@ def test_resent_line_audit():
 
 def test_customer_id_variants():
     rows = lines(*(line("o", user_id=name) for name in ("ab", "ab", "AB", "c ", "c", "d", None)))
-    assert_rows(deliveries.customer_id_variants(rows), [("AB", "ab", 1, 10.0), ("c ", "c", 1, 10.0)])
+    assert_rows(
+        deliveries.customer_id_variants(rows), [("AB", "ab", 1, 10.0), ("c ", "c", 1, 10.0)]
+    )
 
 
 def test_csv_header_audit():

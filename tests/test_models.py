@@ -138,12 +138,16 @@ def test_recommendations_do_not_depend_on_the_page_size(spark):
     arguments = type_items(raw_items(*lines)), day(1), 4, recommendations.TasteModel(passes=1)
     paged = recommendations.recommend_items(*arguments, page_items=3)
     assert_same(paged, recommendations.recommend_items(*arguments))
-    assert_rows(paged.groupBy("customer_id").count(), [("most", 3), ("some", 4), ("few", 4), ("one", 4)])
+    assert_rows(
+        paged.groupBy("customer_id").count(), [("most", 3), ("some", 4), ("few", 4), ("one", 4)]
+    )
 
 
 @pytest.mark.parametrize("customers", [4, 49, 50])
 def test_models_are_fitted_on_however_few_examples(spark, customers):
-    rows = [fact(customer=f"c{n}", on=on) for n in range(customers) for on in (1, 100, 200)[: 1 + n % 3]]
+    rows = [
+        fact(customer=f"c{n}", on=on) for n in range(customers) for on in (1, 100, 200)[: 1 + n % 3]
+    ]
     assert churn.predict_churn(facts(*rows), day(200)).first().churn_fitted
     assert value.predict_value(facts(*rows), day(200)).first().value_fitted
 
@@ -201,10 +205,14 @@ def test_uplift_from_a_trial_beats_a_constant_effect_on_held_out_customers(spark
     random, history, tosses = np.random.default_rng(7), [], []
     for number in range(600):
         name, member, offered = f"c{number}", number % 2 == 0, bool(random.random() < 0.5)
-        history += [fact(customer=name, on=int(on), is_loyalty_member=member) for on in random.integers(1, 90, 3)]
+        visits = random.integers(1, 90, 3).tolist()
+        history += [fact(customer=name, on=on, is_loyalty_member=member) for on in visits]
         paid = 30 + offered * (8 if member else -3) + random.normal(0, 2)
-        tosses.append(dict(zip(DISCOUNT_TRIAL.names, (number, name, day(90), offered, paid), strict=True)))
+        tosses.append(
+            dict(zip(DISCOUNT_TRIAL.names, (number, name, day(90), offered, paid), strict=True))
+        )
     estimates, quality = uplift.trial_uplift(facts(*history), frame(DISCOUNT_TRIAL, tosses * 2))
-    assert_rows(estimates.where("worth_offering").select("customer_id"), [(f"c{n}",) for n in range(0, 600, 2)])
+    advised = estimates.where("worth_offering").select("customer_id")
+    assert_rows(advised, [(f"c{n}",) for n in range(0, 600, 2)])
     assert quality["loss"] < quality["constant_effect_loss"] < quality["no_effect_loss"]
     assert quality["effect_if_ranked_high"] == pytest.approx(8, abs=1)

@@ -119,7 +119,9 @@ def test_a_small_batch_writes_as_little_into_a_large_table_as_into_a_small_one(s
         table.merge()
         before = set(Path(house.fct_order.path).rglob("*.parquet"))
         job.run([line("o1", "l2")], [option("o2")])
-        return sum(f.stat().st_size for f in set(Path(house.fct_order.path).rglob("*.parquet")) - before)
+        return sum(
+            f.stat().st_size for f in set(Path(house.fct_order.path).rglob("*.parquet")) - before
+        )
 
     assert 0 < written_with(10_000) <= 1.1 * written_with(10)
 

@@ -57,7 +57,9 @@ def test_a_stopped_erasure_still_erases_those_whose_dated_orders_are_gone(house)
     assert cli.main(["erase", str(day(400)), "--base", house.base]) == 0
 
     files = set(Path(house.base).rglob("*.parquet"))
-    ids = {name for file in files for name in pq.ParquetFile(file).read()["customer_id"].to_pylist()}
+    ids = {
+        name for file in files for name in pq.ParquetFile(file).read()["customer_id"].to_pylist()
+    }
     assert ids == {None, "kept", "back"}
     assert_rows(house.fct_order.read().agg(F.sum("revenue_net")), [(30.0,)])
     stored = files_of(house.fct_order)

@@ -300,7 +300,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (DeliveryRefusedError, MissingColumnsError, LateRowsError, rules.DataQualityError) as fault:
+    except (
+        DeliveryRefusedError, MissingColumnsError, LateRowsError, rules.DataQualityError
+    ) as fault:
         log.error("%s", fault)
         return 1
     return 0

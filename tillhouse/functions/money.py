@@ -1,11 +1,11 @@
 """Exact money arithmetic on doubles.
 
-An amount is a decimal number, stored as the double nearest to it. Adding such doubles drifts with the
-order of the rows, and Spark's wide decimals are several times slower to sum. So whole units and
+An amount is a decimal number, stored as the double nearest to it. Adding such doubles drifts with
+the order of the rows, and Spark's wide decimals are several times slower to sum. So whole units and
 millionths are summed apart. For amounts of up to six places both are integers, which doubles add
-exactly up to 9e15: totals don't depend on partitioning, amounts that cancel give 0, and equal totals
-tie. Finer and larger amounts count as well, with a double's usual precision. Only NaN and infinity
-are treated as null. A total is itself an amount and can be summed again.
+exactly up to 9e15: totals don't depend on partitioning, amounts that cancel give 0, and equal
+totals tie. Finer and larger amounts count as well, with a double's usual precision. Only NaN and
+infinity are treated as null. A total is itself an amount and can be summed again.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Merging the small files that daily and late deliveries leave in a table, without changing a row."""
+"""Merging the small files that daily and late deliveries leave, without changing a row."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def compact_table(table: Table, target_bytes: int = TARGET_BYTES) -> DataFrame:
 def compact_folder(
     spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES, partition_by: str = "dt"
 ) -> DataFrame:
-    """:func:`compact_table` for any folder of Parquet partitions, with the columns of all its files."""
+    """:func:`compact_table` for any folder of Parquet partitions, whatever its columns."""
     with batched_listing(spark):
         schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     return compact_table(Table(spark, path, schema, partition_by), target_bytes)

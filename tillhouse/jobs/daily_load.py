@@ -44,7 +44,9 @@ LEDGER = schema_of(
 
 def _delivered_facts(house: Lakehouse, day: date, *, strict: bool) -> DataFrame:
     delivery = read_delivery(house.spark, house.bronze, day, strict=strict)
-    lines = type_items(delivery.items).select(*ORDER_GRAIN, "order_ts", "item_price", "item_quantity")
+    lines = type_items(delivery.items).select(
+        *ORDER_GRAIN, "order_ts", "item_price", "item_quantity"
+    )
     with cached(lines):
         return materialise(order_facts(lines, type_options(delivery.options)))
 

@@ -56,8 +56,10 @@ def dashboard_view(name: str, facts: DataFrame, snapshots: DataFrame) -> DataFra
 
 
 def export_views(spark: SparkSession, database: str, path: str) -> None:
-    """Write what the catalog's views show right now to a new folder, each row with its ``view_name``."""
-    rows = [spark.table(quoted(database, name)).withColumn("view_name", F.lit(name)) for name in VIEWS]
+    """Write what the catalog's views show now to a new folder, each row with its ``view_name``."""
+    rows = [
+        spark.table(quoted(database, name)).withColumn("view_name", F.lit(name)) for name in VIEWS
+    ]
     with batched_listing(spark):
         union_all(rows).select("view_name", *VIEW_COLUMNS).write.parquet(path)
 

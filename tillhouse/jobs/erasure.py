@@ -33,12 +33,13 @@ def erase_idle_customers(
 ) -> DataFrame:
     """Erase those whose last order lies ``retention_days`` or more before ``as_of``.
 
-    Their orders and lines become those of guests, so sales totals stay, and their snapshot rows go. Only
-    partitions that hold one of them are rewritten. Returns the ``erased_rows`` per table and ``dt``.
+    Their orders and lines become those of guests, so sales totals stay, and their snapshot rows go.
+    Only partitions that hold one of them are rewritten. Returns the ``erased_rows`` per table and
+    ``dt``.
 
-    Erasing destroys the evidence of who is due. So they are listed first, a stopped run's list is taken
-    up by the next, and the list is emptied last. Deliveries, raw tables, panels and predictions are not
-    touched: let them expire within the retention period.
+    Erasing destroys the evidence of who is due. So they are listed first, a stopped run's list is
+    taken up by the next, and the list is emptied last. Deliveries, raw tables, panels and
+    predictions are not touched: let them expire within the retention period.
     """
     tables = tables_with_customers(house)
     for table in tables.values():

@@ -86,7 +86,9 @@ class TouchedOrders:
         """Put ``rows`` in place of whatever the table holds of these orders."""
         table.rewrite(
             self.line_dates | set(also_in),
-            lambda stored: without_few(stored, self.keys, _order()).union(rows.select(stored.columns)),
+            lambda stored: without_few(stored, self.keys, _order()).union(
+                rows.select(stored.columns)
+            ),
         )
 
 
@@ -111,20 +113,24 @@ def touched_orders(
 ) -> TouchedOrders:
     """The orders with rows on ``new_days``, or among raw lines and options that were ``withdrawn``.
 
-    The history's keys are scanned through a Bloom filter, so an order is found at any age and yet only
-    its own rows are shuffled. Whole rows are read just for the days that hold some.
+    The history's keys are scanned through a Bloom filter, so an order is found at any age and yet
+    only its own rows are shuffled. Whole rows are read just for the days that hold some.
     """
     delivered, gone = _placed(items, options), _placed(*withdrawn) if withdrawn else ()
     name, anonymous_on = _order()
 
     def arrivals(tables: Iterable[DataFrame]) -> DataFrame:
-        return union_all([rows.select(name, anonymous_on.alias("dt"), "ingest_dt") for rows in tables])
+        return union_all(
+            [rows.select(name, anonymous_on.alias("dt"), "ingest_dt") for rows in tables]
+        )
 
     new = (rows.where(F.col("ingest_dt").isin(*new_days)) for rows in delivered)
     keys = materialise(arrivals([*new, *gone]).drop("ingest_dt").distinct())
     days = distinct_matching(arrivals(delivered), keys, _order()).select("ingest_dt").distinct()
     on_their_days = F.col("ingest_dt").isin([row.ingest_dt for row in days.collect()])
-    own = [materialise(matching_few(rows.where(on_their_days), keys, _order())) for rows in delivered]
+    own = [
+        materialise(matching_few(rows.where(on_their_days), keys, _order())) for rows in delivered
+    ]
     places = union_all([rows.selectExpr("is_line", "string(dt) AS dt") for rows in (*own, *gone)])
     places = places.distinct().collect()
     return TouchedOrders(
@@ -150,9 +156,9 @@ def recompute_days(
 def upsert_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
     """Merge order facts into a fact table, replacing each order as a whole.
 
-    In a table of :data:`MERGED_FACTS`, ``merge_action`` tells rows that a merge ``inserted`` from those
-    that ``updated`` an order the table began with; it stays the same when a merge is repeated. Rows
-    without an order id can't be matched and go to ``quarantine``.
+    In a table of :data:`MERGED_FACTS`, ``merge_action`` tells rows that a merge ``inserted`` from
+    those that ``updated`` an order the table began with; it stays the same when a merge is
+    repeated. Rows without an order id can't be matched and go to ``quarantine``.
     """
     target.recover()
     with staged(target.spark, source) as rows:
@@ -175,11 +181,11 @@ def _merge_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
 def upsert_with_monthly_sales(
     target: Table, source: DataFrame, quarantine: Table, summary: Table
 ) -> None:
-    """Do :func:`upsert_orders`, and keep a table of :data:`MONTHLY_SALES` equal to the merged facts.
+    """Do :func:`upsert_orders`, and keep a table of :data:`MONTHLY_SALES` in step with it.
 
-    The months that gain or lose an order are noted before the merge, while the old ones can still be
-    seen, and summed anew from the stored facts after it. The note is cleared last, so a run that was
-    stopped anywhere is completed by the next.
+    The months that gain or lose an order are noted before the merge, while the old ones can still
+    be seen, and summed anew from the stored facts after it. The note is cleared last, so a run that
+    was stopped anywhere is completed by the next.
     """
     stale = Table(summary.spark, f"{summary.path}/_pending/months", _STALE_MONTHS, "part")
     order_month = ["order_id", month_of("order_date").alias("month")]

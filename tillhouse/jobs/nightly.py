@@ -1,4 +1,4 @@
-"""The nightly run: new CSV deliveries through the raw and silver tables into facts and snapshots."""
+"""The nightly run: CSV deliveries through the raw and silver tables into facts and snapshots."""
 
 from __future__ import annotations
 
@@ -59,9 +59,9 @@ def nightly_ledger(house: Lakehouse) -> Table:
 def run_nightly(house: Lakehouse, through: date = date.max, days_per_step: int = 31) -> Night:
     """Take in the landed days up to ``through`` that are new, or whose files have changed.
 
-    Late, re-sent and withdrawn rows amend their own orders and displace nothing else. A day is recorded
-    last, once the tables pass their checks, so a stopped run is simply repeated. A refused day holds up
-    no other, and is tried again next time.
+    Late, re-sent and withdrawn rows amend their own orders and displace nothing else. A day is
+    recorded last, once the tables pass their checks, so a stopped run is simply repeated. A refused
+    day holds up no other, and is tried again next time.
     """
     ledger = nightly_ledger(house)
     attempts = sorted(ledger.read().collect(), key=lambda row: row.attempt)
@@ -97,7 +97,9 @@ def _keep_replaced_rows(house: Lakehouse, days: Sequence[date]) -> tuple[DataFra
     return archived(house.raw_order_items, ITEMS), archived(house.raw_order_item_options, OPTIONS)
 
 
-def _carry_through(house: Lakehouse, days: list[date], withdrawn: tuple[DataFrame, DataFrame]) -> None:
+def _carry_through(
+    house: Lakehouse, days: list[date], withdrawn: tuple[DataFrame, DataFrame]
+) -> None:
     raw = house.raw_order_items.read(), house.raw_order_item_options.read()
     orders = touched_orders(*raw, days, withdrawn)
     lines = type_items(orders.lines)

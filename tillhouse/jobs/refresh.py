@@ -57,7 +57,7 @@ def check_tables(house: Lakehouse, dates: Iterable[Partition] | None = None) ->
 
 
 def publish_views(house: Lakehouse) -> dict[str, DataFrame]:
-    """Register the lakehouse, let this session use its plain names, and return the views by name."""
+    """Register the lakehouse, let this session use its plain names, and return the views."""
     register_lakehouse(house, house.database)
     catalog.use_short_names(house.spark, house.database, [*house.core_tables, *VIEWS])
     return {name: house.spark.table(name) for name in VIEWS}

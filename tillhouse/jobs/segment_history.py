@@ -1,7 +1,7 @@
 """Each customer's segment and value band as periods of validity, extended as days arrive.
 
-Periods are filed by the month in which they ended, and the open ones apart. A run continues the open
-periods, so it computes only the new days and rewrites only the months that they fall in.
+Periods are filed by the month in which they ended, and the open ones apart. A run continues the
+open periods, so it computes only the new days and rewrites only the months that they fall in.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ _STATE = ("rfm_segment", "clv_band")
 
 
 def segment_history_table(house: Lakehouse) -> Table:
-    """The :data:`PERIODS`, each with its unrounded ``revenue`` and the last day, ``dt``, it has seen."""
+    """The :data:`PERIODS`, each with its unrounded ``revenue`` and its latest day, ``dt``."""
     schema = schema_of(PERIODS, revenue=DOUBLE, dt=DATE, ended_in=DATE)
     return house.table("gold/customer_segment_history", schema, "ended_in")
 
@@ -45,8 +45,8 @@ def extend_segment_history(
 ) -> None:
     """Bring the periods up to ``through``, by default the latest order date.
 
-    An order is credited to the state that its customer was in on the day before, that is the one it was
-    placed from. Days that are already stored stay as they were known then.
+    An order is credited to the state that its customer was in on the day before, that is the one it
+    was placed from. Days that are already stored stay as they were known then.
     """
     table.recover()
     earliest, latest = snapshots.order_date_range(facts)

@@ -1,9 +1,10 @@
 """Building, backfilling and advancing the stored customer snapshots.
 
-A finished day gets a marker in its folder, with a checksum of the facts that it was built from. Markers
-tell which days are stored without opening them, and which snapshot a later one can continue from: the
-latest whose facts are still the same, whatever job has amended others since. History is then scanned
-for the checksums, but only that snapshot and the facts from 90 days before it are shuffled.
+A finished day gets a marker in its folder, with a checksum of the facts that it was built from.
+Markers tell which days are stored without opening them, and which snapshot a later one can continue
+from: the latest whose facts are still the same, whatever job has amended others since. History is
+then scanned for the checksums, but only that snapshot and the facts from 90 days before it are
+shuffled.
 """
 
 from __future__ import annotations

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import computed_once, known, ratio, row_count, sum_where, zero_if_null
+from tillhouse.functions.columns import (
+    computed_once,
+    known,
+    ratio,
+    row_count,
+    sum_where,
+    zero_if_null,
+)
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import line_amount, to_cents, total, total_or_zero, total_where
 from tillhouse.functions.text import clean_name

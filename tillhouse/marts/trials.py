@@ -19,12 +19,12 @@ def recorded_tosses(trial: DataFrame) -> DataFrame:
 
 
 def trial_readout(trial: DataFrame, facts: DataFrame) -> DataFrame:
-    """The offer's effect per round, for each customer segment and for ``All``, with standard errors.
+    """The offer's effect and its standard error per round, for each segment and for ``All``.
 
-    Segments and earlier spend are those of the day before the trial, so the offer can't have moved them;
-    customers without orders by then are ``Unknown``. The adjusted figures first take out the part of the
-    revenue that the previous 90 days' spend predicts. That leaves the effect unbiased and makes it
-    sharper (Deng, Xu, Kohavi and Walker, 2013).
+    Segments and earlier spend are those of the day before the trial, so the offer can't have moved
+    them; customers without orders by then are ``Unknown``. The adjusted figures first take out the
+    part of the revenue that the previous 90 days' spend predicts. That leaves the effect unbiased
+    and makes it sharper (Deng, Xu, Kohavi and Walker, 2013).
     """
     eve = trial.agg(F.date_sub(F.min("assigned_date"), 1)).first()[0]
     before = snapshots.snapshots_on(snapshots.activity(facts), [eve] if eve else [])

@@ -29,8 +29,8 @@ def predict_churn(facts: DataFrame, cutoff: date | None, horizon: int = RISK_DAY
     """The ``churn_probability`` of every customer known at ``cutoff``.
 
     The model learns from the ``horizon`` days that end with the cutoff, and sees nothing after it.
-    If those show only one outcome or none, no fit exists: idle days alone decide, and ``churn_fitted``
-    is false.
+    If those show only one outcome or none, no fit exists: idle days alone decide, and
+    ``churn_fitted`` is false.
     """
     examples = holdout.customer_examples(facts, cutoff, horizon).withColumns(
         {

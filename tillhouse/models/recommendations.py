@@ -1,10 +1,10 @@
 """Untried menu items for each customer, from a mixture of tastes.
 
-A taste is a distribution over the whole menu, and each customer follows one of a few tastes. They are
-fitted by expectation maximisation, with the tastes in a table that is joined on the item.
+A taste is a distribution over the whole menu, and each customer follows one of a few tastes. They
+are fitted by expectation maximisation, with the tastes in a table that is joined on the item.
 
-Customers then go through the menu a page at a time, likeliest items first, and keep their best. One is
-done once no item on a later page can beat those, so the result is exact for a menu of any size.
+Customers then go through the menu a page at a time, likeliest items first, and keep their best. One
+is done once no item on a later page can beat those, so the result is exact for a menu of any size.
 """
 
 from __future__ import annotations
@@ -42,9 +42,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class TasteModel:
     """The model's parameters.
 
-    Repeat purchases are habit as much as taste, so a line counts ``line_weight``. An account's lines are
-    all used, but scaled to ``max_customer_weight`` in total, which keeps shared accounts from becoming
-    tastes of their own. Each taste starts with ``prior_weight`` spread by overall popularity.
+    Repeat purchases are habit as much as taste, so a line counts ``line_weight``. An account's
+    lines are all used, but scaled to ``max_customer_weight`` in total, which keeps shared accounts
+    from becoming tastes of their own. Each taste starts with ``prior_weight`` spread by overall
+    popularity.
     """
 
     tastes: int = 12
@@ -76,9 +77,13 @@ def _fit(model: TasteModel, tried: DataFrame) -> tuple[DataFrame, DataFrame]:
                 lookup(tried, members, ["customer_id"], "inner")
                 .groupBy("item")
                 .agg(prior, *map(F.expr, evidence))
-                .selectExpr("item", *model.each("mass_# + prior AS mass_#"), *model.each("followers_#"))
+                .selectExpr(
+                    "item", *model.each("mass_# + prior AS mass_#"), *model.each("followers_#")
+                )
+            )
+            sums = masses.selectExpr(
+                *model.each("sum(mass_#)"), *model.each("sum(followers_#) + 1")
             )
-            sums = masses.selectExpr(*model.each("sum(mass_#)"), *model.each("sum(followers_#) + 1"))
             totals, followers = np.reshape(sums.first(), (2, -1)).tolist()
     return chances, members
 
@@ -87,7 +92,9 @@ def _memberships(
     model: TasteModel, tried: DataFrame, chances: DataFrame, followers: list[float]
 ) -> DataFrame:
     """How likely each customer is to follow each taste, given about how many others do."""
-    fits = [f"sum(weight * ln(chance_{n})) + ln({size}D) AS fit_{n}" for n, size in enumerate(followers)]
+    fits = [
+        f"sum(weight * ln(chance_{n})) + ln({size}D) AS fit_{n}" for n, size in enumerate(followers)
+    ]
     best = f"array_max(array({', '.join(model.each('fit_#'))}))"
     all_odds = " + ".join(model.each("odds_#"))
     return (
@@ -130,8 +137,12 @@ def recommend_items(
     if tried.isEmpty():
         return tried.select("customer_id", F.lit(1).alias("item_rank"), "item")
     chances, members = _fit(model, tried)
-    menu = chances.select("item", F.array(*model.each("chance_#")).alias("chances"), F.lit(0).alias("menu"))
-    menu = materialise(with_rank(menu, ["menu"], [-_rounded(F.array_max("chances")), "item"], "place"))
+    menu = chances.select(
+        "item", F.array(*model.each("chance_#")).alias("chances"), F.lit(0).alias("menu")
+    )
+    menu = materialise(
+        with_rank(menu, ["menu"], [-_rounded(F.array_max("chances")), "item"], "place")
+    )
     tried = lookup(tried, menu.select("item", "place"), ["item"], "inner")
     members = members.select("customer_id", F.array(*model.each("member_#")).alias("membership"))
 
@@ -145,7 +156,9 @@ def recommend_items(
         finished.append(shortlists.where("done"))
         waiting = shortlists.where("NOT done").join(members, "customer_id")
     chosen = union_all(finished).select("customer_id", F.posexplode("places").alias("at", "place"))
-    return lookup(chosen, menu, ["place"], "inner").selectExpr("customer_id", "at + 1 AS item_rank", "item")
+    return lookup(chosen, menu, ["place"], "inner").selectExpr(
+        "customer_id", "at + 1 AS item_rank", "item"
+    )
 
 
 def _rounded(chance: Column) -> Column:
@@ -160,17 +173,23 @@ def _read_page(
     on_page = F.col("place").between(first, last)
     page = np.array([row.chances for row in menu.where(on_page).orderBy("place").collect()])
     later = menu.where(F.col("place") > last)
-    ceilings = later.agg(*(F.max(F.col("chances")[taste]) for taste in range(page.shape[1]))).first()
+    ceilings = later.agg(
+        *(F.max(F.col("chances")[taste]) for taste in range(page.shape[1]))
+    ).first()
     ceilings = np.array([-1.0 if ceiling is None else ceiling for ceiling in ceilings])
-    known_items = tried.where(on_page).groupBy("customer_id").agg(F.collect_list("place").alias("tried"))
+    known_items = tried.where(on_page).groupBy("customer_id").agg(
+        F.collect_list("place").alias("tried")
+    )
     rows = customers.join(known_items, "customer_id", "left")
-    return materialise(rows.mapInArrow(partial(_shortlists, page, first, ceilings, size), _SHORTLIST))
+    return materialise(
+        rows.mapInArrow(partial(_shortlists, page, first, ceilings, size), _SHORTLIST)
+    )
 
 
 def _shortlists(
     page: np.ndarray, first: int, ceilings: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Merge a page into each shortlist. ``ceilings`` are each taste's best chances on later pages."""
+    """Merge a page into each shortlist. ``ceilings`` are the tastes' best chances after it."""
     for whole in batches:
         for start in range(0, len(whole), _CUSTOMERS_AT_ONCE):
             batch = whole.slice(start, _CUSTOMERS_AT_ONCE)
@@ -185,7 +204,9 @@ def _shortlists(
             triers = np.repeat(customers, batch["tried"].value_lengths().fill_null(0))
             scores[triers, batch["tried"].flatten().to_numpy() - first + size] = -1
 
-            best_places, best_scores = np.empty((len(batch), size), int), np.empty((len(batch), size))
+            best_places, best_scores = np.empty(
+                (len(batch), size), int
+            ), np.empty((len(batch), size))
             for rank in range(size):
                 best = customers, scores.argmax(axis=1)
                 best_places[:, rank], best_scores[:, rank] = places[best], scores[best]

@@ -1,12 +1,12 @@
 """How much extra net revenue a discount would cause for each customer.
 
-The outcome and the chance of a discount are first predicted from the customer's earlier history, and
-the effect is fitted to what those predictions leave unexplained: the R-learner of Nie and Wager (2021).
-Customers are dealt into folds, and no prediction or assessment uses a customer's own fold.
+The outcome and the chance of a discount are first predicted from the customer's earlier history,
+and the effect is fitted to what those predictions leave unexplained: the R-learner of Nie and Wager
+(2021). Customers are dealt into folds, and no prediction or assessment uses a customer's own fold.
 
-It learns best from a randomised trial. Without one it can learn from past visits, each a customer's day
-with orders, whose outcome is their net revenue on that day and the days after. That is causal only as
-far as the history explains who got a discount.
+It learns best from a randomised trial. Without one it can learn from past visits, each a customer's
+day with orders, whose outcome is their net revenue on that day and the days after. That is causal
+only as far as the history explains who got a discount.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def _terms() -> list[Column]:
 
 
 def _moments(residuals: DataFrame) -> np.ndarray:
-    """The normal equations of the effect's slopes, with their right-hand side as the last column."""
+    """The normal equations of the effect's slopes; the last column is their right-hand side."""
     regressors = [F.col("surprise") * term for term in _terms()]
     weighted = [F.col("weight") * regressor for regressor in regressors]
     return _summed_products(residuals, weighted, [*regressors, F.col("unexplained")])
@@ -182,7 +182,9 @@ def _held_out_quality(residuals: DataFrame) -> holdout.Quality:
         common = F.lit(float(moments[0, -1] / moments[0, 0]))
         scored.append(own.withColumns({"effect": _combination(_terms(), slopes), "common": common}))
     losses = {"loss": "effect", "constant_effect_loss": "common", "no_effect_loss": "0"}
-    halves = {"effect_if_ranked_high": "effect > common", "effect_if_ranked_low": "effect <= common"}
+    halves = {
+        "effect_if_ranked_high": "effect > common", "effect_if_ranked_low": "effect <= common"
+    }
     measures = [
         f"sum(weight * pow(unexplained - surprise * {effect}, 2)) / sum(weight) AS {name}"
         for name, effect in losses.items()
@@ -221,12 +223,14 @@ def observed_uplift(facts: DataFrame, outcome_days: int = OUTCOME_DAYS) -> Uplif
 def trial_uplift(facts: DataFrame, trial: DataFrame) -> Uplift:
     """The effect of the trial's offer on each customer of ``facts``, in the trial or not.
 
-    It learns from what was known of the participants before the trial began. Those without any order
-    by then have no traits to learn from.
+    It learns from what was known of the participants before the trial began. Those without any
+    order by then have no traits to learn from.
     """
     tosses = materialise(recorded_tosses(trial))
     start = date_literal(tosses.agg(F.min("assigned_date")).first()[0])
     before = _visits(facts.where(F.col("order_date") < start), 0).where("upcoming")
-    examples = tosses.selectExpr("customer_id", "double(offered) AS discounted", "revenue_net AS outcome")
+    examples = tosses.selectExpr(
+        "customer_id", "double(offered) AS discounted", "revenue_net AS outcome"
+    )
     examples = lookup(examples, before.select("customer_id", *CONTROLS), ["customer_id"], "inner")
     return _estimate(materialise(examples), _visits(facts, 0).where("upcoming"))

@@ -20,7 +20,8 @@ from tillhouse.functions.columns import ColumnOrName, column, known
 
 Key = Sequence[ColumnOrName]
 
-# Bounds a broadcast Bloom filter. It passes 1% of other keys at 20 million keys, 40% at 100 million.
+# Bounds a broadcast Bloom filter. It passes 1% of other keys at 20 million keys, 40% at 100
+# million.
 FILTER_WORDS = 1 << 22
 
 
@@ -60,7 +61,7 @@ def matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:
 
 
 def _through_filter(rows: DataFrame, few: DataFrame, on: Key, how: str) -> DataFrame:
-    """Test each row's key against a Bloom filter of the keys of ``few``, without shuffling the rows.
+    """Test each row's key against a Bloom filter of the keys of ``few``, without a shuffle.
 
     A key sets four bits of one 64-bit word. Only the words in use are stored and broadcast.
     """
@@ -68,7 +69,9 @@ def _through_filter(rows: DataFrame, few: DataFrame, on: Key, how: str) -> DataF
     word = digest.bitwiseAND(FILTER_WORDS - 1)
     one = F.lit(1).cast("long")
     places = (F.shiftrightunsigned(digest, by).cast("int") for by in (40, 46, 52, 58))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places)
+    )
     words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), passes, how)
@@ -93,8 +96,8 @@ def distinct_matching(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:
 
 
 def without_few(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:
-    """The complement of :func:`matching_few`. The rows are scanned twice, so that those which surely
-    don't match, hot and null keys among them, go round the join."""
+    """The complement of :func:`matching_few`. The rows are scanned twice, so that those which
+    surely don't match, hot and null keys among them, go round the join."""
     doubtful = not_matching(possibly_matching(rows, few, on), few, on)
     return _through_filter(rows, few, on, "left_anti").unionByName(doubtful)
 

@@ -67,7 +67,7 @@ def values_at(
 def daily_values_at(
     spans: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
 ) -> DataFrame:
-    """:func:`values_at` for each ``dt``, of rows that hold from ``valid_from`` to ``valid_through``.
+    """:func:`values_at` per ``dt``, for rows that hold from ``valid_from`` to ``valid_through``.
 
     Counts change only where a span begins or ends, so the spans are never expanded into days.
     """
@@ -111,7 +111,7 @@ def _holding(offsets: DataFrame, positions: Mapping[str, Position]) -> DataFrame
 def _pick(
     counts: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
 ) -> DataFrame:
-    """The values at the positions, from the ``copies`` of each value in the buckets that hold them."""
+    """The values at the positions, from the ``copies`` of each value in their buckets."""
 
     def at(position: Position) -> Column:
         return F.min(F.when(F.col("last_position") >= position(F.col("group_size")), F.col(value)))

@@ -161,15 +161,19 @@ def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the small files of day-by-day appends, and return each date's files, rows and revenue."""
+    """Merge the small files of daily appends, and return each date's files, rows and revenue."""
     table = Lakehouse.scratch(spark).silver_order_items
     compaction.append_deliveries(table, inputs.lines(spark, data_dir))
     before = compaction.compact_table(table).toDF("dt", "files_before", "bytes_before")
     after = compaction.file_counts(table).selectExpr("dt", "files AS files_after")
     content = table.read().groupBy("dt").agg(
-        row_count().alias("row_count"), to_cents(total_or_zero(line_amount())).alias("revenue_gross")
+        row_count().alias("row_count"), to_cents(
+            total_or_zero(line_amount())
+        ).alias("revenue_gross")
+    )
+    return lookup(
+        lookup(before, after, ["dt"], match_nulls=True), content, ["dt"], match_nulls=True
     )
-    return lookup(lookup(before, after, ["dt"], match_nulls=True), content, ["dt"], match_nulls=True)
 
 
 def idle_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +208,7 @@ def catalog_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the views once, then read them before a further load and, from a new session, after it."""
+    """Define the views once, and read them before a load and, from a new session, after it."""
     house, history = Lakehouse.scratch(spark), datasets.order_history(spark, data_dir)
     house.fct_order.overwrite(history)
     build_snapshots(house.fct_customer_day, history)

@@ -44,8 +44,10 @@ def fct_customer_day_advance(spark: SparkSession, data_dir: str, days_behind: in
     return table.read()
 
 
-def customer_segment_history(spark: SparkSession, data_dir: str, days_behind: int = 30) -> DataFrame:
-    """Store each customer's periods in one segment and band up to an earlier day, then extend them."""
+def customer_segment_history(
+    spark: SparkSession, data_dir: str, days_behind: int = 30
+) -> DataFrame:
+    """Store the customers' periods in a segment and band up to an earlier day, then extend them."""
     table = segment_history.segment_history_table(Lakehouse.scratch(spark))
     facts = order_history(spark, data_dir)
     for through in snapshots.reporting_dates(facts, days_behind):

@@ -32,7 +32,7 @@ def declare_table(table: Table, database: str, name: str) -> None:
 
 
 def register_tables(tables: Mapping[str, Table], database: str) -> None:
-    """Declare the tables and discover their partitions, now and after each write. Safe to repeat."""
+    """Declare the tables and discover their partitions, now and after each write."""
     for name, table in tables.items():
         declare_table(table, database, name)
         table.keep_visible_as(quoted(database, name))

@@ -51,5 +51,5 @@ def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A randomised trial: per customer and round, whether they were offered a discount, and paid."""
+    """A randomised discount trial: per customer and round, their arm and what they paid."""
     return _read(spark, data_dir, "discount_trial")

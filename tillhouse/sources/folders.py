@@ -54,7 +54,9 @@ class Folder:
 
     def _glob(self, pattern: str) -> list:
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path.rstrip("/"))
-        entries = self._file_system.globStatus(Folder(self.spark, f"{literal}/{pattern}")._hadoop_path)
+        entries = self._file_system.globStatus(
+            Folder(self.spark, f"{literal}/{pattern}")._hadoop_path
+        )
         return [entry.getPath() for entry in entries or []]
 
     def mark(self, name: str) -> None:

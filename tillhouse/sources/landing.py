@@ -138,7 +138,9 @@ def _headers(spark: SparkSession, folders: dict[str, Folder]) -> DataFrame:
         for dataset, folder in folders.items()
     ]
     openings = union_all(texts).rdd.mapPartitions(lambda lines: islice(lines, 1))
-    return materialise(spark.createDataFrame(openings, "dataset string, file string, header string"))
+    return materialise(
+        spark.createDataFrame(openings, "dataset string, file string, header string")
+    )
 
 
 def _layouts(spark: SparkSession, bronze: str, day: date, *, strict: bool) -> list[_Layout]:

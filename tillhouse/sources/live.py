@@ -1,8 +1,8 @@
 """Tables that a stream keeps current at the cost of what each batch changes.
 
-A batch only stores its changed keys, under its number. Readers lay the latest version of each key over
-the merged table, and every so many batches the changes are merged into it. Other engines, which see the
-merged folder alone, lag by that much.
+A batch only stores its changed keys, under its number. Readers lay the latest version of each key
+over the merged table, and every so many batches the changes are merged into it. Other engines,
+which see the merged folder alone, lag by that much.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ MERGED_THROUGH = "_MERGED_THROUGH-"
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one row per ``key``, and a log of the rows that have changed since its last merge.
+    """A table with one row per ``key``, and a log of the rows changed since its last merge.
 
-    The log is a ring of ``batches_per_merge`` folders, a number that must stay the same for the life
-    of the table. A folder is used again only after its batch has been merged.
+    The log is a ring of ``batches_per_merge`` folders, a number that must stay the same for the
+    life of the table. A folder is used again only after its batch has been merged.
     """
 
     merged: Table

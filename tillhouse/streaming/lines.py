@@ -52,7 +52,9 @@ def hourly_sales_table(house: Lakehouse) -> LiveTable:
         revenue_gross=DOUBLE,
         dt=DATE,
     )
-    return LiveTable(house.table("gold/hourly_location_sales", schema), ["restaurant_id", "hour_start"])
+    return LiveTable(
+        house.table("gold/hourly_location_sales", schema), ["restaurant_id", "hour_start"]
+    )
 
 
 def maintain_hourly_sales(raw: DataFrame, table: LiveTable, run: StreamRun) -> StreamingQuery:

@@ -13,7 +13,13 @@ from pyspark.sql.types import ArrayType, StructType
 from tillhouse.functions.columns import known
 from tillhouse.functions.money import is_discount, money, option_amount
 from tillhouse.operators.facts import ORDER_GRAIN, line_totals, option_totals, with_net_revenue
-from tillhouse.operators.joins import lookup, matching_few, possibly_matching, union_all, without_few
+from tillhouse.operators.joins import (
+    lookup,
+    matching_few,
+    possibly_matching,
+    union_all,
+    without_few,
+)
 from tillhouse.operators.silver import type_items, type_options
 from tillhouse.operators.skew import counted, repeated
 from tillhouse.schemas import DATE, DOUBLE, FCT_ORDER, FLAG, LINE_KEY, LONG, TEXT, schema_of
@@ -37,7 +43,7 @@ _ARRIVALS = schema_of(
 
 
 class LiveFacts(LiveTable):
-    """Order facts whose log holds two kinds of totals: of a fact row's lines, and of a whole order."""
+    """Order facts whose log holds two kinds of totals: of a fact row's lines, and of an order."""
 
     def _change_schema(self) -> StructType:
         totals = (field for field in FCT_ORDER if field.name not in ("revenue_net", "dt"))
@@ -115,8 +121,9 @@ def match_discounts(
     """Append each discount with every copy of its line delivered at most ``within_days`` apart.
 
     Arrivals are stored by their delivery day, and each batch is joined to the days near its own. So
-    rows may come in any order and at any distance, and the stream needs no state. A pair belongs to the
-    batch of its later side, whose number names the folder, so a replay overwrites its first attempt.
+    rows may come in any order and at any distance, and the stream needs no state. A pair belongs to
+    the batch of its later side, whose number names the folder, so a replay overwrites its first
+    attempt.
     """
     lines = raw_items.selectExpr(*LINE_KEY, "ingest_dt", "true AS is_line", "restaurant_id")
     amount, not_a_line = money(option_amount()).alias("amount"), F.lit(False).alias("is_line")

@@ -91,7 +91,7 @@ class StreamRun:
         mode: str = "update",
         upkeep: Callable[[], object] | None = None,
     ) -> StreamingQuery:
-        """Call ``handle`` with each batch, computed once, and its number. It must tolerate a replay.
+        """Call ``handle`` with each batch, computed once, and its number. Replays must be safe.
 
         ``upkeep`` runs now and then between batches, when nothing else is writing.
         """
