@@ -47,7 +47,8 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
     rng = random.Random(12)
     other_language = str.maketrans("aeiou", "YXQJC")
     texts = [prose(rng, rng.randint(20, 600)).translate(to) for to in [{}, other_language] * 150]
-    rows = with_odd_rows([*enumerate(texts), (8000, prose(rng, 100_000))])
+    long_words = " ".join(["x" * 5000] * 400)
+    rows = with_odd_rows([*enumerate(texts), (8000, prose(rng, 100_000)), (8001, long_words)])
     docs, train = documents(spark, rows), F.when(F.pmod("doc_id", F.lit(5)) > 0, True)
 
     tokens = [(doc_id, [*text.encode().lower().split(), "end"]) for doc_id, text in named(rows)]

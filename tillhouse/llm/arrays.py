@@ -110,9 +110,14 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """Each string's UTF-8 bytes, valid or not."""
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
 def flat_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of non-null strings, and their bounds. Broken UTF-8 reads as U+FFFD."""
-    decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    decoded = [text.decode(errors="replace") for text in as_bytes(texts)]
     points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
     return points, bounds_of(np.fromiter(map(len, decoded), np.int64, len(decoded)))
 

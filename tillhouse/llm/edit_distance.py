@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tillhouse.llm import arrays
-from tillhouse.llm.hashing import SpanHasher, scramble
+from tillhouse.llm.hashing import SpanHasher, extended, scramble
 
 # A band of 2 * edits + 1 diagonals has to fit into one machine word.
 MAX_EDITS = 31
@@ -87,7 +87,7 @@ def parity_signatures(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     Each pair of neighbouring characters toggles a bit, and an edit takes away and adds two at most.
     """
     pairs = np.zeros(len(text), np.uint32)
-    pairs[:-1] = (text[:-1] * np.uint32(0x01000193) + text[1:]) * np.uint32(0x9E3779B1)
+    pairs[:-1] = extended(text[:-1], text[1:])
     bits = np.uint64(1) << (pairs >> 26)
     bits[bounds[1:] - 1] = 0
     return np.bitwise_xor.reduceat(bits, bounds[:-1])

@@ -8,6 +8,9 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 
+# The 32-bit prime of FNV, and the one nearest to 2**32 over the golden ratio.
+_STEP_32, _SPREAD_32 = np.uint32(0x01000193), np.uint32(0x9E3779B1)
+
 Positions = np.ndarray | slice
 
 
@@ -18,6 +21,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def extended(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Cheap 32-bit hashes of short strings, given those without the last character."""
+    return (hashes * _STEP_32 ^ characters) * _SPREAD_32
+
+
 class SpanHasher:
     """Hashes stretches of the array last loaded. Equal content hashes alike wherever it lies.
 

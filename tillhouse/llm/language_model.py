@@ -41,6 +41,9 @@ _CLASSES, _CLASS_BYTES = 1024, 3
 _END = _CLASSES
 _MAX_SYMBOL_WORDS = 2**16 - _END - 1
 
+# Longer words are treated as rare, which bounds the bytes of the frequent ones.
+_FREQUENT_WORD_BYTES = 48
+
 _CHUNK_BYTES = 8 << 20
 _ENCODED = (
     "doc_id long, version int, train boolean, symbols binary, rare array<binary>, "
@@ -134,9 +137,8 @@ class _Lexicon:
 
     def symbol_frequencies(self) -> np.ndarray:
         """How often training saw each symbol, plus one."""
-        return np.concatenate(
-            [self.class_tokens, [self.texts], self.counts[: self.symbol_words]]
-        ) + 1
+        seen = [self.class_tokens, [self.texts], self.counts[: self.symbol_words]]
+        return np.concatenate(seen) + 1
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's symbols and rare words, and its sums as if all rare words were unseen."""
@@ -178,9 +180,8 @@ def _word_counts(rows: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text", 2 * _CHUNK_BYTES):
-            words, counts = arrays.split_words(
-                pc.ascii_lower(chunk["text"])
-            )[0].value_counts().flatten()
+            tokens, _ = arrays.split_words(pc.ascii_lower(chunk["text"]))
+            words, counts = tokens.value_counts().flatten()
             yield pa.record_batch(
                 {
                     "word": words.cast(pa.binary()),
@@ -195,11 +196,16 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     return partial_counts.groupBy("word", "word_class").agg(F.sum("count").alias("count"))
 
 
+def _is_short() -> Column:
+    return F.length("word") <= _FREQUENT_WORD_BYTES
+
+
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` words, all those above some count of at least 1, commonest first.
+    """At most ``limit`` short words: all those above some count of at least 1, commonest first.
 
     A histogram finds that count. N tokens have fewer than sqrt(2 N) different counts.
     """
+    counts = counts.where(_is_short())
     histogram = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     histogram = histogram.sort_by([("count", "descending")])
     too_many = np.cumsum(histogram["words"].to_numpy()) > limit
@@ -232,7 +238,8 @@ def _baum_welch_step(encoded: DataFrame, model: HiddenMarkov, span: int) -> Hidd
         yield pa.record_batch([used, *counts[used].T], ["row", *states])
 
     schema = ", ".join(["row long", *(f"{state} double" for state in states)])
-    totals = encoded.select("symbols").mapInArrow(expect, schema).groupBy("row").sum(*states).toArrow()
+    per_task = encoded.select("symbols").mapInArrow(expect, schema)
+    totals = per_task.groupBy("row").sum(*states).toArrow()
     counts = model.no_counts()
     counts[totals["row"].to_numpy()] = np.column_stack(totals.columns[1:])
     return HiddenMarkov.from_counts(counts)
@@ -241,7 +248,8 @@ def _baum_welch_step(encoded: DataFrame, model: HiddenMarkov, span: int) -> Hidd
 def _rare_word_terms(encoded: DataFrame, counts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Per document, what the rare words that training did see add to its sums."""
     count = F.col("count")
-    rare_counts = counts.where(count < int(lexicon.counts.min(initial=lexicon.tokens + 1)))
+    least_frequent = int(lexicon.counts.min(initial=lexicon.tokens + 1))
+    rare_counts = counts.where((count < least_frequent) | ~_is_short())
     unseen = F.expr(f"array({', '.join(map(str, lexicon.class_unseen.astype(np.int64)))})")
     return (
         encoded.select(*DOCUMENT, F.explode("rare").alias("word"))
@@ -258,9 +266,8 @@ def _rare_word_terms(encoded: DataFrame, counts: DataFrame, lexicon: _Lexicon) -
 def _combine(scored: DataFrame, rare_terms: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Add up both parts per document. A repeated row is in each as often as it was repeated."""
     n_tokens = (F.length("symbols") / 2).cast("long")
-    log_end, log_all = math.log10(lexicon.texts + 1), math.log10(
-        lexicon.tokens + lexicon.distinct + 1
-    )
+    log_end = math.log10(lexicon.texts + 1)
+    log_all = math.log10(lexicon.tokens + lexicon.distinct + 1)
     frequent_terms = scored.select(
         *DOCUMENT,
         n_tokens.alias("n_tokens"),

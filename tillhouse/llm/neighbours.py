@@ -226,6 +226,5 @@ def _candidates(*columns: Sequence) -> pa.RecordBatch:
 
 def _top(candidates: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return candidates.withColumn(
-        "rank", F.row_number().over(nearest_first)
-    ).where(F.col("rank") <= k)
+    ranked = candidates.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= k)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import Columns, identified, whole_text, with_computed
-from tillhouse.llm.hashing import SpanHasher
+from tillhouse.llm.hashing import SpanHasher, extended
 from tillhouse.llm.training import Sample, labelled_sample
 
 # The lengths of the character n-grams, counting the space on either side of a word.
@@ -138,9 +138,7 @@ def _features(
 
     grams, in_word = characters, ~(spaces[:-1] & spaces[1:])
     for length in range(2, GRAM_LENGTHS.stop):
-        grams = (
-            grams[:-1] * np.uint32(0x01000193) ^ characters[length - 1 :]
-        ) * np.uint32(0x9E3779B1)
+        grams = extended(grams[:-1], characters[length - 1 :])
         if length in GRAM_LENGTHS:
             starts = np.flatnonzero(in_word)
             yield rows_of(grams[starts]), np.searchsorted(starts, bounds), 1

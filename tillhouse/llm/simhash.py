@@ -128,7 +128,7 @@ def close_pairs(
 
 def _fingerprints(shingle_words: int, documents: pa.Array) -> Columns:
     votes = np.zeros((len(documents), 64), np.int64)
-    for tally, text in zip(votes, documents.cast(pa.large_binary()).to_pylist(), strict=True):
+    for tally, text in zip(votes, arrays.as_bytes(documents), strict=True):
         words = text.lower().split()
         shifted = [words[start:] for start in range(min(shingle_words, len(words)))]
         for shingles in batched(map(b" ".join, zip(*shifted, strict=False)), _SHINGLES_AT_ONCE):

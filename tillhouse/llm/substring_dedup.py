@@ -44,9 +44,7 @@ def remove_repeated_words(
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
     n_words, n_removed, kept = [], [], []
-    for text, cuts in zip(
-        texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist(), strict=True
-    ):
+    for text, cuts in zip(arrays.as_bytes(texts), spans.to_pylist(), strict=True):
         edges = [0, *(cut[side] for cut in cuts for side in ("start", "end")), len(text)]
         stretches = [text[start:end].split() for start, end in pairwise(edges)]
         n_words.append(sum(map(len, stretches)))
