@@ -41,6 +41,8 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+INPUT_FAULTS = DeliveryRefusedError, MissingColumnsError, LateRowsError, rules.DataQualityError
+
 
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
@@ -300,9 +302,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (
-        DeliveryRefusedError, MissingColumnsError, LateRowsError, rules.DataQualityError
-    ) as fault:
+    except INPUT_FAULTS as fault:
         log.error("%s", fault)
         return 1
     return 0

@@ -84,12 +84,11 @@ class TouchedOrders:
 
     def replace_in(self, table: Table, rows: DataFrame, also_in: Iterable[Partition] = ()) -> None:
         """Put ``rows`` in place of whatever the table holds of these orders."""
-        table.rewrite(
-            self.line_dates | set(also_in),
-            lambda stored: without_few(stored, self.keys, _order()).union(
-                rows.select(stored.columns)
-            ),
-        )
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            return without_few(stored, self.keys, _order()).union(rows.select(stored.columns))
+
+        table.rewrite(self.line_dates | set(also_in), replaced)
 
 
 def _order() -> Key:

@@ -173,14 +173,10 @@ def _read_page(
     on_page = F.col("place").between(first, last)
     page = np.array([row.chances for row in menu.where(on_page).orderBy("place").collect()])
     later = menu.where(F.col("place") > last)
-    ceilings = later.agg(
-        *(F.max(F.col("chances")[taste]) for taste in range(page.shape[1]))
-    ).first()
-    ceilings = np.array([-1.0 if ceiling is None else ceiling for ceiling in ceilings])
-    known_items = tried.where(on_page).groupBy("customer_id").agg(
-        F.collect_list("place").alias("tried")
-    )
-    rows = customers.join(known_items, "customer_id", "left")
+    best_later = (f"coalesce(max(chances[{taste}]), -1)" for taste in range(page.shape[1]))
+    ceilings = np.array(later.selectExpr(*best_later).first())
+    triers = tried.where(on_page).groupBy("customer_id")
+    rows = customers.join(triers.agg(F.collect_list("place").alias("tried")), "customer_id", "left")
     return materialise(
         rows.mapInArrow(partial(_shortlists, page, first, ceilings, size), _SHORTLIST)
     )
@@ -204,9 +200,7 @@ def _shortlists(
             triers = np.repeat(customers, batch["tried"].value_lengths().fill_null(0))
             scores[triers, batch["tried"].flatten().to_numpy() - first + size] = -1
 
-            best_places, best_scores = np.empty(
-                (len(batch), size), int
-            ), np.empty((len(batch), size))
+            best_places, best_scores = places[:, :size].copy(), scores[:, :size].copy()
             for rank in range(size):
                 best = customers, scores.argmax(axis=1)
                 best_places[:, rank], best_scores[:, rank] = places[best], scores[best]

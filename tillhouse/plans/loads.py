@@ -166,14 +166,10 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compaction.append_deliveries(table, inputs.lines(spark, data_dir))
     before = compaction.compact_table(table).toDF("dt", "files_before", "bytes_before")
     after = compaction.file_counts(table).selectExpr("dt", "files AS files_after")
-    content = table.read().groupBy("dt").agg(
-        row_count().alias("row_count"), to_cents(
-            total_or_zero(line_amount())
-        ).alias("revenue_gross")
-    )
-    return lookup(
-        lookup(before, after, ["dt"], match_nulls=True), content, ["dt"], match_nulls=True
-    )
+    gross = to_cents(total_or_zero(line_amount())).alias("revenue_gross")
+    content = table.read().groupBy("dt").agg(row_count().alias("row_count"), gross)
+    files = lookup(before, after, ["dt"], match_nulls=True)
+    return lookup(files, content, ["dt"], match_nulls=True)
 
 
 def idle_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

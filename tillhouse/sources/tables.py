@@ -211,9 +211,8 @@ class Table:
 
     def _announce(self) -> None:
         """Show the catalog the new partitions, and drop its memory of the old ones' files."""
-        for name in filter(
-            self.spark.catalog.tableExists, map(unquote, self._folder.markers(DECLARED))
-        ):
+        names = map(unquote, self._folder.markers(DECLARED))
+        for name in filter(self.spark.catalog.tableExists, names):
             with tuning(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
                 self.spark.catalog.recoverPartitions(name)
 
