@@ -30,7 +30,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.arrays import Units
 from tillhouse.llm.documents import DOCUMENT, stored, texts
 from tillhouse.llm.hashing import SpanHasher
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, possibly_matching
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
@@ -109,6 +109,7 @@ def _deal(pieces: DataFrame, matcher: Matcher, deal: int) -> DataFrame:
     )
     homed = lookup(runs, homes, ["anchor"], "inner")
     routes = stored(_merge_overlaps(homed, (*_PIECE, "stretch", "home")), "routes")
+    holders = routes.select(*DOCUMENT)
     salt = F.xxhash64("doc_id", "start") if matcher.within_documents else F.xxhash64("doc_id")
     routes = _salted(routes.withColumn("salt", salt), matcher.shard_bytes, 2 ** (deal + 2))
     wanted = routes.groupBy(*_PIECE).agg(
@@ -116,7 +117,7 @@ def _deal(pieces: DataFrame, matcher: Matcher, deal: int) -> DataFrame:
     )
     passage = F.expr("substring(data, start - offset + 1, end - start)")
     return (
-        lookup(pieces, wanted.hint("merge"), _PIECE, "inner")
+        lookup(possibly_matching(pieces, holders, DOCUMENT), wanted.hint("merge"), _PIECE, "inner")
         .select(*DOCUMENT, "offset", "data", F.inline("routes"))
         .select(*DOCUMENT, "start", "shard", "split", passage.alias("data"))
         .distinct()
