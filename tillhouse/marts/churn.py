@@ -13,7 +13,13 @@ from tillhouse.functions.money import total, whole_cents
 from tillhouse.marts.measures import RISK_DAYS, ever_loyal, latest
 from tillhouse.marts.segments import with_earlier
 from tillhouse.operators.series import fill_gaps
-from tillhouse.operators.snapshots import LOOKBACK_DAYS, customer_orders
+from tillhouse.operators.snapshots import (
+    LOOKBACK_DAYS,
+    activity,
+    customer_orders,
+    measures_on,
+    reporting_dates,
+)
 from tillhouse.sources.scratch import materialise
 
 # Warning limits: average days between orders, and change in 30-day spend.
@@ -32,28 +38,37 @@ def churn_indicators(
     orders = customer_orders(facts)
     if as_of:
         orders = orders.where(F.col("order_date") <= as_of)
-    # Gaps between successive orders add up to the whole span, so their mean needs no sorting.
-    span = F.datediff(F.max("order_date"), F.min("order_date"))
-    rhythm = orders.groupBy("customer_id").agg(
-        ratio(span, row_count() - 1).alias("avg_days_between_orders")
-    )
+    rhythm = orders.groupBy("customer_id").agg(_mean_gap().alias("avg_days_between_orders"))
+    compared = with_earlier(snapshots, "revenue_30d", as_of, lookback_days)
+    return _indicators(compared.join(rhythm, "customer_id", "left"), risk_days)
+
+
+def churn_indicators_from_facts(facts: DataFrame, risk_days: int = RISK_DAYS) -> DataFrame:
+    """The latest :func:`churn_indicators` without stored snapshots, from a single aggregation."""
+    dates = reporting_dates(facts)
+    measures = measures_on(activity(facts), dates, avg_days_between_orders=_mean_gap())
+    return _indicators(with_earlier(measures, "revenue_30d", max(dates, default=None)), risk_days)
+
+
+def _mean_gap() -> Column:
+    """Gaps between successive orders add up to the whole span, so their mean needs no sorting."""
+    return ratio(F.datediff(F.max("order_date"), F.min("order_date")), row_count() - 1)
+
+
+def _indicators(customers: DataFrame, risk_days: int) -> DataFrame:
     # Whole cents are exact as doubles, so a fall of exactly a fifth lands exactly on its limit.
     now, before = whole_cents("revenue_30d"), whole_cents("earlier")
-    return (
-        with_earlier(snapshots, "revenue_30d", as_of, lookback_days)
-        .join(rhythm, "customer_id", "left")
-        .select(
-            "customer_id",
-            "dt",
-            "days_since_last_order",
-            "orders_30d",
-            "revenue_30d",
-            "orders_90d",
-            "revenue_90d",
-            (F.col("days_since_last_order") >= risk_days).alias("at_risk"),
-            "avg_days_between_orders",
-            ratio(now - before, before).alias("spend_change_pct"),
-        )
+    return customers.select(
+        "customer_id",
+        "dt",
+        "days_since_last_order",
+        "orders_30d",
+        "revenue_30d",
+        "orders_90d",
+        "revenue_90d",
+        (F.col("days_since_last_order") >= risk_days).alias("at_risk"),
+        "avg_days_between_orders",
+        ratio(now - before, before).alias("spend_change_pct"),
     )
 
 

@@ -60,26 +60,32 @@ def matching(rows: DataFrame, others: DataFrame, on: Key) -> DataFrame:
     return _join(rows, _keyed(others, on).distinct(), on, "left_semi")
 
 
-def _through_filter(rows: DataFrame, few: DataFrame, on: Key, how: str) -> DataFrame:
+def _through_filter(
+    rows: DataFrame, few: DataFrame, on: Key, how: str, words: int = FILTER_WORDS
+) -> DataFrame:
     """Test each row's key against a Bloom filter of the keys of ``few``, without a shuffle.
 
     A key sets four bits of one 64-bit word. Only the words in use are stored and broadcast.
     """
     digest = F.xxhash64(*on)
-    word = digest.bitwiseAND(FILTER_WORDS - 1)
-    one = F.lit(1).cast("long")
-    places = (F.shiftrightunsigned(digest, by).cast("int") for by in (40, 46, 52, 58))
-    bits = reduce(
-        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places)
-    )
-    words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    def bit(shift: int) -> Column:
+        place = F.shiftrightunsigned(digest, shift).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word = F.pmod(digest, F.lit(words))
+    bits = bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52)).bitwiseOR(bit(58))
+    used = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, how)
+    return rows.join(F.broadcast(used), passes, how)
 
 
-def possibly_matching(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:
-    """All :func:`matching` rows and hardly any others. The keys' types must agree exactly."""
-    return _through_filter(rows, few, on, "left_semi")
+def possibly_matching(
+    rows: DataFrame, few: DataFrame, on: Key, words: int = FILTER_WORDS
+) -> DataFrame:
+    """All :func:`matching` rows, and hardly any others up to some five keys for each of the
+    filter's ``words``. The keys' types must agree exactly."""
+    return _through_filter(rows, few, on, "left_semi", words)
 
 
 def matching_few(rows: DataFrame, few: DataFrame, on: Key) -> DataFrame:

@@ -80,8 +80,11 @@ def carried_activity(snapshot: DataFrame, day: date, facts: DataFrame) -> DataFr
     return older.unionByName(recent)
 
 
-def measures_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The measures on a handful of dates, from one aggregation of the activity."""
+def measures_on(history: DataFrame, dates: Sequence[date], **extras: Column) -> DataFrame:
+    """The measures on a handful of dates, from one aggregation of the activity.
+
+    ``extras`` are further aggregates of each customer's activity through the last date.
+    """
 
     def state(day: date | None) -> Column:
         age = F.datediff(date_literal(day), "order_date")
@@ -99,10 +102,10 @@ def measures_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     return (
         history.where(F.col("order_date") <= date_literal(max(dates, default=None)))
         .groupBy("customer_id")
-        .agg(states.alias("states"))
-        .select("customer_id", F.inline("states"))
+        .agg(states.alias("states"), *(value.alias(name) for name, value in extras.items()))
+        .select("customer_id", *extras, F.inline("states"))
         .where("orders_to_date > 0")
-        .transform(_as_measures)
+        .transform(_as_measures, *extras)
     )
 
 
@@ -156,7 +159,7 @@ def daily_measures(spans: DataFrame) -> DataFrame:
     return _as_measures(spans.withColumn("dt", days))
 
 
-def _as_measures(states: DataFrame) -> DataFrame:
+def _as_measures(states: DataFrame, *extras: str) -> DataFrame:
     return states.select(
         "customer_id",
         "orders_to_date",
@@ -165,6 +168,7 @@ def _as_measures(states: DataFrame) -> DataFrame:
         *(name for days in TRAILING_DAYS for name in _HORIZONS[days]),
         F.datediff("dt", "last_order_date").alias("days_since_last_order"),
         "dt",
+        *extras,
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import churn, customers, loyalty, segments, trials
-from tillhouse.operators import snapshots
 from tillhouse.plans import inputs
 from tillhouse.sources.catalog import publish_view
 from tillhouse.sources.datasets import discount_trial, order_history
@@ -35,10 +34,7 @@ def segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's inactivity, order rhythm and spend trend on the latest day."""
-    facts = order_history(spark, data_dir)
-    dates = snapshots.reporting_dates(facts)
-    measures = snapshots.measures_on(snapshots.activity(facts), dates)
-    report = churn.churn_indicators(measures, facts, max(dates, default=None))
+    report = churn.churn_indicators_from_facts(order_history(spark, data_dir))
     return publish_view(report, "churn_indicators")
 
 
