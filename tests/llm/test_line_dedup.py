@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, sorted_rows, with_odd_rows
-from tillhouse.llm import edit_distance
+from tillhouse.llm import edit_distance, line_dedup
 from tillhouse.llm.arrays import flat_characters
 from tillhouse.llm.hashing import SpanHasher
 from tillhouse.llm.line_dedup import remove_duplicate_lines
@@ -82,10 +82,12 @@ def test_similar_strings_share_a_key_and_have_close_signatures(max_edits, chars_
         flat = flat_characters(pa.array(strings))
         rows, keys, indexed = edit_distance.segment_keys(*flat, tolerance, SpanHasher())
         signatures = edit_distance.parity_signatures(*flat)
+        by_alphabet = edit_distance.alphabet_keys(*flat, max_edits, length, SpanHasher())
         for pair in combinations(range(len(strings)), 2):
             short, long = sorted(pair, key=lambda row: len(strings[row]))
             if similar(strings[short], strings[long], max_edits, chars_per_edit):
                 assert set(keys[(rows == short) & indexed]) & set(keys[rows == long])
+                assert (by_alphabet[short] == by_alphabet[long]).any()
                 assert (signatures[short] ^ signatures[long]).bit_count() <= 4 * max_edits
 
 
@@ -101,6 +103,20 @@ def test_lines_match_brute_force(spark, max_edits, tile_lines):
     assert found == by_brute_force(rows, max_edits)
 
 
+def test_templates_and_near_copies_are_divided_by_finer_keys(spark, monkeypatch):
+    rng, seen, tiles = random.Random(14), [], line_dedup._tiles
+    words = prose(rng, 60).split()
+    lines = [f"Your parcel {rng.getrandbits(48):012x} is on its way to you." for _ in range(1500)]
+    for at in rng.choices(range(60), k=1500):
+        lines.append(" ".join([*words[:at], f"{rng.getrandbits(64):x}", *words[at + 1 :]]))
+    lines += [edited(rng, line, 2) for line in lines[::10]]
+    monkeypatch.setattr(line_dedup, "_tiles", lambda *given: seen.append(given[0]) or tiles(*given))
+
+    found = deduplicated(spark, enumerate(lines), tile_lines=50)
+    assert [row[3] for row in found] == [0] * 3000 + [1] * 300
+    assert seen[0].selectExpr("max(size)").first()[0] <= 200
+
+
 def test_a_worked_example(spark):
     rows = [
         (1, "All rights reserved by us.\nyes\n\nyes"),

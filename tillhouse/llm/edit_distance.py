@@ -30,13 +30,18 @@ class SegmentKeys(NamedTuple):
 
 
 class Tolerance(NamedTuple):
-    """One edit per ``chars_per_edit`` characters of the shorter string, up to ``max_edits``."""
+    """One edit per ``chars_per_edit`` characters of the shorter string, up to ``max_edits``.
+
+    Without ``chars_per_edit``, strings of any length are allowed them all.
+    """
 
     max_edits: int
-    chars_per_edit: int
+    chars_per_edit: int | None = None
 
     def edits(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed between a string of each length and any that is no shorter."""
+        if self.chars_per_edit is None:
+            return np.full_like(lengths, self.max_edits)
         return np.minimum(lengths // self.chars_per_edit, self.max_edits)
 
     def segment_sizes(self, lengths: np.ndarray) -> np.ndarray:
@@ -74,13 +79,31 @@ def segment_keys(
                 index = scramble((layouts[rows] * (MAX_EDITS + 1) + segment).astype(np.uint64))
                 reach = min(segment, edits - segment)
                 for shift in range(-reach, reach + 1):
-                    keys = hasher.spans(starts + shift, starts + shift + size) ^ index
+                    moved = starts + shift * (size > 0)
+                    keys = hasher.spans(moved, moved + size) ^ index
                     own = np.full(len(rows), shorter_by == 0 and shift == 0)
                     found.append((rows, keys.view(np.int64), own))
         previous = layouts
     return SegmentKeys(*map(np.concatenate, zip(*found, strict=True)))
 
 
+def alphabet_keys(
+    text: np.ndarray, bounds: np.ndarray, edits: int, variant: int, hasher: SpanHasher
+) -> np.ndarray:
+    """A row of keys per string, such that strings within so many edits agree in one.
+
+    The alphabet is dealt into 2 * edits + 1 parts, in another way for each ``variant``, and a key
+    hashes the string's characters of one part in order. An edit touches two parts at most.
+    """
+    count = 2 * edits + 1
+    parts, keys = (text + variant * (text // count)) % count, []
+    for part in range(count):
+        chosen = np.flatnonzero(parts == part)
+        inside = np.searchsorted(chosen, bounds)
+        keys.append(hasher.load(text[chosen]).spans(inside[:-1], inside[1:]) + np.uint64(part))
+    return np.column_stack(keys).view(np.int64)
+
+
 def parity_signatures(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per non-empty string, 64 bits of which one edit flips at most four.
 

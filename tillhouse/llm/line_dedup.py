@@ -3,8 +3,9 @@
 1. Copies collapse by a 128-bit digest into their first occurrence.
 2. Each line emits the keys of its segments and probes, without its text. Only keys that different
    lines share are kept.
-3. The few lines with such keys are fetched and compared, key by key. A key with many lines is cut
-   into tiles of bounded size. Tasks report one earlier partner per line, never pairs.
+3. The few lines with such keys are fetched and compared, key by key. A key with many lines is
+   divided by finer keys, and else cut into tiles of bounded size. Tasks report the lines that have
+   an earlier partner, never pairs.
 4. Each document keeps its first occurrences that have no earlier partner.
 """
 
@@ -19,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, edit_distance
+from tillhouse.llm.crowded_keys import divide_crowded_keys
 from tillhouse.llm.documents import DOCUMENT, annotate, stored, texts, whole_text
 from tillhouse.llm.edit_distance import MAX_EDITS, Tolerance
 from tillhouse.llm.hashing import SpanHasher
-from tillhouse.operators.joins import lookup
 
 # Lines are ordered by these columns.
 _PLACE = (*DOCUMENT, "line_no")
@@ -30,6 +31,8 @@ _BLANKS = " \t\r\x0b\x0c"
 
 # A key that so many different lines of one chunk share is hot, and its rows are scattered.
 _HOT_IN_CHUNK = 3
+# Up to so many parts, tiles copy a line no more often than finer keys would.
+_CROWDED_PARTS = 4
 _TILE_BYTES, _PAIRS_AT_ONCE = 1 << 22, 1 << 18
 
 
@@ -58,7 +61,10 @@ def remove_duplicate_lines(
     lines = texts(docs).select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
     lines = lines.where(~_is_blank(F.col("line"))).withColumn("digest", F.xxhash64("line"))
     firsts = stored(_first_occurrences(lines), "lines")
-    tiles = _tiles(stored(_shared_keys(lines, tolerance), "segments"), tile_lines)
+    shared = stored(_shared_keys(lines, tolerance), "segments")
+    crowd = _CROWDED_PARTS * tile_lines
+    shared = divide_crowded_keys(shared, lines.select("digest", "line"), max_edits, crowd)
+    tiles = _tiles(shared, tile_lines)
     similar = _lines_with_earlier_partner(docs, firsts.join(tiles, "digest"), tolerance)
     verdicts = (
         firsts.select(*DOCUMENT, F.col("line_no").alias("first"))
@@ -121,15 +127,10 @@ def _emit_keys(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _tiles(shared: DataFrame, tile_lines: int) -> DataFrame:
     """Each line's ``tiles``. A key's lines are dealt into parts, and each two parts share one."""
-    sizes = (
-        shared.groupBy("key")
-        .agg(F.ceil(F.count("*") / tile_lines).alias("parts"), F.max("indexed").alias("probed"))
-        .where("probed")
-    )
     own, other = F.pmod("digest", "parts"), F.col("other")
     tile = F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("tile")
     return (
-        lookup(shared, sizes, ["key"], "inner")
+        shared.withColumn("parts", F.ceil(F.col("size") / tile_lines))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .groupBy("digest")
         .agg(F.collect_list(F.struct(tile, "indexed")).alias("tiles"))
