@@ -45,6 +45,8 @@ _HOME_BYTES = 1 << 14
 _REFINEMENT = 8
 # Anchors are found for so many windows at a time, and a run holds about as many at most.
 _BLOCK_WINDOWS, _RUN_WINDOWS = 1 << 15, 1 << 12
+# Bounds the broadcast filter that keeps documents without routes out of a shuffle, to about 40 MB.
+_FILTER_WORDS = 1 << 20
 
 
 class Matcher(Protocol):
@@ -109,7 +111,8 @@ def _deal(pieces: DataFrame, matcher: Matcher, deal: int) -> DataFrame:
     )
     homed = lookup(runs, homes, ["anchor"], "inner")
     routes = stored(_merge_overlaps(homed, (*_PIECE, "stretch", "home")), "routes")
-    holders = routes.select(*DOCUMENT)
+    filter_words = min(routes.count() // 8 + 1, _FILTER_WORDS)
+    pieces = possibly_matching(pieces, routes, DOCUMENT, filter_words)
     salt = F.xxhash64("doc_id", "start") if matcher.within_documents else F.xxhash64("doc_id")
     routes = _salted(routes.withColumn("salt", salt), matcher.shard_bytes, 2 ** (deal + 2))
     wanted = routes.groupBy(*_PIECE).agg(
@@ -117,7 +120,7 @@ def _deal(pieces: DataFrame, matcher: Matcher, deal: int) -> DataFrame:
     )
     passage = F.expr("substring(data, start - offset + 1, end - start)")
     return (
-        lookup(possibly_matching(pieces, holders, DOCUMENT), wanted.hint("merge"), _PIECE, "inner")
+        lookup(pieces, wanted.hint("merge"), _PIECE, "inner")
         .select(*DOCUMENT, "offset", "data", F.inline("routes"))
         .select(*DOCUMENT, "start", "shard", "split", passage.alias("data"))
         .distinct()
