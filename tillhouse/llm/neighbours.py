@@ -34,7 +34,7 @@ MAX_CENTROIDS = 1024
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _CANDIDATES = "query_id long, vec_id long, cell long, score double"
-_CELL_ENTRIES, _BLOCK_QUERIES = 16, 1024
+_CELL_ENTRIES, _BLOCK_QUERIES = 16, 8192
 
 
 def nearest_neighbours(
