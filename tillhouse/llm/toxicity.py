@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import Columns, identified, whole_text, with_computed
@@ -89,9 +90,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     unless a result has their name, and an empty table gives no rows.
     """
     schema = "score double, n_windows long, n_toxic_windows long"
-    return with_computed(
-        identified(docs), partial(_score, model, SpanHasher()), schema, whole_text()
-    )
+    compute = partial(_score, model, SpanHasher())
+    return with_computed(identified(docs), compute, schema, F.make_valid_utf8(whole_text()))
 
 
 def fit_on_sample(sample: Sample, window_words: int, dictionary_bytes: int) -> ToxicityModel:

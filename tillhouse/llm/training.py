@@ -51,6 +51,7 @@ def labelled_sample(
     drawn = (
         texts(docs)
         .join(F.broadcast(zeros.union(ones)), "doc_id")
+        .withColumn("text", F.make_valid_utf8("text"))
         .where(size <= max_bytes // 2)
         .groupBy("text", "version", "label")
         .agg(F.min("doc_id").alias("doc_id"))
