@@ -32,7 +32,8 @@ def replay(
 ) -> Table | LiveTable:
     """Deliver ``history`` to the stream's inboxes, in their order, and return the stream's table.
 
-    After each delivery the stream is resumed from its checkpoint, catches up and stops.
+    After each delivery the stream is resumed from its checkpoint, catches up and stops. In the end
+    its log of changes, if it keeps one, is merged.
     """
     stream = STREAMS[name]
     waiting = {
@@ -43,4 +44,7 @@ def replay(
         for path, parts in waiting.items():
             parts[number].write.parquet(path, mode="append")
         await_stream(start_stream(house, name))
-    return stream.table(house)
+    table = stream.table(house)
+    if isinstance(table, LiveTable):
+        table.merge()
+    return table
