@@ -49,11 +49,10 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the smallest id, and on a tie the least text."""
     grouped = near_duplicate_groups(_packed(docs), shingle_words=3, max_distance=2)
-    firsts = (
-        grouped.where("doc_id = component_id")
-        .groupBy("doc_id")
-        .agg(F.min("text").alias("text"), F.min_by("others", whole_text()).alias("others"))
-    )
+    firsts = grouped.where("doc_id = component_id")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        least = F.min_by(F.struct("text", "others"), whole_text()).alias("least")
+        firsts = firsts.groupBy("doc_id").agg(least).select("least.*")
     return _unpacked(firsts, docs)
 
 
