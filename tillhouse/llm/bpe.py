@@ -81,8 +81,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
     """:func:`encode` and :func:`decode` in one step, which takes half the Python workers.
 
-    ``packed`` ids are one binary value of little-endian 32-bit integers, as training jobs read
-    them.
+    ``packed`` ids are one binary value of little-endian 32-bit integers.
     """
     encoder, tokens = _TextEncoder(vocabulary), _token_table(vocabulary)
 

@@ -31,9 +31,10 @@ _UNDIVIDED = -1
 
 
 def divide_crowded_keys(members: DataFrame, lines: DataFrame, edits: int, crowd: int) -> DataFrame:
-    """The ``(key, digest, indexed)`` of ``members`` with each key's ``size``, after dividing the
-    keys of more than ``crowd`` lines. ``lines`` has ``digest`` and ``line``, and is read only for
-    those.
+    """Divide the keys of more than ``crowd`` lines, and add each key's ``size``.
+
+    ``members`` has ``key``, ``digest`` and ``indexed``. ``lines`` has ``digest`` and ``line``, and
+    is read only if some key is crowded.
     """
     members, settled, level = stored(_with_sizes(members), "segments"), [], 0
     while not (crowded := members.where(F.col("size") > crowd)).isEmpty():

@@ -45,8 +45,8 @@ def annotate(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFra
     The equality is null-safe only to give each side a shuffle that adaptive execution can split.
     Findings are never broadcast: their lists are far larger than the files that they come from.
     """
-    # Longer than any of the caller's names. Computed before the shuffle, they let it leave out the
-    # text.
+    # The keys get names longer than any of the caller's. They are computed before the shuffle, so
+    # that it carries the text only if the result needs it.
     padding = "_" * max(map(len, docs.columns))
     ours, theirs = ([f"{side}_{name}{padding}" for name in DOCUMENT] for side in ("our", "their"))
     added = [name for name in findings.columns if name not in DOCUMENT]
