@@ -27,9 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         # Plans run on side threads, which leave these to the session.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",

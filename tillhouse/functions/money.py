@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, column, zero_if_null
+from tillhouse.functions.columns import ColumnOrName, column, quoted, zero_if_null
 
 MILLIONTHS = 1e6
 
@@ -29,8 +29,19 @@ _ERROR_PER_UNIT, _ERROR_FLOOR = 1e-9, 1e-6
 _ALL_WHOLE = 2.0**53
 
 
-def _parts(amount: ColumnOrName) -> tuple[Column, Column]:
-    value = column(amount)
+def _parts_sql(name: str) -> tuple[str, str]:
+    """A column's whole units and its millionths, which are rounded if only error moved them."""
+    value = quoted(name)
+    units = f"if(abs({value}) < double('inf'), rint({value}), NULL)"
+    rest = f"(({value} - {units}) * {MILLIONTHS}D)"
+    is_error = f"abs({rest} - rint({rest})) <= abs({value}) * {_ERROR_PER_UNIT}D + {_ERROR_FLOOR}D"
+    return units, f"if({is_error}, rint({rest}), {rest})"
+
+
+def _parts(value: ColumnOrName) -> tuple[Column, ...]:
+    """The same for any expression. Text is far quicker to hand to Spark, so names go that way."""
+    if isinstance(value, str):
+        return tuple(map(F.expr, _parts_sql(value)))
     size = F.abs(value)
     units = F.when(size < math.inf, F.rint(value))
     millionths = (value - units) * MILLIONTHS
@@ -51,16 +62,15 @@ def money(*amounts: ColumnOrName) -> Column:
 
 def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The exact sum over a group or a window, skipping nulls; null if nothing remains."""
+    if isinstance(amount, str) and over is None:
+        return F.expr(total_sql(amount))
     sums = map(F.sum, _parts(amount))
     return _joined(*(sums if over is None else (part.over(over) for part in sums)))
 
 
 def total_sql(name: str) -> str:
     """:func:`total` of a column as Spark SQL text, for the definitions of catalog views."""
-    whole = f"if(abs({name}) < double('inf'), rint({name}), NULL)"
-    rest = f"(({name} - {whole}) * {MILLIONTHS}D)"
-    is_error = f"abs({rest} - rint({rest})) <= abs({name}) * {_ERROR_PER_UNIT}D + {_ERROR_FLOOR}D"
-    units, millionths = f"sum({whole})", f"sum(if({is_error}, rint({rest}), {rest}))"
+    units, millionths = (f"sum({part})" for part in _parts_sql(name))
     exact = f"({units} * {MILLIONTHS}D + {millionths}) / {MILLIONTHS}D"
     return f"if(abs({units}) < {_ALL_WHOLE}D, {exact}, {units} + {millionths} / {MILLIONTHS}D)"
 
@@ -72,7 +82,7 @@ def total_or_zero(amount: ColumnOrName) -> Column:
 
 def total_where(condition: Column, amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum over the rows that meet ``condition``, 0 without any."""
-    return total_or_zero(F.when(condition, column(amount)))
+    return zero_if_null(_joined(*(F.sum(F.when(condition, part)) for part in _parts(amount))))
 
 
 def whole_cents(amount: ColumnOrName) -> Column:
