@@ -1,11 +1,11 @@
-"""Naming documents, storing intermediate results and attaching findings to the input rows."""
+"""Reading and naming documents, storing intermediate results and attaching findings to rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,9 +16,28 @@ from tillhouse.sources.scratch import scratch_path
 # A document is named by its id and a checksum that tells apart different texts under one id.
 DOCUMENT = ("doc_id", "version")
 
+# Spark's own batches suit short rows: it scans 4,096 at a time, and hands Python up to 64 MB.
+TEXT_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 Columns = Sequence[Sequence]
 
 
+def read_in_small_batches(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of long texts, read so that a task holds few of them at a time.
+
+    Batch sizes count when a plan runs, so the session keeps those of :data:`TEXT_BATCHES` for which
+    it has no value of its own. They affect memory and speed only.
+    """
+    for key, value in TEXT_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    # A vectored read takes all texts of a row group into a single buffer.
+    return spark.read.option("parquet.hadoop.vectored.io.enabled", False).parquet(path)
+
+
 def whole_text() -> Column:
     """The text, empty in place of null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

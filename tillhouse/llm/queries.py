@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.documents import read_in_small_batches
 from tillhouse.llm.language_model import score_documents
 from tillhouse.llm.line_dedup import remove_duplicate_lines
 from tillhouse.llm.neighbours import nearest_neighbours
@@ -60,6 +61,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def documents_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for operators that gain nothing from seeing many texts at once."""
+    return read_in_small_batches(spark, f"{data_dir}/documents.parquet")
+
+
 def production_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The byte-level BPE of 50,000 merges in ``folder``, by default the one in TOKENIZER_DIR."""
     return bpe.Vocabulary.from_file(
@@ -86,7 +92,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and how many of its windows are."""
-    docs, held_out = table(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
+    docs, held_out = documents_to_score(spark, data_dir), in_fold(*TOXICITY_FOLD)
     model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id",
