@@ -14,6 +14,8 @@ TRIP = (
 ORIGINAL = {"a": "Mira", "b": "Tobin", "x": "120", "y": "3", "far": "km", "long": "hours"}
 OTHER = {"a": "Odile", "b": "Kasper", "x": "1,450.5", "y": "nine", "far": "miles", "long": "days"}
 SWAP = "{} hands {} apples over to {} and later {} hands {} apples back to {} again."
+GIFT = "{} shares {} 6 pears with {} cousin and then {} eats what {} cousin leaves for {} today."
+WALK = "The walk up takes {} and the walk down takes {} so how long is the round trip?"
 SERIES = "2 3 5 7 11 13 17 19 23 29 31 37 41 43 and next"
 PASSAGE = prose(random.Random(6), 40)
 ITEMS = [
@@ -26,6 +28,8 @@ ITEMS = [
     (7, "Yes."),
     (8, None),
     (9, ""),
+    (10, GIFT.format("Tobin", "his", "his", "he", "his", "him")),
+    (11, WALK.format("3 hours", "2 hours")),
     (None, "an item that nobody gave a number still has to be found in the corpus"),
 ]
 CLEAN = (False, None, False)
@@ -41,6 +45,10 @@ CASES = {
     "two names made one": (SWAP.format("Cy", 7, "Cy", "Cy", 7, "Cy"), CLEAN),
     "a number replaced in two ways": (SWAP.format("Cy", 7, "Di", "Di", 8, "Cy"), CLEAN),
     "slots of other types": (SWAP.format(1, "Cy", 2, 2, "Cy", 1), CLEAN),
+    "other pronouns": (GIFT.format("Mira", "her", "her", "she", "her", "her"), (True, 10, True)),
+    "other words for pronouns": (GIFT.format("Mira", "the", "a", "nobody", "a", "us"), CLEAN),
+    "a unit in the singular": (WALK.format("4 days", "1 day"), (True, 11, True)),
+    "a unit replaced in two ways": (WALK.format("4 days", "5 weeks"), CLEAN),
     "thirteen words": (" ".join(PASSAGE.split()[5:18]), (True, 3, False)),
     "twelve words": (" ".join(PASSAGE.split()[5:17]), CLEAN),
     "words put in": (

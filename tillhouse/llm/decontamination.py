@@ -35,6 +35,9 @@ UNIT_NOUNS = """
 """
 UNIT_WORDS = UNIT_FORMS.split() + [noun + s for noun in UNIT_NOUNS.split() for s in ("", "s")]
 
+# English pronouns that change along with a name. A template has the same word for them all.
+PRONOUNS, ANY_PRONOUN = "he him his himself she her hers herself".split(), "s/he"
+
 # The benchmark's windows are broadcast up to this measured size, and shuffled beyond it.
 BROADCAST_BYTES = 128 << 20
 _WINDOW_OVERHEAD_BYTES, _WORD_OVERHEAD_BYTES = 128, 40
@@ -53,6 +56,7 @@ def find_contamination(
     A document holds an item if matching windows cover ``min_words`` of the item's words, or all of
     a shorter item. A window with fewer than ``min_literals`` ordinary words says too little as a
     template and must match word for word. An item with fewer words than that is no evidence at all.
+    Pronouns may follow a new name, and a unit's plural a new number.
 
     Adds ``contaminated``, ``n_items`` and, for the item with the most ``matched_words`` (on a tie
     the smallest id), ``item_id`` and ``reparameterised``: whether the document has other values in
@@ -109,6 +113,7 @@ def _templates(rows: DataFrame, *keep: str) -> DataFrame:
         return (
             F.when((written < ":") | lowered.isin(NUMBER_WORDS), NUMBER)
             .when(lowered.isin(UNIT_WORDS), UNIT)
+            .when(lowered.isin(PRONOUNS), ANY_PRONOUN)
             .when(F.col("with_names") & mixed_case, NAME)
             .otherwise(lowered)
         )
@@ -184,8 +189,14 @@ def _coverage(matches: DataFrame) -> DataFrame:
 
 def _consistent(slots: Column) -> Column:
     """Whether each of the item's values has one replacement, and different names stay different."""
+
+    def in_singular(slot: Column) -> Column:
+        singular = F.regexp_replace(slot["new"], "s$", "")
+        return slot.withField("new", F.when(slot["kind"] == UNIT, singular).otherwise(slot["new"]))
+
+    replacements = F.array_distinct(F.transform(slots, in_singular))
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    return _all_different(slots["old"]) & _all_different(names["new"])
+    return _all_different(replacements["old"]) & _all_different(names["new"])
 
 
 def _all_different(values: Column) -> Column:
