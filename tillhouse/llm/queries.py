@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the hidden Markov model and under word counts."""
-    result = score_documents(table(spark, data_dir, "documents"), ~in_fold(*LANGUAGE_FOLD))
+    result = score_documents(documents_to_score(spark, data_dir), ~in_fold(*LANGUAGE_FOLD))
     return result.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
