@@ -134,7 +134,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and its group at two differing bits."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents_to_score(spark, data_dir)
     result = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
     return result.select("doc_id", "fingerprint", "component_id")
 
