@@ -5,7 +5,9 @@ import random
 import pytest
 
 from tests.llm.corpus import documents, frame, named, prose, sorted_rows, with_odd_rows
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.session import settings
 
 TRIP = (
     "{a} drives {x} {far} in {y} {long} and then meets {b} at the old station. If {b} had "
@@ -66,7 +68,7 @@ def benchmark(spark, items=ITEMS):
     return frame(spark, [(*item, 0) for item in items], "item_id long, text string, key int")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1m"])
 def test_items_are_found_and_other_documents_left_alone(spark, broadcast_bytes):
     rng = random.Random(7)
     texts = [f"{prose(rng, 30)} xx {text} xx {prose(rng, 30)}" for text, _ in CASES.values()]
@@ -74,10 +76,9 @@ def test_items_are_found_and_other_documents_left_alone(spark, broadcast_bytes):
         [*enumerate(texts), (100, f"{prose(rng, 100_000)} {PASSAGE} {'1.' * 50_000}")]
     )
     verdicts = dict(enumerate(verdict for _, verdict in CASES.values())) | {100: (True, 3, False)}
-    result = find_contamination(
-        documents(spark, rows), benchmark(spark), broadcast_bytes=broadcast_bytes
-    )
-    found = sorted_rows(result, "doc_id", "contaminated", "item_id", "reparameterised", "words")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = find_contamination(documents(spark, rows), benchmark(spark))
+        found = sorted_rows(result, "doc_id", "contaminated", "item_id", "reparameterised", "words")
     assert found == [(i, *verdicts.get(i, CLEAN), "extra") for i, _ in sorted(named(rows))]
 
 
@@ -90,6 +91,25 @@ def test_the_longest_match_is_reported_and_ties_go_to_the_smaller_id(spark):
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_wording_that_many_documents_and_items_share_is_compared_once(spark, monkeypatch):
+    rng, compared, coverage = random.Random(9), [], decontamination._coverage
+
+    def counting(matches):
+        compared.append(matches.count())
+        return coverage(matches)
+
+    monkeypatch.setattr(decontamination, "_coverage", counting)
+    preamble = prose(rng, 14)
+    items = [(number, f"{preamble} {prose(rng, 10)}") for number in range(50)]
+    rows = [(n, f"{prose(rng, n)} xx {preamble} xx {prose(rng, 5)}") for n in range(200)]
+    docs = documents(spark, [*rows, (200, items[7][1])])
+    result = find_contamination(docs, benchmark(spark, items))
+    assert sorted_rows(result, "doc_id", "n_items", "item_id", "matched_words") == [
+        *((n, 50, 0, 14) for n in range(200)), (200, 50, 7, 24)
+    ]
+    assert compared[0] < 20 * len(items)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     result = find_contamination(documents(spark, [(1, PASSAGE)]), benchmark(spark, []))

@@ -3,15 +3,20 @@
 Both sides are reduced to templates, in which such words are typed placeholders. Equal windows of
 the templates are found by a hash join, and the words in their slots are then checked: a value that
 the item uses twice must be replaced the same way twice. All of it is built-in SQL functions.
+
+The corpus's windows pass a Bloom filter of the benchmark's before anything is shuffled. Those that
+a document shares with the benchmark are its excerpt, and each distinct excerpt meets the items only
+once. So wording that many documents and many items share isn't multiplied out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import computed_once
 from tillhouse.llm.documents import DOCUMENT, annotate, stored, texts, whole_text
+from tillhouse.operators.joins import lookup, matching_few
 
 # A number with its separators, or a run of letters. Punctuation and spacing play no part.
 WORD_PATTERN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}"
@@ -38,10 +43,6 @@ UNIT_WORDS = UNIT_FORMS.split() + [noun + s for noun in UNIT_NOUNS.split() for s
 # English pronouns that change along with a name. A template has the same word for them all.
 PRONOUNS, ANY_PRONOUN = "he him his himself she her hers herself".split(), "s/he"
 
-# The benchmark's windows are broadcast up to this measured size, and shuffled beyond it.
-BROADCAST_BYTES = 128 << 20
-_WINDOW_OVERHEAD_BYTES, _WORD_OVERHEAD_BYTES = 128, 40
-
 
 def find_contamination(
     docs: DataFrame,
@@ -49,7 +50,6 @@ def find_contamination(
     window: int = 8,
     min_words: int = 13,
     min_literals: int = 4,
-    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Mark the documents that hold an item of ``benchmark``, which has ``item_id`` and ``text``.
 
@@ -68,29 +68,13 @@ def find_contamination(
     empty benchmark leaves all documents clean.
     """
     items = stored(_item_windows(benchmark, window, min_literals), "benchmark")
-    text_bytes = F.octet_length(F.concat_ws("", "item_words", "item_template"))
-    row_bytes = text_bytes + _WINDOW_OVERHEAD_BYTES + _WORD_OVERHEAD_BYTES * window
-    widths, size = items.agg(F.collect_set(F.size("item_words")), F.sum(row_bytes)).first()
-    if (size or 0) <= broadcast_bytes:
-        items = F.broadcast(items)
+    widths = items.agg(F.collect_set(F.size("item_words"))).first()[0]
     templates = _templates(texts(docs).withColumn("with_names", F.lit(True)), *DOCUMENT)
     windows = _windows(templates, F.lit(sorted(widths) or [window]), min_literals)
-    matches = windows.join(items, "key").where(F.col("template") == F.col("item_template"))
-    held = _coverage(matches).where(F.col("matched_words") >= F.least("length", F.lit(min_words)))
-    best = F.struct((-F.col("matched_words")).alias("negated"), "item_id", "reparameterised")
-    findings = (
-        held.groupBy(*DOCUMENT, "item")
-        .agg(F.min(best).alias("best"))
-        .groupBy(*DOCUMENT)
-        .agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
-        .selectExpr(
-            *DOCUMENT,
-            "n_items",
-            "best.item_id",
-            "-best.negated matched_words",
-            "best.reparameterised",
-        )
-    )
+    shared = stored(_with_excerpt(matching_few(windows, items, ["key"])), "excerpts")
+    held = _items_held(shared.drop(*DOCUMENT).distinct(), items, min_words)
+    members = shared.select(*DOCUMENT, "excerpt").distinct()
+    findings = lookup(members, held, ["excerpt"], "inner").drop("excerpt")
     return annotate(docs, findings).withColumns(
         {
             "contaminated": F.col("n_items").isNotNull(),
@@ -160,13 +144,47 @@ def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataF
     return windows.distinct().withColumnsRenamed(renamed)
 
 
+def _with_excerpt(windows: DataFrame) -> DataFrame:
+    """Count positions from each document's first window, and name all its windows together by a
+    128-bit digest, which is the same wherever in a text they lie."""
+    document = Window.partitionBy(*DOCUMENT)
+    halves = (F.xxhash64(F.lit(half), "position", "words", "template") for half in (0, 1))
+    return (
+        windows.distinct()
+        .withColumn("position", F.col("position") - F.min("position").over(document))
+        .withColumn("excerpt", F.struct(*(F.bit_xor(half).over(document) for half in halves)))
+    )
+
+
+def _items_held(excerpts: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """Per excerpt that holds any item, their number and the best of them.
+
+    Windows are far larger than the files that they come from, so neither side is broadcast.
+    """
+    matches = excerpts.join(items.hint("merge"), "key").where("template = item_template")
+    best = F.struct((-F.col("matched_words")).alias("negated"), "item_id", "reparameterised")
+    return (
+        _coverage(matches)
+        .where(F.col("matched_words") >= F.least("length", F.lit(min_words)))
+        .groupBy("excerpt")
+        .agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
+        .selectExpr(
+            "excerpt",
+            "n_items",
+            "best.item_id",
+            "-best.negated matched_words",
+            "best.reparameterised",
+        )
+    )
+
+
 def _coverage(matches: DataFrame) -> DataFrame:
-    """Per document and item, the number of the item's words that acceptable windows cover.
+    """Per excerpt and item, the number of the item's words that acceptable windows cover.
 
     Windows at the same shift are one occurrence of the item, so no list here outgrows the item. If
     the occurrence's slots are inconsistent, only its word-for-word windows are acceptable.
     """
-    pair = [*DOCUMENT, "item", "item_id", "length"]
+    pair = ["excerpt", "item", "item_id", "length"]
     covered = F.sequence("item_position", F.col("item_position") + F.size("words") - 1)
     bindings = F.arrays_zip(
         F.col("template").alias("kind"),
