@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, named, prose, sorted_rows, with_odd_rows
+from tillhouse.llm import language_model
 from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.hidden_markov import HiddenMarkov
 from tillhouse.llm.language_model import score_documents
@@ -90,3 +91,22 @@ def test_without_training_documents_or_any_documents(spark):
         (3, 0, 0, 0.0),
     ]
     assert score_documents(documents(spark, []), F.lit(True), iterations=1).collect() == []
+
+
+def test_a_long_word_in_every_text_is_counted_exactly_and_never_joined(spark, monkeypatch):
+    joined, rare_word_terms = [], language_model._rare_word_terms
+
+    def counting(encoded, *others):
+        joined.append(encoded.select(F.explode("rare")).count())
+        return rare_word_terms(encoded, *others)
+
+    monkeypatch.setattr(language_model, "_rare_word_terms", counting)
+    common, once, unseen = (f"{'la' * 40}{middle}{'lo' * 40}" for middle in "abc")
+    rows = [*((doc_id, common) for doc_id in range(30)), (30, once), (31, f"{once} {unseen}")]
+    result = score_documents(documents(spark, rows), F.col("doc_id") < 31, iterations=1)
+    # Training holds 62 tokens of 3 kinds, and 31 of them are ends.
+    chances = [31 * 32 / 66**2] * 30 + [2 * 32 / 66**2, 2 * 1 * 32 / 66**3]
+    assert sorted_rows(result, "doc_id", "n_known", "base_score") == [
+        (doc_id, 2, pytest.approx(np.log10(chance))) for doc_id, chance in enumerate(chances)
+    ]
+    assert joined == [3]

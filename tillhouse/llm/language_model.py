@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,8 @@ _CLASSES, _CLASS_BYTES = 1024, 3
 _END = _CLASSES
 _MAX_SYMBOL_WORDS = 2**16 - _END - 1
 
-# Longer words are treated as rare, which bounds the bytes of the frequent ones.
-_FREQUENT_WORD_BYTES = 48
+# A longer word is known by its digest, so it too can travel with the model if it is frequent.
+_WORD_BYTES = 48
 
 _CHUNK_BYTES = 8 << 20
 _ENCODED = (
@@ -146,7 +147,7 @@ class _Lexicon:
         for rows in arrays.chunks(batches, "text", _CHUNK_BYTES):
             tokens, bounds = arrays.split_words(pc.ascii_lower(rows["text"]))
             tokens = tokens.dictionary_encode()
-            words, uses = tokens.dictionary, tokens.indices.to_numpy()
+            words, uses = _shortened(tokens.dictionary), tokens.indices.to_numpy()
             ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
             counts, classes = counts_or_zero[ranks], _word_classes(words)
             own, unseen = ranks < self.symbol_words, self.class_unseen[classes]
@@ -167,6 +168,14 @@ class _Lexicon:
             )
 
 
+def _shortened(words: pa.Array) -> pa.Array:
+    """Each long word as a space, which no word holds, its SHA-256 and the bytes of its class."""
+    is_long = pa.array(arrays.lengths(words) > _WORD_BYTES)
+    long_words = words.filter(is_long).to_pylist()
+    names = [b" " + sha256(word).digest() + word[-_CLASS_BYTES:] for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(names, words.type))
+
+
 def _word_classes(words: pa.Array) -> np.ndarray:
     data, bounds = arrays.flat_bytes(words)
     endings = np.zeros(len(words), np.uint64)
@@ -184,7 +193,7 @@ def _word_counts(rows: DataFrame) -> DataFrame:
             words, counts = tokens.value_counts().flatten()
             yield pa.record_batch(
                 {
-                    "word": words.cast(pa.binary()),
+                    "word": _shortened(words).cast(pa.binary()),
                     "word_class": _word_classes(words),
                     "count": counts,
                 }
@@ -196,16 +205,11 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     return partial_counts.groupBy("word", "word_class").agg(F.sum("count").alias("count"))
 
 
-def _is_short() -> Column:
-    return F.length("word") <= _FREQUENT_WORD_BYTES
-
-
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words: all those above some count of at least 1, commonest first.
+    """At most ``limit`` words: all those above some count of at least 1, commonest first.
 
     A histogram finds that count. N tokens have fewer than sqrt(2 N) different counts.
     """
-    counts = counts.where(_is_short())
     histogram = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     histogram = histogram.sort_by([("count", "descending")])
     too_many = np.cumsum(histogram["words"].to_numpy()) > limit
@@ -249,7 +253,7 @@ def _rare_word_terms(encoded: DataFrame, counts: DataFrame, lexicon: _Lexicon) -
     """Per document, what the rare words that training did see add to its sums."""
     count = F.col("count")
     least_frequent = int(lexicon.counts.min(initial=lexicon.tokens + 1))
-    rare_counts = counts.where((count < least_frequent) | ~_is_short())
+    rare_counts = counts.where(count < least_frequent)
     unseen = F.expr(f"array({', '.join(map(str, lexicon.class_unseen.astype(np.int64)))})")
     return (
         encoded.select(*DOCUMENT, F.explode("rare").alias("word"))
