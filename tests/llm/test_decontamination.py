@@ -18,6 +18,7 @@ OTHER = {"a": "Odile", "b": "Kasper", "x": "1,450.5", "y": "nine", "far": "miles
 SWAP = "{} hands {} apples over to {} and later {} hands {} apples back to {} again."
 GIFT = "{} shares {} 6 pears with {} cousin and then {} eats what {} cousin leaves for {} today."
 WALK = "The walk up takes {} and the walk down takes {} so how long is the round trip?"
+SPELLED = "two hundred and forty-one"
 SERIES = "2 3 5 7 11 13 17 19 23 29 31 37 41 43 and next"
 PASSAGE = prose(random.Random(6), 40)
 ITEMS = [
@@ -41,6 +42,12 @@ CASES = {
     "lower case, other lines": (
         TRIP.format(**ORIGINAL).lower().replace(" ", "\n"), (True, 1, False)
     ),
+    "title case": (TRIP.format(**ORIGINAL).title(), (True, 1, False)),
+    "numbers of several words": (
+        SWAP.format("Cy", SPELLED, "Di", "Di", SPELLED, "Cy"), (True, 2, True)
+    ),
+    "figures with a scale": (WALK.format("1.5 million years", "sixty six years"), (True, 11, True)),
+    "words that begin like numbers": (WALK.format("sixtyish days", "tenuous days"), CLEAN),
     "other values": (TRIP.format(**OTHER), (True, 1, True)),
     "consistent slots": (SWAP.format("Cy", 7, "Di", "Di", 7, "Cy"), (True, 2, True)),
     "a name replaced in two ways": (SWAP.format("Cy", 7, "Di", "Ed", 7, "Cy"), CLEAN),

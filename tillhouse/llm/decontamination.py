@@ -18,17 +18,24 @@ from tillhouse.functions.columns import computed_once
 from tillhouse.llm.documents import DOCUMENT, annotate, stored, texts, whole_text
 from tillhouse.operators.joins import lookup, matching_few
 
-# A number with its separators, or a run of letters. Punctuation and spacing play no part.
-WORD_PATTERN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}"
-
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = ["zero", *ONES, *TEENS, *TENS, *SCALES]
+
+# A word is a whole number, such as "1,450.5", "3 million" or "two hundred and forty-one", or else a
+# run of letters. Other punctuation and spacing play no part.
+_LETTER, _FIGURES = r"[\p{L}\p{M}]", r"[0-9]++(?:[.,][0-9]++){0,8}"
+_ONE, _TEEN, _TEN, _SCALE = (
+    f"(?i:{'|'.join(words)})(?!{_LETTER})" for words in (ONES, TEENS, TENS, SCALES)
+)
+_SPELLED = f"(?=[efnostEFNOST])(?:{_TEN}(?:[ -]{_ONE})?|{_TEEN}|{_ONE})"
+_SCALED = f" {_SCALE}(?: (?i:and )?{_SPELLED})?"
+WORD_PATTERN = f"(?:{_FIGURES}|{_SPELLED})(?:{_SCALED}){{0,8}}|{_LETTER}++"
 
 # Units of length, mass, volume, time, money and others: short or irregular forms, then regular
 # nouns.
@@ -56,7 +63,8 @@ def find_contamination(
     A document holds an item if matching windows cover ``min_words`` of the item's words, or all of
     a shorter item. A window with fewer than ``min_literals`` ordinary words says too little as a
     template and must match word for word. An item with fewer words than that is no evidence at all.
-    Pronouns may follow a new name, and a unit's plural a new number.
+    Pronouns may follow a new name, and a unit's plural a new number. A number is one word however
+    it is written, and a copy is found in upper, lower or title case.
 
     Adds ``contaminated``, ``n_items`` and, for the item with the most ``matched_words`` (on a tie
     the smallest id), ``item_id`` and ``reparameterised``: whether the document has other values in
@@ -94,8 +102,9 @@ def _templates(rows: DataFrame, *keep: str) -> DataFrame:
 
     def placeholder(written: Column, lowered: Column) -> Column:
         mixed_case = (written != lowered) & (written != F.upper(written))
+        in_figures, in_parts = written < ":", written.contains(" ") | written.contains("-")
         return (
-            F.when((written < ":") | lowered.isin(NUMBER_WORDS), NUMBER)
+            F.when(in_figures | in_parts | lowered.isin(NUMBER_WORDS), NUMBER)
             .when(lowered.isin(UNIT_WORDS), UNIT)
             .when(lowered.isin(PRONOUNS), ANY_PRONOUN)
             .when(F.col("with_names") & mixed_case, NAME)
@@ -131,7 +140,8 @@ def _windows(templates: DataFrame, widths: Column, min_literals: int) -> DataFra
 
 def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
     """The windows of each distinct item. They are listed a second time with names as ordinary
-    words, since a copy in all lower or all upper case shows no names."""
+    words, since a copy in all lower or all upper case shows no names. And each has the key of its
+    very words too, since a copy in title case shows nothing but names."""
     items = (
         benchmark.groupBy(whole_text().alias("text"))
         .agg(F.min("item_id").alias("item_id"))
@@ -141,7 +151,8 @@ def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataF
     templates = templates.where(F.col("length") >= max(min_literals, 1))
     windows = _windows(templates, F.array(F.least("length", F.lit(window))), min_literals)
     renamed = {name: f"item_{name}" for name in ("position", "words", "template")}
-    return windows.distinct().withColumnsRenamed(renamed)
+    keys = F.explode(F.array("key", F.xxhash64("words")))
+    return windows.withColumn("key", keys).distinct().withColumnsRenamed(renamed)
 
 
 def _with_excerpt(windows: DataFrame) -> DataFrame:
@@ -161,10 +172,10 @@ def _items_held(excerpts: DataFrame, items: DataFrame, min_words: int) -> DataFr
 
     Windows are far larger than the files that they come from, so neither side is broadcast.
     """
-    matches = excerpts.join(items.hint("merge"), "key").where("template = item_template")
+    candidates = excerpts.join(items.hint("merge"), "key")
     best = F.struct((-F.col("matched_words")).alias("negated"), "item_id", "reparameterised")
     return (
-        _coverage(matches)
+        _coverage(candidates.where("template = item_template OR words = item_words"))
         .where(F.col("matched_words") >= F.least("length", F.lit(min_words)))
         .groupBy("excerpt")
         .agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
