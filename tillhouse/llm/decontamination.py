@@ -103,11 +103,12 @@ def _templates(rows: DataFrame, *keep: str) -> DataFrame:
     def placeholder(written: Column, lowered: Column) -> Column:
         mixed_case = (written != lowered) & (written != F.upper(written))
         in_figures, in_parts = written < ":", written.contains(" ") | written.contains("-")
+        listed = F.when(lowered.isin(UNIT_WORDS), UNIT).when(lowered.isin(PRONOUNS), ANY_PRONOUN)
+        # Most words are on no list, which one lookup settles.
         return (
-            F.when(in_figures | in_parts | lowered.isin(NUMBER_WORDS), NUMBER)
-            .when(lowered.isin(UNIT_WORDS), UNIT)
-            .when(lowered.isin(PRONOUNS), ANY_PRONOUN)
-            .when(F.col("with_names") & mixed_case, NAME)
+            F.when(lowered.isin(NUMBER_WORDS + UNIT_WORDS + PRONOUNS), listed.otherwise(NUMBER))
+            .when(in_figures | in_parts, NUMBER)
+            .when(mixed_case & F.col("with_names"), NAME)
             .otherwise(lowered)
         )
 
