@@ -90,6 +90,13 @@ def files_of(table: Table, partition: object = "*") -> set[Path]:
     return set(Path(table.path).glob(f"{table.partition_by}={partition}/*.parquet"))
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 class StoppedError(Exception):
     """Stands for a job that was killed."""
 

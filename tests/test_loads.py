@@ -15,6 +15,7 @@ from tests.rows import (
     option,
     raw_items,
     raw_options,
+    shuffled_bytes,
     stopped_at,
 )
 from tillhouse.jobs import daily_load, late_data
@@ -203,10 +204,3 @@ def test_a_one_day_merge_shuffles_no_more_over_ten_times_the_history(spark, hous
         return spent
 
     assert shuffled_with(20) == pytest.approx(shuffled_with(2), rel=0.2)
-
-
-def shuffled_bytes(spark) -> int:
-    """All that the application has written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()

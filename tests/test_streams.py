@@ -16,11 +16,13 @@ from tests.rows import (
     option,
     raw_items,
     raw_options,
+    shuffled_bytes,
     stopped_at,
 )
 from tillhouse.operators.facts import order_facts
 from tillhouse.operators.silver import type_items, type_options
 from tillhouse.schemas import FCT_ORDER, RAW_ITEMS, RAW_OPTIONS
+from tillhouse.session import settings
 from tillhouse.sources.folders import Folder, OwnFolder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.live import LiveTable
@@ -65,6 +67,21 @@ def test_each_distinct_line_is_appended_once(house):
     )
 
 
+def test_a_batch_of_lines_shuffles_no_more_beside_many_stored_ones(spark, tmp_path):
+    def shuffled_with(stored_lines: int) -> int:
+        house = Lakehouse(spark, str(tmp_path / str(stored_lines)))
+        job = Job(house, lines.append_distinct_items, lines.distinct_items_table(house), RAW_ITEMS)
+        job.run([line(f"o{number}") for number in range(stored_lines)])
+        before = shuffled_bytes(spark)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job.run([line("o1"), line("new")])
+        spent = shuffled_bytes(spark) - before
+        assert job.table.read().count() == stored_lines + 1
+        return spent
+
+    assert shuffled_with(5_000) == pytest.approx(shuffled_with(10), rel=0.2)
+
+
 def test_upkeep_runs_between_every_so_many_batches(spark, house):
     inbox, events = house.inbox("order_items"), []
     for number in range(3):

@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType
 from tillhouse.functions.columns import computed_once, known, row_count, zero_if_null
 from tillhouse.functions.dates import month_of, utc_date, utc_hour_start
 from tillhouse.functions.money import line_amount, to_cents, total_or_zero
+from tillhouse.operators.joins import possibly_matching
 from tillhouse.operators.silver import type_items
 from tillhouse.schemas import DATE, DOUBLE, LONG, SILVER_ITEMS, TEXT, TIMESTAMP, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
@@ -28,14 +29,16 @@ def append_distinct_items(raw: DataFrame, table: Table, run: StreamRun) -> Strea
     """Type arriving lines and append each distinct raw content once, however late it recurs.
 
     Equal contents have equal dates, so a batch is compared only with the stored fingerprints of its
-    own partitions. That needs no ever-growing state, and makes a replayed batch add nothing.
+    own partitions. That needs no ever-growing state, and makes a replayed batch add nothing. They
+    pass a Bloom filter of the batch's first, so what is shuffled follows the size of the batch.
     """
     content = F.to_json(F.array(*sorted(set(raw.columns) - {"ingest_dt"})))
     marked = raw.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
 
     def append_unseen(lines: DataFrame, _batch_id: int) -> None:
         table.recover()
-        seen = table.read(table.partitions_of(lines)).select("fingerprint")
+        stored = table.read(table.partitions_of(lines)).select("fingerprint")
+        seen = possibly_matching(stored, lines, ["fingerprint"])
         table.append(lines.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti"))
 
     lines = type_items(marked, keep=["fingerprint"]).drop("ingest_dt")
