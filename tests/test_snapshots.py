@@ -5,10 +5,11 @@ from datetime import date
 from fractions import Fraction
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import day, fact, facts, files_of
+from tests.rows import day, fact, facts, files_of, shuffled_bytes
 from tillhouse.jobs import snapshots as jobs
 from tillhouse.operators import snapshots
 
@@ -89,6 +90,28 @@ def test_a_backfill_in_steps_replaces_only_its_range(house):
     assert files_of(table, day(133)) == latest
 
 
+def test_a_backfill_writes_its_daily_rows_sorted_and_without_shuffling_them(spark, house):
+    table, random = house.fct_customer_day, Random(5)
+    names = [random.randbytes(8).hex() for _ in range(2_000)]
+    orders = facts(*(fact(customer=name, net=float(random.randrange(50))) for name in names))
+    before = shuffled_bytes(spark)
+    jobs.backfill_snapshots(table, orders, day(1), day(96))
+    spent = shuffled_bytes(spark) - before
+    assert table.read().count() == 2_000 * 96
+    assert spent < 8 * 2_000 * 96
+    (file,) = files_of(table, day(50))
+    values = pq.ParquetFile(file).read()["ltv_to_date"].to_pylist()
+    assert values == sorted(values)
+
+
+def test_a_block_of_days_too_large_for_one_task_is_shared(house, monkeypatch):
+    table = house.fct_customer_day
+    monkeypatch.setattr(snapshots, "DAILY_ROWS_PER_TASK", 100)
+    jobs.backfill_snapshots(table, facts(*HISTORY), day(95), day(114))
+    assert_snapshots(table.read(), range(95, 115))
+    assert len(files_of(table, day(100))) > 1
+
+
 def test_advancing_fills_holes_and_emptied_days_and_leaves_stored_ones(house):
     table, orders = house.fct_customer_day, facts(*HISTORY)
     jobs.build_snapshots(table, orders, [day(127), day(129), day(131)])

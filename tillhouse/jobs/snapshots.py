@@ -23,7 +23,7 @@ from tillhouse.functions.money import money, to_cents, total
 from tillhouse.operators import snapshots
 from tillhouse.session import side_by_side
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, as_dealt
 
 BUILT_FROM = "_BUILT_FROM-"
 
@@ -72,7 +72,8 @@ def _build(
     else:
         activity = snapshots.activity(history.facts)
     rows = snapshots.snapshots_on(activity, dates)
-    table.replace_partitions(rows, also_clear=[*also_clear, *map(date.isoformat, dates)])
+    layout = as_dealt if snapshots.come_in_blocks(dates) else None
+    table.replace_partitions(rows, [*also_clear, *map(date.isoformat, dates)], layout)
 
     def mark_finished(day: date) -> None:
         (Folder(table.spark, table.path) / f"dt={day}").mark(BUILT_FROM + history.checksum(day))

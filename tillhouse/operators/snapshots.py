@@ -7,17 +7,20 @@ before it is shuffled, so a shared account with a third of all orders costs no m
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import known, ratio, sum_where
+from tillhouse.functions.columns import floor_div, known, ratio, sum_where
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.money import to_cents, total, total_or_zero, total_where
 from tillhouse.operators.quantiles import daily_values_at, percentile_position, values_at
-from tillhouse.schemas import FCT_CUSTOMER_DAY
+from tillhouse.schemas import FCT_CUSTOMER_DAY, INT, schema_of
+from tillhouse.sources.literals import small_frame
 from tillhouse.sources.scratch import materialise
 
 TRAILING_DAYS = (30, 90)
@@ -29,8 +32,9 @@ MEDIUM_VALUE_PERCENT, HIGH_VALUE_PERCENT = 50, 80
 CUT_PERCENTS = sorted({*SCORE_PERCENTS, MEDIUM_VALUE_PERCENT, HIGH_VALUE_PERCENT})
 _CUTS = {f"p{percent}": percentile_position(percent) for percent in CUT_PERCENTS}
 
-# A task expands spans into about so many daily rows.
+# A task expands spans into at most about so many daily rows, all within one block of days.
 DAILY_ROWS_PER_TASK = 2_000_000
+DAYS_PER_BLOCK = 16
 
 # The count and revenue column of each horizon, by its length in days; None is the lifetime.
 _HORIZONS = {
@@ -153,10 +157,49 @@ def measure_spans(history: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def _dealt_by_block(spans: DataFrame, first: date) -> DataFrame:
+    """The spans cut at the ends of blocks of days, each task with a share of one block.
+
+    Its daily rows then fill a few files as they are, and never have to be shuffled. Customers with
+    like totals stand together, which makes those files smaller.
+    """
+
+    def block_of(day: str) -> Column:
+        return floor_div(F.datediff(day, date_literal(first)), DAYS_PER_BLOCK).cast("int")
+
+    blocks = F.explode(F.sequence(block_of("valid_from"), block_of("valid_through")))
+    begins = F.date_add(date_literal(first), F.col("block") * DAYS_PER_BLOCK)
+    pieces = spans.withColumn("block", blocks).withColumns(
+        {
+            "valid_from": F.greatest("valid_from", begins),
+            "valid_through": F.least("valid_through", F.date_add(begins, DAYS_PER_BLOCK - 1)),
+        }
+    )
+    days = F.sum(F.datediff("valid_through", "valid_from") + 1)
+    sizes = dict(sorted(pieces.groupBy("block").agg(days).collect(), reverse=True))
+    if not sizes:
+        return spans
+    spark = spans.sparkSession
+    per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    per_task = min(max(per_core, DAILY_ROWS_PER_TASK / 10), DAILY_ROWS_PER_TASK)
+    tasks = [math.ceil(size / per_task) for size in sizes.values()]
+    shares = list(zip(sizes, accumulate(tasks[:-1], initial=0), tasks, strict=True))
+    shares = small_frame(spark, shares, schema_of(block=INT, first_task=INT, tasks=INT))
+    task = F.col("first_task") + F.pmod(F.xxhash64("customer_id"), "tasks").cast("int")
+    active = (F.col(_HORIZONS[horizon][0]) > 0 for horizon in TRAILING_DAYS)
+    return (
+        pieces.join(F.broadcast(shares), "block")
+        .select(*spans.columns, task.alias("task"))
+        .repartitionById(sum(tasks), "task")
+        .sortWithinPartitions("orders_to_date", *active, "ltv_to_date")
+        .drop("task")
+    )
+
+
 def daily_measures(spans: DataFrame) -> DataFrame:
     """One row per customer and day of the spans."""
-    days = F.explode(F.sequence("valid_from", "valid_through"))
-    return _as_measures(spans.withColumn("dt", days))
+    days = F.explode(F.sequence(F.unix_date("valid_from"), F.unix_date("valid_through")))
+    return _as_measures(spans.withColumn("dt", days).withColumn("dt", F.date_from_unix_date("dt")))
 
 
 def _as_measures(states: DataFrame, *extras: str) -> DataFrame:
@@ -248,16 +291,19 @@ def with_scores(measures: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+def come_in_blocks(dates: Sequence[date]) -> bool:
+    """Whether :func:`snapshots_on` deals the rows of so many dates to tasks by blocks of days."""
+    return len(set(dates)) > 3
+
+
 def snapshots_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Scored snapshots for any set of dates, by whichever method suits their number."""
     dates = sorted(set(dates))
-    if len(dates) <= 3:
+    if not come_in_blocks(dates):
         measures = materialise(measures_on(history, dates))
         return with_scores(measures, cut_points(measures))
     spans = materialise(measure_spans(history, dates[0], dates[-1]))
-    days = spans.agg(F.sum(F.datediff("valid_through", "valid_from") + 1)).first()[0] or 0
-    tasks = max(days // DAILY_ROWS_PER_TASK, history.sparkSession.sparkContext.defaultParallelism)
-    measures = daily_measures(spans.repartition(tasks, "customer_id"))
+    measures = daily_measures(_dealt_by_block(spans, dates[0]))
     if len(dates) <= (dates[-1] - dates[0]).days:
         measures = measures.where(F.col("dt").isin(dates))
     return with_scores(measures, span_cut_points(spans, dates[-1]))

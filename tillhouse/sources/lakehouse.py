@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +15,14 @@ from tillhouse.sources.tables import Table
 # The two silver and two gold tables, in build order.
 CORE_TABLES = ("silver_order_items", "silver_order_item_options", "fct_order", "fct_customer_day")
 
+# Snapshots are by far the largest table. Their sorted amounts compress best without a dictionary.
+SNAPSHOT_FILE_OPTIONS = (
+    ("compression", "zstd"),
+    ("parquet.compression.codec.zstd.level", "1"),
+    ("parquet.enable.dictionary#ltv_to_date", "false"),
+    ("parquet.enable.dictionary#aov_to_date", "false"),
+)
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -88,7 +96,8 @@ class Lakehouse:
     @property
     def fct_customer_day(self) -> Table:
         """Customer snapshots."""
-        return self.table("gold/fct_customer_day", schemas.FCT_CUSTOMER_DAY)
+        table = self.table("gold/fct_customer_day", schemas.FCT_CUSTOMER_DAY)
+        return replace(table, file_options=SNAPSHOT_FILE_OPTIONS)
 
     @property
     def core_tables(self) -> dict[str, Table]:

@@ -36,13 +36,18 @@ SINK_LOG_FOLDER = "_spark_metadata"
 SMALL_FILE_BYTES = 8 * 2**20
 
 
+def as_dealt(rows: DataFrame) -> DataFrame:
+    """The layout of rows that already lie in the tasks that should write them."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a fixed schema, partitioned by one date or integer column.
 
     A partition is named by its value as text (``"2026-03-01"``), or ``None`` for null. Only these
     names are ever collected, never rows. If partitions are ``divided_by`` further columns, a write
-    replaces only the divisions that it has rows for.
+    replaces only the divisions that it has rows for. ``file_options`` go to the Parquet writer.
     """
 
     spark: SparkSession
@@ -50,6 +55,7 @@ class Table:
     schema: StructType
     partition_by: str = "dt"
     divided_by: tuple[str, ...] = ()
+    file_options: tuple[tuple[str, str], ...] = ()
 
     @cached_property
     def _folder(self) -> Folder:
@@ -111,13 +117,15 @@ class Table:
         self._write(rows, "append", layout)
         self._announce()
 
-    def replace_partitions(self, rows: DataFrame, also_clear: Iterable[Partition] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, also_clear: Iterable[Partition] = (), layout: Change | None = None
+    ) -> None:
         """Make ``rows`` the whole content of the partitions they fall in.
 
         Partitions in ``also_clear`` that get no rows are emptied. All others keep their files.
         """
         self.recover()
-        self._replace(rows, set(also_clear))
+        self._replace(rows, set(also_clear), layout)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. The old rows stay until the new ones are written."""
@@ -200,9 +208,11 @@ class Table:
         self._empty(row[0] for row in unfilled.where("_empty").select(name).collect())
         self._announce()
 
-    def _replace(self, rows: DataFrame, also_clear: set[Partition]) -> None:
+    def _replace(
+        self, rows: DataFrame, also_clear: set[Partition], layout: Change | None = None
+    ) -> None:
         old_files = set(self.read(also_clear).inputFiles()) if also_clear else set()
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", layout)
         if old_files:
             # Every write names its files anew, so an old file marks a partition that got no rows.
             kept = old_files.intersection(self.read(also_clear).inputFiles())
@@ -233,7 +243,7 @@ class Table:
         else:
             dealt = self._conform(rows).hint("rebalance", self.partition_by)
         writer = dealt.write.partitionBy(self.partition_by, *self.divided_by)
-        writer.option("partitionOverwriteMode", "dynamic")
+        writer.option("partitionOverwriteMode", "dynamic").options(**dict(self.file_options))
         if mode == "append":
             # With an attempt id of its own, a write can't commit the leftovers of one that died.
             writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
