@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.rows import day, fact, facts, files_of, line, raw_items, stopped_at
+from tests.rows import day, fact, facts, files_of, line, raw_items, shuffled_bytes, stopped_at
 from tillhouse import cli
 from tillhouse.jobs import compaction, erasure, segment_history
 from tillhouse.jobs.snapshots import build_snapshots
@@ -68,6 +68,19 @@ def test_a_stopped_erasure_still_erases_those_whose_dated_orders_are_gone(house)
     assert files_of(house.fct_order) == stored
 
 
+def test_days_without_a_change_of_segment_are_not_shuffled(spark, house):
+    names = [f"c{number}" for number in range(2_000)]
+    orders = facts(*(fact(customer=name, on=on) for name in names for on in (1, 400)))
+    table = segment_history.segment_history_table(house)
+    before = shuffled_bytes(spark)
+    segment_history.extend_segment_history(table, orders)
+    assert shuffled_bytes(spark) - before < 5 * 2_000 * 400
+    assert_rows(
+        table.read().select(*segment_history.PERIODS.names),
+        [(name, day(1), None, "New", "Low", 1, 10.0) for name in names],
+    )
+
+
 def test_segment_periods_are_the_same_in_steps_and_after_a_stop(house):
     orders = facts(fact(customer="a"), fact(customer="b", on=3), *[fact(customer="b", on=5)] * 2)
     table = segment_history.segment_history_table(house)

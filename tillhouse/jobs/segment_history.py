@@ -13,7 +13,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import known, zero_if_null
+from tillhouse.functions.columns import floor_div, known, zero_if_null
 from tillhouse.functions.dates import date_literal, days_between, month_of
 from tillhouse.functions.money import to_cents, total_or_zero
 from tillhouse.operators import snapshots
@@ -33,6 +33,9 @@ PERIODS = schema_of(
 )
 _STATE = ("rfm_segment", "clv_band")
 
+# So many days are the bits of one number; at most 62.
+_DAYS_PER_WORD = 48
+
 
 def segment_history_table(house: Lakehouse) -> Table:
     """The :data:`PERIODS`, each with its unrounded ``revenue`` and its latest day, ``dt``."""
@@ -59,8 +62,7 @@ def extend_segment_history(
 
 
 def _add_days(table: Table, activity: DataFrame, days: Sequence[date]) -> None:
-    states = snapshots.snapshots_on(activity, days)
-    states = states.selectExpr("customer_id", *_STATE, "dt", "dt AS valid_from")
+    states = _runs(snapshots.snapshots_on(activity, days), days[0])
     credits = (
         activity.where(F.col("order_date").between(days[0], days[-1]))
         .groupBy("customer_id", F.date_sub("order_date", 1).alias("dt"))
@@ -74,14 +76,39 @@ def _add_days(table: Table, activity: DataFrame, days: Sequence[date]) -> None:
     table.rewrite({None, *(day.replace(day=1).isoformat() for day in days)}, extended)
 
 
+def _runs(states: DataFrame, first: date) -> DataFrame:
+    """Daily states as runs of days in one state, from ``valid_from`` through ``dt``.
+
+    The days in each state are gathered as bits, which happens before the shuffle, so daily rows are
+    neither moved nor sorted. A run also ends where its word of bits does.
+    """
+    age, place = F.datediff("dt", date_literal(first)), F.col("place")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), age % _DAYS_PER_WORD)
+    starts = F.col("days").bitwiseAND(F.bitwise_not(F.shiftleft("days", 1)))
+    onward = F.call_function("shiftright", F.col("days"), place)
+    length = F.bit_count(onward.bitwiseAND(F.bitwise_not(onward + 1)))
+    valid_from = F.date_add(date_literal(first), F.col("word") * _DAYS_PER_WORD + place)
+    word = floor_div(age, _DAYS_PER_WORD).cast("int").alias("word")
+    return (
+        states.groupBy("customer_id", *_STATE, word)
+        .agg(F.bit_or(bit).alias("days"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_WORD - 1))))
+        .where(F.getbit(starts, place) == 1)
+        .withColumns({"valid_from": valid_from, "dt": F.date_add(valid_from, length - 1)})
+        .select("customer_id", *_STATE, "valid_from", "dt")
+    )
+
+
 def _periods(events: DataFrame, last: date) -> DataFrame:
-    """Fold a customer's open period, daily states and daily credits, at most two rows a day."""
-    in_order = Window.partitionBy("customer_id").orderBy("dt", F.asc_nulls_last("valid_from"))
+    """Fold a customer's open period, runs in a state and daily credits, at most two rows a day."""
+    begins = F.coalesce("valid_from", "dt")
+    in_order = Window.partitionBy("customer_id").orderBy("begins", F.asc_nulls_last("valid_from"))
     state = F.when(known("valid_from"), F.struct(*_STATE))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens = state.isNotNull() & ~state.eqNullSafe(F.last(state, ignorenulls=True).over(earlier))
     return (
-        events.withColumn("opens", opens)
+        events.withColumn("begins", begins)
+        .withColumn("opens", opens)
         .withColumn("period", F.count_if("opens").over(in_order))
         .where("period > 0")
         .groupBy("customer_id", "period")
