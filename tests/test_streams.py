@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the arrival order, batch sizes, failures and restarts."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -127,6 +128,34 @@ def test_options_reach_every_row_of_their_order_whenever_they_come(house):
     assert files_of(house.fct_order, day(5)) == quiet
 
 
+def test_a_late_option_rewrites_exactly_the_days_of_an_order_spread_over_many(house):
+    table = orders.order_facts_table(house)
+    job = Job(house, orders.maintain_order_facts, table, RAW_ITEMS, RAW_OPTIONS)
+    job.run([*(line("spread", on=on, sent=9) for on in (1, 4, 9, None)), line("quiet", on=5)])
+    table.merge()
+    quiet = files_of(house.fct_order, day(5))
+    job.run([], [option("spread", sent=20)])
+    table.merge()
+    expected = [*[("spread", 9.0)] * 4, ("quiet", 10.0)]
+    assert_rows(house.fct_order.read().select("order_id", "revenue_net"), expected)
+    assert files_of(house.fct_order, day(5)) == quiet
+
+
+def test_a_batch_of_lines_is_read_once_and_summed_without_sorting(spark, house):
+    items, options = house.inbox("order_items"), house.inbox("order_item_options")
+    raw_items(line("o1"), line("o1", "l2"), line("o2")).write.parquet(items)
+    query = orders.maintain_order_facts(
+        read_inbox(spark, items, RAW_ITEMS),
+        read_inbox(spark, options, RAW_OPTIONS),
+        orders.order_facts_table(house),
+        StreamRun(house.path("checkpoint"), state_partitions=2),
+    )
+    await_stream(query)
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3
+    plan = query._jsq.explainInternal(False)
+    assert set(re.findall(r"\w+Aggregate", plan)) == {"HashAggregate"}
+
+
 def test_a_small_batch_writes_as_little_into_a_large_table_as_into_a_small_one(spark, tmp_path):
     def written_with(stored_orders: int) -> int:
         house = Lakehouse(spark, str(tmp_path / str(stored_orders)))

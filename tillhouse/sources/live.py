@@ -19,7 +19,7 @@ from tillhouse.operators.joins import without_few
 from tillhouse.schemas import INT, LONG, schema_of
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.tables import Partition, Table
+from tillhouse.sources.tables import Partition, Table, as_dealt
 
 MERGED_THROUGH = "_MERGED_THROUGH-"
 
@@ -41,7 +41,7 @@ class LiveTable:
         if batch_id - self._merged_through() > self.batches_per_merge:
             self.merge()
         numbers = {"batch_id": F.lit(batch_id), "slot": F.lit(batch_id % self.batches_per_merge)}
-        self._log.replace_partitions(changed.withColumns(numbers))
+        self._log.replace_partitions(changed.withColumns(numbers), layout=as_dealt)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -79,5 +79,7 @@ class LiveTable:
     def _changes(self) -> DataFrame:
         """The latest unmerged version of each key."""
         pending = self._log.read().where(F.col("batch_id") > self._merged_through())
-        latest = F.max_by(F.struct(*pending.columns), "batch_id").alias("latest")
-        return pending.groupBy(*self.key).agg(latest).select("latest.*")
+        # Column by column, numbers and dates are picked by hashing; a struct would need two sorts.
+        values = (name for name in pending.columns if name not in self.key)
+        latest = (F.max_by(name, "batch_id").alias(name) for name in values)
+        return pending.groupBy(*self.key).agg(*latest).select(pending.columns)

@@ -8,12 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.columns import known
+from tillhouse.functions.columns import computed_once, known
 from tillhouse.functions.money import is_discount, money, option_amount
 from tillhouse.operators.facts import ORDER_GRAIN, line_totals, option_totals, with_net_revenue
 from tillhouse.operators.joins import (
+    distinct_matching,
     lookup,
     matching_few,
     possibly_matching,
@@ -47,7 +48,7 @@ class LiveFacts(LiveTable):
 
     def _change_schema(self) -> StructType:
         totals = (field for field in FCT_ORDER if field.name not in ("revenue_net", "dt"))
-        return schema_of(totals, whole_order=FLAG, dates=ArrayType(schema_of(dt=DATE)))
+        return schema_of(totals, whole_order=FLAG, first_date=DATE, last_date=DATE, undated=FLAG)
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         rows = changes.where("NOT whole_order").selectExpr(
@@ -60,8 +61,24 @@ class LiveFacts(LiveTable):
         return without_few(others, options, ["order_id"]).unionByName(renewed)
 
     def _touched(self, changes: DataFrame) -> set[Partition]:
-        own = changes.where("NOT whole_order").selectExpr("order_date AS dt")
-        return self.merged.partitions_of(own.union(changes.select(F.inline("dates"))))
+        # A whole order has no date of its own, so it names the partition of its undated rows.
+        own = changes.where("NOT whole_order OR undated").selectExpr("order_date AS dt")
+        ends = changes.where(known("first_date")).selectExpr("stack(2, first_date, last_date)")
+        touched = self.merged.partitions_of(own.union(ends))
+        return touched | self._touched_between(changes, self.merged.partitions() - touched)
+
+    def _touched_between(self, changes: DataFrame, others: set[Partition]) -> set[Partition]:
+        """Those of ``others`` in which a changed order has rows between its first and last date."""
+        if not others:
+            return set()
+        spread = changes.where(F.datediff("last_date", "first_date") > 1)
+        bounds = spread.agg(F.min(F.unix_date("first_date")), F.max(F.unix_date("last_date")))
+        first, last = bounds.first()
+        if first is None:
+            return set()
+        stored = self.merged.read(others).where(F.unix_date("dt").between(first, last))
+        found = distinct_matching(stored.select("order_id", "dt"), spread, ["order_id"])
+        return self.merged.partitions_of(found)
 
 
 def order_facts_table(house: Lakehouse) -> LiveFacts:
@@ -75,28 +92,41 @@ def maintain_order_facts(
     """Keep the fact table equal to a batch build over everything that has arrived.
 
     One aggregation holds two kinds of totals: those of each fact row's lines, and per whole order
-    its options and the dates on which it has rows. The latter tell a merge which partitions a late
-    option reaches, so the table is never searched. No line or option is ever too late.
+    its options and its first and last date. The latter tell a merge which partitions a late option
+    reaches, so the table is searched only between them. All totals have a fixed size, which lets
+    Spark add them up without sorting. No line or option is ever too late.
     """
-    lines = type_items(raw_items)
+    whole = F.col("whole_order")
+    of_row = [name for name in ORDER_GRAIN if name != "order_id"]
+    of_row += ["order_ts", "item_price", "item_quantity"]
+    lines = (
+        computed_once(type_items(raw_items), "order_id", *of_row)
+        .withColumn("whole_order", F.explode(F.array(F.lit(False), F.lit(True))))
+        .select(
+            "whole_order",
+            "order_id",
+            *(F.when(~whole, F.col(name)).alias(name) for name in of_row),
+            F.when(whole, F.col("order_date")).alias("lies_on"),
+            (whole & ~known("order_date")).alias("undated"),
+        )
+    )
     options = type_options(raw_options).where(F.col("option_price") != 0)
-    of_orders = union_all(
-        [
-            lines.select("order_id", F.struct("dt").alias("lies_on")),
-            options.select("order_id", "option_price", "option_quantity"),
-        ]
-    ).where(known("order_id"))
+    options = options.select("order_id", "option_price", "option_quantity")
     totals = (
-        union_all(
-            [
-                lines.withColumn("whole_order", F.lit(False)),
-                of_orders.withColumn("whole_order", F.lit(True)),
-            ]
-        )
+        union_all([lines, options.withColumn("whole_order", F.lit(True))])
+        .where(~whole | known("order_id"))
         .groupBy("whole_order", *ORDER_GRAIN)
-        .agg(*line_totals(), *option_totals(), F.collect_set("lies_on").alias("dates"))
+        .agg(
+            *line_totals(),
+            *option_totals(),
+            F.min("lies_on").alias("first_date"),
+            F.max("lies_on").alias("last_date"),
+            F.bool_or("undated").alias("undated"),
+        )
     )
-    return run.upsert_into(totals, table)
+    # Until it has options, a whole order's totals change none of its rows.
+    matters = ~whole | known("option_net") | F.col("has_discount")
+    return run.upsert_into(totals.where(matters), table)
 
 
 def discount_matches_table(house: Lakehouse) -> Table:
