@@ -15,6 +15,7 @@ from tests.rows import (
     option,
     raw_items,
     raw_options,
+    scans,
     shuffled_bytes,
     stopped_at,
 )
@@ -185,6 +186,38 @@ def test_monthly_sales_follow_a_merge_wherever_it_was_stopped(house, stop):
     assert files_of(table, "2026-01-01") == january
 
 
+def test_a_merge_with_monthly_sales_searches_the_history_once(spark, house):
+    table = house.table("monthly", late_data.MONTHLY_SALES, "month")
+    house.fct_order.overwrite(facts(*(fact(f"old{n}", on=-40) for n in range(500)), fact("moves")))
+    changes = facts(*(fact(f"new{n}", on=2) for n in range(100)), fact("moves", on=2))
+    house.fct_order.append(facts(*[fact("neighbour")] * 7))
+    quarantine = house.table("quarantine", FCT_ORDER)
+    with scans(spark) as rows_read:
+        late_data.upsert_with_monthly_sales(house.fct_order, changes, quarantine, table)
+    assert sum(rows >= 500 for rows in rows_read) == 1
+    assert rows_read.count(101) <= 4
+    assert_rows(table.read().select("month", "orders"), [(day(1), 108)])
+
+
+@pytest.mark.parametrize("delivered", [True, False])
+def test_monthly_sales_follow_repeated_undated_and_misfiled_orders(house, delivered):
+    history = [
+        *[fact("twice", on=-40)] * 2,
+        fact("misfiled", on=-10, dt=day(70)),
+        fact(None, on=-10, net=None, restaurant_id=None),
+    ]
+    changes = [*[fact("twice", on=None)] * 2, fact("misfiled", on=40, dt=day(2)), fact("", on=-10)]
+    table = house.table("monthly", late_data.MONTHLY_SALES, "month")
+    house.fct_order.overwrite(facts(*history))
+    table.overwrite(location_monthly_sales(facts(*history)))
+    source = facts(*changes, fact(None)) if delivered else facts()
+    quarantine = house.table("quarantine", FCT_ORDER)
+    late_data.upsert_with_monthly_sales(house.fct_order, source, quarantine, table)
+    merged = facts(*changes, history[-1]) if delivered else facts(*history)
+    assert_same(house.fct_order.read(), merged)
+    assert_same(table.read(), location_monthly_sales(merged))
+
+
 def test_a_one_day_merge_shuffles_no_more_over_ten_times_the_history(spark, house):
     def shuffled_with(days: int) -> int:
         raw = house.table(f"raw{days}", RAW_ITEMS, "ingest_dt")

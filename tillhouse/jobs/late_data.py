@@ -164,17 +164,31 @@ def upsert_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
         _merge_orders(target, rows, quarantine)
 
 
-def _merge_orders(target: Table, source: DataFrame, quarantine: Table) -> None:
+def _merge_orders(
+    target: Table, source: DataFrame, quarantine: Table, stale: Table | None = None
+) -> None:
+    """Merge with one search of the history. Months about to change are first noted in ``stale``."""
     quarantine.upsert(source.where(~known("order_id")), ORDER_GRAIN)
     orders = source.where(known("order_id"))
-    stored = conform(target.read(), MERGED_FACTS).select("order_id", "dt", "merge_action")
+    place = ["dt"] if stale is None else ["dt", "order_date"]
+    stored = conform(target.read(), MERGED_FACTS).select("order_id", *place, "merge_action")
     replaced = materialise(distinct_matching(stored, orders, ["order_id"]))
+    touched = orders.select(place).union(replaced.select(place)).distinct()
+    if stale is not None:
+        touched = materialise(touched)
+        months = touched.select(month_of("order_date").alias("month"), F.lit(1).alias("part"))
+        stale.append(months.distinct())
+    rows = _with_merge_action(orders, replaced) if "merge_action" in target.schema.names else orders
+    partitions = target.partitions_of(touched)
+    target.upsert(rows, ["order_id"], partitions=partitions, stored_keys=replaced)
+
+
+def _with_merge_action(orders: DataFrame, replaced: DataFrame) -> DataFrame:
     originals = replaced.groupBy("order_id").agg(
         F.bool_or(~F.col("merge_action").eqNullSafe("inserted")).alias("original")
     )
     action = F.when(F.col("original"), "updated").otherwise("inserted")
-    rows = lookup(orders, originals, ["order_id"]).withColumn("merge_action", action)
-    target.upsert(rows, ["order_id"], also_in=target.partitions_of(replaced))
+    return lookup(orders, originals, ["order_id"]).withColumn("merge_action", action)
 
 
 def upsert_with_monthly_sales(
@@ -187,13 +201,9 @@ def upsert_with_monthly_sales(
     was stopped anywhere is completed by the next.
     """
     stale = Table(summary.spark, f"{summary.path}/_pending/months", _STALE_MONTHS, "part")
-    order_month = ["order_id", month_of("order_date").alias("month")]
     target.recover()
     with staged(target.spark, source) as rows:
-        gaining = rows.where(known("order_id")).select(*order_month)
-        losing = distinct_matching(target.read().select(*order_month), gaining, ["order_id"])
-        stale.append(gaining.union(losing).select("month", F.lit(1).alias("part")).distinct())
-        _merge_orders(target, rows, quarantine)
+        _merge_orders(target, rows, quarantine, stale)
     months = summary.partitions_of(stale.read())
     facts = target.read().where(any_of(map(_in_month, months)))
     summary.replace_partitions(location_monthly_sales(facts), also_clear=months)

@@ -132,15 +132,29 @@ class Table:
         self.recover()
         self._replace(rows, self.partitions())
 
-    def upsert(self, rows: DataFrame, on: Key, also_in: Iterable[Partition] = ()) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        on: Key,
+        also_in: Iterable[Partition] = (),
+        *,
+        partitions: set[Partition] | None = None,
+        stored_keys: DataFrame | None = None,
+    ) -> None:
         """Add ``rows`` in place of the stored rows with the same key; null equals null.
 
         Only the partitions of ``rows`` and those in ``also_in`` are read and rewritten, so callers
-        whose keys can move name the partitions they move from. ``rows`` is read more than once.
+        whose keys can move name the partitions they move from.
+
+        ``rows`` is read more than once, unless the caller already knows ``partitions`` that hold
+        all of them and which of their keys the table has, the ``stored_keys``.
         """
+        if partitions is None:
+            partitions = self.partitions_of(rows)
+        keys = rows if stored_keys is None else stored_keys
         self.rewrite(
-            self.partitions_of(rows) | set(also_in),
-            lambda stored: without_few(stored, rows, on).unionByName(self._conform(rows)),
+            partitions | set(also_in),
+            lambda stored: without_few(stored, keys, on).unionByName(self._conform(rows)),
         )
 
     def rewrite(
