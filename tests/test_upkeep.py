@@ -5,13 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.awkward import write_tables
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.rows import day, fact, facts, files_of, line, raw_items, shuffled_bytes, stopped_at
 from tillhouse import cli
 from tillhouse.jobs import compaction, erasure, segment_history
 from tillhouse.jobs.snapshots import build_snapshots
+from tillhouse.operators import snapshots
 from tillhouse.operators.silver import type_items
 from tillhouse.plans import loads, registry
+from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 
 
@@ -81,6 +84,45 @@ def test_days_without_a_change_of_segment_are_not_shuffled(spark, house):
     )
 
 
+def test_segment_periods_shuffle_less_than_those_from_full_snapshots(spark, house, monkeypatch):
+    rows = [
+        fact(customer=f"c{number}", on=on + number % 7, net=number + on / 4)
+        for number in range(3_000)
+        for on in (1, 12, 25, 120)
+    ]
+
+    def periods(name: str):
+        table = segment_history.segment_history_table(Lakehouse(spark, house.path(name)))
+        before = shuffled_bytes(spark)
+        segment_history.extend_segment_history(table, facts(*rows))
+        return table.read(), shuffled_bytes(spark) - before
+
+    lean, lean_bytes = periods("lean")
+    snapshots_on = snapshots.snapshots_on
+    monkeypatch.setattr(snapshots, "snapshots_on", lambda *given, **_: snapshots_on(*given))
+    full, full_bytes = periods("full")
+    assert_same(lean, full)
+    assert lean_bytes < 0.8 * full_bytes
+
+
+def test_segment_periods_match_their_sql_on_null_repeated_and_odd_orders(house, tmp_path):
+    orders = facts(
+        *(fact(customer=f"c{n % 9}", on=n * n % 130, net=n / 8) for n in range(40)),
+        *[fact("twice", customer="", on=100, net=0.004)] * 2,
+        *(fact(None, on=20, net=net) for net in (None, float("nan"), -50.0)),
+        fact(customer=None, on=200),
+        fact(customer="undated", on=None),
+    )
+    table = segment_history.segment_history_table(house)
+    segment_history.extend_segment_history(table, facts())
+    assert not table.partitions()
+    segment_history.extend_segment_history(table, orders, days_per_step=100)
+    readable = orders.replace(float("nan"), None).toArrow()
+    folder = write_tables(tmp_path, {"order_history": readable})
+    expected = run_sql(registry.plan_sql("customer_segment_history"), folder)
+    assert_same(table.read().select(*segment_history.PERIODS.names), expected)
+
+
 def test_segment_periods_are_the_same_in_steps_and_after_a_stop(house):
     orders = facts(fact(customer="a"), fact(customer="b", on=3), *[fact(customer="b", on=5)] * 2)
     table = segment_history.segment_history_table(house)

Shuffle only the spans that segment periods need

Symptom: customer_segment_history shuffled 523 MB for 33 MB of order history.
Evidence: Spans were cut at every 30-day and 90-day expiry, which no segment depends on, and again into 16-day blocks meant for writing by date; dealing those 4.0 million pieces took 109 MB, and regrouping them by customer 39 MB.
Fix: The periods ask snapshots_on for lifetime spans dealt by customer, so a span begins only at an order and a customer's days are folded where they lie. The task count still follows the number of daily rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1767 -> 1686 s, shuffle 5.11 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7998 -> 5152 s, shuffle 29.87 -> 15.45 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2157 -> 1286 s, shuffle 4.53 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -62,7 +62,8 @@ def extend_segment_history(
 
 
 def _add_days(table: Table, activity: DataFrame, days: Sequence[date]) -> None:
-    states = _runs(snapshots.snapshots_on(activity, days), days[0])
+    daily = snapshots.snapshots_on(activity, days, trailing=False, by_customer=True)
+    states = _runs(daily, days[0])
     credits = (
         activity.where(F.col("order_date").between(days[0], days[-1]))
         .groupBy("customer_id", F.date_sub("order_date", 1).alias("dt"))

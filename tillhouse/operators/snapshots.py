@@ -113,13 +113,15 @@ def measures_on(history: DataFrame, dates: Sequence[date], **extras: Column) ->
     )
 
 
-def measure_spans(history: DataFrame, first: date, last: date) -> DataFrame:
+def measure_spans(history: DataFrame, first: date, last: date, trailing: bool = True) -> DataFrame:
     """The measures from ``first`` to ``last``, one row per customer and run of unchanged days.
 
     A customer's sums change only when an order enters or leaves a horizon. Accumulating these
-    changes costs as much as the orders do, not as much as customers times days.
+    changes costs as much as the orders do, not as much as customers times days. Without
+    ``trailing``, only an order begins a span, and the 30-day and 90-day measures are null.
     """
-    oldest = F.date_sub(date_literal(first), max(TRAILING_DAYS))
+    changes_after = (0, *TRAILING_DAYS) if trailing else (0,)
+    oldest = F.date_sub(date_literal(first), max(changes_after))
     daily = history.groupBy("customer_id", F.greatest("order_date", oldest).alias("day")).agg(
         F.sum("orders").alias("orders"),
         total_or_zero("revenue").alias("revenue"),
@@ -138,13 +140,17 @@ def measure_spans(history: DataFrame, first: date, last: date) -> DataFrame:
     # The default frame spans all changes of a day, so the day's last row stands for all of them.
     so_far = Window.partitionBy("customer_id").orderBy("valid_from")
     sums = []
-    for orders, revenue in _HORIZONS.values():
-        sums.append(F.sum(orders).over(so_far).cast("int").alias(orders))
-        sums.append(to_cents(total(revenue, so_far)).alias(revenue))
+    for days, (orders, revenue) in _HORIZONS.items():
+        if trailing or days is None:
+            count, amount = F.sum(orders).over(so_far), to_cents(total(revenue, so_far))
+        else:
+            count = amount = F.lit(None)
+        sums += [count.cast("int").alias(orders), amount.cast("double").alias(revenue)]
     day_before_next = F.date_sub(F.lead("valid_from").over(so_far), 1)
-    changes = F.inline(F.array(*map(change, (0, *TRAILING_DAYS))))
+    changes = F.inline(F.array(*map(change, changes_after)))
     return (
-        daily.select("customer_id", "last_order_date", changes)
+        daily.where(F.col("day") <= date_literal(last))
+        .select("customer_id", "last_order_date", changes)
         .where(F.col("valid_from") <= date_literal(last))
         .select(
             "customer_id",
@@ -157,22 +163,24 @@ def measure_spans(history: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def _dealt_by_block(spans: DataFrame, first: date) -> DataFrame:
+def _dealt_by_block(spans: DataFrame, first: date, last: date, by_customer: bool) -> DataFrame:
     """The spans cut at the ends of blocks of days, each task with a share of one block.
 
     Its daily rows then fill a few files as they are, and never have to be shuffled. Customers with
-    like totals stand together, which makes those files smaller.
+    like totals stand together, which makes those files smaller. With ``by_customer``, all days form
+    one block, so no span is cut and each customer's days lie in one task.
     """
+    block_days = (last - first).days + 1 if by_customer else DAYS_PER_BLOCK
 
     def block_of(day: str) -> Column:
-        return floor_div(F.datediff(day, date_literal(first)), DAYS_PER_BLOCK).cast("int")
+        return floor_div(F.datediff(day, date_literal(first)), block_days).cast("int")
 
     blocks = F.explode(F.sequence(block_of("valid_from"), block_of("valid_through")))
-    begins = F.date_add(date_literal(first), F.col("block") * DAYS_PER_BLOCK)
+    begins = F.date_add(date_literal(first), F.col("block") * block_days)
     pieces = spans.withColumn("block", blocks).withColumns(
         {
             "valid_from": F.greatest("valid_from", begins),
-            "valid_through": F.least("valid_through", F.date_add(begins, DAYS_PER_BLOCK - 1)),
+            "valid_through": F.least("valid_through", F.date_add(begins, block_days - 1)),
         }
     )
     days = F.sum(F.datediff("valid_through", "valid_from") + 1)
@@ -183,6 +191,8 @@ def _dealt_by_block(spans: DataFrame, first: date) -> DataFrame:
     per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
     per_task = min(max(per_core, DAILY_ROWS_PER_TASK / 10), DAILY_ROWS_PER_TASK)
     tasks = [math.ceil(size / per_task) for size in sizes.values()]
+    if by_customer:
+        return spans.repartition(sum(tasks), "customer_id")
     shares = list(zip(sizes, accumulate(tasks[:-1], initial=0), tasks, strict=True))
     shares = small_frame(spark, shares, schema_of(block=INT, first_task=INT, tasks=INT))
     task = F.col("first_task") + F.pmod(F.xxhash64("customer_id"), "tasks").cast("int")
@@ -296,14 +306,21 @@ def come_in_blocks(dates: Sequence[date]) -> bool:
     return len(set(dates)) > 3
 
 
-def snapshots_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Scored snapshots for any set of dates, by whichever method suits their number."""
+def snapshots_on(
+    history: DataFrame, dates: Sequence[date], *, trailing: bool = True, by_customer: bool = False
+) -> DataFrame:
+    """Scored snapshots for any set of dates, by whichever method suits their number.
+
+    Two options save shuffles where the dates :func:`come_in_blocks`. Without ``trailing``, the
+    30-day and 90-day measures, on which no score depends, are null. With ``by_customer``, the rows
+    lie ready to be grouped by customer rather than to be written by date.
+    """
     dates = sorted(set(dates))
     if not come_in_blocks(dates):
         measures = materialise(measures_on(history, dates))
         return with_scores(measures, cut_points(measures))
-    spans = materialise(measure_spans(history, dates[0], dates[-1]))
-    measures = daily_measures(_dealt_by_block(spans, dates[0]))
+    spans = materialise(measure_spans(history, dates[0], dates[-1], trailing))
+    measures = daily_measures(_dealt_by_block(spans, dates[0], dates[-1], by_customer))
     if len(dates) <= (dates[-1] - dates[0]).days:
         measures = measures.where(F.col("dt").isin(dates))
     return with_scores(measures, span_cut_points(spans, dates[-1]))
