@@ -9,10 +9,21 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
-from tests.rows import day, fact, facts, files_of, line, option, raw_items, raw_options, stopped_at
+from tests.rows import (
+    day,
+    fact,
+    facts,
+    files_of,
+    line,
+    option,
+    raw_items,
+    raw_options,
+    scans,
+    stopped_at,
+)
 from tillhouse import cli
 from tillhouse.jobs import late_data, quality, refresh
-from tillhouse.jobs.dashboard import VIEWS
+from tillhouse.jobs.dashboard import VIEWS, dashboard_view, export_views
 from tillhouse.jobs.snapshots import refresh_snapshots
 from tillhouse.plans import loads, registry
 from tillhouse.quality.rules import DataQualityError
@@ -90,6 +101,43 @@ def test_the_catalog_views_equal_the_reports_before_and_after_a_load(spark, awkw
         assert_same(rows.select(expected.column_names), expected)
 
 
+def exported_views(house, orders, path):
+    """What the views over ``orders`` export, and the rows that each stage of the export read."""
+    house.fct_order.overwrite(orders)
+    refresh_snapshots(house.fct_customer_day, orders)
+    refresh.register_lakehouse(house, house.database)
+    with scans(house.spark) as rows_read:
+        export_views(house.spark.newSession(), house.database, str(path))
+    return house.spark.read.parquet(str(path)), rows_read
+
+
+def test_exported_views_share_their_scans_of_the_facts_and_keep_nothing(spark, house, tmp_path):
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    orders = facts(*[fact(is_loyalty_member=True)] * 500)
+    _, rows_read = exported_views(house, orders, tmp_path / "views")
+    assert rows_read.count(500) == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+ODD_FACTS = [
+    *[fact("twice", net=0.01, is_loyalty_member=True)] * 2,
+    fact("vast", net=1e15, customer="c2"),
+    fact("refund", net=-1e15, customer="c2", on=40),
+    fact(None, on=9, is_loyalty_member=False),
+    fact("undated", on=None),
+    fact("only undated", on=None, customer="c3", net=float("nan")),
+    fact("unknown", customer=None, net=None, restaurant_id=None, has_discount=None),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_FACTS, []], ids=["odd", "empty"])
+def test_exported_views_equal_the_reports_on_odd_facts(house, tmp_path, rows):
+    exported, _ = exported_views(house, facts(*rows), tmp_path / "views")
+    for name in VIEWS:
+        report = dashboard_view(name, facts(*rows), house.fct_customer_day.read())
+        assert_same(exported.where(exported.view_name == name).select(report.columns), report)
+
+
 def test_rows_with_rejected_values_are_quarantined_with_their_columns(spark, house):
     for _ in range(2):
         quality.quarantine_rejects(house, raw_items(*LINES), raw_options(*OPTIONS))

@@ -75,6 +75,24 @@ def total_sql(name: str) -> str:
     return f"if(abs({units}) < {_ALL_WHOLE}D, {exact}, {units} + {millionths} / {MILLIONTHS}D)"
 
 
+def subtotals_sql(name: str) -> str:
+    """Spark SQL for two aggregates, a column's units and millionths, to be summed further."""
+    units, millionths = _parts_sql(name)
+    units_name, millionths_name = _subtotal_names(name)
+    return f"sum({units}) AS {units_name}, sum({millionths}) AS {millionths_name}"
+
+
+def grand_total_sql(name: str) -> str:
+    """:func:`total_sql` from :func:`subtotals_sql`, with no rounding in between."""
+    units, millionths = (f"sum({part})" for part in _subtotal_names(name))
+    exact = f"({units} * {MILLIONTHS}D + {millionths}) / {MILLIONTHS}D"
+    return f"if(abs({units}) < {_ALL_WHOLE}D, {exact}, {units} + {millionths} / {MILLIONTHS}D)"
+
+
+def _subtotal_names(name: str) -> tuple[str, str]:
+    return quoted(f"{name}_units"), quoted(f"{name}_millionths")
+
+
 def total_or_zero(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum, skipping nulls; 0 if nothing remains."""
     return zero_if_null(total(amount))

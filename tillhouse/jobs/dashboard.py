@@ -6,13 +6,17 @@ stored under ``dashboard/``, one partition per snapshot day, so opening one cost
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.marts import churn, locations, loyalty, sales, segments
+from tillhouse.marts.views import shared_totals
 from tillhouse.operators.joins import union_all
-from tillhouse.session import batched_listing
+from tillhouse.session import batched_listing, coalesced_caching
 from tillhouse.sources import catalog
 from tillhouse.sources.lakehouse import Lakehouse
 
@@ -56,11 +60,20 @@ def dashboard_view(name: str, facts: DataFrame, snapshots: DataFrame) -> DataFra
 
 
 def export_views(spark: SparkSession, database: str, path: str) -> None:
-    """Write what the catalog's views show now to a new folder, each row with its ``view_name``."""
+    """Write what the catalog's views show now to a new folder, each row with its ``view_name``.
+
+    The totals that several views share are computed once. They are kept on the executors' disks,
+    where Spark finds them for each view, and only until the folder is written.
+    """
     rows = [
         spark.table(quoted(database, name)).withColumn("view_name", F.lit(name)) for name in VIEWS
     ]
-    with batched_listing(spark):
+    with batched_listing(spark), coalesced_caching(spark), ExitStack() as kept:
+        for query in shared_totals(database):
+            totals = spark.sql(query).persist(StorageLevel.DISK_ONLY)
+            kept.callback(totals.unpersist)
+            # The views run side by side, and would each compute totals that aren't there yet.
+            totals.count()
         union_all(rows).select("view_name", *VIEW_COLUMNS).write.parquet(path)
 
 

@@ -6,23 +6,41 @@ Each states the same rows as the report function of its name, over a database's
 from __future__ import annotations
 
 from tillhouse.functions.columns import quoted
-from tillhouse.functions.money import total_sql
+from tillhouse.functions.money import grand_total_sql, subtotals_sql, total_sql
 from tillhouse.marts.measures import RISK_DAYS
 from tillhouse.operators.snapshots import LOOKBACK_DAYS
 
 
+def shared_totals(database: str) -> tuple[str, str]:
+    """The subqueries that several views have in common: totals per month and per customer."""
+    facts = quoted(database, "fct_order")
+    per_month = f"""
+        SELECT trunc(order_date, 'month') AS month, restaurant_id, has_discount, count(*) AS visits,
+               {subtotals_sql("revenue_net")}, {subtotals_sql("revenue_gross")}
+        FROM {facts} GROUP BY ALL"""
+    per_customer = f"""
+        SELECT is_loyalty_member, customer_id, count(*) AS visits,
+               {total_sql("revenue_net")} AS revenue_net, count(order_date) AS dated_visits,
+               min(order_date) AS first_date, max(order_date) AS last_date
+        FROM {facts} GROUP BY ALL"""
+    return per_month, per_customer
+
+
 def view_definitions(database: str) -> dict[str, str]:
     """The query of each view, by name."""
     facts, snapshots = quoted(database, "fct_order"), quoted(database, "fct_customer_day")
     latest = f"(SELECT max(dt) FROM {snapshots})"
-    net, gross = total_sql("revenue_net"), total_sql("revenue_gross")
-    sales = f"{net} AS revenue_net, count(*) AS orders, {net} / count(*) AS aov"
+    per_month, per_customer = shared_totals(database)
+    net, gross = grand_total_sql("revenue_net"), grand_total_sql("revenue_gross")
+    spent = total_sql("revenue_net")
+    sales = f"{net} AS revenue_net, sum(visits) AS orders, {net} / sum(visits) AS aov"
     return {
         "customer_segmentation": f"""
             SELECT clv_band, rfm_segment, member IS NOT NULL AS is_loyalty_member,
                    count(*) AS customer_count
             FROM {snapshots}
-            LEFT JOIN (SELECT DISTINCT customer_id AS member FROM {facts} WHERE is_loyalty_member)
+            LEFT JOIN (SELECT DISTINCT customer_id AS member FROM ({per_customer})
+                       WHERE is_loyalty_member)
                 ON member = customer_id
             WHERE dt = {latest}
             GROUP BY ALL""",
@@ -34,8 +52,9 @@ def view_definitions(database: str) -> dict[str, str]:
                 WHERE dt = {latest} OR dt = date_sub({latest}, {LOOKBACK_DAYS})),
             rhythms AS (
                 SELECT customer_id,
-                       try_divide(datediff(max(order_date), min(order_date)), count(*) - 1) AS gap
-                FROM {facts} WHERE order_date IS NOT NULL GROUP BY customer_id)
+                       try_divide(datediff(max(last_date), min(first_date)), sum(dated_visits) - 1)
+                           AS gap
+                FROM ({per_customer}) GROUP BY customer_id)
             SELECT customer_id, dt, days_since_last_order, orders_30d, revenue_30d, orders_90d,
                    revenue_90d, days_since_last_order >= {RISK_DAYS} AS at_risk,
                    gap AS avg_days_between_orders,
@@ -44,21 +63,18 @@ def view_definitions(database: str) -> dict[str, str]:
             FROM two_days LEFT JOIN rhythms USING (customer_id)
             WHERE dt = {latest}""",
         "sales_trends_monthly": f"""
-            SELECT trunc(order_date, 'month') AS month, {sales}
-            FROM {facts} GROUP BY ALL ORDER BY month NULLS LAST""",
+            SELECT month, {sales} FROM ({per_month}) GROUP BY ALL ORDER BY month NULLS LAST""",
         "loyalty_impact": f"""
-            SELECT is_loyalty_member, {net} AS revenue_net, sum(visits) AS orders,
-                   {net} / sum(visits) AS aov, count_if(visits >= 2) / count(*) AS repeat_rate
-            FROM (SELECT is_loyalty_member, count(*) AS visits, {net} AS revenue_net
-                  FROM {facts} GROUP BY is_loyalty_member, customer_id)
-            GROUP BY ALL""",
+            SELECT is_loyalty_member, {spent} AS revenue_net, sum(visits) AS orders,
+                   {spent} / sum(visits) AS aov, count_if(visits >= 2) / count(*) AS repeat_rate
+            FROM ({per_customer}) GROUP BY ALL""",
         "location_performance": f"""
-            SELECT restaurant_id, {sales} FROM {facts}
+            SELECT restaurant_id, {sales} FROM ({per_month})
             GROUP BY ALL ORDER BY revenue_net DESC NULLS LAST, restaurant_id NULLS LAST""",
         "discount_effectiveness": f"""
-            SELECT has_discount, {gross} AS revenue_gross, {net} AS revenue_net, count(*) AS orders,
-                   try_divide({net}, {gross}) + 0D AS net_to_gross_ratio
-            FROM {facts} GROUP BY ALL""",
+            SELECT has_discount, {gross} AS revenue_gross, {net} AS revenue_net,
+                   sum(visits) AS orders, try_divide({net}, {gross}) + 0D AS net_to_gross_ratio
+            FROM ({per_month}) GROUP BY ALL""",
         "location_retention": f"""
             SELECT restaurant_id, count_if(visits >= 2) / count(*) AS repeat_customer_rate,
                    sum(visits) / (datediff(max(last_date), min(first_date)) div 7 + 1)
